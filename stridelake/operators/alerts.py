@@ -10,6 +10,7 @@ from stridelake import rules
 from stridelake.functions.times import MICROS, micros_between, period_number, period_start, plus_seconds
 from stridelake.operators.ordered import OrderedRows, row_count
 from stridelake.scratch import materialize
+from stridelake.sources.literals import literal_rows
 
 CANDIDATE_THRESHOLDS = (5, 10, 15, 20, 25, 30)
 
@@ -24,11 +25,10 @@ class AlertRule:
 
     def evaluations(self, points: DataFrame) -> DataFrame:
         """Repeat each point for every `evaluated_at` that looks back on it."""
-        offset = -self.lookback_seconds % self.period_seconds
-        lookback = F.window(
-            "ts", f"{self.lookback_seconds} seconds", f"{self.period_seconds} seconds", f"{offset} seconds"
-        )
-        return points.withColumn("evaluated_at", lookback["end"])
+        first = period_number("ts", self.period_seconds) + 1
+        last = period_number(plus_seconds(F.col("ts"), self.lookback_seconds), self.period_seconds)
+        repeated = points.withColumn("evaluated_at", F.explode(F.when(first <= last, F.sequence(first, last))))
+        return repeated.withColumn("evaluated_at", period_start(F.col("evaluated_at"), self.period_seconds))
 
 
 def critical_alerts(scored: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
@@ -81,30 +81,37 @@ def sweep_thresholds(
 ) -> DataFrame:
     """How many flags and alerts each threshold would have raised, from a single pass over the points."""
     delta = F.col("fatigue_delta")
+    # Evaluations overlap, so a point counts as a flag only in the first one that sees it.
     first_look = micros_between("ts", "evaluated_at") <= rule.period_seconds * MICROS
-    per_evaluation, per_session, overall = [], [], []
+    counts, per_threshold = [], []
     for number, threshold in enumerate(thresholds):
-        seen, flagged, alerts = f"seen_{number}", f"flagged_{number}", f"alerts_{number}"
-        per_evaluation += [
-            F.count_if(delta > threshold).alias(seen),
-            F.count_if((delta > threshold) & first_look).alias(flagged),
+        counts += [
+            F.count_if(delta > threshold).alias(f"seen_{number}"),
+            F.count_if((delta > threshold) & first_look).alias(f"flags_{number}"),
         ]
-        per_session += [F.sum(flagged).alias(flagged), F.count_if(F.col(seen) > rule.point_limit).alias(alerts)]
-        overall.append(
+        per_threshold.append(
             F.struct(
                 F.lit(threshold).alias("threshold"),
-                F.zeroifnull(F.sum(flagged)).alias("flagged_points"),
-                F.count_if(F.col(flagged) > 0).alias("flagged_sessions"),
-                F.zeroifnull(F.sum(alerts)).alias("critical_alerts"),
-                F.count_if(F.col(alerts) > 0).alias("alerted_sessions"),
+                F.col(f"flags_{number}").alias("flags"),
+                (F.col(f"seen_{number}") > rule.point_limit).alias("fires"),
             )
         )
-    return (
+    sessions = (
         rule.evaluations(scored.where(delta > min(thresholds)))
         .groupBy("session_id", "evaluated_at")
-        .agg(*per_evaluation)
-        .groupBy("session_id")
-        .agg(*per_session)
-        .agg(F.array(*overall).alias("thresholds"))
-        .select(F.inline("thresholds"))
+        .agg(*counts)
+        .select("session_id", F.inline(F.array(*per_threshold)))
+        .groupBy("threshold", "session_id")
+        .agg(F.sum("flags").alias("flags"), F.count_if("fires").alias("alerts"))
+    )
+    every_threshold = literal_rows(scored.sparkSession, {"threshold": "int"}, zip(thresholds))
+    return (
+        sessions.unionByName(every_threshold, allowMissingColumns=True)
+        .groupBy("threshold")
+        .agg(
+            F.zeroifnull(F.sum("flags")).alias("flagged_points"),
+            F.count_if(F.col("flags") > 0).alias("flagged_sessions"),
+            F.zeroifnull(F.sum("alerts")).alias("critical_alerts"),
+            F.count_if(F.col("alerts") > 0).alias("alerted_sessions"),
+        )
     )

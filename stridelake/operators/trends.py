@@ -1,5 +1,7 @@
 """The history dashboard: session summaries by time range, in buckets and as headline figures."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from stridelake import rules
 from stridelake.functions.measures import band
 from stridelake.functions.times import DAY_SECONDS, period_number, period_start, plus_seconds
 from stridelake.operators.points import in_session
+from stridelake.sources.literals import literal_rows
 
 _HEADLINE_BANDS = {"avg_hr": rules.HEART_RATE_BANDS, "avg_cadence": rules.CADENCE_BANDS}
 
@@ -57,30 +60,28 @@ def headlines(
     bucket_days: int = rules.HISTORY_BUCKET_DAYS,
 ) -> DataFrame:
     """Heart rate and cadence of the recent and of all sessions: the mean of the bucket means, and its band."""
-    ranges = {f"last_{days}_days": F.col("recent"), "all": F.lit(True)}
-    per_bucket, overall = [], []
-    for time_range, in_range in ranges.items():
-        for measure, bands in _HEADLINE_BANDS.items():
-            count, mean = f"{time_range}_{measure}_count", f"{time_range}_{measure}"
-            value = F.when(in_range, F.col(measure))
-            per_bucket += [F.count(value).alias(count), F.avg(value).alias(mean)]
-            overall.append(
-                F.struct(
-                    F.lit(time_range).alias("time_range"),
-                    F.lit(measure).alias("measure"),
-                    F.zeroifnull(F.sum(count)).alias("sessions"),
-                    F.count(mean).alias("buckets"),
-                    F.avg(mean).alias("headline"),
-                    band(F.avg(mean), bands).alias("band"),
-                )
-            )
-    return (
+    ranges = ["all", f"last_{days}_days"]
+    ranges_of_session = F.when(_ended_within(now, days), F.lit(ranges)).otherwise(F.lit(ranges[:1]))
+    buckets = (
         summaries.dropna(subset="last_ts")
-        .withColumn("recent", _ended_within(now, days))
-        .groupBy(period_number("last_ts", bucket_days * DAY_SECONDS))
-        .agg(*per_bucket)
-        .agg(F.array(*overall).alias("headlines"))
-        .select(F.inline("headlines"))
+        .withColumn("ranges", ranges_of_session)
+        .withColumn("time_range", F.explode("ranges"))
+        .unpivot(["time_range", "last_ts"], list(_HEADLINE_BANDS), "measure", "mean")
+        .groupBy("time_range", "measure", period_number("last_ts", bucket_days * DAY_SECONDS).alias("bucket"))
+        .agg(F.count("mean").alias("sessions"), F.avg("mean").alias("mean"))
+    )
+    shown = {"time_range": "string", "measure": "string"}
+    every_figure = literal_rows(summaries.sparkSession, shown, product(ranges, _HEADLINE_BANDS))
+    bands = (F.when(F.col("measure") == name, band(F.col("headline"), of)) for name, of in _HEADLINE_BANDS.items())
+    return (
+        buckets.unionByName(every_figure, allowMissingColumns=True)
+        .groupBy(*shown)
+        .agg(
+            F.zeroifnull(F.sum("sessions")).alias("sessions"),
+            F.count("mean").alias("buckets"),
+            F.avg("mean").alias("headline"),
+        )
+        .withColumn("band", F.coalesce(*bands))
     )
 
 

@@ -23,6 +23,10 @@ SELECT point_id, session_id, heart_rate, (SELECT temperature FROM latest) AS tem
 FROM {COMPLETE}
 """
 
+ENRICH_ASOF = f"""
+SELECT point_id, session_id, make_timestamp(us) AS ts, temperature, humidity, aqi FROM {ENRICHED}
+"""
+
 
 def _cache_writes(name: str) -> str:
     return f"""(SELECT arrival, session_id, {name} FROM {READINGS} WHERE {name} IS NOT NULL
