@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -18,20 +20,24 @@ class Folder:
         """Whether the entry exists; without a name, whether the folder does."""
         return self._files.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        entries = self._files.listStatus(self._child("")) if self.has() else ()
+    def names(self, subfolder: str = "") -> list[str]:
+        entries = self._files.listStatus(self._child(subfolder)) if self.has(subfolder) else ()
         return [entry.getPath().getName() for entry in entries]
 
     def create(self) -> None:
-        self._files.mkdirs(self._child(""))
+        if not self.has():
+            self._files.mkdirs(self._child(""))
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a small new file; fails if it exists."""
-        stream = self._files.create(self._child(name), False)
+        """Write a small new file, which appears whole or not at all. An existing one is never replaced."""
+        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        if self.has(name) or not self._files.rename(draft, self._child(name)):
+            raise FileExistsError(f"{self.path}/{name} was written by another job.")
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

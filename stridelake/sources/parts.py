@@ -1,13 +1,13 @@
 """Write-once folders, which make retries and replacements safe on plain files.
 
-Each write goes to a new subfolder and counts once its marker file is there. Nothing is overwritten,
-renamed or removed, so readers never see half a write, also on object stores. One writer at a time
-may use a folder.
+Each write goes to a new folder `<label>/<version>-<attempt>` and counts once the file
+`_commits/<version>` lists it, together with the earlier writes that are still in use. No data is
+overwritten or removed, so readers never see half a write. One writer at a time may use a path.
 """
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,62 +15,76 @@ from pyspark.sql import SparkSession
 
 from stridelake.sources.files import Folder
 
-_MARKER = "_COMMITTED"
-_LABEL = r"\w+"
-_NAME = re.compile(rf"(?P<version>\d+)-(?P<since>\d+)-(?P<label>{_LABEL})-[0-9a-f]+")
+_COMMITS = "_commits"
+_LABEL = r"[A-Za-z0-9]\w*"
+_NAME = re.compile(rf"({_LABEL})/(\d+)-([0-9a-f]+)")
 
 
 @dataclass(frozen=True)
 class Part:
-    """One write. It stands for all versions from `since` up to its own."""
+    """One write."""
 
-    name: str
-    version: int
-    since: int
     label: str
+    version: int
+    attempt: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.label}/{self.version}-{self.attempt}"
+
+
+def _parts_among(names: Collection[str]) -> list[Part]:
+    return [Part(found[1], int(found[2]), found[3]) for found in map(_NAME.fullmatch, names) if found]
 
 
 class Parts:
-    """The parts under one path."""
+    """The parts under one path. Finding them takes a few lookups, however many writes there have been."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._version = 0
+        self._current: list[Part] = []
 
     def path(self, part: Part) -> str:
         return f"{self._folder.path}/{part.name}"
 
     def current(self) -> list[Part]:
         """The committed parts that no later one replaces, newest first."""
-        parts: list[Part] = []
-        for part in self._listed():
-            if (not parts or part.version < parts[-1].since) and self._committed(part):
-                parts.append(part)
-        return parts
+        version, step = self._version, 1
+        while step:
+            if self._folder.has(f"{_COMMITS}/{version + step}"):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version != self._version:
+            self._version, self._current = version, self._commit(version)
+        return list(self._current)
 
     def labelled(self, label: str) -> Part | None:
         """The committed part with this label, even if it has been replaced since."""
-        return next((part for part in self._listed() if part.label == label and self._committed(part)), None)
+        return next((part for part in self._attempts(label) if part in self._commit(part.version)), None)
 
     def unused(self) -> list[str]:
-        """Paths of replaced parts and failed attempts, which a retention policy may expire."""
+        """Paths of replaced parts and failed attempts, whose files a retention policy may expire."""
         current = self.current()
-        newest = current[0].version if current else 0
-        return [self.path(part) for part in self._listed() if part not in current and part.version < newest]
+        attempts = (part for label in sorted(self._folder.names()) for part in self._attempts(label))
+        return [self.path(part) for part in attempts if part not in current and part.version <= self._version]
 
     @contextmanager
-    def writing(self, label: str, replaces: Sequence[Part] = ()) -> Iterator[Part]:
+    def writing(self, label: str, replaces: Collection[Part] = ()) -> Iterator[Part]:
         """Name a new part, and commit it when the block has filled its path without an error."""
         if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"A label consists of letters, digits and underscores, not {label!r}.")
-        version = max((part.version for part in self._listed()), default=0) + 1
-        since = min((part.since for part in replaces), default=version)
-        part = Part(f"{version:010d}-{since:010d}-{label}-{uuid.uuid4().hex[:12]}", version, since, label)
+            raise ValueError(f"A label consists of letters, digits and inner underscores, not {label!r}.")
+        kept = [part for part in self.current() if part not in replaces]
+        part = Part(label, self._version + 1, uuid.uuid4().hex[:12])
         yield part
-        self._folder.write_text(f"{part.name}/{_MARKER}", "")
+        self._folder.write_text(f"{_COMMITS}/{part.version}", "\n".join(each.name for each in [part, *kept]))
 
-    def _listed(self) -> list[Part]:
-        names = filter(None, map(_NAME.fullmatch, sorted(self._folder.names(), reverse=True)))
-        return [Part(name[0], int(name["version"]), int(name["since"]), name["label"]) for name in names]
+    def _attempts(self, label: str) -> list[Part]:
+        if not re.fullmatch(_LABEL, label):
+            return []
+        return _parts_among([f"{label}/{name}" for name in self._folder.names(label)])
 
-    def _committed(self, part: Part) -> bool:
-        return self._folder.has(f"{part.name}/{_MARKER}")
+    def _commit(self, version: int) -> list[Part]:
+        name = f"{_COMMITS}/{version}"
+        return _parts_among(self._folder.read_text(name).splitlines()) if self._folder.has(name) else []

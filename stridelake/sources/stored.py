@@ -91,9 +91,9 @@ class StoredTable:
         parts = self._parts.current()
         if len(parts) < MAX_PARTS:
             return
-        chosen = parts[:2]
-        for part in parts[2:]:
-            if part.version - part.since > chosen[0].version - chosen[-1].since:
-                break
-            chosen.append(part)
-        self._write(self._read(chosen), "compacted", chosen)
+        # A part stands for all versions since that of the next older one.
+        versions = [*(part.version for part in parts), 0]
+        count = 2
+        while count < len(parts) and versions[count] - versions[count + 1] <= versions[0] - versions[count]:
+            count += 1
+        self._write(self._read(parts[:count]), "compacted", parts[:count])
