@@ -3,34 +3,44 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stridelake.functions.values import let
 from stridelake.schemas import Fields
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed",
+}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_NOT_TEXT_OR_INTEGER = r"\A(?:[\[{]|true\z|false\z|-?\d+[.eE])"
+_NOT_TEXT_OR_INTEGER = r"\A(?:[\[{]|true\z|false\z|-?\d++[.eE])"
+_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 _MARK = "s"
 
 
-def _parse_whole(body: Column, kind: str) -> Column:
-    # `from_json` ignores whatever follows the first value. Inside an envelope, trailing text keeps
-    # the parser from reaching the closing field.
-    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}'))
-    parsed = F.from_json(envelope, f"body {kind}, whole boolean", _STRICT)
-    return F.transform(F.array(parsed), lambda read: F.when(read["whole"], read["body"]))[0]
-
-
 def parse_object(body: Column, fields: Fields) -> Column:
     """The given top-level fields as a struct; null unless `body` is one complete JSON object.
 
     A numeric field that holds another type is null. A string field takes any value as JSON text.
     """
-    members = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
-    return _parse_whole(body, f"struct<{members}>")
+    return _parse_whole(body, _struct_type(fields))
 
 
-def _with_marked_strings(body: Column) -> Column:
-    # Read as text, `"true"` and `true` look alike. A letter at the start of every string parts them.
-    return F.regexp_replace(body, _STRING_LITERAL, f'"{_MARK}$1"')
+def parse_converting(body: Column, fields: Fields) -> Column:
+    """Like `parse_object` for strings and doubles, but a number may also be sent as decimal text.
+
+    Any other value in its place gives NaN, so that junk can be told from a field that was not sent.
+    """
+
+    def number(text: Column) -> Column:
+        return F.when(text.rlike(_DECIMAL), text.cast("double")).when(text.isNotNull(), float("nan"))
+
+    def convert(texts: Column) -> Column:
+        values = {name: texts[name] if kind == "string" else number(texts[name]) for name, kind in fields.items()}
+        return F.when(texts.isNotNull(), F.struct(*(value.alias(name) for name, value in values.items())))
+
+    # Reading numbers as text takes twice as long, so only bodies with a mistyped field are read that way.
+    well_typed = _parse_whole(body, _struct_type(fields), flawless=True)
+    return F.coalesce(well_typed, let(parse_object(body, dict.fromkeys(fields, "string")), convert))
 
 
 def text_only(value: Column, body: Column, name: str) -> Column:
@@ -39,19 +49,18 @@ def text_only(value: Column, body: Column, name: str) -> Column:
     Only values that could have been something else cause a second look at the body.
     """
     as_sent = F.get_json_object(_with_marked_strings(body), f"$.{_MARK}{name}")
-    return F.when(~value.rlike(_NOT_TEXT_OR_INTEGER) | (value.isNotNull() & as_sent.startswith(_MARK)), value)
+    return F.when(value.rlike(_NOT_TEXT_OR_INTEGER), F.when(as_sent.startswith(_MARK), value)).otherwise(value)
 
 
-def _json_type(marked_value: Column) -> Column:
-    first = F.substring(marked_value, 1, 1)
-    return (
-        F.when(marked_value.isNull(), "null")
-        .when(first == _MARK, "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+def layout(body: Column, tag: str) -> Column:
+    """A struct that two bodies share only if they agree in their fields' names and types, and in `tag`."""
+
+    def describe(parsed: Column) -> Column:
+        # Spark refuses a body that repeats a name, so such a body has to stand for itself.
+        types = F.coalesce(F.schema_of_variant(parsed), _enveloped(body))
+        return F.struct(types.alias("types"), F.try_variant_get(parsed, f"$.body.{tag}", "string").alias("tag"))
+
+    return let(F.try_parse_json(_enveloped(body)), describe)
 
 
 def field_types(body: Column) -> Column:
@@ -60,20 +69,55 @@ def field_types(body: Column) -> Column:
     Of a repeated name, the last value counts.
     """
 
-    def describe(fields: Column) -> Column:
-        names, values = fields["names"], fields["values"]
-        return F.transform(
-            F.array_distinct(names),
-            lambda name: F.struct(
-                F.substr(name, F.lit(len(_MARK) + 1)).alias("field_name"),
-                _json_type(F.element_at(values, F.array_position(names, name).cast("int"))).alias("json_type"),
-            ),
-        )
-
     def last_first(fields: Column) -> Column:
         return F.struct(
             F.reverse(F.map_keys(fields)).alias("names"), F.reverse(F.map_values(fields)).alias("values")
         )
 
-    parsed = _parse_whole(_with_marked_strings(body), "map<string, string>")
-    return F.transform(F.transform(F.array(parsed), last_first), describe)[0]
+    def describe(fields: Column) -> Column:
+        def field(name: Column) -> Column:
+            value = F.element_at(fields["values"], F.array_position(fields["names"], name).cast("int"))
+            unmarked = F.substr(name, F.lit(len(_MARK) + 1))
+            return F.struct(unmarked.alias("field_name"), _json_type(value).alias("json_type"))
+
+        return F.transform(F.array_distinct(fields["names"]), field)
+
+    return let(let(_parse_whole(_with_marked_strings(body), "map<string, string>"), last_first), describe)
+
+
+def _struct_type(fields: Fields) -> str:
+    members = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
+    return f"struct<{members}>"
+
+
+def _enveloped(body: Column) -> Column:
+    # Spark ignores whatever follows the first JSON value. Inside an envelope, trailing text keeps the
+    # parser from reaching the closing field.
+    return F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}'))
+
+
+def _parse_whole(body: Column, kind: str, flawless: bool = False) -> Column:
+    """`body` as `kind` if it is complete and, with `flawless`, if all its fields have their type."""
+
+    def unwrap(read: Column) -> Column:
+        accepted = read["whole"] & read["flawed"].isNull() if flawless else read["whole"]
+        return F.when(accepted, read["body"])
+
+    return let(F.from_json(_enveloped(body), f"body {kind}, whole boolean, flawed string", _OPTIONS), unwrap)
+
+
+def _with_marked_strings(body: Column) -> Column:
+    # Read as text, `"true"` and `true` look alike. A letter at the start of every string parts them.
+    return F.regexp_replace(body, _STRING_LITERAL, f'"{_MARK}$1"')
+
+
+def _json_type(marked_value: Column) -> Column:
+    first = F.substring(marked_value, 1, 1)
+    return (
+        F.when(marked_value.isNull(), "null")
+        .when(first == _MARK, "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )

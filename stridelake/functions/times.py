@@ -7,13 +7,18 @@ MICROS = 1_000_000
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
-_ISO_8601 = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"
+_ISO_8601 = r"\A\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?+(?:[+-]\d\d:\d\d|Z)?+\z"
+_NO_OFFSET = "+00:00"
 
 
 def parse_instant(text: Column) -> Column:
     """Read ISO-8601 text, as UTC if it names no zone. Other text and impossible dates give null."""
-    zoned = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    with_zone = F.when(zoned, text).otherwise(F.concat(text, F.lit("Z")))
+    # Spark resolves `Z` much faster than the equal offset, which is what most senders write.
+    with_zone = (
+        F.when(text.endswith(_NO_OFFSET), F.concat(F.substring_index(text, "+", 1), F.lit("Z")))
+        .when(text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-"), text)
+        .otherwise(F.concat(text, F.lit("Z")))
+    )
     return F.when(text.rlike(_ISO_8601), with_zone.try_cast("timestamp"))
 
 
@@ -48,7 +53,7 @@ def utc_hour(instant: Column | str) -> Column:
     return F.pmod(period_number(instant, HOUR_SECONDS), F.lit(24)).cast("int")
 
 
-def iso_text(instant: Column | str, digits: int = 0, zone: str = "+00:00") -> Column:
+def iso_text(instant: Column | str, digits: int = 0, zone: str = _NO_OFFSET) -> Column:
     """Write an instant as ISO-8601 in UTC, with the fraction cut to `digits` places."""
     wall_clock = F.timestamp_add("SECOND", period_number(instant, 1), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     parts = [F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T"))]

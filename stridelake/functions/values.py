@@ -1,19 +1,29 @@
 """Small helpers for values of any meaning."""
 
+import operator
+from collections.abc import Callable, Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
-
 
 def finite(number: Column) -> Column:
     """Null in place of NaN and infinity."""
     return F.when(F.abs(number.cast("double")) < float("inf"), number)
 
 
-def parse_number(text: Column, kind: str) -> Column:
-    """Read decimal text as `kind`. Integers truncate toward zero; junk and overflow give null."""
-    return finite(F.when(text.rlike(_DECIMAL), text.try_cast("double"))).try_cast(kind)
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions)
+
+
+def let(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(costly)`, with `costly` computed once however often `use` mentions it."""
+    return F.transform(F.array(costly), use)[0]
 
 
 def evaluated_once(costly: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.jobs.ingestion import events_folder, ingest
-from stridelake.operators.decoding import point_messages
+from stridelake.operators.decoding import decode_vitals
 from stridelake.operators.fatigue import Scorer
 from stridelake.sources.payloads import stream_event_lines
 from stridelake.sources.topics import FolderTopics
@@ -26,7 +26,7 @@ def carry_to_history(
     def consumers() -> Iterator[StreamingQuery]:
         messages = topics.stream(spark)
         yield start_scoring(messages, scorer, deployment)
-        yield start_summaries(point_messages(messages), deployment)
+        yield start_summaries(decode_vitals(messages), deployment)
 
     ingest(spark, landing, output, whole_files)
     run(start_routing(stream_event_lines(spark, events_folder(output)), topics, deployment))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake import rules
-from stridelake.functions.json_text import field_types, parse_object
+from stridelake.functions.json_text import field_types, layout, parse_object
 from stridelake.functions.times import MICROS, micros_between, parse_instant, utc_date
-from stridelake.functions.values import evaluated_once
+from stridelake.functions.values import any_of, evaluated_once
 from stridelake.operators.ordered import OrderedRows, greatest_before
 from stridelake.operators.points import is_complete
 from stridelake.schemas import POINT
@@ -14,9 +14,7 @@ from stridelake.schemas import POINT
 
 def point_quality(points: DataFrame) -> DataFrame:
     """Per day of arrival, the points that cleaning drops or fills, and the faults it lets through."""
-    lacks_measure = F.lit(False)
-    for name in rules.POINT_DEFAULTS:
-        lacks_measure |= F.col(name).isNull()
+    lacks_measure = any_of(F.col(name).isNull() for name in rules.POINT_DEFAULTS)
     faults = {
         "dropped": ~is_complete(),
         "filled": is_complete() & lacks_measure,
@@ -41,8 +39,21 @@ def point_quality(points: DataFrame) -> DataFrame:
 
 
 def field_usage(events: DataFrame) -> DataFrame:
-    """Which top-level fields each kind of event is sent with, in which JSON types, and since when."""
+    """Which top-level fields each kind of event is sent with, in which JSON types, and since when.
+
+    Senders use few layouts, so events are counted by layout and only one body of each is taken apart.
+    """
     body, fields = F.col("body"), F.col("fields")
+    layouts = (
+        events.withColumn("layout", evaluated_once(layout(body, tag="stream_type")))
+        .groupBy("layout.types", "layout.tag")
+        .agg(
+            F.any_value("body").alias("body"),
+            F.count("*").alias("events"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+        )
+    )
     stream_type = F.col("sent.stream_type")
     kind = (
         F.when(fields.isNull(), "unparsable")
@@ -51,14 +62,14 @@ def field_usage(events: DataFrame) -> DataFrame:
     )
     no_fields = F.array(F.struct(F.lit("").alias("field_name"), F.lit("none").alias("json_type")))
     return (
-        events.withColumn("fields", evaluated_once(field_types(body)))
+        layouts.withColumn("fields", evaluated_once(field_types(body)))
         .withColumn("sent", evaluated_once(parse_object(body, {"stream_type": "string"})))
-        .select("received_at", kind.alias("kind"), F.inline(F.coalesce(fields, no_fields)))
+        .select("*", kind.alias("kind"), F.inline(F.coalesce(fields, no_fields)))
         .groupBy("kind", "field_name", "json_type")
         .agg(
-            F.count("*").alias("events"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
+            F.sum("events").alias("events"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 

@@ -1,6 +1,6 @@
 """From binary topic messages to typed points and readings."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,31 +11,36 @@ from stridelake.functions.values import evaluated_once, finite
 from stridelake.operators.points import with_event_time
 from stridelake.schemas import CONDITIONS, POINT, READINGS, TOPIC_PAYLOADS
 
+_COLUMNS = POINT | CONDITIONS
+_VITALS = ("session_id", "timestamp", "heart_rate", "cadence")
 
-def decode_messages(messages: DataFrame, topics: Sequence[str] = rules.TOPICS) -> DataFrame:
+
+def decode_messages(
+    messages: DataFrame, topics: Sequence[str] = rules.TOPICS, only: Collection[str] | None = None
+) -> DataFrame:
     """Replace `value` by `stream_type`, the point fields and the conditions, parsing each message once.
 
     A column is null unless the message is a complete JSON object of one of `topics`, that topic declares
     the field, and the value has the declared type. Air readings give their `time` as `timestamp`.
+    Spark cannot prune this parse by itself, so a caller that needs `only` some fields should say so.
     """
     declared = {"stream_type": "string"}
     for topic in topics:
-        declared |= TOPIC_PAYLOADS[topic]
+        declared |= {name: kind for name, kind in TOPIC_PAYLOADS[topic].items() if only is None or name in only}
     body = F.try_validate_utf8(F.col("value").cast("string"))
     payload = F.col("payload")
 
     def field(name: str, kind: str) -> Column:
-        owners = [topic for topic in topics if name in TOPIC_PAYLOADS[topic]]
-        if not owners:
+        if name not in declared:
             return F.lit(None).cast(kind)
         value = payload[name]
         if kind == "string":
             value = text_only(value, body, name)
         elif kind == "double":
             value = finite(value)
-        return F.when(F.col("topic").isin(owners), value)
+        return F.when(F.col("topic").isin([topic for topic in topics if name in TOPIC_PAYLOADS[topic]]), value)
 
-    columns = {name: field(name, kind) for name, kind in (POINT | CONDITIONS).items()}
+    columns = {name: field(name, kind) for name, kind in _COLUMNS.items()}
     columns["timestamp"] = F.coalesce(columns["timestamp"], field("time", "string"))
     return messages.withColumn("payload", evaluated_once(parse_object(body, declared))).select(
         "message_id",
@@ -46,9 +51,9 @@ def decode_messages(messages: DataFrame, topics: Sequence[str] = rules.TOPICS) -
     )
 
 
-def decode_topics(messages: DataFrame, *topics: str) -> DataFrame:
+def decode_topics(messages: DataFrame, *topics: str, only: Collection[str] | None = None) -> DataFrame:
     """Decode only these topics; other messages are dropped unparsed."""
-    return decode_messages(messages.where(F.col("topic").isin(*topics)), topics)
+    return decode_messages(messages.where(F.col("topic").isin(*topics)), topics, only)
 
 
 def decoded_points(decoded: DataFrame) -> DataFrame:
@@ -63,6 +68,6 @@ def decoded_readings(decoded: DataFrame) -> DataFrame:
     return with_event_time(readings).withColumnRenamed("message_id", "reading_id").select(*READINGS)
 
 
-def point_messages(messages: DataFrame) -> DataFrame:
-    """The points among undecoded messages."""
-    return decoded_points(decode_topics(messages, rules.POINT_TOPIC))
+def decode_vitals(messages: DataFrame) -> DataFrame:
+    """Session, time, heart rate and cadence of the point messages: all that windows and summaries read."""
+    return decode_topics(messages, rules.POINT_TOPIC, only=_VITALS).select(*_VITALS)

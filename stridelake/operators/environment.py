@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stridelake import rules
 from stridelake.functions.times import plus_seconds
-from stridelake.functions.values import latest_known
+from stridelake.functions.values import any_of, latest_known
 from stridelake.operators.ordered import OrderedRows, latest
 from stridelake.operators.points import in_session, session_points, with_event_time
 from stridelake.schemas import CONDITIONS, READINGS
@@ -115,9 +115,7 @@ def corrected_conditions(history: DataFrame, readings: DataFrame) -> DataFrame:
     They come with the right conditions, and with the stored ones as `old_temperature` and so on.
     """
     stored = history.dropna(subset="ts").withColumnsRenamed({name: f"old_{name}" for name in CONDITIONS})
-    differs = F.lit(False)
-    for name in CONDITIONS:
-        differs |= F.col(name) != F.col(f"old_{name}")
+    differs = any_of(F.col(name) != F.col(f"old_{name}") for name in CONDITIONS)
     return enrich_by_event_time(stored, readings).where(differs)
 
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelake.functions.values import any_of
 from stridelake.operators.skew import HotKeys
 
 _SLICE = "_slice"
@@ -126,9 +127,7 @@ class OrderedRows:
     def _carry(self, values: Mapping[str, Running]) -> DataFrame:
         """For each slice of a hot key, the values folded over all its earlier slices."""
         # Skipping rows without any value lets an as-of join read only its small side here.
-        has_value = F.lit(False)
-        for run in values.values():
-            has_value |= run.value.isNotNull()
+        has_value = any_of(run.value.isNotNull() for run in values.values())
         position = F.struct(*self._order)
         per_slice = (
             self._sliced.where(self._hot.holds_row & has_value)

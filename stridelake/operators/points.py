@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stridelake import rules
 from stridelake.functions.geo import is_fix, map_cell
 from stridelake.functions.times import parse_instant
-from stridelake.functions.values import evaluated_once
+from stridelake.functions.values import all_of, evaluated_once
 from stridelake.schemas import POINT
 
 
@@ -32,10 +32,7 @@ def session_points(points: DataFrame) -> DataFrame:
 
 def is_complete() -> Column:
     """Whether a point has all that scoring needs. Only nulls count as missing."""
-    complete = F.lit(True)
-    for name in rules.REQUIRED_POINT_FIELDS:
-        complete &= F.col(name).isNotNull()
-    return complete
+    return all_of(F.col(name).isNotNull() for name in rules.REQUIRED_POINT_FIELDS)
 
 
 def drop_incomplete(points: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.geo import pair_member
 from stridelake.functions.times import HOUR_SECONDS, period_number, plus_seconds
+from stridelake.functions.values import let
 from stridelake.schemas import CHANNELS
 
 
@@ -94,8 +95,7 @@ def _hour_changes() -> Column:
     def changes(timed: Column) -> Column:
         return F.filter(timed, lambda this, i: ~this["hour"].eqNullSafe(F.get(timed, i - 1)["hour"]))
 
-    # The one-element array binds the timed samples to a name, so they are not rebuilt for each sample.
-    return F.transform(F.array(F.array_compact(F.transform("time", with_hour))), changes)[0]["sample_no"]
+    return let(F.array_compact(F.transform("time", with_hour)), changes)["sample_no"]
 
 
 def hour_stretches(recordings: DataFrame, channels: Sequence[str] = ()) -> DataFrame:
@@ -121,4 +121,4 @@ def hour_stretches(recordings: DataFrame, channels: Sequence[str] = ()) -> DataF
         return F.transform(F.when(F.array_size(changes) > 0, changes).otherwise(F.array(F.lit(None))), stretch)
 
     others = [name for name in recordings.columns if name not in CHANNELS]
-    return recordings.select(*others, F.inline(F.transform(F.array(_hour_changes()), stretches)[0]))
+    return recordings.select(*others, F.inline(let(_hour_changes(), stretches)))

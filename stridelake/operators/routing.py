@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake import rules, schemas
-from stridelake.functions.json_text import parse_object, text_only
-from stridelake.functions.values import evaluated_once, parse_number
+from stridelake.functions.json_text import parse_converting, text_only
+from stridelake.functions.values import evaluated_once, finite
 from stridelake.operators.decoding import decode_messages
 
 _KINDS = {
@@ -13,7 +13,6 @@ _KINDS = {
     rules.WEATHER_EVENT: schemas.WEATHER,
     rules.AIR_EVENT: schemas.AIR,
 }
-_SENT_NAMES = ["stream_type", *schemas.POINT, *schemas.CONDITIONS, *rules.SHORT_NAMES.values()]
 
 
 def topic_of(stream_type: Column) -> Column:
@@ -25,21 +24,27 @@ def topic_of(stream_type: Column) -> Column:
     )
 
 
+def _spellings(name: str) -> list[str]:
+    """The names under which a field may be sent, the one that wins first."""
+    return [rules.SHORT_NAMES[name], name] if name in rules.SHORT_NAMES else [name]
+
+
 def _with_sent_fields(events: DataFrame) -> DataFrame:
-    as_text = dict.fromkeys(_SENT_NAMES, "string")
-    return events.withColumn("sent", evaluated_once(parse_object(F.col("body"), as_text)))
+    sent = {"stream_type": "string"}
+    for name, kind in (schemas.POINT | schemas.CONDITIONS).items():
+        sent |= dict.fromkeys(_spellings(name), "string" if kind == "string" else "double")
+    return events.withColumn("sent", evaluated_once(parse_converting(F.col("body"), sent)))
 
 
 def _normalized(fields: schemas.Fields) -> list[Column]:
-    """The fields under their long names and declared types. A value under the short name wins."""
+    """The fields under their long names and declared types. Integers truncate; junk and overflow are null."""
     sent = F.col("sent")
     columns = []
     for name, kind in fields.items():
-        names = [rules.SHORT_NAMES[name], name] if name in rules.SHORT_NAMES else [name]
         if kind == "string":
-            value = F.coalesce(*(text_only(sent[each], F.col("body"), each) for each in names))
+            value = F.coalesce(*(text_only(sent[each], F.col("body"), each) for each in _spellings(name)))
         else:
-            value = parse_number(F.coalesce(*(sent[each] for each in names)), kind)
+            value = finite(F.coalesce(*(sent[each] for each in _spellings(name)))).try_cast(kind)
         columns.append(value.alias(name))
     return columns
 

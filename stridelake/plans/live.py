@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.model.releases import load_scorer
-from stridelake.operators.decoding import point_messages
+from stridelake.operators.decoding import decode_vitals
 from stridelake.operators.feeds import numbered, tracking_entries
 from stridelake.operators.summaries import run_statuses
 from stridelake.plans import inputs
@@ -61,21 +61,21 @@ def live_shared_context_scoring(spark: SparkSession, folder: str) -> DataFrame:
 def live_efficiency_job(spark: SparkSession, folder: str) -> DataFrame:
     """Keep sliding one-minute heart rate, cadence and efficiency figures current from the point topic."""
     deployment = Deployment.one_off(spark, "windows")
-    run(windows.start_windows(point_messages(_messages(spark, folder)), deployment))
+    run(windows.start_windows(decode_vitals(_messages(spark, folder)), deployment))
     return windows.window_table(spark, deployment.output).read().drop("points")
 
 
 def efficiency_revision_log(spark: SparkSession, folder: str) -> DataFrame:
     """Append every revision of each window's efficiency factor to a log that keeps the newest 100."""
     deployment = Deployment.one_off(spark, "revisions")
-    run(windows.start_revision_log(point_messages(_messages(spark, folder)), deployment))
+    run(windows.start_revision_log(decode_vitals(_messages(spark, folder)), deployment))
     return windows.revision_log(spark, deployment.output).read()
 
 
 def session_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one replaceable summary record per session current from the point topic."""
     deployment = Deployment.one_off(spark, "summaries")
-    run(sessions.start_summaries(point_messages(_messages(spark, folder)), deployment))
+    run(sessions.start_summaries(decode_vitals(_messages(spark, folder)), deployment))
     return sessions.summary_table(spark, deployment.output).read().drop("last_ts")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stridelake.operators.decoding import point_messages
+from stridelake.operators.decoding import decode_vitals
 from stridelake.operators.fatigue import Scorer
 from stridelake.streaming.context import CONTEXT_TOPICS, start_context
 from stridelake.streaming.runtime import Deployment, run_together
@@ -19,7 +19,7 @@ def run_application(messages: DataFrame, scorer: Scorer, deployment: Deployment)
 
     def queries() -> Iterator[StreamingQuery]:
         yield start_scoring(messages, scorer, deployment)
-        points = point_messages(messages)
+        points = decode_vitals(messages)
         yield start_windows(points, deployment)
         yield start_summaries(points, deployment)
         for topic in CONTEXT_TOPICS:
