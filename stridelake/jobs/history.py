@@ -10,21 +10,24 @@ from stridelake.operators.environment import (
     fill_conditions,
 )
 from stridelake.operators.fatigue import Scorer
-from stridelake.operators.points import clean, with_event_time
+from stridelake.operators.points import clean, in_session, with_event_time
 from stridelake.schemas import CONDITIONS
-from stridelake.sources.history import History
+from stridelake.sources.history import History, readings_log
 
 
 def load_archive(
     points: DataFrame, label: str, output: str, scorer: Scorer, readings: DataFrame | None = None
 ) -> None:
-    """Append archived points as live scoring would have stored them. A label is loaded only once."""
+    """Append archived points and readings as live scoring would have stored them. A label loads only once."""
+    spark = points.sparkSession
 
     def score(complete: DataFrame) -> DataFrame:
         enriched = fill_conditions(complete) if readings is None else enrich_on_arrival(complete, readings)
         return with_event_time(scorer.score(enriched))
 
-    History(points.sparkSession, output).append(clean(points), label, score)
+    if readings is not None:
+        readings_log(spark, output).add(in_session(readings), label)
+    History(spark, output).append(clean(points), label, score)
 
 
 def backfill(spark: SparkSession, output: str, readings: DataFrame, scorer: Scorer) -> DataFrame:

@@ -9,10 +9,12 @@ from stridelake.operators.hourly import day_conditions
 from stridelake.operators.places import SESSION, advance_counters, highest_counters, name_sessions
 from stridelake.operators.recordings import attach_start, usable_channels
 from stridelake.schemas import TABLES, ddl
-from stridelake.sources.parts import Parts
+from stridelake.sources.files import Folder
 from stridelake.sources.payloads import PAYLOAD_KINDS, read_payloads
 from stridelake.sources.stored import StoredTable
 
+_LOAD = "load_"
+
 
 class SessionRegister:
     """The stored record of which activity became which session, and of each place's last number."""
@@ -50,21 +52,24 @@ def ingest(spark: SparkSession, landing: str, output: str, whole_files: bool = F
     landed = {kind: read_payloads(spark, landing, kind, whole_files) for kind in PAYLOAD_KINDS}
     channels = landed["activity_channels"]
     register = SessionRegister(spark, output)
-    loads = Parts(spark, events_folder(output))
+    loads = Folder(spark, events_folder(output))
 
-    resumed = True
-    while resumed:
-        label = f"load_{len(loads.current()) + 1}"
-        resumed = register.sessions.has(label)
+    def load(label: str) -> None:
         recordings = attach_start(channels, latest_headers(landed["activities"]))
         sessions = register.enrol(recordings, landed["places"], landed["place_counters"], label)
-        named = usable_channels(channels).join(sessions.select("activity_id", "start_time", "session_id"), "activity_id")
+        named = usable_channels(channels).join(sessions.drop("place", "session_no"), "activity_id")
         events = recording_events(named, day_conditions(landed["weather_days"], landed["air_days"]))
-        with loads.writing(label) as load:
-            event_lines(events, F.current_timestamp()).write.text(loads.path(load))
+        # Routing follows this folder as a stream, so it must never see a load that may be written again.
+        with loads.drafting(label) as path:
+            event_lines(events, F.current_timestamp()).write.text(path)
+
+    number = 1 + sum(name.startswith(_LOAD) for name in loads.names())
+    if register.sessions.has(f"{_LOAD}{number}"):
+        load(f"{_LOAD}{number}")
+        number += 1
+    load(f"{_LOAD}{number}")
 
 
 def read_events(spark: SparkSession, output: str) -> DataFrame:
     """All events that ingestion has written."""
-    loads = Parts(spark, events_folder(output))
-    return spark.read.schema(ddl(WIRE_EVENT)).json([loads.path(load) for load in loads.current()])
+    return spark.read.schema(ddl(WIRE_EVENT)).json(events_folder(output), recursiveFileLookup=True)

@@ -56,11 +56,5 @@ def validate(spark: SparkSession, model_folder: str) -> DataFrame:
 
 
 def _fit_and_publish(rows: DataFrame, model_folder: str) -> DataFrame:
-    holdout = side(rows, HOLDOUT)
-    model = fit_forest(side(rows, TRAIN), "row_id")
-    threshold = error_measures(model.transform(holdout)).first().fatigue_threshold
-    if threshold is None:
-        _log.warning("No row was held out, so the model is saved with the default threshold.")
-        threshold = rules.FATIGUE_THRESHOLD
-    publish(model_folder, model, threshold, holdout)
-    return model.transform(rows).withColumn("fatigue_threshold", F.lit(threshold))
+    release = publish(model_folder, fit_forest(side(rows, TRAIN), "row_id"), side(rows, HOLDOUT))
+    return release.model.transform(rows).withColumn("fatigue_threshold", F.lit(release.threshold))

@@ -2,10 +2,9 @@
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import product
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake import rules
+from stridelake.concurrency import concurrently
 from stridelake.functions.values import uniform_draw
 from stridelake.model.evaluation import error_measures
 from stridelake.sources.literals import literal_rows
@@ -53,9 +53,7 @@ def compare_depths(
     fold = F.floor(uniform_draw(seed, "row_id") * folds)
     folded = _arranged(rows, "row_id", count).withColumn("fold", fold).persist()
 
-    @inheritable_thread_target(rows.sparkSession)
-    def left_out_error(trial: tuple[int, int]) -> float:
-        depth, left_out = trial
+    def left_out_error(depth: int, left_out: int) -> float:
         model = _pipeline(rules.FOREST_TREES, depth, seed).fit(folded.where(F.col("fold") != left_out))
         return error_measures(model.transform(folded.where(F.col("fold") == left_out))).first().rmse
 
@@ -63,8 +61,8 @@ def compare_depths(
     try:
         if folded.select("fold").distinct().count() < folds:
             raise ValueError(f"{count} labelled rows are too few for {folds} folds.")
-        with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-            errors = dict(zip(trials, pool.map(left_out_error, trials), strict=True))
+        fits = (partial(left_out_error, *trial) for trial in trials)
+        errors = dict(zip(trials, concurrently(rows.sparkSession, fits, _CONCURRENT_FITS), strict=True))
     finally:
         folded.unpersist()
 

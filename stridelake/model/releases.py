@@ -7,10 +7,13 @@ during training never pairs a new model with an old threshold.
 import json
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.concurrency import concurrently
+from stridelake.model.evaluation import error_measures
 from stridelake.model.features import fill_features
 from stridelake.operators.fatigue import NO_MODEL, Scorer
 from stridelake.sources.files import Folder
@@ -43,15 +46,19 @@ class Release:
         return predicted.withColumn("expected_hr", predicted["prediction"]).drop("features", "prediction")
 
 
-def publish(folder: str, model: PipelineModel, threshold: float, holdout: DataFrame) -> None:
-    """Save a release in place of the current one."""
+def publish(folder: str, model: PipelineModel, holdout: DataFrame) -> Release:
+    """Save a release in place of the current one. Its threshold is the model's error on `holdout`."""
     spark = holdout.sparkSession
     parts = Parts(spark, folder)
-    with parts.writing("release", replaces=parts.current()) as part:
-        path = parts.path(part)
-        model.save(f"{path}/{_MODEL}")
-        write_training_csv(holdout, f"{path}/{_HOLDOUT}")
+    with parts.writing("release", replaces=parts.current()) as path:
+        steps = [
+            partial(_calibrate, model, holdout),
+            partial(model.save, f"{path}/{_MODEL}"),
+            partial(write_training_csv, holdout, f"{path}/{_HOLDOUT}"),
+        ]
+        threshold, *_ = concurrently(spark, steps)
         Folder(spark, path).write_text(_THRESHOLD, json.dumps({"fatigue_threshold": threshold}))
+    return Release(path, model, threshold)
 
 
 def load_release(spark: SparkSession, folder: str) -> Release:
@@ -76,6 +83,14 @@ def current_threshold(spark: SparkSession, folder: str) -> float:
     return _threshold_at(spark, path) if path else NO_MODEL.threshold
 
 
+def _calibrate(model: PipelineModel, holdout: DataFrame) -> float:
+    threshold = error_measures(model.transform(holdout)).first().fatigue_threshold
+    if threshold is None:
+        _log.warning("No row was held out, so the model is saved with the default threshold.")
+        return NO_MODEL.threshold
+    return threshold
+
+
 def _current_path(spark: SparkSession, folder: str) -> str | None:
     parts = Parts(spark, folder)
     return next(map(parts.path, parts.current()), None)

@@ -1,15 +1,15 @@
 """Reports on the data itself: what senders deliver, what cleaning does and how late points are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake import rules
 from stridelake.functions.json_text import field_types, layout, parse_object
 from stridelake.functions.times import MICROS, micros_between, parse_instant, utc_date
-from stridelake.functions.values import any_of, evaluated_once
+from stridelake.functions.values import all_of, any_of, evaluated_once
 from stridelake.operators.ordered import OrderedRows, greatest_before
 from stridelake.operators.points import is_complete
-from stridelake.schemas import POINT
+from stridelake.schemas import CONDITIONS, POINT
 
 
 def point_quality(points: DataFrame) -> DataFrame:
@@ -38,6 +38,24 @@ def point_quality(points: DataFrame) -> DataFrame:
     return counts.join(originals, "arrival_date", "left").select(*counts.columns, resent.alias("resent"))
 
 
+def unusable_messages(decoded: DataFrame) -> DataFrame:
+    """The decoded messages that give neither a scored point nor a reading, each with the first reason why."""
+
+    def lacks(*names: str) -> Column:
+        return all_of(F.col(name).isNull() for name in names)
+
+    topic = F.col("topic")
+    reason = (
+        F.when(~topic.isin(*rules.TOPICS), "unknown_topic")
+        .when(lacks(*POINT, *CONDITIONS), "unreadable")
+        .when(topic != rules.POINT_TOPIC, F.when(lacks(*CONDITIONS), "no_reading"))
+    )
+    for name in rules.REQUIRED_POINT_FIELDS:
+        reason = reason.when(lacks(name), f"no_{name}")
+    judged = decoded.select("message_id", "received_at", topic, "session_id", evaluated_once(reason).alias("reason"))
+    return judged.dropna(subset="reason")
+
+
 def field_usage(events: DataFrame) -> DataFrame:
     """Which top-level fields each kind of event is sent with, in which JSON types, and since when.
 

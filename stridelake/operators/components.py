@@ -14,12 +14,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.limits import MAX_TASK_EDGES
 from stridelake.operators.skew import lookup_join
 from stridelake.scratch import materialize
 
-# Session setting and default: contraction stops once this few edges are left for one task to finish.
-MAX_TASK_EDGES = ("spark.stridelake.maxTaskEdges", "250000")
-
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -29,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Gives (`node`, `component`) for each node with an edge to another; `component` is one of its nodes.
     """
-    limit = int(edges.sparkSession.conf.get(*MAX_TASK_EDGES))
+    limit = MAX_TASK_EDGES.of(edges.sparkSession)
     edges = materialize(_simple(edges), "edges")
     merges = []
     while edges.count() > limit:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake import rules
-from stridelake.functions.times import plus_seconds
+from stridelake.functions.times import HOUR_SECONDS, MICROS, micros_between, plus_seconds, utc_date
 from stridelake.functions.values import any_of, latest_known
 from stridelake.operators.ordered import OrderedRows, latest
 from stridelake.operators.points import in_session, session_points, with_event_time
@@ -70,16 +70,28 @@ def enrich_by_event_time(
     Of readings for the same time the later arrival wins. Readings that are `max_age_seconds` old or
     older do not count.
     """
-    readings = session_points(readings).withColumnRenamed("received_at", "read_arrival")
-    order = ["ts", _IS_POINT, "read_arrival", _ROW_ID]
     if max_age_seconds is None:
-        return fill_conditions(_as_of(points, readings, ["session_id"], order))
+        return fill_conditions(_as_of_event_time(points, readings))
 
     stamped = {name: F.when(F.col(name).isNotNull(), F.struct("ts", name)) for name in CONDITIONS}
     too_old = plus_seconds(F.col("ts"), -max_age_seconds)
     recent = {name: F.when(F.col(name)["ts"] > too_old, F.col(name)[name]) for name in CONDITIONS}
-    enriched = _as_of(points, readings.withColumns(stamped), ["session_id"], order)
-    return fill_conditions(enriched.withColumns(recent))
+    return fill_conditions(_as_of_event_time(points, readings.withColumns(stamped)).withColumns(recent))
+
+
+def daily_coverage(points: DataFrame, readings: DataFrame, max_age_seconds: int = HOUR_SECONDS) -> DataFrame:
+    """Per day and condition, how many timed points take the default, and how many a reading that is too old."""
+    read_at = {name: F.when(F.col(name).isNotNull(), F.col("ts")) for name in CONDITIONS}
+    return (
+        _as_of_event_time(points, readings.withColumns(read_at))
+        .unpivot("ts", list(CONDITIONS), "condition", "read_at")
+        .groupBy(utc_date("ts").alias("event_date"), "condition")
+        .agg(
+            F.count("*").alias("points"),
+            F.count_if(F.col("read_at").isNull()).alias("defaulted"),
+            F.count_if(micros_between("read_at", "ts") >= max_age_seconds * MICROS).alias("stale"),
+        )
+    )
 
 
 def enrich_on_arrival(points: DataFrame, readings: DataFrame, shared_ids: bool = False) -> DataFrame:
@@ -119,6 +131,11 @@ def corrected_conditions(history: DataFrame, readings: DataFrame) -> DataFrame:
     return enrich_by_event_time(stored, readings).where(differs)
 
 
+def _as_of_event_time(points: DataFrame, readings: DataFrame) -> DataFrame:
+    timed_readings = session_points(readings).withColumnRenamed("received_at", "read_arrival")
+    return _as_of(points, timed_readings, ["session_id"], ["ts", _IS_POINT, "read_arrival", _ROW_ID])
+
+
 def _as_of(
     points: DataFrame,
     readings: DataFrame,

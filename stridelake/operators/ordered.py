@@ -80,7 +80,7 @@ class OrderedRows:
     _sliced: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _hot: HotKeys
+    _hot: HotKeys | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":

@@ -9,10 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampType
 
-# Session settings, with their defaults: the fewest rows worth a task of their own, and the most
-# rows that are ever broadcast.
-MIN_SLICE_ROWS = ("spark.stridelake.minSliceRows", "32768")
-MAX_BROADCAST_ROWS = ("spark.stridelake.maxBroadcastRows", "100000")
+from stridelake.limits import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS, is_small
 
 MAX_SLICES = 16_384
 _SLICES_PER_PARTITION = 4
@@ -35,12 +32,14 @@ class HotKeys:
     cuts_per_key: Counter
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "HotKeys":
-        """Sample `rows` in one job. The last `order` column should tell the rows of a key apart."""
-        conf = rows.sparkSession.conf
-        slices = min(_SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "HotKeys | None":
+        """The hot keys of `rows`, if any. The last `order` column should tell the rows of a key apart."""
+        if is_small(rows):
+            return None
+        spark = rows.sparkSession
+        slices = min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
         sample_size = slices * _SAMPLES_PER_SLICE
-        one_in = max(int(conf.get(*MIN_SLICE_ROWS)) // _SAMPLES_PER_SLICE, 1)
+        one_in = max(MIN_SLICE_ROWS.of(spark) // _SAMPLES_PER_SLICE, 1)
 
         key_hash = F.xxhash64(*keys)
         position = F.struct(key_hash.alias("key_hash"), *(_sortable(rows, name) for name in order))
@@ -60,6 +59,8 @@ class HotKeys:
             for _, of_key in groupby(sample, key=lambda row: row.key_hash)
             for cut in islice(of_key, _SAMPLES_PER_SLICE, None, _SAMPLES_PER_SLICE)
         ]
+        if not cuts:
+            return None
         return cls(
             key_hash,
             position,
@@ -68,9 +69,6 @@ class HotKeys:
             Counter(cut.key_hash for cut in cuts),
         )
 
-    def __bool__(self) -> bool:
-        return bool(self.cuts)
-
     @property
     def holds_row(self) -> Column:
         """Whether a row belongs to a hot key; never null."""
@@ -110,8 +108,8 @@ def salted_join(
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Broadcast a stored `lookup` if counting shows it to be small; otherwise use `salted_join`."""
-    if lookup.count() <= int(rows.sparkSession.conf.get(*MAX_BROADCAST_ROWS)):
+    """Like `salted_join`, but many `rows` stay where they are if a count shows that `lookup` can be broadcast."""
+    if not is_small(rows) and lookup.count() <= MAX_BROADCAST_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)
 

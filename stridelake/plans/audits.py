@@ -1,10 +1,14 @@
-"""Checks on the data itself: quality, field usage, lateness and activity."""
+"""Checks on the data itself: quality, faults, field usage, lateness and activity."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.operators.audits import arrival_lags, field_usage, point_quality
-from stridelake.operators.points import session_points, timed
+from stridelake.operators.audits import arrival_lags, field_usage, point_quality, unusable_messages
+from stridelake.operators.decoding import decode_messages
+from stridelake.operators.environment import daily_coverage
+from stridelake.operators.points import clean, session_points, timed
+from stridelake.operators.sensors import count_faults
 from stridelake.operators.sketches import active_sessions, sending_lag_percentiles
+from stridelake.operators.summaries import reused_ids, run_totals
 from stridelake.plans import inputs
 from stridelake.sources.tables import read_table
 
@@ -14,6 +18,26 @@ def point_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return point_quality(inputs.points(spark, folder))
 
 
+def sensor_fault_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session, the impossible heart rates, positions and distances that can cause false alerts."""
+    return count_faults(session_points(inputs.points(spark, folder)))
+
+
+def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic messages that live scoring silently passes over, each with the reason."""
+    return unusable_messages(decode_messages(read_table(spark, folder, "topic_messages")))
+
+
+def reading_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and condition, the points that are scored under a default or an outdated reading."""
+    return daily_coverage(timed(clean(inputs.points(spark, folder))), inputs.readings(spark, folder))
+
+
+def reused_session_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The session ids under which several runs were sent, as happens when a sender's counter is reset."""
+    return reused_ids(run_totals(session_points(inputs.points(spark, folder))))
+
+
 def wire_field_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Which fields and JSON types senders really use, since the collector accepts any shape."""
     return field_usage(read_table(spark, folder, "wire_events"))

@@ -4,22 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.model.releases import load_scorer
 from stridelake.operators.decoding import decode_vitals
-from stridelake.operators.feeds import numbered, tracking_entries
-from stridelake.operators.summaries import run_statuses
 from stridelake.plans import inputs
-from stridelake.schemas import CONDITIONS
 from stridelake.scratch import new_folder
 from stridelake.sources.tables import stream_table
-from stridelake.streaming import alerts, context, copies, enrichment, feeds, scoring, sessions, views, windows
+from stridelake.streaming import context, scoring, sessions, views, windows
 from stridelake.streaming.runtime import Deployment, run, run_together
+from stridelake.streaming.table_jobs import TABLE_JOBS
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "topic_messages")
 
 
-def _points(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(spark, folder, "run_points")
+def _follow_tables(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    return TABLE_JOBS[job].run(spark, folder, Deployment.one_off(spark, job))
 
 
 def _update_context(messages: DataFrame, deployment: Deployment) -> None:
@@ -81,43 +79,29 @@ def session_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def fatigue_alert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Raise a critical alert whenever a session has more than eight fatigued points within 15 seconds."""
-    deployment = Deployment.one_off(spark, "alerts")
-    run(alerts.start_alerts(inputs.scored(_points(spark, folder)), deployment))
-    return alerts.alert_table(spark, deployment.output).read()
+    return _follow_tables(spark, folder, "alerts")
 
 
 def stream_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Emit an event whenever a session's live fatigue status flips."""
-    deployment = Deployment.one_off(spark, "statuses")
-    run(alerts.start_status_changes(inputs.scored(_points(spark, folder)), deployment))
-    return alerts.status_change_log(spark, deployment.output).read()
+    return _follow_tables(spark, folder, "status_changes")
 
 
 def tracking_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each session's newest 1,000 positions current for the live map."""
-    deployment = Deployment.one_off(spark, "tracking")
-    run(feeds.start_tracking(_points(spark, folder), deployment))
-    return tracking_entries(numbered(feeds.position_feed(spark, deployment.output).read()))
+    return _follow_tables(spark, folder, "tracking")
 
 
 def stream_enrich_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Join the point stream with the weather and air streams, using only readings of the past hour."""
-    deployment = Deployment.one_off(spark, "enrichment")
-    streams = (stream_table(spark, folder, name) for name in ("run_points", "weather_readings", "air_readings"))
-    run(enrichment.start_enrichment(*streams, deployment))
-    enriched = enrichment.enriched_points(spark, deployment.output).read()
-    return enriched.select("point_id", "session_id", "ts", *CONDITIONS)
+    return _follow_tables(spark, folder, "enrichment")
 
 
 def stream_drop_resent_points(spark: SparkSession, folder: str) -> DataFrame:
     """Pass each point on once, although senders and retries deliver copies."""
-    deployment = Deployment.one_off(spark, "unique-points")
-    run(copies.start_dropping_copies(_points(spark, folder), deployment))
-    return copies.unique_points(spark, deployment.output).read()
+    return _follow_tables(spark, folder, "unique_points")
 
 
 def stream_run_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Part a session's runs at 30 minutes of silence, and tell finished runs from running ones."""
-    deployment = Deployment.one_off(spark, "runs")
-    run(sessions.start_runs(_points(spark, folder), deployment))
-    return run_statuses(sessions.run_table(spark, deployment.output).read())
+    return _follow_tables(spark, folder, "runs")

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.session import is_local
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -14,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stridelake-"))
     return context.getCheckpointDir()

@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,24 +26,30 @@ class Folder:
         entries = self._files.listStatus(self._child(subfolder)) if self.has(subfolder) else ()
         return [entry.getPath().getName() for entry in entries]
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def create(self) -> None:
         if not self.has():
             self._files.mkdirs(self._child(""))
 
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[str]:
+        """Give a hidden path to fill, which becomes the entry `name` once the block has succeeded.
+
+        Readers see the entry whole or not at all. An existing one is never replaced.
+        """
+        draft = f"_draft-{uuid.uuid4().hex}"
+        yield f"{self.path}/{draft}"
+        if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
+            raise FileExistsError(f"{self.path}/{name} was written by another job.")
+
     def write_text(self, name: str, text: str) -> None:
-        """Write a small new file, which appears whole or not at all. An existing one is never replaced."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
+        """Write a small new file."""
+        with self.drafting(name) as draft, closing(self._files.create(self._path_type(draft), False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another job.")
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._child(name))
-        try:
+        with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()

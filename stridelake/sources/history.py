@@ -22,9 +22,11 @@ class History:
         self._points = StoredTable(spark, f"{output}/history", SCORED_POINTS)
         self._corrections = StoredTable(spark, f"{output}/history_corrections", _CORRECTION, newest_per(*_KEY))
 
-    def append(self, points: DataFrame, label: str, score: Step) -> DataFrame:
-        """Score and store a batch, unless it is empty or was stored before. Returns its stored rows."""
-        if not self._points.has(label) and not points.isEmpty():
+    def append(self, points: DataFrame, label: str, score: Step) -> DataFrame | None:
+        """Score and store a batch, unless that was done before. Returns its stored rows; None if it is empty."""
+        if not self._points.has(label):
+            if points.isEmpty():
+                return None
             self._points.add(score(points), label)
         return self._points.read_load(label)
 

@@ -5,36 +5,26 @@ Each write goes to a new folder `<label>/<version>-<attempt>` and counts once th
 overwritten or removed, so readers never see half a write. One writer at a time may use a path.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from stridelake.sources.files import Folder
 
-_COMMITS = "_commits"
-_LABEL = r"[A-Za-z0-9]\w*"
-_NAME = re.compile(rf"({_LABEL})/(\d+)-([0-9a-f]+)")
+_LABEL = re.compile(r"[A-Za-z0-9]\w*")
+_ATTEMPT = re.compile(r"(\d+)-[0-9a-f]+")
 
 
-@dataclass(frozen=True)
-class Part:
-    """One write."""
+class Part(NamedTuple):
+    """One committed write: its subfolder and its size in bytes."""
 
-    label: str
-    version: int
-    attempt: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.label}/{self.version}-{self.attempt}"
-
-
-def _parts_among(names: Collection[str]) -> list[Part]:
-    return [Part(found[1], int(found[2]), found[3]) for found in map(_NAME.fullmatch, names) if found]
+    name: str
+    size: int
 
 
 class Parts:
@@ -42,49 +32,61 @@ class Parts:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._version = 0
-        self._current: list[Part] = []
+        self._commits = Folder(spark, f"{self._folder.path}/_commits")
+        self._known_version = 0
 
     def path(self, part: Part) -> str:
         return f"{self._folder.path}/{part.name}"
 
-    def current(self) -> list[Part]:
-        """The committed parts that no later one replaces, newest first."""
-        version, step = self._version, 1
+    def version(self) -> int:
+        """How many writes have been committed. Probing in growing steps avoids listing them all."""
+        step = 1
         while step:
-            if self._folder.has(f"{_COMMITS}/{version + step}"):
-                version, step = version + step, step * 2
+            if self._commits.has(str(self._known_version + step)):
+                self._known_version += step
+                step *= 2
             else:
                 step //= 2
-        if version != self._version:
-            self._version, self._current = version, self._commit(version)
-        return list(self._current)
+        return self._known_version
+
+    def current(self) -> list[Part]:
+        """The committed parts that no later one replaces, newest first."""
+        return self._listed_in(self.version())
 
     def labelled(self, label: str) -> Part | None:
         """The committed part with this label, even if it has been replaced since."""
-        return next((part for part in self._attempts(label) if part in self._commit(part.version)), None)
+        attempts = self._attempts(label).items()
+        found = (part for name, version in attempts for part in self._listed_in(version) if part.name == name)
+        return next(found, None)
 
     def unused(self) -> list[str]:
         """Paths of replaced parts and failed attempts, whose files a retention policy may expire."""
-        current = self.current()
-        attempts = (part for label in sorted(self._folder.names()) for part in self._attempts(label))
-        return [self.path(part) for part in attempts if part not in current and part.version <= self._version]
+        latest = self.version()
+        used = {part.name for part in self._listed_in(latest)}
+        return sorted(
+            f"{self._folder.path}/{name}"
+            for label in filter(_LABEL.fullmatch, self._folder.names())
+            for name, version in self._attempts(label).items()
+            if name not in used and version <= latest
+        )
 
     @contextmanager
-    def writing(self, label: str, replaces: Collection[Part] = ()) -> Iterator[Part]:
-        """Name a new part, and commit it when the block has filled its path without an error."""
-        if not re.fullmatch(_LABEL, label):
+    def writing(self, label: str, replaces: Collection[Part] = ()) -> Iterator[str]:
+        """Give the path of a new part, and commit it when the block has filled it without an error."""
+        if not _LABEL.fullmatch(label):
             raise ValueError(f"A label consists of letters, digits and inner underscores, not {label!r}.")
-        kept = [part for part in self.current() if part not in replaces]
-        part = Part(label, self._version + 1, uuid.uuid4().hex[:12])
-        yield part
-        self._folder.write_text(f"{_COMMITS}/{part.version}", "\n".join(each.name for each in [part, *kept]))
-
-    def _attempts(self, label: str) -> list[Part]:
-        if not re.fullmatch(_LABEL, label):
+        version = self.version() + 1
+        kept = [part for part in self._listed_in(version - 1) if part not in replaces]
+        name = f"{label}/{version}-{uuid.uuid4().hex[:12]}"
+        yield f"{self._folder.path}/{name}"
+        self._commits.write_text(str(version), json.dumps([Part(name, self._folder.size(name)), *kept]))
+
+    def _attempts(self, label: str) -> dict[str, int]:
+        """The subfolders that were written under a label, each with the version it was meant to become."""
+        matches = filter(None, map(_ATTEMPT.fullmatch, self._folder.names(label)))
+        return {f"{label}/{match[0]}": int(match[1]) for match in matches}
+
+    def _listed_in(self, version: int) -> list[Part]:
+        if not self._commits.has(str(version)):
             return []
-        return _parts_among([f"{label}/{name}" for name in self._folder.names(label)])
-
-    def _commit(self, version: int) -> list[Part]:
-        name = f"{_COMMITS}/{version}"
-        return _parts_among(self._folder.read_text(name).splitlines()) if self._folder.has(name) else []
+        return [Part(*entry) for entry in json.loads(self._commits.read_text(str(version)))]

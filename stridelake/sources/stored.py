@@ -1,6 +1,7 @@
 """Parquet tables that jobs keep up to date, load by load."""
 
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,11 @@ from stridelake.sources.parts import Part, Parts
 Step = Callable[[DataFrame], DataFrame]
 
 VERSION = "_version"
-MAX_PARTS = 16
+
+# Small parts are combined when this many have gathered. Large ones are left alone, so that no batch of a
+# live query ever has to rewrite a backlog.
+MAX_SMALL_PARTS = 16
+LARGE_PART_BYTES = 8 << 30
 
 
 def newest_per(*keys: str) -> Step:
@@ -81,19 +86,16 @@ class StoredTable:
         return rows.select(*self._fields)
 
     def _write(self, rows: DataFrame, label: str, replaces: Sequence[Part] = ()) -> None:
-        typed = [F.col(name).cast(kind) for name, kind in self._fields.items()]
-        with self._parts.writing(label, replaces) as part:
-            version = F.lit(part.version).cast("long").alias(VERSION)
-            rows.select(*typed, version).write.parquet(self._parts.path(part))
+        typed = [f"CAST(`{name}` AS {kind})" for name, kind in self._fields.items()]
+        with self._parts.writing(label, replaces) as path:
+            rows.selectExpr(*typed, f"{self._parts.version() + 1}L AS {VERSION}").write.parquet(path)
 
     def _compact(self) -> None:
-        """Merge the newest parts, but none that outweighs them: a row is rewritten O(log loads) times."""
-        parts = self._parts.current()
-        if len(parts) < MAX_PARTS:
+        """Combine the newest parts, but none that outweighs them, so that a row is rewritten only rarely."""
+        small = list(takewhile(lambda part: part.size < LARGE_PART_BYTES, self._parts.current()))
+        if len(small) < MAX_SMALL_PARTS:
             return
-        # A part stands for all versions since that of the next older one.
-        versions = [*(part.version for part in parts), 0]
         count = 2
-        while count < len(parts) and versions[count] - versions[count + 1] <= versions[0] - versions[count]:
+        while count < len(small) and small[count].size <= sum(part.size for part in small[:count]):
             count += 1
-        self._write(self._read(parts[:count]), "compacted", parts[:count])
+        self._write(self._read(small[:count]), "compacted", small[:count])

@@ -2,14 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.limits import spread
 from stridelake.schemas import TABLES, ddl
 
+# These hold JSON text, which takes far longer to parse than to read.
+_JSON_TABLES = ("wire_events", "topic_messages")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
+    rows = _scan(spark, folder, name)
+    return spread(rows) if name in _JSON_TABLES else rows
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table as a stream: the files present form one backlog, and files added later follow."""
     # File streams take a folder or a pattern, and a table may be a single file.
-    return spark.readStream.schema(ddl(TABLES[name])).parquet(f"{folder}/{{{name}.parquet}}")
+    rows = spark.readStream.schema(ddl(TABLES[name])).parquet(f"{folder}/{{{name}.parquet}}")
+    return spread(rows, sized_like=_scan(spark, folder, name)) if name in _JSON_TABLES else rows
+
+
+def _scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")

@@ -49,20 +49,18 @@ class BrokerTopics:
     servers: str
     starts_at_latest = True
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """All topics. Reading goes on when the broker has expired messages that were not read yet."""
-        options = {
+    @property
+    def reader_options(self) -> dict[str, str]:
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": ",".join(rules.TOPICS),
             "startingOffsets": "latest",
             "failOnDataLoss": "false",
         }
-        topic_no = F.array_position(F.lit(list(rules.TOPICS)), F.col("topic")) - 1
-        message_id = (F.col("offset") * _MAX_PARTITIONS + F.col("partition")) * len(rules.TOPICS) + topic_no
-        records = spark.readStream.format("kafka").options(**options).load()
-        return records.select(
-            message_id.alias("message_id"), F.col("timestamp").alias("received_at"), "topic", "value"
-        )
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """All topics. Reading goes on when the broker has expired messages that were not read yet."""
+        return broker_messages(spark.readStream.format("kafka").options(**self.reader_options).load())
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """An at-least-once writer, which is all that the connector offers."""
@@ -73,6 +71,13 @@ class BrokerTopics:
 Topics = FolderTopics | BrokerTopics
 
 
+def broker_messages(records: DataFrame) -> DataFrame:
+    """Kafka records as messages. Ids are unique across topics and rise with the offset."""
+    topic_no = F.array_position(F.lit(list(rules.TOPICS)), F.col("topic")) - 1
+    message_id = (F.col("offset") * _MAX_PARTITIONS + F.col("partition")) * len(rules.TOPICS) + topic_no
+    return records.select(message_id.alias("message_id"), F.col("timestamp").alias("received_at"), "topic", "value")
+
+
 def topics_at(location: str) -> Topics:
     """The topics at `kafka://host:port` or in a folder."""
     if location.startswith(_BROKER_SCHEME):

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stridelake.operators.skew import lookup_join
 from stridelake.scratch import new_folder
+from stridelake.session import is_local
 from stridelake.sources.files import Folder
 from stridelake.sources.stored import StoredTable
 
@@ -31,6 +32,21 @@ _SETTINGS = {
 }
 
 
+@contextmanager
+def _live_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings during the block. A query copies them as it starts, so the session is left as it was."""
+    settings = dict(_SETTINGS)
+    if is_local(spark):
+        # Nothing coalesces the partitions of a stateful query, and 200 of them would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with ExitStack() as withdraw:
+        for key, value in settings.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                withdraw.callback(spark.conf.unset, key)
+        yield
+
+
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch. Its `label` is the same in a retry, and differs between queries."""
@@ -86,19 +102,14 @@ class Deployment:
             query_id = json.loads(progress.read_text("metadata"))["id"]
             store(Batch(rows, number, f"batch_{query_id[:8]}_{number}"))
 
-        return self.launch(stream.sparkSession, name, stream.writeStream.outputMode("update").foreachBatch(store_batch))
+        writer = stream.writeStream.outputMode("update").foreachBatch(store_batch)
+        return self.launch(stream.sparkSession, name, writer)
 
     def launch(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start any writer, resuming from the progress that is saved under `name`."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.queryName(name).option("checkpointLocation", f"{self.progress}/{name}").trigger(**trigger)
-        # A query copies the session's settings as it starts, so they can be withdrawn at once.
-        with ExitStack() as withdraw:
-            for key, value in _SETTINGS.items():
-                if spark.conf.get(key, None) is None:
-                    spark.conf.set(key, value)
-                    withdraw.callback(spark.conf.unset, key)
-            return writer.start()
+        with _live_settings(spark):
+            return writer.trigger(**trigger).start(queryName=name, checkpointLocation=f"{self.progress}/{name}")
 
     def has_run(self, spark: SparkSession, name: str) -> bool:
         return Folder(spark, self.progress).has(name)

@@ -67,5 +67,5 @@ def _publish(batch: Batch, deployment: Deployment, score: Callable[[DataFrame],
     stored = History(spark, deployment.output).append(
         clean(decoded_points(batch.rows)), batch.label, lambda points: with_event_time(score(points))
     )
-    if not stored.isEmpty():
+    if stored is not None:
         scored_feed(spark, deployment.output).add(newest_points(session_points(stored)), batch.label)

@@ -10,8 +10,8 @@ from stridelake.streaming.runtime import Deployment
 
 
 def summary_table(spark: SparkSession, output: str) -> StoredTable:
-    """One record per session."""
-    return StoredTable(spark, f"{output}/summaries", SUMMARY_RECORD, newest_per("document_id"))
+    """One record per `document_id`. The session is part of the key so that a filter on it reaches the files."""
+    return StoredTable(spark, f"{output}/summaries", SUMMARY_RECORD, newest_per("document_id", "session_id"))
 
 
 def start_summaries(points: DataFrame, deployment: Deployment) -> StreamingQuery:

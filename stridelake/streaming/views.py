@@ -1,8 +1,9 @@
 """What dashboards read from the live application's output folder. Each view takes a session and that folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake import rules
 from stridelake.operators import alerts, feeds, trends
 from stridelake.operators.environment import fill_conditions
 from stridelake.operators.points import last_arrival, session_points
@@ -10,6 +11,7 @@ from stridelake.sources.history import History
 from stridelake.streaming.context import read_context
 from stridelake.streaming.feeds import scored_feed
 from stridelake.streaming.sessions import summary_table
+from stridelake.streaming.tail import tailed_messages
 from stridelake.streaming.windows import read_factor_feed, window_table
 
 
@@ -20,12 +22,12 @@ def scored_messages(spark: SparkSession, output: str) -> DataFrame:
 
 def tracking(spark: SparkSession, output: str) -> DataFrame:
     """Each session's newest positions."""
-    return feeds.tracking_entries(feeds.numbered(scored_feed(spark, output).read()))
+    return feeds.tracking_entries(_point_feed(spark, output))
 
 
 def metrics(spark: SparkSession, output: str) -> DataFrame:
     """Each session's newest heart rates and fatigue flags."""
-    return feeds.metrics_entries(feeds.numbered(scored_feed(spark, output).read()))
+    return feeds.metrics_entries(_point_feed(spark, output))
 
 
 def efficiency(spark: SparkSession, output: str) -> DataFrame:
@@ -33,6 +35,32 @@ def efficiency(spark: SparkSession, output: str) -> DataFrame:
     return feeds.numbered(read_factor_feed(spark, output), feeds.WINDOW_ORDER)
 
 
+def panels(spark: SparkSession, output: str) -> DataFrame:
+    """The range of each feed that the live panels read."""
+    return feeds.panel_ranges(_point_feed(spark, output), efficiency(spark, output))
+
+
+def heart_rates(spark: SparkSession, output: str) -> DataFrame:
+    """Actual against expected heart rate over the five minutes up to the last arrival."""
+    return feeds.recent_heart_rates(session_points(History(spark, output).read()), _now(spark, output))
+
+
+def current_run(spark: SparkSession, output: str) -> DataFrame:
+    """The feed of only the session that reported last."""
+    session_id = feeds.active_session(session_points(History(spark, output).read()))
+    return feeds.numbered(feeds.session_feed(scored_feed(spark, output).read(), session_id))
+
+
+def conditions(spark: SparkSession, output: str) -> DataFrame:
+    """The temperature, humidity and air quality that were reported last, per session and overall."""
+    return read_context(spark, output)
+
+
+def tailed(spark: SparkSession, output: str) -> DataFrame:
+    """The decoded messages that following the topics has stored."""
+    return tailed_messages(spark, output).read()
+
+
 def runners(spark: SparkSession, output: str) -> DataFrame:
     """Each session's newest position, heart rate, status and efficiency."""
     return feeds.latest_state(scored_feed(spark, output).read(), read_factor_feed(spark, output))
@@ -43,6 +71,18 @@ def fired_alerts(spark: SparkSession, output: str) -> DataFrame:
     return alerts.critical_alerts(session_points(History(spark, output).read()))
 
 
+def summaries(
+    spark: SparkSession, output: str, session_id: str | None = None, days: int = rules.HISTORY_RANGE_DAYS
+) -> DataFrame:
+    """The summaries of the last `days` up to the last arrival, for one session or all."""
+    return trends.select_summaries(summary_table(spark, output).read(), _now(spark, output), days, session_id)
+
+
+def session_picker(spark: SparkSession, output: str) -> DataFrame:
+    """The session ids to choose from."""
+    return trends.session_choices(summary_table(spark, output).read())
+
+
 def trend(spark: SparkSession, output: str) -> DataFrame:
     """The sessions' mean heart rate and cadence in 30-day buckets."""
     return trends.bucket_trend(summary_table(spark, output).read())
@@ -50,8 +90,7 @@ def trend(spark: SparkSession, output: str) -> DataFrame:
 
 def headlines(spark: SparkSession, output: str) -> DataFrame:
     """Headline heart rate and cadence as of the last arrival."""
-    now = last_arrival(History(spark, output).read())
-    return trends.headlines(summary_table(spark, output).read(), now)
+    return trends.headlines(summary_table(spark, output).read(), _now(spark, output))
 
 
 def scored_sessions(spark: SparkSession, output: str) -> DataFrame:
@@ -82,3 +121,11 @@ def reconciliation(spark: SparkSession, output: str) -> DataFrame:
         .fillna(0, ["window_rows"])
         .join(read_context(spark, output).drop("scope"), "session_id", "left")
     )
+
+
+def _point_feed(spark: SparkSession, output: str) -> DataFrame:
+    return feeds.numbered(scored_feed(spark, output).read())
+
+
+def _now(spark: SparkSession, output: str) -> Column:
+    return last_arrival(History(spark, output).read())
