@@ -9,12 +9,10 @@ from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from stridelake.schemas import TABLES, ddl
+from stridelake.schemas import TABLES
+from tests.building import arrow_table
 
 HOT = "corsa_hot_1"
 SESSIONS = [
@@ -57,9 +55,8 @@ _PLACES = [
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write all input tables; those not given are empty."""
-    for name, fields in TABLES.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl(fields)))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+    for name in TABLES:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -1,11 +1,14 @@
-"""Comparing Spark results with DuckDB results and with expected rows."""
+"""Comparing Spark results with DuckDB results and with expected rows, and looking at their plans."""
 
+import io
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.schemas import TABLES
 
@@ -60,3 +63,24 @@ def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     found, wanted = _plain(result), _plain(expected)
     assert found.schema == wanted.schema, f"got\n{found.schema}\nexpected\n{wanted.schema}"
     assert_rows(found, _tuples(wanted))
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[SparkSession]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield spark
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

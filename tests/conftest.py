@@ -7,15 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from stridelake import limits
 from stridelake.session import build_session
 from stridelake.streaming.runtime import Deployment
 from tests.awkward import awkward_tables, write_tables
+from tests.comparing import with_settings
 
 # Limits so low that a few hundred rows take the paths meant for large data, in a zone with summer time.
 _STRAIN = {
-    "spark.stridelake.minSliceRows": "1",
-    "spark.stridelake.maxBroadcastRows": "0",
-    "spark.stridelake.maxTaskEdges": "40",
+    limits.SMALL_INPUT_BYTES.key: "0",
+    limits.MIN_SLICE_ROWS.key: "1",
+    limits.MAX_BROADCAST_ROWS.key: "0",
+    limits.MAX_TASK_EDGES.key: "40",
     "spark.sql.session.timeZone": "America/St_Johns",
 }
 
@@ -26,6 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
     }
     session = build_session("stridelake-tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -35,12 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def strained(spark: SparkSession) -> Iterator[SparkSession]:
     """The session, set to split every frequent key, to broadcast no lookup and to run outside UTC."""
-    for key, value in _STRAIN.items():
-        spark.conf.set(key, value)
-    yield spark
-    for key in _STRAIN:
-        spark.conf.unset(key)
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    with with_settings(spark, _STRAIN):
+        yield spark
 
 
 @pytest.fixture

@@ -1,25 +1,20 @@
 """Every plan that has SQL beside it returns what DuckDB makes of that SQL."""
 
 import importlib
-import pkgutil
 
 import pytest
 
-from stridelake import plans
+from stridelake.plans.index import PLANS
 from tests.comparing import assert_same, run_sql
 
 
 def _plans_with_sql() -> list:
     """Pair each plan with the constant of the same name in the `*_sql` module beside it."""
-    pairs = []
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if found.name.endswith("_sql") and not found.name.endswith("inputs_sql"):
-            module = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, sql in vars(importlib.import_module(found.name)).items():
-                plan = getattr(module, name.lower(), None)
-                if isinstance(sql, str) and getattr(plan, "__module__", None) == module.__name__:
-                    pairs.append(pytest.param(plan, sql, id=plan.__name__))
-    return pairs
+    return [
+        pytest.param(plan, sql, id=name)
+        for name, plan in PLANS.items()
+        if (sql := getattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper(), None))
+    ]
 
 
 pytestmark = pytest.mark.parametrize(("plan", "sql"), _plans_with_sql())
