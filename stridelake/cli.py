@@ -40,24 +40,24 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    with build_session(f"stridelake {arguments['command'].__name__}") as spark:
-        execute(spark, **arguments)
+    with build_session(f"stridelake {arguments.command.__name__}", settings=dict(arguments.set)) as spark:
+        execute(spark, arguments)
 
 
-def execute(spark: SparkSession, command: Callable, save: str | None = None, **options: object) -> None:
-    """Run a command. If it returns rows, write them all to `save` or else print the first ones."""
-    rows = command(spark, **options)
+def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a command. If it returns rows, save them all or else print the first ones."""
+    rows = arguments.command(spark, **{name: getattr(arguments, name) for name in _parameters(arguments.command)})
     if rows is None:
         return
-    if save:
-        rows.write.parquet(save)
+    if arguments.save:
+        rows.write.parquet(arguments.save)
     else:
         rows.show(_SHOWN_ROWS, truncate=False)
 
 
-def parse_arguments(argv: Sequence[str] | None) -> dict[str, object]:
-    """The keyword arguments for `execute`."""
+def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="stridelake", description=__doc__)
+    parser.add_argument("--set", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a Spark setting")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in public_functions(commands).items():
         subparser = subparsers.add_parser(
@@ -67,19 +67,22 @@ def parse_arguments(argv: Sequence[str] | None) -> dict[str, object]:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         _add_options(subparser, command)
-    return vars(parser.parse_args(argv))
+    return parser.parse_args(argv)
+
+
+def _parameters(command: Callable) -> dict[str, inspect.Parameter]:
+    return {name: parameter for name, parameter in inspect.signature(command).parameters.items() if name != "spark"}
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
-    signature = inspect.signature(command)
-    for name, parameter in signature.parameters.items():
+    for name, parameter in _parameters(command).items():
         if name in _CHOICES:
             parser.add_argument(name, choices=_CHOICES[name], metavar=name.upper(), help="one of those below")
             parser.epilog = _listing(_CHOICES[name])
-        elif name != "spark":
+        else:
             need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
             parser.add_argument(f"--{name.replace('_', '-')}", **need, **_OPTIONS[name])
-    if signature.return_annotation is not None:
+    if inspect.signature(command).return_annotation is not None:
         parser.add_argument("--save", help="new folder for the whole result as Parquet (default: print its start)")
     parser.set_defaults(command=command)
 

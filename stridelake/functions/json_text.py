@@ -56,11 +56,12 @@ def layout(body: Column, tag: str) -> Column:
     """A struct that two bodies share only if they agree in their fields' names and types, and in `tag`."""
 
     def describe(parsed: Column) -> Column:
-        # Spark refuses a body that repeats a name, so such a body has to stand for itself.
         types = F.coalesce(F.schema_of_variant(parsed), _enveloped(body))
         return F.struct(types.alias("types"), F.try_variant_get(parsed, f"$.body.{tag}", "string").alias("tag"))
 
-    return let(F.try_parse_json(_enveloped(body)), describe)
+    # A variant cannot hold a repeated name or one with half a surrogate pair. Such bodies stand for themselves.
+    may_hold_surrogate = body.contains(r"\ud") | body.contains(r"\uD")
+    return let(F.when(~may_hold_surrogate, F.try_parse_json(_enveloped(body))), describe)
 
 
 def field_types(body: Column) -> Column:

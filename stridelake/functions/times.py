@@ -53,6 +53,13 @@ def utc_hour(instant: Column | str) -> Column:
     return F.pmod(period_number(instant, HOUR_SECONDS), F.lit(24)).cast("int")
 
 
+def may_lie_between(text: Column, start: Column, end: Column) -> Column:
+    """True at least for all time texts from `start` to `end`. It needs no parsing, so a scan can apply it."""
+    # No zone is a whole day away from UTC.
+    first_day, last_day = F.date_sub(utc_date(start), 1), F.date_add(utc_date(end), 1)
+    return text.between(first_day.cast("string"), F.concat(last_day.cast("string"), F.lit("T24")))
+
+
 def iso_text(instant: Column | str, digits: int = 0, zone: str = _NO_OFFSET) -> Column:
     """Write an instant as ISO-8601 in UTC, with the fraction cut to `digits` places."""
     wall_clock = F.timestamp_add("SECOND", period_number(instant, 1), F.expr("TIMESTAMP_NTZ '1970-01-01'"))

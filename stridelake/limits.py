@@ -21,7 +21,7 @@ class Limit:
 
 
 # An input up to this size fits one task, so it is not searched for hot keys.
-SMALL_INPUT_BYTES = Limit("spark.stridelake.smallInputBytes", 10 << 20)
+SMALL_INPUT_BYTES = Limit("spark.stridelake.smallInputBytes", 1 << 20)
 # The fewest rows of a hot key that are worth a task of their own.
 MIN_SLICE_ROWS = Limit("spark.stridelake.minSliceRows", 32_768)
 # The most rows of a lookup table that are broadcast.
@@ -36,13 +36,14 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal out rows that are costly to process, if their files are too small to occupy all cores.
+    """Deal out rows that are costly to process, if their files are too small to occupy half of the cores.
 
     Larger inputs are not shuffled. A stream has no size, so it is judged by the table it is `sized_like`.
     """
     size = _estimated_bytes(rows if sized_like is None else sized_like)
     tasks = min(size // _PARSE_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 + size // _SCAN_TASK_BYTES else rows
+    scan_tasks = 1 + size // _SCAN_TASK_BYTES
+    return rows.repartition(tasks) if tasks >= 2 * scan_tasks else rows
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -12,6 +12,8 @@ from stridelake.sources.literals import literal_rows
 
 # Directions with less than this share of the greatest variance are taken to be collinear.
 _COLLINEAR = 1e-12
+# A feature that varies by less than this share of its mean is taken to be constant.
+_CONSTANT = 1e-9
 
 
 def fit_linear(rows: DataFrame) -> dict[str, float]:
@@ -21,16 +23,19 @@ def fit_linear(rows: DataFrame) -> dict[str, float]:
     collinear features, where an iterative solver would only come close.
     """
     names = [*rules.FEATURES, rules.LABEL]
-    pairs = combinations_with_replacement(names, 2)
-    means, upper = rows.agg(F.array(*map(F.avg, names)), F.array(*(F.covar_pop(*pair) for pair in pairs))).first()
+    means = rows.agg(*map(F.avg, names)).first()
     if None in means:
         raise ValueError("There are no labelled rows to train on.")
+    # Plain means of products are many times faster than as many `covar_pop` aggregates.
+    centred = rows.select(*((F.col(name) - mean).alias(name) for name, mean in zip(names, means, strict=True)))
+    upper = centred.agg(*(F.avg(F.col(a) * F.col(b)) for a, b in combinations_with_replacement(names, 2))).first()
     covariance = np.zeros((len(names), len(names)))
     covariance[np.triu_indices(len(names))] = upper
     covariance += np.triu(covariance, 1).T
 
     spread = np.sqrt(np.diag(covariance)[:-1])
-    spread[spread == 0] = 1
+    # What is left of a constant feature after centring is only the rounding error of its mean.
+    spread[spread <= _CONSTANT * np.abs(means[:-1])] = np.inf
     correlation = covariance[:-1, :-1] / np.outer(spread, spread)
     slopes = np.linalg.lstsq(correlation, covariance[:-1, -1] / spread, rcond=_COLLINEAR)[0] / spread
     intercept = means[-1] - float(slopes @ means[:-1])

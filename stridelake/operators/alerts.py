@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake import rules
@@ -37,6 +37,13 @@ def critical_alerts(scored: DataFrame, rule: AlertRule = AlertRule()) -> DataFra
     return _fired(counts.agg(F.count("*").alias("flagged_points")), rule)
 
 
+def firing_alerts(scored: DataFrame, now: Column, rule: AlertRule = AlertRule()) -> DataFrame:
+    """The alerts of the last evaluation up to `now`. Only the points of its look-back are read."""
+    last = period_start(period_number(now, rule.period_seconds), rule.period_seconds)
+    seen = scored.where(F.col("ts").between(plus_seconds(last, -rule.lookback_seconds), last))
+    return critical_alerts(seen, rule).where(F.col("evaluated_at") == last)
+
+
 def pooled_alerts(scored: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
     """One row per evaluation that fires when all sessions are counted together."""
     counts = (

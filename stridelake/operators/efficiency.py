@@ -9,7 +9,8 @@ from stridelake import rules
 from stridelake.functions.measures import band, efficiency_factor
 from stridelake.functions.times import MICROS, micros_between
 from stridelake.operators.ordered import OrderedRows, previous
-from stridelake.operators.skew import salted_join
+from stridelake.operators.skew import lookup_join
+from stridelake.scratch import materialize
 
 WINDOW_STATS = {
     "session_id": "string",
@@ -62,7 +63,7 @@ def drift_between_halves(points: DataFrame) -> DataFrame:
         return efficiency_factor(*(F.avg(F.when(half, F.col(name))) for name in ("cadence", "heart_rate")))
 
     return (
-        salted_join(points, spans, ["session_id"], "point_id")
+        lookup_join(points, materialize(spans, "spans"), ["session_id"], "point_id")
         .groupBy("session_id")
         .agg(efficiency(early).alias("first_efficiency"), efficiency(~early).alias("second_efficiency"))
         .withColumn("drift_ratio", F.try_divide("second_efficiency", "first_efficiency"))

@@ -122,11 +122,11 @@ def enrich_from_shared_cache(points: DataFrame, readings: DataFrame) -> DataFram
 
 
 def corrected_conditions(history: DataFrame, readings: DataFrame) -> DataFrame:
-    """The timed history rows whose conditions differ from those by event time.
+    """The history rows with a session and a time whose conditions differ from those by event time.
 
     They come with the right conditions, and with the stored ones as `old_temperature` and so on.
     """
-    stored = history.dropna(subset="ts").withColumnsRenamed({name: f"old_{name}" for name in CONDITIONS})
+    stored = session_points(history).withColumnsRenamed({name: f"old_{name}" for name in CONDITIONS})
     differs = any_of(F.col(name) != F.col(f"old_{name}") for name in CONDITIONS)
     return enrich_by_event_time(stored, readings).where(differs)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stridelake import rules
 from stridelake.functions.measures import efficiency_band, fatigue_status
-from stridelake.functions.times import plus_seconds
+from stridelake.functions.times import may_lie_between, plus_seconds
 from stridelake.operators.skew import top_per_key
 
 POINT_ORDER = ("ts", "point_id")
@@ -93,7 +93,8 @@ def session_feed(points: DataFrame, session_id: Column, length: int = rules.POIN
 
 def recent_heart_rates(points: DataFrame, now: Column, seconds: int = rules.LIVE_RANGE_SECONDS) -> DataFrame:
     """Actual and expected heart rate over the time up to `now`, both ends included."""
-    recent = points.where(F.col("ts").between(plus_seconds(now, -seconds), now))
+    start = plus_seconds(now, -seconds)
+    recent = points.where(may_lie_between(F.col("timestamp"), start, now) & F.col("ts").between(start, now))
     return recent.select("point_id", "session_id", "ts", F.col("heart_rate").alias("hr"), "expected_hr")
 
 

@@ -78,5 +78,6 @@ def first_arrivals(points: DataFrame, **more: Column) -> DataFrame:
 
 
 def last_arrival(rows: DataFrame) -> Column:
-    """When the newest of these rows arrived, as a scalar subquery: 'now' for a table at rest."""
-    return rows.select(F.max("received_at")).scalar()
+    """When the newest row arrived: 'now' for a table at rest. As a constant, it lets time filters skip files."""
+    (micros,) = rows.agg(F.unix_micros(F.max("received_at"))).first()
+    return F.timestamp_micros(F.lit(micros).cast("long"))

@@ -105,20 +105,20 @@ def hour_stretches(recordings: DataFrame, channels: Sequence[str] = ()) -> DataF
     and `change_ts` are the position and time of the sample that changed the hour. Untimed samples stay
     where they are, and a recording of only those is one stretch without a change.
     """
-
-    def stretches(changes: Column) -> Column:
-        def stretch(change_no: Column, stretch_no: Column) -> Column:
-            offset = F.when(stretch_no == 0, 0).otherwise(change_no)
-            end = F.coalesce(F.get(changes, stretch_no + 1), F.array_size("time"))
-            return F.struct(
-                stretch_no.alias("stretch_no"),
-                offset.alias("offset"),
-                change_no.alias("change_no"),
-                plus_seconds(F.col("start_time"), F.get("time", change_no)).alias("change_ts"),
-                *(F.slice(name, offset + 1, end - offset).alias(name) for name in channels),
-            )
-
-        return F.transform(F.when(F.array_size(changes) > 0, changes).otherwise(F.array(F.lit(None))), stretch)
-
+    changes, stretch_no, change_no = F.col("changes"), F.zeroifnull("stretch_no"), F.col("change_no")
+    offset = F.when(stretch_no == 0, 0).otherwise(change_no)
+    end = F.coalesce(F.get(changes, stretch_no + 1), F.array_size("time"))
     others = [name for name in recordings.columns if name not in CHANNELS]
-    return recordings.select(*others, F.inline(let(_hour_changes(), stretches)))
+    # Inside a lambda, each `slice` would copy its whole channel. Out here it copies only its own share.
+    return (
+        recordings.withColumn("changes", _hour_changes())
+        .select("*", F.posexplode_outer(changes).alias("stretch_no", "change_no"))
+        .select(
+            *others,
+            stretch_no.alias("stretch_no"),
+            offset.alias("offset"),
+            change_no,
+            plus_seconds(F.col("start_time"), F.get("time", change_no)).alias("change_ts"),
+            *(F.slice(name, offset + 1, end - offset).alias(name) for name in channels),
+        )
+    )

@@ -38,15 +38,15 @@ def _with_sent_fields(events: DataFrame) -> DataFrame:
 
 def _normalized(fields: schemas.Fields) -> list[Column]:
     """The fields under their long names and declared types. Integers truncate; junk and overflow are null."""
-    sent = F.col("sent")
-    columns = []
-    for name, kind in fields.items():
+
+    def value(name: str, kind: str) -> Column:
+        sent = {each: F.col("sent")[each] for each in _spellings(name)}
         if kind == "string":
-            value = F.coalesce(*(text_only(sent[each], F.col("body"), each) for each in _spellings(name)))
-        else:
-            value = finite(F.coalesce(*(sent[each] for each in _spellings(name)))).try_cast(kind)
-        columns.append(value.alias(name))
-    return columns
+            return F.coalesce(*(text_only(text, F.col("body"), each) for each, text in sent.items()))
+        number = F.coalesce(*sent.values())
+        return finite(number) if kind == "double" else number.try_cast(kind)
+
+    return [value(name, kind).alias(name) for name, kind in fields.items()]
 
 
 def normalize_events(events: DataFrame, stream_type: str) -> DataFrame:
@@ -57,12 +57,12 @@ def normalize_events(events: DataFrame, stream_type: str) -> DataFrame:
 
 def to_messages(events: DataFrame) -> DataFrame:
     """One topic message per event. Known kinds are normalised; any other body passes unchanged."""
-    stream_type = F.col("sent.stream_type")
-    value = F.col("body")
+    every_field = _normalized(schemas.POINT | schemas.WEATHER | schemas.AIR)
+    normalized = _with_sent_fields(events).select("event_id", "received_at", "body", "sent.stream_type", *every_field)
+    stream_type, value = F.col("stream_type"), F.col("body")
     for kind, fields in _KINDS.items():
-        normalized = F.to_json(F.struct(stream_type, *_normalized(fields)))
-        value = F.when(stream_type == kind, normalized).otherwise(value)
-    return _with_sent_fields(events).select(
+        value = F.when(stream_type == kind, F.to_json(F.struct(stream_type, *fields))).otherwise(value)
+    return normalized.select(
         F.col("event_id").alias("message_id"),
         "received_at",
         topic_of(stream_type).alias("topic"),

@@ -3,9 +3,9 @@
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampType
 
@@ -19,7 +19,7 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that are too large for one task, and positions that cut them into even slices.
+    """The keys that are larger than an average shuffle partition, and positions that cut them into even slices.
 
     They are estimated from a sample and only steer how work is spread: no result depends on them.
     There are fewer than `MAX_SLICES` cuts, however large the input.
@@ -36,38 +36,21 @@ class HotKeys:
         """The hot keys of `rows`, if any. The last `order` column should tell the rows of a key apart."""
         if is_small(rows):
             return None
-        spark = rows.sparkSession
-        slices = min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-        sample_size = slices * _SAMPLES_PER_SLICE
-        one_in = max(MIN_SLICE_ROWS.of(spark) // _SAMPLES_PER_SLICE, 1)
-
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         key_hash = F.xxhash64(*keys)
         position = F.struct(key_hash.alias("key_hash"), *(_sortable(rows, name) for name in order))
-        draw = F.xxhash64(*keys, order[-1])
-        drawn = rows.where(F.pmod(draw, F.lit(one_in)) == 0).select(
-            position.alias("position"), F.xxhash64(draw).alias("draw")
-        )
-        sample = (
-            drawn.groupBy(F.pmod("draw", F.lit(sample_size)))
-            .agg(F.min_by("position", "draw").alias("position"))
-            .orderBy("position")
-            .select("position.key_hash", F.to_json("position").alias("text"))
-            .take(sample_size)
-        )
-        cuts = [
-            cut
-            for _, of_key in groupby(sample, key=lambda row: row.key_hash)
-            for cut in islice(of_key, _SAMPLES_PER_SLICE, None, _SAMPLES_PER_SLICE)
-        ]
+        positions = rows.select(position.alias("position"), F.xxhash64(*keys, order[-1]).alias("draw"))
+        sample = _sorted_sample(positions, min(_SLICES_PER_PARTITION * partitions, MAX_SLICES))
+
+        cuts = []
+        for _, members in groupby(sample, key=lambda row: row.key_hash):
+            of_key = list(members)
+            if len(of_key) * partitions >= len(sample):
+                cuts += of_key[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
         if not cuts:
             return None
-        return cls(
-            key_hash,
-            position,
-            drawn.schema["position"].dataType,
-            [cut.text for cut in cuts],
-            Counter(cut.key_hash for cut in cuts),
-        )
+        kind = positions.schema["position"].dataType
+        return cls(key_hash, position, kind, [cut.text for cut in cuts], Counter(cut.key_hash for cut in cuts))
 
     @property
     def holds_row(self) -> Column:
@@ -85,6 +68,21 @@ class HotKeys:
         return F.when(self.holds_row, max(self.cuts_per_key.values()) + 1).otherwise(1)
 
 
+def _sorted_sample(positions: DataFrame, slices: int) -> list[Row]:
+    """Enough positions, as JSON `text`, to cut the input into this many slices; fewer if those would be tiny."""
+    size = slices * _SAMPLES_PER_SLICE
+    one_in = max(MIN_SLICE_ROWS.of(positions.sparkSession) // _SAMPLES_PER_SLICE, 1)
+    second_draw = F.xxhash64("draw")
+    return (
+        positions.where(F.pmod("draw", F.lit(one_in)) == 0)
+        .groupBy(F.pmod(second_draw, F.lit(size)))
+        .agg(F.min_by("position", second_draw).alias("position"))
+        .orderBy("position")
+        .select("position.key_hash", F.to_json("position").alias("text"))
+        .take(size)
+    )
+
+
 def _sortable(rows: DataFrame, name: str) -> Column:
     is_instant = isinstance(rows.schema[name].dataType, TimestampType)
     return (F.unix_micros(name) if is_instant else F.col(name)).alias(name)

@@ -1,9 +1,12 @@
 """Training, evaluating and applying the expected heart rate model."""
 
+from functools import partial
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake import rules
+from stridelake.concurrency import concurrently
 from stridelake.jobs.history import load_archive, rescore
 from stridelake.jobs.training import train_from_sessions, validate
 from stridelake.model.drift import compare_features
@@ -78,8 +81,9 @@ def retrain_from_history(spark: SparkSession, folder: str) -> DataFrame:
 def history_rescore(spark: SparkSession, folder: str) -> DataFrame:
     """Load the points into a history, then rescore all of it with a newly trained model."""
     output = new_folder(spark, "history")
-    load_archive(inputs.points(spark, folder), "archive", output, NO_MODEL)
-    rescore(spark, output, inputs.readings(spark, folder), inputs.trained_model(spark, folder))
+    load = partial(load_archive, inputs.points(spark, folder), "archive", output, NO_MODEL)
+    _, model_folder = concurrently(spark, [load, partial(inputs.trained_model, spark, folder)])
+    rescore(spark, output, inputs.readings(spark, folder), model_folder)
     scores = ("expected_hr", "fatigue_threshold", "fatigue_alert")
     return History(spark, output).read().select("point_id", "session_id", rules.LABEL, *rules.FEATURES, *scores)
 

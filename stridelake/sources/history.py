@@ -5,11 +5,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.schemas import CONDITIONS, READINGS, SCORED_POINTS
+from stridelake.schemas import CONDITIONS, READINGS, SCORED_POINTS, SCORES
 from stridelake.sources.stored import Step, StoredTable, newest_per
 
+# Events that come as JSON lines are numbered within their session, so an id alone does not identify a point.
 _KEY = ("point_id", "session_id")
-_CORRECTION = {**SCORED_POINTS, **{f"old_{name}": kind for name, kind in CONDITIONS.items()}}
+_CORRECTED = CONDITIONS | SCORES
+_CORRECTION = {
+    **{name: SCORED_POINTS[name] for name in (*_KEY, "ts")},
+    **{f"old_{name}": kind for name, kind in CONDITIONS.items()},
+    **_CORRECTED,
+}
 
 
 class History:
@@ -31,7 +37,7 @@ class History:
         return self._points.read_load(label)
 
     def correct(self, corrections: DataFrame) -> DataFrame:
-        """Replace stored points by these versions of them. Returns the stored corrections."""
+        """Replace the conditions and scores of these points of a session. Returns the stored corrections."""
         label = f"corrections_{uuid.uuid4().hex}"
         self._corrections.add(corrections, label)
         return self._corrections.read_load(label)
@@ -48,10 +54,9 @@ class History:
     def _corrected(self, points: DataFrame) -> DataFrame:
         if self._corrections.is_empty():
             return points
-        corrections = self._corrections.read().select(*SCORED_POINTS)
-        corrected = corrections.select(F.struct(*_KEY).alias("corrected"))
-        same_point = [F.col(name).eqNullSafe(F.col("corrected")[name]) for name in _KEY]
-        return points.join(corrected, same_point, "left_anti").unionByName(corrections)
+        corrections = self._corrections.read().select(*_KEY, F.struct(*_CORRECTED).alias("corrected"))
+        overlay = {name: F.coalesce(f"corrected.{name}", name) for name in _CORRECTED}
+        return points.join(corrections, list(_KEY), "left").withColumns(overlay).select(*SCORED_POINTS)
 
 
 def readings_log(spark: SparkSession, output: str) -> StoredTable:

@@ -71,6 +71,11 @@ def fired_alerts(spark: SparkSession, output: str) -> DataFrame:
     return alerts.critical_alerts(session_points(History(spark, output).read()))
 
 
+def firing_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """The sessions that are critical at this moment by the wall clock, for a notifier to poll."""
+    return alerts.firing_alerts(session_points(History(spark, output).read()), F.current_timestamp())
+
+
 def summaries(
     spark: SparkSession, output: str, session_id: str | None = None, days: int = rules.HISTORY_RANGE_DAYS
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake import rules
+from stridelake.functions.times import DAY_SECONDS, plus_seconds
 from stridelake.operators.efficiency import WINDOW_STATS, sliding_stats
 from stridelake.operators.points import session_points
 from stridelake.operators.skew import top_per_key
@@ -19,6 +20,10 @@ _KEY = ("session_id", "window_start")
 _FACTOR = {name: WINDOW_STATS[name] for name in (*_KEY, "window_end", "efficiency_factor")}
 _REVISION = {"revision": "bigint", **_FACTOR}
 
+# Spark's first cutoff is 1970, which would lose the points of a watch whose clock was reset east of Greenwich.
+# Inside the query, and so in its progress reports, all times are therefore exactly 2,000 years later.
+_CLOCK_SHIFT_SECONDS = 730_485 * DAY_SECONDS
+
 
 def window_table(spark: SparkSession, output: str) -> StoredTable:
     """The latest revision of every window."""
@@ -63,7 +68,10 @@ def start_revision_log(
 
 
 def _changed_windows(points: DataFrame, lateness_seconds: int) -> DataFrame:
-    return sliding_stats(session_points(points).withWatermark("ts", f"{lateness_seconds} seconds"))
+    moved = session_points(points).withColumn("ts", plus_seconds(F.col("ts"), _CLOCK_SHIFT_SECONDS))
+    stats = sliding_stats(moved.withWatermark("ts", f"{lateness_seconds} seconds"))
+    bounds = ("window_start", "window_end")
+    return stats.withColumns({name: plus_seconds(F.col(name), -_CLOCK_SHIFT_SECONDS) for name in bounds})
 
 
 def _factor_feed(spark: SparkSession, output: str) -> StoredTable:

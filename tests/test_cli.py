@@ -28,7 +28,7 @@ class Shell:
         self.home = home
 
     def run(self, line: str) -> None:
-        cli.execute(self.spark, **cli.parse_arguments(shlex.split(line.format(home=self.home))))
+        cli.execute(self.spark, cli.parse_arguments(shlex.split(line.format(home=self.home))))
 
     def result(self, line: str) -> DataFrame:
         saved = new_folder(self.spark, "result")
@@ -64,6 +64,7 @@ def after_live(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
         "conditions": 3,
         "runners": 2,
         "fired_alerts": 0,
+        "firing_alerts": 0,
         "session_picker": 2,
         "trend": 1,
         "headlines": 4,

@@ -54,6 +54,15 @@ def test_days_round_down_also_before_1970(strained):
     assert_maps(strained, lambda text: times.utc_date(times.parse_instant(text)), "string", expected)
 
 
+def test_the_rough_time_filter_allows_for_any_zone(spark):
+    def near(instant: str) -> Callable[[Column], Column]:
+        bound = times.parse_instant(F.lit(instant))
+        return lambda text: times.may_lie_between(text, bound, bound)
+
+    assert_maps(spark, near("2025-03-01T00:00:00"), "string", {"2025-02-28T06:00:00-18:00": True, "2025-02-27": False})
+    assert_maps(spark, near("2025-03-01T23:59:59"), "string", {"2025-03-02T17:59:59+18:00": True, "2025-03-03": False})
+
+
 def test_efficiency_is_zero_without_a_pulse(spark):
     means = [[160.0, 128.0], [160.0, 0.0], [None, 0.0], [None, 128.0], [160.0, None]]
     factors = applied(spark, lambda pair: measures.efficiency_factor(pair[0], pair[1]), "array<double>", means)
@@ -112,7 +121,7 @@ def test_a_text_field_takes_only_text_and_integers(spark):
 def test_bodies_share_a_layout_only_if_names_types_and_tag_agree(spark):
     alike = ['{"t": "run", "hr": 150}', '{"hr": 90, "t": "run"}']
     others = ['{"t": "air", "hr": 150}', '{"t": "run", "hr": "150"}', '{"t": "run", "HR": 150}']
-    others += ['{"t": "run", "hr": 150}}', '{"t": "run", "hr": 150, "hr": null}', None]
+    others += ['{"t": "run", "hr": 150}}', '{"t": "run", "hr": 150, "hr": null}', r'{"t": "run", "\ud83c": 1}', None]
     layouts = applied(spark, lambda body: F.to_json(json_text.layout(body, "t")), "string", alike + others)
     assert layouts[0] == layouts[1]
     assert len(set(layouts)) == 1 + len(others)

@@ -167,7 +167,7 @@ def test_tuning_marks_the_depth_with_the_smallest_error(spark, awkward_folder, t
     assert depths.mean_rmse.min() < trained.heart_rate.std()
 
 
-@pytest.mark.parametrize("humidity", ["humidity", "50.0", "2 * temperature"])
+@pytest.mark.parametrize("humidity", ["humidity", "0", "50.0", "0.1", "2 * temperature"])
 def test_the_linear_fit_has_the_least_squares(spark, awkward_folder, humidity):
     rows = labelled_rows(read_table(spark, awkward_folder, "historical_runs"))
     rows = rows.selectExpr("* EXCEPT (humidity)", f"double({humidity}) AS humidity")

@@ -48,6 +48,10 @@ def test_filters_and_columns_reach_the_files(spark, sample_folder):
     assert "ReadSchema: struct<timestamp:string,session_id:string,heart_rate:int,cadence:int>" in plan
 
 
+def test_a_time_range_reaches_the_files_although_times_are_text(spark, sample_folder):
+    assert "GreaterThanOrEqual(timestamp,2025-" in physical_plan(PLANS["heart_rate_series"](spark, sample_folder))
+
+
 @pytest.mark.parametrize(
     ("name", "parser"),
     [("decode_events", "from_json"), ("rejected_messages", "from_json"), ("critical_alerts", "RLIKE")],

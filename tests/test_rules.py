@@ -50,6 +50,12 @@ def test_an_alert_needs_nine_flags_in_the_fifteen_seconds_before_it(spark, secon
     assert_rows(alerts.critical_alerts(flagged_at(spark, *seconds)).select("evaluated_at", "flagged_points"), expected)
 
 
+@pytest.mark.parametrize(("now", "expected"), [(9.9, []), (10, [(at(10), 10)]), (29.9, [(at(20), 15)]), (40, [])])
+def test_an_alert_is_firing_until_the_next_evaluation(spark, now, expected):
+    firing = alerts.firing_alerts(flagged_at(spark, *range(25)), F.lit(time_text(now)).cast("timestamp"))
+    assert_rows(firing.select("evaluated_at", "flagged_points"), expected)
+
+
 def test_an_incident_lasts_until_the_evaluation_that_recovers(spark):
     incidents = alerts.incidents(flagged_at(spark, *range(25), *range(100, 110)))
     assert_rows(incidents, [("a", at(10), at(40), 3, 15), ("a", at(110), at(120), 1, 10)])

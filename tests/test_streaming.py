@@ -174,7 +174,14 @@ def test_late_points_count_only_in_open_windows(spark, arrive, deployment):
     assert_rows(stored.select("session_id", "window_end", "points"), expected)
 
     state = spark.read.format("statestore").load(f"{deployment.progress}/windows")
-    assert_rows(state.select("key.window.end").distinct(), [(at(90),), (at(120),), (at(150),)])
+    open_ends = state.selectExpr("date_format(key.window.end, 'MM-dd HH:mm:ss')").distinct()
+    assert_rows(open_ends, [(f"{at(end):%m-%d %X}",) for end in (90, 120, 150)])
+
+
+def test_the_first_batch_has_no_cutoff(spark, arrive, deployment):
+    run(windows.start_windows(arrive("run_points", point(1, 0, timestamp="1970-01-01T00:00:10+01:00")), deployment))
+    starts = windows.window_table(spark, deployment.output).read().selectExpr("string(window_start)")
+    assert_rows(starts, [("1969-12-31 22:59:30",), ("1969-12-31 23:00:00",)])
 
 
 def test_a_revision_replaces_the_window_and_is_added_to_the_log(spark, arrive, deployment):
