@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.limits import spread
 from stridelake.model.releases import load_release
 from stridelake.operators.environment import (
     corrected_conditions,
@@ -22,7 +23,7 @@ def load_archive(
     spark = points.sparkSession
 
     def score(complete: DataFrame) -> DataFrame:
-        enriched = fill_conditions(complete) if readings is None else enrich_on_arrival(complete, readings)
+        enriched = fill_conditions(spread(complete)) if readings is None else enrich_on_arrival(complete, readings)
         return with_event_time(scorer.score(enriched))
 
     if readings is not None:

@@ -1,5 +1,7 @@
 """Ingestion: from landed payloads to named sessions of point, weather and air events."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from stridelake.sources.files import Folder
 from stridelake.sources.payloads import PAYLOAD_KINDS, read_payloads
 from stridelake.sources.stored import StoredTable
 
+_log = logging.getLogger(__name__)
+
 _LOAD = "load_"
 
 
@@ -62,6 +66,7 @@ def ingest(spark: SparkSession, landing: str, output: str, whole_files: bool = F
         # Routing follows this folder as a stream, so it must never see a load that may be written again.
         with loads.drafting(label) as path:
             event_lines(events, F.current_timestamp()).write.text(path)
+        _log.info("Wrote %d bytes of events to %s/%s.", loads.size(label), loads.path, label)
 
     number = 1 + sum(name.startswith(_LOAD) for name in loads.names())
     if register.sessions.has(f"{_LOAD}{number}"):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake import rules
+from stridelake.concurrency import concurrently
 from stridelake.model.evaluation import error_measures, preview, session_errors
 from stridelake.model.features import HOLDOUT, TRAIN, labelled_rows, side, split_rows, split_sessions
 from stridelake.model.forest import feature_importances, fit_forest
@@ -44,9 +45,9 @@ def validate(spark: SparkSession, model_folder: str) -> DataFrame:
     """Measure the saved model on its saved holdout rows, and log a preview of its predictions."""
     release = load_release(spark, model_folder)
     predictions = release.model.transform(release.holdout(spark))
-    for row in preview(predictions).collect():
+    previewed, errors = concurrently(spark, [preview(predictions).collect, error_measures(predictions).first])
+    for row in previewed:
         _log.info("Holdout prediction: %s", row.asDict())
-    errors = error_measures(predictions).first()
     measures = {
         "holdout_rows": errors.labelled_rows,
         **{name: errors[name] for name in ("label_variance", "rmse", "mae", "r2")},

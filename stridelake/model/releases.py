@@ -58,6 +58,7 @@ def publish(folder: str, model: PipelineModel, holdout: DataFrame) -> Release:
         ]
         threshold, *_ = concurrently(spark, steps)
         Folder(spark, path).write_text(_THRESHOLD, json.dumps({"fatigue_threshold": threshold}))
+    _log.info("The new model flags an excess of more than %.2f beats per minute.", threshold)
     return Release(path, model, threshold)
 
 

@@ -11,8 +11,7 @@ from stridelake.functions.values import evaluated_once, finite
 from stridelake.operators.points import with_event_time
 from stridelake.schemas import CONDITIONS, POINT, READINGS, TOPIC_PAYLOADS
 
-_COLUMNS = POINT | CONDITIONS
-_VITALS = ("session_id", "timestamp", "heart_rate", "cadence")
+VITALS = ("session_id", "timestamp", "heart_rate", "cadence")
 
 
 def decode_messages(
@@ -40,7 +39,7 @@ def decode_messages(
             value = finite(value)
         return F.when(F.col("topic").isin([topic for topic in topics if name in TOPIC_PAYLOADS[topic]]), value)
 
-    columns = {name: field(name, kind) for name, kind in _COLUMNS.items()}
+    columns = {name: field(name, kind) for name, kind in (POINT | CONDITIONS).items()}
     columns["timestamp"] = F.coalesce(columns["timestamp"], field("time", "string"))
     return messages.withColumn("payload", evaluated_once(parse_object(body, declared))).select(
         "message_id",
@@ -70,4 +69,4 @@ def decoded_readings(decoded: DataFrame) -> DataFrame:
 
 def decode_vitals(messages: DataFrame) -> DataFrame:
     """Session, time, heart rate and cadence of the point messages: all that windows and summaries read."""
-    return decode_topics(messages, rules.POINT_TOPIC, only=_VITALS).select(*_VITALS)
+    return decode_topics(messages, rules.POINT_TOPIC, only=VITALS).select(*VITALS)

@@ -61,4 +61,4 @@ class History:
 
 def readings_log(spark: SparkSession, output: str) -> StoredTable:
     """Every reading of a session that live scoring has seen, for later batches and for backfills."""
-    return StoredTable(spark, f"{output}/readings", READINGS)
+    return StoredTable(spark, f"{output}/readings", READINGS, sorted_by="session_id")

@@ -6,6 +6,7 @@ overwritten or removed, so readers never see half a write. One writer at a time
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Collection, Iterator
@@ -16,6 +17,8 @@ from pyspark.sql import SparkSession
 
 from stridelake.sources.files import Folder
 
+_log = logging.getLogger(__name__)
+
 _LABEL = re.compile(r"[A-Za-z0-9]\w*")
 _ATTEMPT = re.compile(r"(\d+)-[0-9a-f]+")
 
@@ -79,7 +82,9 @@ class Parts:
         kept = [part for part in self._listed_in(version - 1) if part not in replaces]
         name = f"{label}/{version}-{uuid.uuid4().hex[:12]}"
         yield f"{self._folder.path}/{name}"
-        self._commits.write_text(str(version), json.dumps([Part(name, self._folder.size(name)), *kept]))
+        part = Part(name, self._folder.size(name))
+        self._commits.write_text(str(version), json.dumps([part, *kept]))
+        _log.info("Stored %d bytes in %s.", part.size, self.path(part))
 
     def _attempts(self, label: str) -> dict[str, int]:
         """The subfolders that were written under a label, each with the version it was meant to become."""

@@ -35,14 +35,18 @@ class StoredTable:
 
     A load costs only its own rows. `merge` says how the rows of several loads combine, for example
     by replacing or by adding up; it runs on reading, and when many small loads are compacted.
-    Without it the table is a plain append-only log.
+    Without it the table is a plain append-only log. In files that are `sorted_by` a column, a filter on
+    that column reads only the pages that it needs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fields: Fields, merge: Step | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, fields: Fields, merge: Step | None = None, sorted_by: str | None = None
+    ):
         self._spark = spark
         self._parts = Parts(spark, path)
         self._fields = fields
         self._merge = merge
+        self._sorted_by = sorted_by
 
     def has(self, label: str) -> bool:
         return self._parts.labelled(label) is not None
@@ -86,6 +90,8 @@ class StoredTable:
         return rows.select(*self._fields)
 
     def _write(self, rows: DataFrame, label: str, replaces: Sequence[Part] = ()) -> None:
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(self._sorted_by)
         typed = [f"CAST(`{name}` AS {kind})" for name, kind in self._fields.items()]
         with self._parts.writing(label, replaces) as path:
             rows.selectExpr(*typed, f"{self._parts.version() + 1}L AS {VERSION}").write.parquet(path)

@@ -29,6 +29,10 @@ def status_change_log(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/status_changes", STATUS_CHANGE)
 
 
+def _status_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/statuses", SESSION_STATUS, newest_per("session_id"), sorted_by="session_id")
+
+
 def start_status_changes(scored: DataFrame, deployment: Deployment) -> StreamingQuery:
     """Append an event for each flip of a session's status.
 
@@ -36,7 +40,7 @@ def start_status_changes(scored: DataFrame, deployment: Deployment) -> Streaming
     """
     spark = scored.sparkSession
     log = status_change_log(spark, deployment.output)
-    statuses = StoredTable(spark, f"{deployment.output}/statuses", SESSION_STATUS, newest_per("session_id"))
+    statuses = _status_table(spark, deployment.output)
 
     def store(batch: Batch) -> None:
         # Statuses are stored last, so until then a retry starts from the same ones as the first try.

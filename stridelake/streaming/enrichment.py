@@ -32,7 +32,7 @@ def start_enrichment(
     """
     spark = points.sparkSession
     enriched = enriched_points(spark, deployment.output)
-    log = StoredTable(spark, f"{deployment.output}/enrichment_readings", READINGS)
+    log = StoredTable(spark, f"{deployment.output}/enrichment_readings", READINGS, sorted_by="session_id")
 
     def store(batch: Batch) -> None:
         with batch.cached() as events:

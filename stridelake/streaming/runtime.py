@@ -6,8 +6,10 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stridelake.limits import MAX_FILTER_KEYS
 from stridelake.operators.skew import lookup_join
 from stridelake.scratch import new_folder
 from stridelake.session import is_local
@@ -62,10 +64,17 @@ class Batch:
             self.rows.write.format("noop").mode("append").save()
 
     def of_its_sessions(self, table: StoredTable, spread_by: str) -> DataFrame:
-        """The stored rows of the sessions that occur in the batch."""
+        """The stored rows of the sessions that occur in the batch.
+
+        A few sessions are named in a filter, which skips the rest of the table. For more it is scanned.
+        """
         if table.is_empty():
             return table.read()
-        sessions = self.rows.select("session_id").distinct()
+        sessions = self.rows.select("session_id").dropna().distinct()
+        limit = MAX_FILTER_KEYS.of(self.rows.sparkSession)
+        named = [session_id for (session_id,) in sessions.take(limit + 1)]
+        if len(named) <= limit:
+            return table.read(lambda rows: rows.where(F.col("session_id").isin(named)))
         return table.read(lambda rows: lookup_join(rows, sessions, ["session_id"], spread_by, "left_semi"))
 
     @contextmanager

@@ -54,12 +54,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | Sequence]) ->
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
-def deliver(folder: Path, table: str, rows: Iterable[dict]) -> None:
+def deliver(folder: Path, table: str, rows: Iterable[dict]) -> Path:
     """Add a file to an input table, so that a running stream sees it whole."""
     draft = folder / f"{table}.parquet" / f"_{uuid.uuid4().hex}"
     draft.parent.mkdir(exist_ok=True)
     pq.write_table(arrow_table(table, rows), draft)
-    draft.rename(draft.with_name(f"part{draft.name}.parquet"))
+    return draft.rename(draft.with_name(f"part{draft.name}.parquet"))
 
 
 def in_arrival_order(rows: list[dict], table: str, deliveries: int) -> Iterator[list[dict]]:

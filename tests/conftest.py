@@ -18,6 +18,7 @@ _STRAIN = {
     limits.SMALL_INPUT_BYTES.key: "0",
     limits.MIN_SLICE_ROWS.key: "1",
     limits.MAX_BROADCAST_ROWS.key: "0",
+    limits.MAX_FILTER_KEYS.key: "0",
     limits.MAX_TASK_EDGES.key: "40",
     "spark.sql.session.timeZone": "America/St_Johns",
 }

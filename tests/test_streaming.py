@@ -21,13 +21,13 @@ from stridelake.streaming import views, windows
 from stridelake.streaming.application import run_application
 from stridelake.streaming.context import start_context
 from stridelake.streaming.routing import start_routing
-from stridelake.streaming.runtime import Deployment, run
+from stridelake.streaming.runtime import Batch, Deployment, run
 from stridelake.streaming.scoring import start_scoring, start_shared_scoring
 from stridelake.streaming.sessions import start_summaries, summary_table
 from stridelake.streaming.table_jobs import TABLE_JOBS
 from stridelake.streaming.tail import start_tail
-from tests.building import at, deliver, in_arrival_order, message, point, point_message, time_text
-from tests.comparing import assert_rows, assert_same, run_sql
+from tests.building import at, deliver, frame, in_arrival_order, message, point, point_message, time_text
+from tests.comparing import assert_rows, assert_same, physical_plan, run_sql
 
 TABLE_JOB_RESULTS = {
     "alerts": live_sql.FATIGUE_ALERT_JOB,
@@ -221,6 +221,27 @@ def test_a_tail_skips_what_was_there_and_misses_nothing_later(spark, deployment,
     assert_rows(views.tailed(spark, deployment.output).select("message_id", "heart_rate"), [(2, 100), (3, 100)])
 
 
+def test_a_tail_goes_on_when_unread_messages_have_expired(spark, deployment, tmp_path, monkeypatch):
+    topics = FolderTopics(str(tmp_path / "topic_messages.parquet"))
+    run(start_tail(spark, topics, deployment))
+    expiring = deliver(tmp_path, "topic_messages", [point_message(1, 0)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(StoredTable, "add")
+        run(start_tail(spark, topics, deployment))
+    expiring.unlink()
+    deliver(tmp_path, "topic_messages", [point_message(2, 0)])
+    run(start_tail(spark, topics, deployment))
+    assert_rows(views.tailed(spark, deployment.output).select("message_id"), [(2,)])
+
+
+def test_a_batch_of_few_sessions_looks_them_up_without_a_full_scan(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), {"session_id": "string", "id": "bigint"}, sorted_by="session_id")
+    table.add(spark.range(100).selectExpr("string(id % 50) AS session_id", "id"), "earlier")
+    found = Batch(frame(spark, "session_id string", zip(["7", "7", None])), 1, "next").of_its_sessions(table, "id")
+    assert_rows(found, [("7", 7), ("7", 57)])
+    assert "EqualTo(session_id,7)" in physical_plan(found)
+
+
 def test_a_running_query_follows_new_files_and_leaves_the_session_as_it_was(spark, arrive, tmp_path):
     deployment = Deployment(str(tmp_path / "output"), str(tmp_path / "progress"))
     settings = spark.conf.getAll
