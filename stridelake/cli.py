@@ -3,6 +3,8 @@
 import argparse
 import inspect
 import logging
+import signal
+import sys
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
@@ -28,7 +30,7 @@ _OPTIONS = {
     "once": {"action": "store_true", "help": "work off the waiting input and stop"},
     "label": {"help": "name of this load; a load that is repeated under its name counts once"},
     "session_id": {"help": "the one session to read (default: all)"},
-    "days": {"type": int, "help": "length of the range up to the last arrival (default: %(default)s)"},
+    "days": {"type": int, "help": "how far to look back (default: %(default)s)"},
     "stored": {"help": "folder of one stored table, such as OUTPUT/history, or of a model"},
 }
 # Parameters that choose by name are given without a flag.
@@ -41,7 +43,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     with build_session(f"stridelake {arguments.command.__name__}", settings=dict(arguments.set)) as spark:
-        execute(spark, arguments)
+        # PySpark's own handler would cancel the running jobs, which makes live queries fail instead of stop.
+        for request in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(request, signal.default_int_handler)
+        try:
+            execute(spark, arguments)
+        except KeyboardInterrupt:
+            sys.exit("Stopped. Run the same command again to resume.")
 
 
 def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stridelake import rules
 from stridelake.jobs import catalog, end_to_end, history, ingestion, summaries, training
 from stridelake.model.releases import load_scorer
+from stridelake.operators.decoding import decode_vitals
 from stridelake.operators.fatigue import ELEVATION_RULE, Scorer
 from stridelake.plans import inputs
 from stridelake.plans.index import PLANS, public_functions
@@ -23,13 +24,15 @@ from stridelake.streaming.runtime import LIVE_INTERVAL, Deployment, run, run_tog
 from stridelake.streaming.scoring import start_scoring, start_shared_scoring
 from stridelake.streaming.table_jobs import TABLE_JOBS
 from stridelake.streaming.tail import start_tail
+from stridelake.streaming.windows import start_revision_log
 
 VIEWS = public_functions(views)
 
 
-def update_catalog(spark: SparkSession, landing: str, output: str, whole_files: bool = False) -> None:
+def update_catalog(spark: SparkSession, landing: str, output: str, whole_files: bool = False) -> DataFrame:
     """Merge landed activity headers into the catalog of each activity's latest version."""
     catalog.update_catalog(spark, landing, output, whole_files)
+    return catalog.read_catalog(spark, output)
 
 
 def ingest(spark: SparkSession, landing: str, output: str, whole_files: bool = False) -> None:
@@ -64,6 +67,11 @@ def score_shared(spark: SparkSession, topics: str, model: str, output: str, prog
     run_together(queries())
 
 
+def log_revisions(spark: SparkSession, topics: str, output: str, progress: str, once: bool = False) -> None:
+    """Log every revision of each window's efficiency factor, keeping the newest 100."""
+    run(start_revision_log(decode_vitals(topics_at(topics).stream(spark)), _deployment(output, progress, once)))
+
+
 def tail(spark: SparkSession, topics: str, output: str, progress: str, once: bool = False) -> None:
     """Store the decoded messages that reach the topics from now on."""
     run(start_tail(spark, topics_at(topics), _deployment(output, progress, once)))

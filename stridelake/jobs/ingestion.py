@@ -51,7 +51,8 @@ def events_folder(output: str) -> str:
 def ingest(spark: SparkSession, landing: str, output: str, whole_files: bool = False) -> None:
     """Write the events of all usable activities in `landing` that have not been ingested into `output`.
 
-    Unusable activities are left out. A run that was interrupted is completed by the next one.
+    Unusable activities are left out. A run that was interrupted is completed by the next one, which
+    therefore needs its payloads too.
     """
     landed = {kind: read_payloads(spark, landing, kind, whole_files) for kind in PAYLOAD_KINDS}
     channels = landed["activity_channels"]
@@ -69,8 +70,10 @@ def ingest(spark: SparkSession, landing: str, output: str, whole_files: bool = F
         _log.info("Wrote %d bytes of events to %s/%s.", loads.size(label), loads.path, label)
 
     number = 1 + sum(name.startswith(_LOAD) for name in loads.names())
-    if register.sessions.has(f"{_LOAD}{number}"):
-        load(f"{_LOAD}{number}")
+    if register.sessions.has(unfinished := f"{_LOAD}{number}"):
+        if not register.sessions.read_load(unfinished).join(channels, "activity_id", "left_anti").isEmpty():
+            raise ValueError(f"The last ingestion into {output} was interrupted, and {landing} lacks its activities.")
+        load(unfinished)
         number += 1
     load(f"{_LOAD}{number}")
 

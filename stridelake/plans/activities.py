@@ -16,17 +16,27 @@ from stridelake.sources.tables import read_table
 
 
 def activity_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """Each athlete's 50 newest activities with position, name, kilometres and date."""
+    """Each athlete's 50 newest activities with position, name, kilometres and date.
+
+    This is what a picker offers for ingestion. Each activity counts once, in its latest version.
+    """
     return newest_activities(inputs.headers(spark, folder))
 
 
 def athlete_weekly_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """Each athlete's activities and kilometres per week, with a four-week running total."""
+    """Each athlete's activities and kilometres per week, with a four-week running total.
+
+    Weeks start on Monday, UTC. An idle week gets no row but still takes its place in the running total.
+    """
     return weekly_volume(inputs.headers(spark, folder))
 
 
 def usable_activities(spark: SparkSession, folder: str) -> DataFrame:
-    """Which landed activities can be ingested, and why the others cannot."""
+    """Which landed activities can be ingested, and why the others cannot.
+
+    One row per activity that has a header or channels. Ingestion skips the unusable ones without a word, so
+    this is where to look for a missing run.
+    """
     return ingestion_status(inputs.headers(spark, folder), read_table(spark, folder, "activity_channels"))
 
 
@@ -49,7 +59,11 @@ def unpack_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explode_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Each activity's parallel channels as timed points."""
+    """Each activity's parallel channels as timed points.
+
+    One row per element of the time channel. A channel that is absent or too short gives nulls, and times that
+    repeat or step back stay as recorded.
+    """
     return explode_samples(inputs.recordings(spark, folder)).drop("start_time")
 
 
@@ -59,13 +73,21 @@ def first_point(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_place(spark: SparkSession, folder: str) -> DataFrame:
-    """The named place nearest to each activity's first point, within 100 km."""
+    """The named place nearest to each activity's first point, within 100 km.
+
+    One row per usable activity. Without a place in range, or without a position, the place is unknown and `km`
+    is null.
+    """
     starts = first_point(spark, folder).drop("start_time")
     return with_nearest_place(starts, read_table(spark, folder, "places"))
 
 
 def assign_session_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """A session id for every usable activity, from its start place and that place's stored counter."""
+    """A session id for every usable activity, from its start place and that place's stored counter.
+
+    Within a place, numbers follow the start times without gaps. The advanced counters are stored, so that no
+    number is given out twice.
+    """
     return SessionRegister(spark, new_folder(spark, "sessions")).enrol(
         inputs.recordings(spark, folder),
         read_table(spark, folder, "places"),
@@ -75,10 +97,18 @@ def assign_session_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sample with the temperature, humidity and air quality of its hour."""
+    """Every sample with the temperature, humidity and air quality of its hour.
+
+    A run that passes midnight uses the next day's values. `defaults_used` counts the values that were not
+    delivered.
+    """
     return sample_conditions(inputs.recordings(spark, folder), inputs.days(spark, folder))
 
 
 def hour_change_events(spark: SparkSession, folder: str) -> DataFrame:
-    """A weather and an air event at each activity's first point and whenever the clock hour changes."""
+    """A weather and an air event at each activity's first point and whenever the clock hour changes.
+
+    These are the readings that ingestion sends ahead of the points, so that scoring always has current
+    conditions.
+    """
     return hour_change_readings(inputs.recordings(spark, folder), inputs.days(spark, folder))

@@ -14,7 +14,10 @@ from stridelake.sources.tables import read_table
 
 
 def point_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day, the points that cleaning drops, fills or lets through despite faults."""
+    """Per day, the points that cleaning drops, fills or lets through despite faults.
+
+    Days are those of arrival. The counts overlap, and a copy counts as resent on the day on which it came.
+    """
     return point_quality(inputs.points(spark, folder))
 
 
@@ -39,17 +42,28 @@ def reused_session_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wire_field_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Which fields and JSON types senders really use, since the collector accepts any shape."""
+    """Which fields and JSON types senders really use, since the collector accepts any shape.
+
+    One row per kind of event, top-level field and type, with the first and last arrival, which dates a sender's
+    change of format.
+    """
     return field_usage(read_table(spark, folder, "wire_events"))
 
 
 def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """How far points arrive out of order, to judge the lateness allowance of the live windows."""
+    """How far points arrive out of order, to judge the lateness allowance of the live windows.
+
+    One row per session. Its points are measured against its own earlier arrivals, and against anybody's, since
+    all sessions share one cutoff.
+    """
     return arrival_lags(session_points(inputs.points(spark, folder)))
 
 
 def approx_ingestion_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated daily percentiles of the delay between a point's recording and its sending."""
+    """Estimated daily percentiles of the delay between a point's recording and its sending.
+
+    Negative delays show senders whose clock is behind, and very long ones show old runs that are sent again.
+    """
     return sending_lag_percentiles(timed(inputs.points(spark, folder)))
 
 

@@ -18,7 +18,11 @@ def _point_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Each session's newest 1,000 heart rate and fatigue entries."""
+    """Each session's newest 1,000 heart rate and fatigue entries.
+
+    Newest means by event time, so a late point never pushes out a newer one. Entries count from the oldest that
+    is kept.
+    """
     return feeds.metrics_entries(_point_feed(spark, folder))
 
 
@@ -30,7 +34,11 @@ def efficiency_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_range(spark: SparkSession, folder: str) -> DataFrame:
-    """The capped feeds as each live panel reads them, from their oldest end."""
+    """The capped feeds as each live panel reads them, from their oldest end.
+
+    A panel that asks for fewer entries than the feed holds misses the newest; `live_dashboard_job` has the true
+    latest values.
+    """
     return feeds.panel_ranges(_point_feed(spark, folder), efficiency_feed(spark, folder))
 
 
@@ -49,7 +57,10 @@ def active_session_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Each session's newest position, actual and expected heart rate, fatigue status and efficiency."""
+    """Each session's newest position, actual and expected heart rate, fatigue status and efficiency.
+
+    One row per session with a complete, timed point. The efficiency is that of its last window that has one.
+    """
     points = inputs.points(spark, folder)
     return feeds.latest_state(inputs.scored(points), sliding_stats(session_points(points)))
 
@@ -65,7 +76,11 @@ def summary_record(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_summary_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Fold the points into stored session summaries month by month, and return those with their bands."""
+    """Fold the points into stored session summaries month by month, and return those with their bands.
+
+    Each month is read once and stored as sums and counts, so the result equals one pass over all points, in any
+    order of loads.
+    """
     output = new_folder(spark, "summaries")
     merge_months(inputs.points(spark, folder), output)
     return read_summaries(spark, output)
@@ -74,18 +89,28 @@ def session_summary_merge(spark: SparkSession, folder: str) -> DataFrame:
 def history_filter(
     spark: SparkSession, folder: str, session_id: str | None = None, days: int = rules.HISTORY_RANGE_DAYS
 ) -> DataFrame:
-    """The session summaries of the last `days`, for one session or, by default, all."""
+    """The session summaries of the last `days`, for one session or, by default, all.
+
+    The range picks sessions by their latest point. Their figures still cover all their points.
+    """
     points = inputs.points(spark, folder)
     return trends.select_summaries(summarize(points), last_arrival(points), days, session_id)
 
 
 def history_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    """The sessions' average heart rate and cadence in 30-day buckets, empty buckets included."""
+    """The sessions' average heart rate and cadence in 30-day buckets, empty buckets included.
+
+    Every session weighs the same, however long it was, and belongs to the bucket of its latest point.
+    """
     return trends.bucket_trend(session_summary(spark, folder))
 
 
 def history_dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The headline heart rate and cadence, each with its colour band."""
+    """The headline heart rate and cadence, each with its colour band.
+
+    Four rows: both measures, over the last 30 days and over all time. A headline is the mean of the bucket
+    means, so a busy month weighs no more than a quiet one.
+    """
     points = inputs.points(spark, folder)
     return trends.headlines(summarize(points), last_arrival(points))
 
@@ -96,5 +121,8 @@ def session_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def place_month_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Sessions, distance and heart rate by the place named in the session id and by month."""
+    """Sessions, distance and heart rate by the place named in the session id and by month.
+
+    A session counts in the month in which it began. Ids of another form count for the unknown place.
+    """
     return by_place_and_month(session_points(inputs.points(spark, folder)))

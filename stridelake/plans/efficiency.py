@@ -16,7 +16,11 @@ from stridelake.plans import inputs
 
 
 def window_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Each session's heart rate, cadence, efficiency and its band over sliding one-minute windows."""
+    """Each session's heart rate, cadence, efficiency and its band over sliding one-minute windows.
+
+    Efficiency is steps per heartbeat. Windows start every 30 seconds, and incomplete points count with what
+    they have.
+    """
     windows = sliding_stats(session_points(inputs.points(spark, folder)))
     return windows.withColumn("band", efficiency_band(F.col("efficiency_factor")))
 
@@ -27,17 +31,28 @@ def window_stats_pooled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cardiac_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Each session's efficiency in its second half against its first; below 1 the effort rose."""
+    """Each session's efficiency in its second half against its first; below 1 the effort rose.
+
+    The halves are of equal duration, not of equally many points.
+    """
     return drift_between_halves(session_points(inputs.points(spark, folder)))
 
 
 def time_in_bands(spark: SparkSession, folder: str) -> DataFrame:
-    """The time each session spent in each heart rate and cadence band."""
+    """The time each session spent in each heart rate and cadence band.
+
+    A point lasts until the next one, unless a pause of more than a minute follows. A missing value is in the
+    band 'unknown'.
+    """
     return band_durations(session_points(inputs.points(spark, folder)))
 
 
 def kilometre_splits(spark: SparkSession, folder: str) -> DataFrame:
-    """Each session by kilometre, with time, heart rate and cadence per split."""
+    """Each session by kilometre, with time, heart rate and cadence per split.
+
+    A split lasts until the next kilometre's first point. It has no time if there is none, or if that point is
+    not later.
+    """
     return splits_by_kilometre(session_points(inputs.points(spark, folder)))
 
 

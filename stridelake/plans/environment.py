@@ -23,7 +23,10 @@ def fill_context_defaults(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_environment(spark: SparkSession, folder: str) -> DataFrame:
-    """Each session's latest temperature, humidity and air quality by event time."""
+    """Each session's latest temperature, humidity and air quality by event time.
+
+    Each value comes with the time at which it was read; that time is null where the default stands in.
+    """
     return latest_conditions(inputs.readings(spark, folder))
 
 
@@ -34,18 +37,30 @@ def enrich_current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_asof(spark: SparkSession, folder: str) -> DataFrame:
-    """Every complete point with its own session's latest readings at or before its event time."""
+    """Every complete point with its own session's latest readings at or before its event time.
+
+    This is the repeatable way to enrich: it does not depend on when anything arrived, except to choose between
+    readings of one instant.
+    """
     return inputs.enriched(spark, folder).select("point_id", "session_id", "ts", *CONDITIONS)
 
 
 def enrich_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
-    """What one cache shared by all sessions held when each complete point arrived."""
+    """What one cache shared by all sessions held when each complete point arrived.
+
+    It shows what a single shared context costs with many runners: `own_temperature` is false where a point got
+    another session's weather, or none.
+    """
     points = clean(inputs.points(spark, folder)).select("point_id", "session_id", "received_at")
     return enrich_from_shared_cache(points, inputs.readings(spark, folder))
 
 
 def late_reading_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the history as it was enriched live, correct it by event time and return the corrections."""
+    """Store the history as it was enriched live, correct it by event time and return the corrections.
+
+    Live scoring can use only the readings that have arrived. One row per point that this got wrong, with the
+    stored and the right conditions.
+    """
     output = new_folder(spark, "history")
     readings = inputs.readings(spark, folder)
     load_archive(inputs.points(spark, folder), "archive", output, NO_MODEL, readings)

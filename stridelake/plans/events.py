@@ -37,7 +37,11 @@ def route_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_routing_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the raw events onto the three topics, and return what the topics then hold of each."""
+    """Stream the raw events onto the three topics, and return what the topics then hold of each.
+
+    No event is lost: one of an unknown kind, or one that is no JSON object, goes to the point topic as it was
+    sent.
+    """
     deployment = Deployment.one_off(spark, "routing")
     topics = FolderTopics(f"{deployment.output}/topics")
     run(start_routing(stream_table(spark, folder, "wire_events"), topics, deployment))
@@ -45,7 +49,10 @@ def event_routing_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Binary topic messages as typed point, weather and air columns. Bad input gives nulls."""
+    """Binary topic messages as typed point, weather and air columns. Bad input gives nulls.
+
+    One row per message. Nothing is converted here, since routing has done that: a number sent as text is null.
+    """
     return decode_messages(read_table(spark, folder, "topic_messages")).drop("received_at", "stream_type")
 
 
@@ -60,11 +67,18 @@ def fill_point_defaults(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_points(spark: SparkSession, folder: str) -> DataFrame:
-    """The points that can be scored, with their optional measures filled."""
+    """The points that can be scored, with their optional measures filled.
+
+    Only nulls reject a point. Resent copies, unreadable times, (0, 0) and a pulse of 0 all pass.
+    """
     return points.clean(inputs.points(spark, folder)).drop("received_at")
 
 
 def merge_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Points, weather and air readings as one ordered event log per session."""
+    """Points, weather and air readings as one ordered event log per session.
+
+    This is the order in which a session would be replayed: by event time, with readings ahead of the point of
+    the same instant.
+    """
     tables = ("run_points", "weather_readings", "air_readings")
     return event_log(*(read_table(spark, folder, name) for name in tables))

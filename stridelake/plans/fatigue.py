@@ -24,7 +24,10 @@ def _with_or_without_session(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fatigue_score(spark: SparkSession, folder: str) -> DataFrame:
-    """Score all complete points, append them to a history and return it."""
+    """Score all complete points, append them to a history and return it.
+
+    One row per point, with its excess over the expected heart rate, its margin to the threshold and its status.
+    """
     output = new_folder(spark, "history")
     load_archive(inputs.points(spark, folder), "archive", output, ELEVATION_RULE)
     status = fatigue_status(F.col("fatigue_alert")).alias("status")
@@ -42,27 +45,44 @@ def alert_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def critical_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The critical fatigue rule replayed over the whole history, session by session."""
+    """The critical fatigue rule replayed over the whole history, session by session.
+
+    One row per session and 10-second evaluation that sees more than eight flagged points in the 15 seconds
+    before it.
+    """
     return alerts.critical_alerts(_in_sessions(spark, folder))
 
 
 def critical_alerts_pooled(spark: SparkSession, folder: str) -> DataFrame:
-    """The critical fatigue rule replayed over the whole history with all sessions counted together."""
+    """The critical fatigue rule replayed over the whole history with all sessions counted together.
+
+    With several runners this fires although nobody is critical alone; `sessions` tells how many contributed.
+    """
     return alerts.pooled_alerts(_with_or_without_session(spark, folder))
 
 
 def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated critical alerts grouped into incidents, from firing to recovery."""
+    """Repeated critical alerts grouped into incidents, from firing to recovery.
+
+    An incident is what a coach would be notified of once, however many evaluations it lasts.
+    """
     return alerts.incidents(_in_sessions(spark, folder))
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """How many flags and critical alerts each candidate fatigue threshold would have raised."""
+    """How many flags and critical alerts each candidate fatigue threshold would have raised.
+
+    One row per threshold, for weighing missed fatigue against false alarms before changing it.
+    """
     return alerts.sweep_thresholds(_in_sessions(spark, folder))
 
 
 def fatigue_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each session's unbroken stretches of fatigued points."""
+    """Each session's unbroken stretches of fatigued points.
+
+    An unflagged point ends an episode, and so does a pause of more than a minute. Every flagged point is in
+    exactly one.
+    """
     return episodes(_in_sessions(spark, folder))
 
 
@@ -73,5 +93,8 @@ def session_fatigue_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Heart rate and fatigue across temperature and air quality ranges."""
+    """Heart rate and fatigue across temperature and air quality ranges.
+
+    One row per pair of ranges that occurs: 5 degrees by 20 points of the index, each named by its lower bound.
+    """
     return by_conditions(ELEVATION_RULE.score(inputs.enriched(spark, folder)))

@@ -31,14 +31,21 @@ def _score(spark: SparkSession, folder: str, model_folder: str) -> DataFrame:
 
 
 def environment_cache_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the current temperature, humidity and air quality up to date from the weather and air topics."""
+    """Keep the current temperature, humidity and air quality up to date from the weather and air topics.
+
+    The last value to arrive wins, each on its own. Returns a row per session that has reported, and one over
+    all of them.
+    """
     deployment = Deployment.one_off(spark, "context")
     _update_context(_messages(spark, folder), deployment)
     return context.read_context(spark, deployment.output)
 
 
 def live_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save a model, then score the point topic with it into the history and the live feeds."""
+    """Train and save a model, then score the point topic with it into the history and the live feeds.
+
+    Each point is scored under what its own session had reported before it arrived. Returns the history.
+    """
     return _score(spark, folder, inputs.trained_model(spark, folder))
 
 
@@ -57,7 +64,10 @@ def live_shared_context_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_efficiency_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep sliding one-minute heart rate, cadence and efficiency figures current from the point topic."""
+    """Keep sliding one-minute heart rate, cadence and efficiency figures current from the point topic.
+
+    A window is stored as soon as it has a point and replaced as more come. Returns the latest revision of each.
+    """
     deployment = Deployment.one_off(spark, "windows")
     run(windows.start_windows(decode_vitals(_messages(spark, folder)), deployment))
     return windows.window_table(spark, deployment.output).read().drop("points")
@@ -71,19 +81,28 @@ def efficiency_revision_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep one replaceable summary record per session current from the point topic."""
+    """Keep one replaceable summary record per session current from the point topic.
+
+    All points count, also incomplete, late and resent ones, and a session never expires.
+    """
     deployment = Deployment.one_off(spark, "summaries")
     run(sessions.start_summaries(decode_vitals(_messages(spark, folder)), deployment))
     return sessions.summary_table(spark, deployment.output).read().drop("last_ts")
 
 
 def fatigue_alert_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Raise a critical alert whenever a session has more than eight fatigued points within 15 seconds."""
+    """Raise a critical alert whenever a session has more than eight fatigued points within 15 seconds.
+
+    Returns one alert per session and evaluation. Points count however late they arrive.
+    """
     return _follow_tables(spark, folder, "alerts")
 
 
 def stream_status_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Emit an event whenever a session's live fatigue status flips."""
+    """Emit an event whenever a session's live fatigue status flips.
+
+    Only a point that is newer than all earlier arrivals of its session can flip the status.
+    """
     return _follow_tables(spark, folder, "status_changes")
 
 
@@ -93,15 +112,24 @@ def tracking_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_enrich_asof(spark: SparkSession, folder: str) -> DataFrame:
-    """Join the point stream with the weather and air streams, using only readings of the past hour."""
+    """Join the point stream with the weather and air streams, using only readings of the past hour.
+
+    A point is stored at once, and again if a reading that applies to it arrives later.
+    """
     return _follow_tables(spark, folder, "enrichment")
 
 
 def stream_drop_resent_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Pass each point on once, although senders and retries deliver copies."""
+    """Pass each point on once, although senders and retries deliver copies.
+
+    Copies agree in all nine point fields. The first arrival is kept, however much later the others come.
+    """
     return _follow_tables(spark, folder, "unique_points")
 
 
 def stream_run_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Part a session's runs at 30 minutes of silence, and tell finished runs from running ones."""
+    """Part a session's runs at 30 minutes of silence, and tell finished runs from running ones.
+
+    One row per run. It is finished once any session has reported a time more than 30 minutes past its end.
+    """
     return _follow_tables(spark, folder, "runs")

@@ -47,7 +47,10 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_validation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save a model, then measure the saved model on its saved holdout rows."""
+    """Train and save a model, then measure the saved model on its saved holdout rows.
+
+    One row per measure: the holdout's size and variance, three error measures and each feature's importance.
+    """
     return validate(spark, inputs.trained_model(spark, folder))
 
 
@@ -64,22 +67,36 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_tuning(spark: SparkSession, folder: str) -> DataFrame:
-    """Choose the forest's depth by three-fold cross-validation."""
+    """Choose the forest's depth by three-fold cross-validation.
+
+    One row per depth, with its error on each left-out fold. All depths see the same folds.
+    """
     return compare_depths(_labelled(spark, folder))
 
 
 def linear_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """A linear heart rate model, as a readable yardstick for the forest."""
+    """A linear heart rate model, as a readable yardstick for the forest.
+
+    One row per coefficient, in beats per unit of its feature, then the fit's `rmse` and `r2`.
+    """
     return linear_report(_labelled(spark, folder))
 
 
 def retrain_from_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save a model on recorded runs and their weather, holding out whole sessions."""
+    """Train and save a model on recorded runs and their weather, holding out whole sessions.
+
+    Neighbouring points are nearly equal, so a split by point would flatter the model. Returns each session's
+    errors.
+    """
     return train_from_sessions(inputs.enriched(spark, folder), new_folder(spark, "model"))
 
 
 def history_rescore(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the points into a history, then rescore all of it with a newly trained model."""
+    """Load the points into a history, then rescore all of it with a newly trained model.
+
+    Afterwards all scores come from one model and threshold, under the conditions by event time, so they can be
+    compared.
+    """
     output = new_folder(spark, "history")
     load = partial(load_archive, inputs.points(spark, folder), "archive", output, NO_MODEL)
     _, model_folder = concurrently(spark, [load, partial(inputs.trained_model, spark, folder)])
@@ -89,5 +106,9 @@ def history_rescore(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether live model inputs still resemble the training rows, to tell when retraining is due."""
+    """Whether live model inputs still resemble the training rows, to tell when retraining is due.
+
+    One row per feature. A forest cannot extrapolate, so a high `outside_share` means poor expectations;
+    `max_gap` is the Kolmogorov-Smirnov distance.
+    """
     return compare_features(_labelled(spark, folder), fill_features(inputs.enriched(spark, folder)))

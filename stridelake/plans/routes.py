@@ -12,7 +12,11 @@ from stridelake.sources.tables import read_table
 
 
 def route_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each session's mapped route: length, climb and bounding box."""
+    """Each session's mapped route: length, climb and bounding box.
+
+    Fixes are joined in the order of their times. Position jumps are not filtered; `sensor_fault_report` counts
+    them.
+    """
     return measure_routes(session_points(fixes(inputs.points(spark, folder))))
 
 
@@ -22,15 +26,25 @@ def route_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_simplify(spark: SparkSession, folder: str) -> DataFrame:
-    """Each activity's route reduced to the points needed to draw it."""
+    """Each activity's route reduced to the points needed to draw it.
+
+    No dropped position lies farther from the drawn line than 0.0001 degrees, about 11 metres.
+    """
     return simplify_routes(read_table(spark, folder, "activity_channels"))
 
 
 def running_areas(spark: SparkSession, folder: str) -> DataFrame:
-    """The connected networks of ground that people run on, as candidates for new named places."""
+    """The connected networks of ground that people run on, as candidates for new named places.
+
+    One row per set of map cells that touch each other, named after its southernmost cell.
+    """
     return connected_areas(fixes(inputs.points(spark, folder)))
 
 
 def group_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of sessions that ran together, directly or through shared companions."""
+    """Groups of sessions that ran together, directly or through shared companions.
+
+    Two sessions ran together if they were in one map cell within the same minute, in at least two different
+    minutes. A session that ran alone is a group of one.
+    """
     return session_groups(session_points(fixes(inputs.points(spark, folder))))

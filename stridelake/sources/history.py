@@ -9,10 +9,10 @@ from stridelake.schemas import CONDITIONS, READINGS, SCORED_POINTS, SCORES
 from stridelake.sources.stored import Step, StoredTable, newest_per
 
 # Events that come as JSON lines are numbered within their session, so an id alone does not identify a point.
-_KEY = ("point_id", "session_id")
+_KEY = ("point_id", "session_id", "ts")
 _CORRECTED = CONDITIONS | SCORES
 _CORRECTION = {
-    **{name: SCORED_POINTS[name] for name in (*_KEY, "ts")},
+    **{name: SCORED_POINTS[name] for name in _KEY},
     **{f"old_{name}": kind for name, kind in CONDITIONS.items()},
     **_CORRECTED,
 }

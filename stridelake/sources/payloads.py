@@ -1,8 +1,10 @@
 """Landed JSON: the payloads of the activity and weather services, and events as JSON lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake import rules
+from stridelake.functions.times import parse_instant, period_number
 from stridelake.schemas import TABLES, ddl
 from stridelake.sources.files import Folder
 from stridelake.sources.literals import literal_rows
@@ -18,6 +20,7 @@ _IDENTITY = {
 }
 PAYLOAD_KINDS = tuple(_IDENTITY)
 _REQUIRED_KINDS = ("activities", "activity_channels")
+_HASH_BITS = 29
 
 
 def read_payloads(spark: SparkSession, folder: str, kind: str, whole_files: bool = False) -> DataFrame:
@@ -37,13 +40,21 @@ def read_payloads(spark: SparkSession, folder: str, kind: str, whole_files: bool
 def stream_event_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the JSON lines under `folder` as raw events: `event_id`, `received_at` and `body`.
 
-    Lines are received when their batch starts. Within a batch, a session's events are ordered by the
-    `event_no` that ingestion gives them; lines without one get an id derived from their file and text.
+    Lines are received when their batch starts, and Spark does not tell their place in a file. Their ids
+    order a session's events within a batch: by the `event_no` that ingestion gives them, or else by time.
     """
     lines = spark.readStream.option("recursiveFileLookup", True).text(folder)
     event_no = F.get_json_object("value", "$.event_no").try_cast("long")
     return lines.select(
-        F.coalesce(event_no, F.xxhash64("_metadata.file_path", "value")).alias("event_id"),
+        F.coalesce(event_no, _id_by_time(F.col("value"))).alias("event_id"),
         F.current_timestamp().alias("received_at"),
         F.col("value").alias("body"),
     )
+
+
+def _id_by_time(line: Column) -> Column:
+    """An id that rises with the event's second, readings ahead of points. A hash tells equal ones apart."""
+    second = period_number(parse_instant(F.get_json_object(line, "$.time")), 1)
+    is_point = F.get_json_object(line, "$.stream_type").eqNullSafe(rules.POINT_EVENT).cast("long")
+    scatter = F.xxhash64("_metadata.file_path", "_metadata.file_block_start", line)
+    return F.shiftleft(2 * F.zeroifnull(second) + is_point, _HASH_BITS) + F.pmod(scatter, F.lit(1 << _HASH_BITS))

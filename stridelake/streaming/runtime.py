@@ -1,6 +1,7 @@
 """Starting live queries, handing their batches to stored tables and waiting for them."""
 
 import json
+import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from stridelake.sources.stored import StoredTable
 
 LIVE_INTERVAL = "1 second"
 
-_POLL_SECONDS = 0.1
+_POLL_SECONDS = 0.05
 
 # Settings that live queries start with, unless the session names its own.
 _SETTINGS = {
@@ -132,7 +133,11 @@ def run_together(queries: Iterable[StreamingQuery]) -> None:
             stop.callback(query.stop)
             running.append(query)
         while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            # Waiting in Python, not in the JVM, lets an interrupt through.
+            time.sleep(_POLL_SECONDS)
+            for ended in [query for query in running if not query.isActive]:
+                ended.awaitTermination()
+                running.remove(ended)
 
 
 def run(query: StreamingQuery) -> None:

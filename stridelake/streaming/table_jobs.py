@@ -13,7 +13,7 @@ from stridelake.operators.summaries import run_statuses
 from stridelake.schemas import CONDITIONS
 from stridelake.sources.stored import Step, StoredTable
 from stridelake.sources.tables import stream_table
-from stridelake.streaming import alerts, copies, enrichment, feeds, sessions
+from stridelake.streaming import alerts, copies, enrichment, feeds, sessions, windows
 from stridelake.streaming.runtime import Deployment, run
 
 
@@ -54,5 +54,6 @@ TABLE_JOBS = {
         present=lambda points: points.select("point_id", "session_id", "ts", *CONDITIONS),
     ),
     "unique_points": TableJob(copies.start_dropping_copies, copies.unique_points),
+    "windows": TableJob(windows.start_windows, windows.window_table),
     "runs": TableJob(sessions.start_runs, sessions.run_table, present=run_statuses),
 }

@@ -1,18 +1,21 @@
-"""What dashboards read from the live application's output folder. Each view takes a session and that folder."""
+"""What dashboards read from the live application's output folder.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Each view takes a session and that folder. Time ranges end now, by the wall clock.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake import rules
 from stridelake.operators import alerts, feeds, trends
 from stridelake.operators.environment import fill_conditions
-from stridelake.operators.points import last_arrival, session_points
+from stridelake.operators.points import session_points
 from stridelake.sources.history import History
 from stridelake.streaming.context import read_context
 from stridelake.streaming.feeds import scored_feed
 from stridelake.streaming.sessions import summary_table
 from stridelake.streaming.tail import tailed_messages
-from stridelake.streaming.windows import read_factor_feed, window_table
+from stridelake.streaming.windows import read_factor_feed, revision_log, window_table
 
 
 def scored_messages(spark: SparkSession, output: str) -> DataFrame:
@@ -35,20 +38,25 @@ def efficiency(spark: SparkSession, output: str) -> DataFrame:
     return feeds.numbered(read_factor_feed(spark, output), feeds.WINDOW_ORDER)
 
 
+def revisions(spark: SparkSession, output: str) -> DataFrame:
+    """The newest revisions of efficiency factors, if they are being logged."""
+    return revision_log(spark, output).read()
+
+
 def panels(spark: SparkSession, output: str) -> DataFrame:
     """The range of each feed that the live panels read."""
     return feeds.panel_ranges(_point_feed(spark, output), efficiency(spark, output))
 
 
 def heart_rates(spark: SparkSession, output: str) -> DataFrame:
-    """Actual against expected heart rate over the five minutes up to the last arrival."""
-    return feeds.recent_heart_rates(session_points(History(spark, output).read()), _now(spark, output))
+    """Actual against expected heart rate over the last five minutes."""
+    return feeds.recent_heart_rates(session_points(History(spark, output).read()), F.now())
 
 
 def current_run(spark: SparkSession, output: str) -> DataFrame:
     """The feed of only the session that reported last."""
-    session_id = feeds.active_session(session_points(History(spark, output).read()))
-    return feeds.numbered(feeds.session_feed(scored_feed(spark, output).read(), session_id))
+    feed = scored_feed(spark, output).read()
+    return feeds.numbered(feeds.session_feed(feed, feeds.active_session(feed)))
 
 
 def conditions(spark: SparkSession, output: str) -> DataFrame:
@@ -72,15 +80,15 @@ def fired_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def firing_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """The sessions that are critical at this moment by the wall clock, for a notifier to poll."""
-    return alerts.firing_alerts(session_points(History(spark, output).read()), F.current_timestamp())
+    """The sessions that are critical at this moment, for a notifier to poll."""
+    return alerts.firing_alerts(session_points(History(spark, output).read()), F.now())
 
 
 def summaries(
     spark: SparkSession, output: str, session_id: str | None = None, days: int = rules.HISTORY_RANGE_DAYS
 ) -> DataFrame:
-    """The summaries of the last `days` up to the last arrival, for one session or all."""
-    return trends.select_summaries(summary_table(spark, output).read(), _now(spark, output), days, session_id)
+    """The summaries of the last `days`, for one session or all."""
+    return trends.select_summaries(summary_table(spark, output).read(), F.now(), days, session_id)
 
 
 def session_picker(spark: SparkSession, output: str) -> DataFrame:
@@ -95,7 +103,7 @@ def trend(spark: SparkSession, output: str) -> DataFrame:
 
 def headlines(spark: SparkSession, output: str) -> DataFrame:
     """Headline heart rate and cadence as of the last arrival."""
-    return trends.headlines(summary_table(spark, output).read(), _now(spark, output))
+    return trends.headlines(summary_table(spark, output).read(), F.now())
 
 
 def scored_sessions(spark: SparkSession, output: str) -> DataFrame:
@@ -130,7 +138,3 @@ def reconciliation(spark: SparkSession, output: str) -> DataFrame:
 
 def _point_feed(spark: SparkSession, output: str) -> DataFrame:
     return feeds.numbered(scored_feed(spark, output).read())
-
-
-def _now(spark: SparkSession, output: str) -> Column:
-    return last_arrival(History(spark, output).read())

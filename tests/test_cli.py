@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake import cli, commands
-from stridelake.jobs.catalog import read_catalog
 from stridelake.plans.index import public_functions
 from stridelake.scratch import new_folder
 from stridelake.sources.tables import read_table
@@ -79,7 +78,7 @@ def test_the_live_queries_agree_with_each_other(after_live):
     assert_rows(stored, [(f"corsa_lido_{number}", 12, 100.0, 12, 2, 31.5, 50.0, 50) for number in (1, 2)])
 
 
-def test_time_ranges_end_at_the_last_arrival(after_live):
+def test_old_runs_appear_only_in_a_long_enough_range(after_live):
     assert after_live.result("show heart_rates --output {home}/output").isEmpty()
     assert after_live.result("find-sessions --output {home}/output").isEmpty()
     found = after_live.result("find-sessions --output {home}/output --days 36500 --session-id corsa_lido_2")
@@ -92,7 +91,8 @@ def test_scoring_alone_shares_its_progress_with_the_application(after_live):
 
 
 @pytest.mark.parametrize(
-    ("command", "view", "rows"), [("score-shared --model {home}/model", "tracking", 24), ("tail", "tailed", 0)]
+    ("command", "view", "rows"),
+    [("score-shared --model {home}/model", "tracking", 24), ("log-revisions", "revisions", 4), ("tail", "tailed", 0)],
 )
 def test_further_readers_of_the_topics(after_live, shell, command, view, rows):
     shell.run(f"{command} --topics {after_live.home}/topics {ONCE}")
@@ -132,9 +132,9 @@ def test_jobs_over_tables(shell):
     assert_rows(summaries.select("session_id", "points_count"), [("a", 3)])
 
 
-def test_update_catalog(spark, shell):
-    shell.run(f"update-catalog --landing {land_activities(shell.home, 1, 2)} --output {{home}}/output")
-    assert read_catalog(spark, f"{shell.home}/output").count() == 2
+def test_update_catalog(shell):
+    land_activities(shell.home, 1, 2)
+    assert shell.result("update-catalog --landing {home} --output {home}/output").count() == 2
 
 
 @pytest.mark.parametrize("command", public_functions(commands).values())

@@ -54,6 +54,8 @@ def test_an_interrupted_ingestion_is_completed_by_the_next(spark, tmp_path, monk
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(ingestion, "event_lines", lose_power)
         ingestion.ingest(spark, land_activities(landing, 5), output)
+    with pytest.raises(ValueError, match="lacks its activities"):
+        ingestion.ingest(spark, land_activities(tmp_path / "other", 2), output)
     ingestion.ingest(spark, land_activities(landing, 2), output)
     events = ingestion.read_events(spark, output).groupBy("activity_id", "session_id").count()
     assert_rows(events, [(5, "corsa_lido_1", 14), (2, "corsa_lido_2", 14)])

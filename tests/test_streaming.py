@@ -14,6 +14,7 @@ from stridelake.operators.fatigue import ELEVATION_RULE, NO_MODEL, Scorer
 from stridelake.operators.routing import routed_fields
 from stridelake.plans import dashboards_sql, events_sql, live_sql
 from stridelake.sources.history import History
+from stridelake.sources.payloads import stream_event_lines
 from stridelake.sources.stored import StoredTable
 from stridelake.sources.tables import stream_table
 from stridelake.sources.topics import FolderTopics
@@ -26,10 +27,10 @@ from stridelake.streaming.scoring import start_scoring, start_shared_scoring
 from stridelake.streaming.sessions import start_summaries, summary_table
 from stridelake.streaming.table_jobs import TABLE_JOBS
 from stridelake.streaming.tail import start_tail
-from tests.building import at, deliver, frame, in_arrival_order, message, point, point_message, time_text
+from tests.building import at, deliver, frame, in_arrival_order, land, message, point, point_message, time_text
 from tests.comparing import assert_rows, assert_same, physical_plan, run_sql
 
-TABLE_JOB_RESULTS = {
+RESULTS_IN_ANY_BATCHES = {
     "alerts": live_sql.FATIGUE_ALERT_JOB,
     "status_changes": live_sql.STREAM_STATUS_CHANGES,
     "tracking": live_sql.TRACKING_FEED,
@@ -67,7 +68,7 @@ def crashing(after_writes: int) -> Iterator[None]:
         yield
 
 
-@pytest.mark.parametrize("name", TABLE_JOBS)
+@pytest.mark.parametrize("name", RESULTS_IN_ANY_BATCHES)
 def test_three_deliveries_and_a_crash_equal_one_backlog(spark, awkward, awkward_folder, deployment, tmp_path, name):
     job = TABLE_JOBS[name]
     deliveries = {table: in_arrival_order(awkward[table], table, 3) for table in job.inputs}
@@ -78,7 +79,7 @@ def test_three_deliveries_and_a_crash_equal_one_backlog(spark, awkward, awkward_
             with crashing(after_writes=1):
                 job.run(spark, str(tmp_path), deployment)
         stored = job.run(spark, str(tmp_path), deployment)
-    assert_same(stored, run_sql(TABLE_JOB_RESULTS[name], awkward_folder))
+    assert_same(stored, run_sql(RESULTS_IN_ANY_BATCHES[name], awkward_folder))
 
 
 def test_a_crash_after_the_last_write_does_not_repeat_a_status_change(spark, deployment, tmp_path):
@@ -110,6 +111,21 @@ def test_routing_resumes(spark, awkward, awkward_folder, arrive, deployment):
     assert_same(routed_fields(topics.read(spark)), run_sql(events_sql.EVENT_ROUTING_JOB, awkward_folder))
 
 
+def test_scoring_that_started_first_gets_routed_lines_in_order_of_time(spark, deployment, tmp_path):
+    topics = FolderTopics(f"{deployment.output}/topics")
+    readings = [{"stream_type": "weather", "time": time_text(second), "temp": second} for second in range(0, 10, 2)]
+    points = [{"stream_type": "run", "time": time_text(second), "lat": 1, "lon": 2, "hr": 90} for second in range(10)]
+    land(tmp_path, events=[event | {"session_id": "a"} for event in points + readings])
+    scoring = start_scoring(topics.stream(spark), NO_MODEL, replace(deployment, interval="1 second"))
+    try:
+        run(start_routing(stream_event_lines(spark, str(tmp_path / "events")), topics, deployment))
+        scoring.processAllAvailable()
+    finally:
+        scoring.stop()
+    expected = [(at(second), float(second // 2 * 2)) for second in range(10)]
+    assert_rows(History(spark, deployment.output).read().select("ts", "temperature"), expected)
+
+
 def test_the_application_resumes(strained, awkward, awkward_folder, arrive, deployment):
     for messages in in_arrival_order(awkward["topic_messages"], "topic_messages", 3):
         run_application(arrive("topic_messages", *messages), NO_MODEL, deployment)
