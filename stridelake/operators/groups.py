@@ -51,7 +51,7 @@ def _slots_node(*slots: str) -> Column:
 def _in_mixed_slots(visits: DataFrame, column: str) -> DataFrame:
     """The visits to slots in which `column` has more than one value."""
     mixed = visits.groupBy(*_SLOT).agg((F.min(column) != F.max(column)).alias("mixed")).where("mixed")
-    return lookup_join(visits, materialize(mixed.select(*_SLOT), "slots"), _SLOT, "visit", "left_semi")
+    return salted_join(visits, mixed.select(*_SLOT), _SLOT, "visit", "left_semi")
 
 
 def _move_edges(visits: DataFrame) -> DataFrame:

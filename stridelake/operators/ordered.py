@@ -136,7 +136,7 @@ class OrderedRows:
         )
 
         window = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        hashes_from_end = F.reverse(self._hot.cut_positions["key_hash"])
+        hashes_from_end = F.reverse(self._hot.cut_positions()["key_hash"])
         last_of_key = len(self._hot.cuts) + 1 - F.array_position(hashes_from_end, self._hot.key_hash)
         folded = per_slice.select(
             *self._keys,
@@ -154,9 +154,9 @@ class OrderedRows:
 def _with_slice(rows: DataFrame, hot: HotKeys) -> DataFrame:
     """Count the cuts at or before each hot row, by a binary search unrolled into projections."""
     rows = rows.withColumns({_POSITION: F.when(hot.holds_row, hot.position), _SLICE: F.lit(0)})
-    cuts = hot.cut_positions
     for bit in reversed(range(len(hot.cuts).bit_length())):
-        step = 1 << bit
-        passed = F.get(cuts, F.col(_SLICE) + (step - 1)) <= F.col(_POSITION)
-        rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(passed, step).otherwise(0))
+        # Each step decides one bit of the count, and holds only the cuts that it can be asked about.
+        level = hot.cut_positions(first=2**bit - 1, step=2 ** (bit + 1))
+        passed = F.get(level, F.col(_SLICE)) <= F.col(_POSITION)
+        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(passed, 1).otherwise(0))
     return rows.drop(_POSITION)

@@ -57,10 +57,10 @@ class HotKeys:
         """Whether a row belongs to a hot key; never null."""
         return self.key_hash.isin(list(self.cuts_per_key))
 
-    @property
-    def cut_positions(self) -> Column:
-        """All cuts as one sorted constant array."""
-        return F.from_json(F.lit(f"[{','.join(self.cuts)}]"), f"array<{self.position_type.simpleString()}>")
+    def cut_positions(self, first: int = 0, step: int = 1) -> Column:
+        """The cuts, or every `step`-th of them, as a sorted constant array."""
+        chosen = ",".join(self.cuts[first::step])
+        return F.from_json(F.lit(f"[{chosen}]"), f"array<{self.position_type.simpleString()}>")
 
     @property
     def salts(self) -> Column:

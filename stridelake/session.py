@@ -12,6 +12,10 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression dominates the planning of a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Together, the live queries use more generated classes in every batch than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # One application has no other users to be isolated from, and isolation slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

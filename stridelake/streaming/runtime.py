@@ -32,6 +32,8 @@ _SETTINGS = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     # Results are published as they change, so a batch without input has nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # With a class loader of its own, each query would compile all of Spark's generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
