@@ -49,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         try:
             execute(spark, arguments)
         except KeyboardInterrupt:
-            sys.exit("Stopped. Run the same command again to resume.")
+            sys.exit("Stopped. It is safe to run the command again.")
 
 
 def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:

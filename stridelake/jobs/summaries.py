@@ -1,13 +1,12 @@
 """Session summaries that grow load by load, without rereading earlier points."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.functions.times import utc_date, utc_midnight
+from stridelake.functions.times import utc_date
 from stridelake.operators.points import in_session, with_event_time
 from stridelake.operators.summaries import TOTALS, means_of, merge_totals, totals, with_bands
+from stridelake.scratch import materialize
 from stridelake.sources.stored import StoredTable
 
 
@@ -20,19 +19,16 @@ def merge_load(points: DataFrame, label: str, output: str) -> None:
     _table(points.sparkSession, output).add(totals(with_event_time(in_session(points))), label)
 
 
-def monthly_loads(points: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """An archive as one labelled load per UTC month of arrival, oldest first."""
-    months = points.select(F.trunc(utc_date("received_at"), "month")).distinct()
-    for (month,) in sorted(months.collect()):
-        start, end = utc_midnight(F.lit(month)), utc_midnight(F.add_months(F.lit(month), 1))
-        in_month = (F.col("received_at") >= start) & (F.col("received_at") < end)
-        yield f"month_{month:%Y_%m}", points.where(in_month)
-
-
 def merge_months(points: DataFrame, output: str) -> None:
-    """Load an archive month by month; an interrupted run resumes at its month."""
-    for label, load in monthly_loads(points):
-        merge_load(load, label, output)
+    """Fold in an archive as one load per UTC month of arrival. An interrupted run resumes at its month.
+
+    The points are read once, however many months they span, and reduced to each month's totals.
+    """
+    arrival_month = F.trunc(utc_date("received_at"), "month").alias("month")
+    monthly = materialize(totals(with_event_time(in_session(points)), arrival_month), "monthly-totals")
+    table = _table(points.sparkSession, output)
+    for (month,) in sorted(monthly.select("month").distinct().collect()):
+        table.add(monthly.where(F.col("month") == month), f"month_{month:%Y_%m}")
 
 
 def read_summaries(spark: SparkSession, output: str) -> DataFrame:

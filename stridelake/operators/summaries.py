@@ -77,7 +77,7 @@ def with_bands(summaries: DataFrame) -> DataFrame:
 
 def totals(points: DataFrame, *within: Column) -> DataFrame:
     """Mergeable totals of points with `ts`, per session and any further grouping."""
-    grouped = points.groupBy("session_id", *within).agg(
+    return points.groupBy("session_id", *within).agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count("*").alias("points_count"),
@@ -86,7 +86,6 @@ def totals(points: DataFrame, *within: Column) -> DataFrame:
         F.sum("cadence").alias("cadence_sum"),
         F.count("cadence").alias("cadence_count"),
     )
-    return grouped.select(*TOTALS)
 
 
 def merge_totals(partial: DataFrame, *within: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from stridelake.jobs import ingestion
 from stridelake.jobs.catalog import read_catalog, update_catalog
 from stridelake.jobs.history import backfill, load_archive
-from stridelake.jobs.summaries import merge_load, monthly_loads, read_summaries
+from stridelake.jobs.summaries import merge_load, merge_months, read_summaries
 from stridelake.operators.fatigue import ELEVATION_RULE
 from stridelake.plans import dashboards_sql, environment_sql, inputs
 from stridelake.sources.history import History
@@ -61,10 +61,17 @@ def test_an_interrupted_ingestion_is_completed_by_the_next(spark, tmp_path, monk
     assert_rows(events, [(5, "corsa_lido_1", 14), (2, "corsa_lido_2", 14)])
 
 
-def test_summaries_merged_backwards_and_twice_equal_one_pass(spark, awkward_folder, tmp_path):
-    loads = list(monthly_loads(inputs.points(spark, awkward_folder)))
-    for label, load in [*reversed(loads), loads[0]]:
-        merge_load(load, label, str(tmp_path))
+def test_summaries_merged_in_any_order_and_twice_equal_one_pass(spark, awkward_folder, tmp_path):
+    points = inputs.points(spark, awkward_folder)
+    for third in (2, 0, 1, 0):
+        merge_load(points.where(f"pmod(point_id, 3) = {third}"), f"third_{third}", str(tmp_path))
+    assert_same(read_summaries(spark, str(tmp_path)), run_sql(dashboards_sql.SESSION_SUMMARY_MERGE, awkward_folder))
+
+
+def test_an_archive_adds_only_the_months_that_are_missing(spark, awkward_folder, tmp_path):
+    points = inputs.points(spark, awkward_folder)
+    for archive in (points.where("received_at < '2025-04-01'"), points):
+        merge_months(archive, str(tmp_path))
     assert_same(read_summaries(spark, str(tmp_path)), run_sql(dashboards_sql.SESSION_SUMMARY_MERGE, awkward_folder))
 
 

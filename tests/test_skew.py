@@ -10,17 +10,17 @@ from stridelake import limits
 from stridelake.operators.ordered import OrderedRows, greatest_before, latest, previous, row_count, running_sum
 from stridelake.operators.skew import HotKeys, lookup_join, salted_join, top_per_key
 from tests.building import frame
-from tests.comparing import assert_same, physical_plan, with_settings
+from tests.comparing import assert_rows, assert_same, physical_plan, with_settings
 
 ROWS = 6000
 
 
 @pytest.fixture
 def rows(strained: SparkSession) -> DataFrame:
-    """Half of the rows share a key, most of those also a time, and a sixth has no key. Values are sparse."""
+    """Half of the rows share a key and a third has none. Most rows share a time, and values are sparse."""
     return strained.range(ROWS).selectExpr(
         "id",
-        "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 3 > 0 THEN string(id % 101) END AS key",
+        "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 3 = 0 THEN string(id % 101) END AS key",
         "CASE WHEN id % 5 > 1 THEN 7 WHEN id % 50 > 0 THEN hash(id) % 40 END AS time",
         "CASE WHEN id % 397 < 2 THEN hash(id) END AS value",
     )
@@ -97,6 +97,11 @@ def test_the_top_of_salted_shares_is_the_top_of_the_key(rows):
     assert_same(top_per_key(rows, ["key"], order, 15, spread_by="id"), expected.where("rank <= 15"))
 
 
+def test_the_missing_key_can_be_hot_too(rows):
+    hot = HotKeys.find(rows, ["key"], ["id"])
+    assert_rows(rows.where(hot.holds_row).select("key").distinct(), [("hot",), (None,)])
+
+
 def test_an_even_input_has_no_hot_keys(rows):
     assert HotKeys.find(rows, ["id"], ["time"]) is None
 
