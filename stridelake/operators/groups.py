@@ -6,9 +6,10 @@ at a mass start, so links are found in two steps that never do that:
 
 1. Sessions that make the same move from one minute to the next are tied to that move. This is linear
    and gathers packs of any size.
-2. Only slots whose sessions still belong to different packs can add a link. Among their visits, a
-   link is a cycle of two sessions and two slots, which is found from its busiest corner (Chiba and
-   Nishizeki, 1985). Each visit costs at most the smaller of its slot's and its session's visit counts.
+2. Only a slot with outsiders, sessions that are not of its largest pack, can add a link. Such a link
+   is a cycle of two sessions and two slots, which is found from its busiest corner (Chiba and
+   Nishizeki, 1985). Members of the largest pack are never compared with each other, so a bystander
+   at a race costs one comparison per runner.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,11 +28,11 @@ def session_groups(fixes: DataFrame) -> DataFrame:
     distinct_visits = fixes.withColumn("minute", period_number("ts", 60)).select("session_id", *_SLOT).distinct()
     visits = materialize(distinct_visits, "visits").withColumn("visit", F.xxhash64("session_id", *_SLOT))
 
-    shared = materialize(_in_mixed_slots(visits, "session_id"), "shared")
+    shared = materialize(_in_company(visits), "shared")
     packs = connected_components(_move_edges(shared))
     packed = lookup_join(shared.withColumn("node", _session_node()), packs, ["node"], "visit", "left")
-    unsettled = _in_mixed_slots(packed.withColumn("pack", F.coalesce("component", "node")), "pack")
-    unsettled = materialize(unsettled.select(*shared.columns), "unsettled")
+    packed = packed.select(*shared.columns, F.coalesce("component", "node").alias("pack"))
+    unsettled = materialize(_with_outsiders(packed), "unsettled")
 
     groups = packs
     if not unsettled.isEmpty():
@@ -48,10 +49,25 @@ def _slots_node(*slots: str) -> Column:
     return F.concat_ws(" ", F.lit("slots"), *(f"{slot}.{name}" for slot in slots for name in _SLOT))
 
 
-def _in_mixed_slots(visits: DataFrame, column: str) -> DataFrame:
-    """The visits to slots in which `column` has more than one value."""
-    mixed = visits.groupBy(*_SLOT).agg((F.min(column) != F.max(column)).alias("mixed")).where("mixed")
-    return salted_join(visits, mixed.select(*_SLOT), _SLOT, "visit", "left_semi")
+def _in_company(visits: DataFrame) -> DataFrame:
+    """The visits to slots that have more than one."""
+    shared = visits.groupBy(*_SLOT).count().where(F.col("count") > 1)
+    return salted_join(visits, shared.select(*_SLOT), _SLOT, "visit", "left_semi")
+
+
+def _with_outsiders(visits: DataFrame) -> DataFrame:
+    """The visits to slots that hold several packs, with the slot's number of `outsiders` and `is_outsider`."""
+    slots = (
+        visits.groupBy(*_SLOT, "pack")
+        .count()
+        .groupBy(*_SLOT)
+        .agg(
+            F.max(F.struct("count", "pack"))["pack"].alias("largest_pack"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
+        )
+    )
+    mixed = salted_join(visits, slots.where(F.col("outsiders") > 0), _SLOT, "visit")
+    return mixed.withColumn("is_outsider", F.col("pack") != F.col("largest_pack")).drop("pack", "largest_pack")
 
 
 def _move_edges(visits: DataFrame) -> DataFrame:
@@ -66,22 +82,37 @@ def _move_edges(visits: DataFrame) -> DataFrame:
     )
 
 
-def _cycle_edges(visits: DataFrame) -> DataFrame:
-    """Edges that connect exactly the sessions which these visits link."""
-    for count, keys in (("session_visits", ["session_id"]), ("slot_visits", _SLOT)):
-        counts = visits.groupBy(*keys).agg(F.count("*").alias(count))
-        visits = materialize(salted_join(visits, counts, keys, "visit"), "visits")
+def _paths(visits: DataFrame) -> DataFrame:
+    """Paths of two visits, from a `top` corner through a `side` to a `bottom` that are both less busy.
+
+    Every cycle consists of two such paths with the same ends. Corners are sessions and slots alike.
+    """
+    counts = visits.groupBy("session_id").agg(F.count("*").alias("session_visits"))
+    visits = materialize(salted_join(visits, counts, ["session_id"], "visit"), "visits")
 
-    # Sessions and slots are corners of one type, which compare by their number of visits first.
     no_slot = (F.lit(None).cast("long").alias(name) for name in _SLOT)
     no_session = F.lit(None).cast("string").alias("session_id")
-    session = F.struct(F.col("session_visits").alias("visits"), "session_id", *no_slot)
-    slot = F.struct(F.col("slot_visits").alias("visits"), no_session, *_SLOT)
-    downward = visits.select(F.greatest(session, slot).alias("top"), F.least(session, slot).alias("side"))
-    both_ways = (F.struct(a.alias("side"), b.alias("bottom")) for a, b in ((session, slot), (slot, session)))
-    onward = visits.select("visit", F.inline(F.array(*both_ways)))
-    paths = salted_join(onward, downward, ["side"], "visit").where(F.col("bottom") < F.col("top"))
+    session = F.struct(F.col("session_visits").alias("busyness"), "session_id", *no_slot)
+    slot = F.struct(F.col("outsiders").alias("busyness"), no_session, *_SLOT)
+
+    def step(side: Column, bottom: Column, to_insider: Column) -> Column:
+        return F.struct(side.alias("side"), bottom.alias("bottom"), to_insider.alias("to_insider"))
+
+    both_ways = F.array(step(session, slot, F.lit(False)), step(slot, session, ~F.col("is_outsider")))
+    onward = visits.select("visit", F.inline(both_ways))
+    # Only a path that begins at an outsider may go on to the slot's largest pack.
+    continuations = F.when(F.col("is_outsider") & (session > slot), F.lit([False, True])).otherwise(F.lit([False]))
+    downward = visits.select(
+        F.greatest(session, slot).alias("top"),
+        F.least(session, slot).alias("side"),
+        F.explode(continuations).alias("to_insider"),
+    )
+    return salted_join(onward, downward, ["side", "to_insider"], "visit").where(F.col("bottom") < F.col("top"))
 
+
+def _cycle_edges(visits: DataFrame) -> DataFrame:
+    """Edges that connect only linked sessions, and all of those that these visits link across packs."""
+    paths = _paths(visits)
     # From a session through slots to another session: linked if the slots span two minutes.
     between_sessions = (
         paths.where(F.col("top.session_id").isNotNull())

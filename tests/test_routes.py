@@ -8,7 +8,9 @@ from fractions import Fraction
 from itertools import product
 
 import pytest
+from pyspark.sql import DataFrame
 
+from stridelake.operators import groups
 from stridelake.operators.components import connected_components
 from stridelake.operators.simplify import simplify_routes
 from stridelake.plans import routes, routes_sql
@@ -67,9 +69,26 @@ def test_a_mass_start_alone_makes_no_group(spark, tmp_path):
     second_meetings = [("s01", 9, 4), ("s02", 9, 4), ("s02", 30, 8), ("s03", 30, 8)]
     same_minute_again = [("s10", 0, 1), ("s11", 0, 1)]
     folder = write_tables(tmp_path, visits_as_points(start + second_meetings + same_minute_again))
-    groups = routes.group_runs(spark, folder)
-    assert_rows(groups.where("group_size > 1"), [(session, "s01", 3) for session in ("s01", "s02", "s03")])
-    assert groups.count() == 40
+    found = routes.group_runs(spark, folder)
+    assert_rows(found.where("group_size > 1"), [(session, "s01", 3) for session in ("s01", "s02", "s03")])
+    assert found.count() == 40
+
+
+def test_bystanders_at_a_race_cost_one_comparison_per_runner(spark, tmp_path, monkeypatch):
+    race = [(f"runner {number}", minute, minute) for number in range(30) for minute in range(20)]
+    bystanders = [(f"bystander {minute}", minute, minute) for minute in range(20)]
+    met_twice = [("bystander 3", 11, 11)]
+    folder = write_tables(tmp_path, visits_as_points(race + bystanders + met_twice))
+    find_paths, compared = groups._paths, []
+
+    def counted_paths(visits: DataFrame) -> DataFrame:
+        paths = find_paths(visits)
+        compared.append(paths.count())
+        return paths
+
+    monkeypatch.setattr(groups, "_paths", counted_paths)
+    assert_same(routes.group_runs(spark, folder), run_sql(routes_sql.GROUP_RUNS, folder))
+    assert 0 < sum(compared) < 2 * len(race)
 
 
 def test_groups_of_chance_meetings(strained, tmp_path):
