@@ -50,15 +50,20 @@ def start_enrichment(
 
 
 def _within_reach(enriched: StoredTable, readings: DataFrame, max_age_seconds: int) -> DataFrame:
-    """The stored points that these readings could apply to: of their session, in their period or the next."""
-    period = period_number("ts", max_age_seconds)
-    reach = readings.select("session_id", F.explode(F.array(period, period + 1)).alias("period")).distinct()
-    first, last = reach.agg(F.min("period") * max_age_seconds, (F.max("period") + 1) * max_age_seconds).first()
+    """The stored points that these readings could apply to. There are none for a reading that is on time."""
+    period, second = period_number("ts", max_age_seconds), period_number("ts", 1)
+    reach = (
+        readings.withColumn("period", F.explode(F.array(period, period + 1)))
+        .groupBy("session_id", "period")
+        .agg(F.min("ts").alias("read_ts"))
+    )
     # As constants, the bounds let the scan skip the files of other times.
-    in_range = F.col("ts").between(F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last)))
+    bounds = readings.agg(F.min(second), F.max(second) + max_age_seconds + 1).first()
+    in_range = F.col("ts").between(*(F.timestamp_seconds(F.lit(bound)) for bound in bounds))
 
     def narrow(stored: DataFrame) -> DataFrame:
         candidates = stored.where(in_range).withColumn("period", period)
-        return lookup_join(candidates, reach, reach.columns, "point_id", "left_semi")
+        reached = lookup_join(candidates, reach, ["session_id", "period"], "point_id")
+        return reached.where(F.col("ts") >= F.col("read_ts"))
 
     return enriched.read(narrow).select(*TIMED_POINTS)

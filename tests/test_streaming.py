@@ -104,6 +104,18 @@ def test_a_reading_that_follows_its_points_corrects_those_of_its_hour(strained,
     assert_rows(enriched.select("point_id", "aqi"), [(1, 50), (2, 7), (3, 7), (4, 50)])
 
 
+def test_a_reading_that_is_on_time_rewrites_no_point(spark, deployment, tmp_path):
+    deliver(tmp_path, "weather_readings", [])
+    for second in (10, 20):
+        reading = {"reading_id": second, "received_at": at(second), "session_id": "a", "time": time_text(second)}
+        deliver(tmp_path, "air_readings", [reading | {"aqi": second}])
+        deliver(tmp_path, "run_points", [point(second, second)])
+        TABLE_JOBS["enrichment"].run(spark, str(tmp_path), deployment)
+    deliver(tmp_path, "run_points", [point(30, 30)])
+    files = TABLE_JOBS["enrichment"].run(spark, str(tmp_path), deployment).inputFiles()
+    assert_rows(spark.read.parquet(*files).select("point_id", "aqi"), [(10, 10), (20, 20), (30, 20)])
+
+
 def test_routing_resumes(spark, awkward, awkward_folder, arrive, deployment):
     topics = FolderTopics(f"{deployment.output}/topics")
     for events in in_arrival_order(awkward["wire_events"], "wire_events", 2):
