@@ -1,5 +1,9 @@
 """Strict reading of JSON objects: one bad field costs that field, and a bad body costs only its row."""
 
+import re
+import uuid
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _NOT_TEXT_OR_INTEGER = r"\A(?:[\[{]|true\z|false\z|-?\d++[.eE])"
 _DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 _MARK = "s"
+# A field name that no sender can know.
+_SEAL = f"z{uuid.uuid4().hex[:11]}"
 
 
 def parse_object(body: Column, fields: Fields) -> Column:
@@ -22,7 +28,7 @@ def parse_object(body: Column, fields: Fields) -> Column:
 
     A numeric field that holds another type is null. A string field takes any value as JSON text.
     """
-    return _parse_whole(body, _struct_type(fields))
+    return _parse_whole(body, fields)
 
 
 def parse_converting(body: Column, fields: Fields) -> Column:
@@ -39,7 +45,7 @@ def parse_converting(body: Column, fields: Fields) -> Column:
         return F.when(texts.isNotNull(), F.struct(*(value.alias(name) for name, value in values.items())))
 
     # Reading numbers as text takes twice as long, so only bodies with a mistyped field are read that way.
-    well_typed = _parse_whole(body, _struct_type(fields), flawless=True)
+    well_typed = _parse_whole(body, fields, flawless=True)
     return F.coalesce(well_typed, let(parse_object(body, dict.fromkeys(fields, "string")), convert))
 
 
@@ -56,18 +62,21 @@ def layout(body: Column, tag: str) -> Column:
     """A struct that two bodies share only if they agree in their fields' names and types, and in `tag`."""
 
     def describe(parsed: Column) -> Column:
-        types = F.coalesce(F.schema_of_variant(parsed), _enveloped(body))
-        return F.struct(types.alias("types"), F.try_variant_get(parsed, f"$.body.{tag}", "string").alias("tag"))
+        is_whole = F.try_variant_get(parsed, f"$.{_SEAL}[1].{_SEAL}", "string").isNotNull()
+        value = F.when(is_whole, F.try_variant_get(parsed, f"$.{_SEAL}[0]", "variant"))
+        types = F.coalesce(F.schema_of_variant(value), _enveloped(body))
+        return F.struct(types.alias("types"), F.try_variant_get(value, f"$.{tag}", "string").alias("tag"))
 
     # A variant cannot hold a repeated name or one with half a surrogate pair. Such bodies stand for themselves.
     may_hold_surrogate = body.contains(r"\ud") | body.contains(r"\uD")
     return let(F.when(~may_hold_surrogate, F.try_parse_json(_enveloped(body))), describe)
 
 
-def field_types(body: Column) -> Column:
-    """Each top-level field as (`field_name`, `json_type`); null unless `body` is one complete object.
+def top_level_fields(body: Column) -> Column:
+    """Each top-level field's `field_name`, `json_type` and value; null unless `body` is one complete object.
 
-    Of a repeated name, the last value counts.
+    The value is the `text_value` of a string or boolean, the `number_value` of a number, or the `json_value` of
+    an array or object. Of a repeated name, the last value counts.
     """
 
     def last_first(fields: Column) -> Column:
@@ -79,32 +88,65 @@ def field_types(body: Column) -> Column:
         def field(name: Column) -> Column:
             value = F.element_at(fields["values"], F.array_position(fields["names"], name).cast("int"))
             unmarked = F.substr(name, F.lit(len(_MARK) + 1))
-            return F.struct(unmarked.alias("field_name"), _json_type(value).alias("json_type"))
+            return let(value, lambda marked: F.struct(unmarked.alias("field_name"), *_described(marked)))
 
         return F.transform(F.array_distinct(fields["names"]), field)
 
-    return let(let(_parse_whole(_with_marked_strings(body), "map<string, string>"), last_first), describe)
+    return let(let(_parse_whole(_with_marked_strings(body)), last_first), describe)
+
+
+def members(json_object: Column, without: Collection[str] = ()) -> Column:
+    """The text between the braces of a valid object, without the top-level fields of these names; null if empty.
+
+    All other fields stay exactly as they were written, which no parser that reads values can promise.
+    """
+    inner = F.btrim(json_object, F.lit(" \t\r\n"))
+    listed = F.concat(F.substr(inner, F.lit(2), F.length(inner) - 2), F.lit(","))
+    if without:
+        named = rf'"(?:{"|".join(map(re.escape, without))})"\s*+:\s*+(?:{_STRING_LITERAL}|)[^,]*+,'
+        is_plain = ~(F.substr(inner, F.lit(2)).contains("{") | inner.contains("[") | inner.contains(r"\u00"))
+        plain = F.regexp_replace(listed, rf'{named}|({_STRING_LITERAL})', "$2")
+        listed = F.when(is_plain, plain).otherwise(_without_nested(listed, without))
+    return let(F.btrim(listed, F.lit(", \t\r\n")), lambda text: F.when(text != "", text))
+
+
+def _without_nested(listed: Column, names: Collection[str]) -> Column:
+    """Walk from comma to comma and track the depth, to tell which pieces start a top-level field."""
+
+    def step(walked: Column, piece: Column) -> Column:
+        name = F.from_json(F.concat(F.lit("["), F.regexp_extract(piece, _STRING_LITERAL, 0), F.lit("]")), "array<string>")
+        skips = F.when(walked["depth"] == 0, F.get(name, 0).isin(*names)).otherwise(walked["skips"])
+        bare = F.regexp_replace(piece, _STRING_LITERAL, "")
+        depth = walked["depth"] + F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
+        text = F.when(skips, walked["text"]).otherwise(F.concat(walked["text"], piece))
+        return F.struct(text.alias("text"), depth.alias("depth"), skips.alias("skips"))
+
+    pieces = F.regexp_extract_all(listed, F.lit(rf'(?:{_STRING_LITERAL}|[^",]++)*+,'), 0)
+    start = F.struct(F.lit(""), F.lit(0), F.lit(False)).cast("struct<text: string, depth: int, skips: boolean>")
+    return F.aggregate(pieces, start, step)["text"]
 
 
 def _struct_type(fields: Fields) -> str:
-    members = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
-    return f"struct<{members}>"
+    declared = ", ".join(f"`{name}`: {kind}" for name, kind in {**fields, _SEAL: "string"}.items())
+    return f"struct<{declared}>"
 
 
 def _enveloped(body: Column) -> Column:
-    # Spark ignores whatever follows the first JSON value. Inside an envelope, trailing text keeps the
-    # parser from reaching the closing field.
-    return F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}'))
+    # Spark ignores whatever follows the first JSON value. Here the seal is the array's second element only if
+    # the body is exactly one value.
+    return F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":"1"}}]}}'))
 
 
-def _parse_whole(body: Column, kind: str, flawless: bool = False) -> Column:
-    """`body` as `kind` if it is complete and, with `flawless`, if all its fields have their type."""
+def _parse_whole(body: Column, fields: Fields | None = None, flawless: bool = False) -> Column:
+    """`body` as a struct of `fields`, or else as a map, if it is complete and, with `flawless`, well typed."""
 
     def unwrap(read: Column) -> Column:
-        accepted = read["whole"] & read["flawed"].isNull() if flawless else read["whole"]
-        return F.when(accepted, read["body"])
+        value, is_whole = F.get(read[_SEAL], 0), F.get(read[_SEAL], 1)[_SEAL].isNotNull()
+        accepted = is_whole & read["flawed"].isNull() if flawless else is_whole
+        return F.when(accepted, let(value, lambda sealed: sealed.dropFields(_SEAL)) if fields else value)
 
-    return let(F.from_json(_enveloped(body), f"body {kind}, whole boolean, flawed string", _OPTIONS), unwrap)
+    kind = _struct_type(fields) if fields else "map<string, string>"
+    return let(F.from_json(_enveloped(body), f"{_SEAL} array<{kind}>, flawed string", _OPTIONS), unwrap)
 
 
 def _with_marked_strings(body: Column) -> Column:
@@ -112,6 +154,18 @@ def _with_marked_strings(body: Column) -> Column:
     return F.regexp_replace(body, _STRING_LITERAL, f'"{_MARK}$1"')
 
 
+def _described(marked_value: Column) -> list[Column]:
+    kind = _json_type(marked_value)
+    text = F.when(kind == "string", F.substr(marked_value, F.lit(len(_MARK) + 1))).when(kind == "boolean", marked_value)
+    nested = F.regexp_replace(marked_value, f'"{_MARK}{_STRING_LITERAL[1:]}', '"$1"')
+    return [
+        kind.alias("json_type"),
+        text.alias("text_value"),
+        F.when(kind == "number", marked_value.try_cast("double")).alias("number_value"),
+        F.when(kind.isin("array", "object"), nested).alias("json_value"),
+    ]
+
+
 def _json_type(marked_value: Column) -> Column:
     first = F.substring(marked_value, 1, 1)
     return (

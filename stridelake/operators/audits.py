@@ -1,15 +1,18 @@
 """Reports on the data itself: what senders deliver, what cleaning does and how late points are."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake import rules
-from stridelake.functions.json_text import field_types, layout, parse_object
+from stridelake.functions.json_text import layout, parse_object, top_level_fields
 from stridelake.functions.times import MICROS, micros_between, parse_instant, utc_date
 from stridelake.functions.values import all_of, any_of, evaluated_once
 from stridelake.operators.ordered import OrderedRows, greatest_before
 from stridelake.operators.points import is_complete
 from stridelake.schemas import CONDITIONS, POINT
+from stridelake.scratch import materialize_large
 
 
 def point_quality(points: DataFrame) -> DataFrame:
@@ -38,22 +41,23 @@ def point_quality(points: DataFrame) -> DataFrame:
     return counts.join(originals, "arrival_date", "left").select(*counts.columns, resent.alias("resent"))
 
 
-def unusable_messages(decoded: DataFrame) -> DataFrame:
-    """The decoded messages that give neither a scored point nor a reading, each with the first reason why."""
+def unusable_messages(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The decoded messages that give neither a scored point nor a session's reading, each with the first reason why."""
 
     def lacks(*names: str) -> Column:
         return all_of(F.col(name).isNull() for name in names)
 
     topic = F.col("topic")
+    of_reading = F.when(lacks(*CONDITIONS), "no_reading").when(lacks("session_id"), "no_session")
     reason = (
         F.when(~topic.isin(*rules.TOPICS), "unknown_topic")
         .when(lacks(*POINT, *CONDITIONS), "unreadable")
-        .when(topic != rules.POINT_TOPIC, F.when(lacks(*CONDITIONS), "no_reading"))
+        .when(topic != rules.POINT_TOPIC, of_reading)
     )
     for name in rules.REQUIRED_POINT_FIELDS:
         reason = reason.when(lacks(name), f"no_{name}")
-    judged = decoded.select("message_id", "received_at", topic, "session_id", evaluated_once(reason).alias("reason"))
-    return judged.dropna(subset="reason")
+    named = ("message_id", "received_at", "topic", "session_id", *keep)
+    return decoded.select(*named, evaluated_once(reason).alias("reason")).dropna(subset="reason")
 
 
 def field_usage(events: DataFrame) -> DataFrame:
@@ -78,11 +82,12 @@ def field_usage(events: DataFrame) -> DataFrame:
         .when(stream_type.isin(rules.POINT_EVENT, rules.WEATHER_EVENT, rules.AIR_EVENT), stream_type)
         .otherwise("other")
     )
-    no_fields = F.array(F.struct(F.lit("").alias("field_name"), F.lit("none").alias("json_type")))
     return (
-        layouts.withColumn("fields", evaluated_once(field_types(body)))
+        layouts.withColumn("fields", evaluated_once(top_level_fields(body)))
         .withColumn("sent", evaluated_once(parse_object(body, {"stream_type": "string"})))
-        .select("*", kind.alias("kind"), F.inline(F.coalesce(fields, no_fields)))
+        .select("*", kind.alias("kind"), F.inline_outer(fields))
+        .where(fields.isNull() | F.col("field_name").isNotNull())
+        .fillna({"field_name": "", "json_type": "none"})
         .groupBy("kind", "field_name", "json_type")
         .agg(
             F.sum("events").alias("events"),
@@ -97,6 +102,7 @@ def arrival_lags(points: DataFrame, lateness_seconds: int = rules.LATENESS_SECON
 
     The second figure matters because a live window's cutoff is shared by all sessions.
     """
+    points = materialize_large(points.select("session_id", "received_at", "point_id", "ts"), "arrivals")
 
     def lags(*keys: str) -> DataFrame:
         ordered = OrderedRows.of(points, keys, ["received_at", "point_id"])

@@ -9,19 +9,23 @@ from stridelake import rules
 from stridelake.functions.json_text import parse_object, text_only
 from stridelake.functions.values import evaluated_once, finite
 from stridelake.operators.points import with_event_time
-from stridelake.schemas import CONDITIONS, POINT, READINGS, TOPIC_PAYLOADS
+from stridelake.schemas import CONDITIONS, POINT, READINGS, SEQUENCE, TOPIC_PAYLOADS
 
 VITALS = ("session_id", "timestamp", "heart_rate", "cadence")
 
 
 def decode_messages(
-    messages: DataFrame, topics: Sequence[str] = rules.TOPICS, only: Collection[str] | None = None
+    messages: DataFrame,
+    topics: Sequence[str] = rules.TOPICS,
+    only: Collection[str] | None = None,
+    keep: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Replace `value` by `stream_type`, the point fields and the conditions, parsing each message once.
 
     A column is null unless the message is a complete JSON object of one of `topics`, that topic declares
     the field, and the value has the declared type. Air readings give their `time` as `timestamp`.
     Spark cannot prune this parse by itself, so a caller that needs `only` some fields should say so.
+    Further columns of the messages are passed on if they are named in `keep`.
     """
     declared = {"stream_type": "string"}
     for topic in topics:
@@ -45,26 +49,35 @@ def decode_messages(
         "message_id",
         "received_at",
         "topic",
+        *keep,
         "payload.stream_type",
         *(value.alias(name) for name, value in columns.items()),
     )
 
 
-def decode_topics(messages: DataFrame, *topics: str, only: Collection[str] | None = None) -> DataFrame:
+def decode_topics(
+    messages: DataFrame, *topics: str, only: Collection[str] | None = None, keep: Sequence[Column | str] = ()
+) -> DataFrame:
     """Decode only these topics; other messages are dropped unparsed."""
-    return decode_messages(messages.where(F.col("topic").isin(*topics)), topics, only)
+    return decode_messages(messages.where(F.col("topic").isin(*topics)), topics, only, keep)
+
+
+def decode_arrivals(messages: DataFrame, *topics: str) -> DataFrame:
+    """Decode these topics, with the `sequence` that orders the messages of one instant. By default it is the id."""
+    sequence = F.coalesce(*(name for name in (SEQUENCE, "message_id") if name in messages.columns))
+    return decode_topics(messages, *topics, keep=[sequence.alias(SEQUENCE)]).drop("stream_type")
 
 
-def decoded_points(decoded: DataFrame) -> DataFrame:
-    """The point messages in the shape of the points table; a point's id is its message id."""
-    points = decoded.where(F.col("topic") == rules.POINT_TOPIC)
-    return points.select(F.col("message_id").alias("point_id"), "received_at", *POINT)
+def decoded_points(arrivals: DataFrame) -> DataFrame:
+    """The point messages in the shape of the points table, with their `sequence`; a point's id is its message id."""
+    points = arrivals.where(F.col("topic") == rules.POINT_TOPIC)
+    return points.select(F.col("message_id").alias("point_id"), "received_at", SEQUENCE, *POINT)
 
 
-def decoded_readings(decoded: DataFrame) -> DataFrame:
-    """The weather and air messages as readings; a reading's id is its message id."""
-    readings = decoded.where(F.col("topic").isin(rules.WEATHER_TOPIC, rules.AIR_TOPIC))
-    return with_event_time(readings).withColumnRenamed("message_id", "reading_id").select(*READINGS)
+def decoded_readings(arrivals: DataFrame) -> DataFrame:
+    """The weather and air messages as readings. A reading's id only breaks ties, so it is its `sequence`."""
+    readings = arrivals.where(F.col("topic").isin(rules.WEATHER_TOPIC, rules.AIR_TOPIC))
+    return with_event_time(readings).withColumnRenamed(SEQUENCE, "reading_id").select(*READINGS)
 
 
 def decode_vitals(messages: DataFrame) -> DataFrame:

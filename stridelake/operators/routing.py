@@ -4,15 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake import rules, schemas
-from stridelake.functions.json_text import parse_converting, text_only
+from stridelake.functions.json_text import members, parse_converting, text_only, top_level_fields
 from stridelake.functions.values import evaluated_once, finite
 from stridelake.operators.decoding import decode_messages
+from stridelake.operators.points import is_complete
 
 _KINDS = {
     rules.POINT_EVENT: schemas.POINT,
     rules.WEATHER_EVENT: schemas.WEATHER,
     rules.AIR_EVENT: schemas.AIR,
 }
+# The fields that routing renames or converts in each kind of event. It passes all others on as they are.
+_REWRITTEN = {
+    kind: [name for name, declared in fields.items() if name in rules.SHORT_NAMES or declared != "string"]
+    for kind, fields in _KINDS.items()
+}
 
 
 def topic_of(stream_type: Column) -> Column:
@@ -55,21 +61,54 @@ def normalize_events(events: DataFrame, stream_type: str) -> DataFrame:
     return of_kind.select("event_id", "received_at", *_normalized(_KINDS[stream_type]))
 
 
+def _touched(kind: str) -> list[str]:
+    return [spelling for name in _REWRITTEN[kind] for spelling in _spellings(name)]
+
+
+def _rewritten_body(kind: str) -> Column:
+    """The normalised columns of this kind as JSON, followed by all other fields of the body."""
+    parts = members(F.to_json(F.struct(*_REWRITTEN[kind]))), members(F.col("body"), without=_touched(kind))
+    return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
+
+
 def to_messages(events: DataFrame) -> DataFrame:
-    """One topic message per event. Known kinds are normalised; any other body passes unchanged."""
-    every_field = _normalized(schemas.POINT | schemas.WEATHER | schemas.AIR)
-    normalized = _with_sent_fields(events).select("event_id", "received_at", "body", "sent.stream_type", *every_field)
+    """One topic message per event. Known kinds are normalised and keep their other fields; the rest is unchanged."""
+    arrival = [name for name in ("received_at", schemas.SEQUENCE) if name in events.columns]
+    every_field = _normalized(schemas.POINT | schemas.CONDITIONS)
+    normalized = _with_sent_fields(events).select("event_id", *arrival, "body", "sent.stream_type", *every_field)
     stream_type, value = F.col("stream_type"), F.col("body")
-    for kind, fields in _KINDS.items():
-        value = F.when(stream_type == kind, F.to_json(F.struct(stream_type, *fields))).otherwise(value)
+    for kind in _KINDS:
+        value = F.when(stream_type == kind, _rewritten_body(kind)).otherwise(value)
     return normalized.select(
         F.col("event_id").alias("message_id"),
-        "received_at",
+        *arrival,
         topic_of(stream_type).alias("topic"),
         value.cast("binary").alias("value"),
     )
 
 
+def with_repaired_value(messages: DataFrame) -> DataFrame:
+    """Add `repaired`: the value normalised as a point event of any stated kind, if scoring would then keep it."""
+    sent = _with_sent_fields(messages.withColumn("body", F.try_validate_utf8(F.col("value").cast("string"))))
+    points = sent.select("*", *_normalized({name: schemas.POINT[name] for name in _REWRITTEN[rules.POINT_EVENT]}))
+    repaired = F.when(is_complete(), _rewritten_body(rules.POINT_EVENT).cast("binary"))
+    return points.select(*messages.columns, evaluated_once(repaired).alias("repaired"))
+
+
+def passed_fields(messages: DataFrame) -> DataFrame:
+    """One row for each top-level field of a routed message that routing neither renames nor converts."""
+    fields = F.col("fields")
+    stream_type = F.get(F.filter(fields, lambda field: field["field_name"] == "stream_type"), 0)["text_value"]
+    touched = F.coalesce(*(F.when(stream_type == kind, F.lit(_touched(kind))) for kind in _KINDS), F.array())
+    return (
+        messages.withColumn("fields", evaluated_once(top_level_fields(F.col("value").cast("string"))))
+        .withColumn("touched", evaluated_once(touched))
+        .select(F.col("message_id").alias("event_id"), "topic", "touched", F.inline(fields))
+        .where(~F.array_contains("touched", F.col("field_name")))
+        .drop("touched")
+    )
+
+
 def routed_fields(messages: DataFrame) -> DataFrame:
     """What routing made of each event. Of one that passed unchanged, only the session is known."""
     stream_type = F.col("stream_type")

@@ -92,6 +92,12 @@ READINGS = {
 }
 TIMED_POINTS = {**TABLES["run_points"], "ts": "timestamp"}
 SCORED_POINTS = {**TIMED_POINTS, **CONDITIONS, **SCORES}
+# What scored a stored point, and whether its conditions came from the context that all sessions share.
+PROVENANCE = {"scored_by": "string", "shared_conditions": "boolean"}
+HISTORY = {**SCORED_POINTS, **PROVENANCE}
+
+# An optional column of events and messages. It orders those that were received at one instant if their ids do not.
+SEQUENCE = "sequence"
 
 
 def ddl(fields: Fields) -> str:

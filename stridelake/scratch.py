@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.limits import is_small
 from stridelake.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -35,3 +36,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_large(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store rows that several steps read, unless they are so few that computing them again costs less."""
+    return rows if is_small(rows) else materialize(rows, purpose)

@@ -100,9 +100,22 @@ def test_a_mistyped_field_costs_only_itself(spark):
 @pytest.mark.parametrize("parse", [json_text.parse_object, json_text.parse_converting])
 def test_only_one_complete_object_is_read(spark, parse):
     bodies = [None, "", "7", '[{"km": 1}]', '{"km": 1', '{"km": 1} x', '{"km": 1}{"km": 2}', "{'km': 1}", '{"km": NaN}']
+    bodies += ['{"km": 1},"x":1', '{"km": 1},"whole":true} x', '{"km": 1},{"km": 2}', '{"km": 1}],"x":[1', '{"km": 1},']
     assert_maps(spark, lambda body: parse(body, {"km": "double"}), "string", dict.fromkeys(bodies))
 
 
+def test_members_are_removed_only_at_the_top_level_and_the_rest_stays_as_written(spark):
+    expected = {
+        ' {"hr" : "a,}" , "x": 1.50e0, "hr":2 }\n': '"x": 1.50e0',
+        r'{"note": "\"hr\":1,", "hr": null, "a": "hr"}': r'"note": "\"hr\":1,",  "a": "hr"',
+        '{"hr": [1, {"a": "]"}], "in": {"a": 1, "hr": 2}, "hr": 3}': '"in": {"a": 1, "hr": 2}',
+        r'{"hr": 1, "HR": 2}': '"HR": 2',
+        '{"hr": 1}': None,
+        "{ }": None,
+    }
+    assert_maps(spark, lambda body: json_text.members(body, without=["hr"]), "string", expected)
+
+
 def test_converting_tells_junk_from_an_absent_number(spark):
     bodies = ['{"km": 2}', '{"km": "-7.5e1"}', '{"km": null}', "{}", '{"km": "1d"}', '{"km": ""}', '{"km": true}']
     found = applied(spark, lambda body: json_text.parse_converting(body, {"km": "double"})["km"], "string", bodies)
