@@ -6,6 +6,7 @@ import logging
 import signal
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -22,14 +23,19 @@ _OPTIONS = {
     "whole_files": {"action": "store_true", "help": "a payload fills a whole file, not one line"},
     "events": {"help": "folder of raw events as JSON lines"},
     "topics": {"help": "folder of the three topics, or kafka://host:port"},
+    "resend_to": {"help": "folder for the repaired messages, or kafka://host:port"},
+    "batch_limit": {"type": int, "help": "the most messages of a broker, or files of a folder, in one batch"},
     "tables": {"help": "folder of the Parquet input tables"},
     "training_file": {"help": "CSV file or folder with a header, the six features and heart_rate"},
-    "model": {"help": "folder of the saved model; where it is optional, the elevation rule scores without it"},
+    "model": {"help": "folder of the saved model"},
+    "scorer": {"help": "folder of the saved model, or 'elevation-rule' for the rule of thumb"},
     "output": {"help": "folder of the tables that the jobs maintain"},
     "progress": {"help": "folder in which streaming queries save how far they have come"},
     "once": {"action": "store_true", "help": "work off the waiting input and stop"},
     "label": {"help": "name of this load; a load that is repeated under its name counts once"},
     "session_id": {"help": "the one session to read (default: all)"},
+    "since": {"type": datetime.fromisoformat, "help": "start of the range in ISO-8601, UTC unless it names a zone"},
+    "until": {"type": datetime.fromisoformat, "help": "end of the range, likewise; both ends are included"},
     "days": {"type": int, "help": "how far to look back (default: %(default)s)"},
     "stored": {"help": "folder of one stored table, such as OUTPUT/history, or of a model"},
 }

@@ -1,24 +1,28 @@
 """The jobs' entry points. Each public function is a command, and its parameters are that command's options."""
 
+import inspect
 from collections.abc import Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake import rules
-from stridelake.jobs import catalog, end_to_end, history, ingestion, summaries, training
+from stridelake.jobs import catalog, end_to_end, history, ingestion, summaries, training, upkeep
 from stridelake.model.releases import load_scorer
 from stridelake.operators.decoding import decode_vitals
 from stridelake.operators.fatigue import ELEVATION_RULE, Scorer
+from stridelake.operators.trends import Selection
 from stridelake.plans import inputs
 from stridelake.plans.index import PLANS, public_functions
 from stridelake.sources.history import History, readings_log
 from stridelake.sources.parts import Parts
 from stridelake.sources.payloads import stream_event_lines
-from stridelake.sources.topics import topics_at
+from stridelake.sources.topics import FolderTopics, topics_at
 from stridelake.streaming import views
 from stridelake.streaming.application import run_application
-from stridelake.streaming.context import CONTEXT_TOPICS, start_context
+from stridelake.streaming.context import start_contexts
+from stridelake.streaming.repair import run_repair
 from stridelake.streaming.routing import start_routing
 from stridelake.streaming.runtime import LIVE_INTERVAL, Deployment, run, run_together
 from stridelake.streaming.scoring import start_scoring, start_shared_scoring
@@ -45,31 +49,57 @@ def route(spark: SparkSession, events: str, topics: str, progress: str, once: bo
     run(start_routing(stream_event_lines(spark, events), topics_at(topics), _deployment(topics, progress, once)))
 
 
-def live(spark: SparkSession, topics: str, model: str, output: str, progress: str, once: bool = False) -> None:
-    """Run the live application: weather and air context, scoring, efficiency windows and summaries."""
-    run_application(topics_at(topics).stream(spark), load_scorer(spark, model), _deployment(output, progress, once))
-
-
-def score(spark: SparkSession, topics: str, model: str, output: str, progress: str, once: bool = False) -> None:
-    """Run live scoring alone, into the history and the live feeds."""
-    messages = topics_at(topics).stream(spark)
+def live(
+    spark: SparkSession,
+    topics: str,
+    model: str,
+    output: str,
+    progress: str,
+    once: bool = False,
+    batch_limit: int | None = None,
+) -> None:
+    """Run the live application: weather and air context, scoring with its alerts, efficiency windows and summaries."""
+    deployment = _deployment(output, progress, once)
+    run_application(spark, topics_at(topics, batch_limit), load_scorer(spark, model), deployment)
+
+
+def score(
+    spark: SparkSession,
+    topics: str,
+    model: str,
+    output: str,
+    progress: str,
+    once: bool = False,
+    batch_limit: int | None = None,
+) -> None:
+    """Run live scoring alone, into the history, the live feeds and the alerts."""
+    messages = topics_at(topics, batch_limit).stream(spark, rules.TOPICS)
     run(start_scoring(messages, load_scorer(spark, model), _deployment(output, progress, once)))
 
 
 def score_shared(spark: SparkSession, topics: str, model: str, output: str, progress: str, once: bool = False) -> None:
     """Run live scoring for a single runner, under whatever conditions were reported last."""
-    messages, deployment = topics_at(topics).stream(spark), _deployment(output, progress, once)
+    source, deployment = topics_at(topics), _deployment(output, progress, once)
 
     def queries() -> Iterator[StreamingQuery]:
-        yield from (start_context(messages, topic, deployment) for topic in CONTEXT_TOPICS)
-        yield start_shared_scoring(messages, model, deployment)
+        yield from start_contexts(spark, source, deployment)
+        yield start_shared_scoring(source.stream(spark, rules.TOPICS), model, deployment)
 
     run_together(queries())
 
 
+def repair(spark: SparkSession, topics: str, resend_to: str, output: str, progress: str, once: bool = False) -> None:
+    """Resend the point messages that scoring passed over for their names or formats, and quarantine the rest."""
+    source, target = topics_at(topics), topics_at(resend_to)
+    if source == target and isinstance(target, FolderTopics):
+        raise ValueError("A topic folder takes only one writer, so resend to a folder of its own.")
+    run_repair(source.stream(spark, [rules.POINT_TOPIC]), target, _deployment(output, progress, once))
+
+
 def log_revisions(spark: SparkSession, topics: str, output: str, progress: str, once: bool = False) -> None:
     """Log every revision of each window's efficiency factor, keeping the newest 100."""
-    run(start_revision_log(decode_vitals(topics_at(topics).stream(spark)), _deployment(output, progress, once)))
+    points = decode_vitals(topics_at(topics).stream(spark, [rules.POINT_TOPIC]))
+    run(start_revision_log(points, _deployment(output, progress, once)))
 
 
 def tail(spark: SparkSession, topics: str, output: str, progress: str, once: bool = False) -> None:
@@ -83,17 +113,17 @@ def follow(spark: SparkSession, job: str, tables: str, output: str, progress: st
 
 
 def ingest_to_history(
-    spark: SparkSession, landing: str, output: str, progress: str, model: str | None = None, whole_files: bool = False
+    spark: SparkSession, landing: str, output: str, progress: str, scorer: str, whole_files: bool = False
 ) -> DataFrame:
     """Ingest, route, score and summarise newly landed activities in one run."""
-    end_to_end.carry_to_history(spark, landing, output, progress, _scorer(spark, model), whole_files)
+    end_to_end.carry_to_history(spark, landing, output, progress, _scorer(spark, scorer), whole_files)
     return views.scored_sessions(spark, output)
 
 
-def load_archive(spark: SparkSession, tables: str, label: str, output: str, model: str | None = None) -> None:
+def load_archive(spark: SparkSession, tables: str, label: str, output: str, scorer: str) -> None:
     """Append the points table to the history, as live scoring would have stored it."""
     points, readings = inputs.points(spark, tables), inputs.readings(spark, tables)
-    history.load_archive(points, label, output, _scorer(spark, model), readings)
+    history.load_archive(points, label, output, _scorer(spark, scorer), readings)
 
 
 def merge_summaries(spark: SparkSession, tables: str, label: str, output: str) -> DataFrame:
@@ -102,9 +132,9 @@ def merge_summaries(spark: SparkSession, tables: str, label: str, output: str) -
     return summaries.read_summaries(spark, output)
 
 
-def backfill(spark: SparkSession, output: str, model: str | None = None) -> DataFrame:
+def backfill(spark: SparkSession, output: str) -> DataFrame:
     """Correct the stored points whose conditions were wrong because events arrived out of order."""
-    return history.backfill(spark, output, readings_log(spark, output).read(), _scorer(spark, model))
+    return history.backfill(spark, output)
 
 
 def rescore(spark: SparkSession, output: str, model: str) -> None:
@@ -112,6 +142,12 @@ def rescore(spark: SparkSession, output: str, model: str) -> None:
     history.rescore(spark, output, readings_log(spark, output).read(), model)
 
 
+def compact(spark: SparkSession, output: str) -> DataFrame:
+    """Merge the history's small files by date, and fold the other live tables. Stop the live queries first."""
+    upkeep.compact_live_tables(spark, output)
+    return upkeep.compact_history(spark, output)
+
+
 def train(spark: SparkSession, training_file: str, model: str) -> None:
     """Train the expected heart rate model, and save it with its holdout rows and fatigue threshold."""
     training.train_from_csv(spark, training_file, model)
@@ -127,9 +163,21 @@ def validate(spark: SparkSession, model: str) -> DataFrame:
     return training.validate(spark, model)
 
 
-def show(spark: SparkSession, view: str, output: str) -> DataFrame:
+def show(
+    spark: SparkSession,
+    view: str,
+    output: str,
+    session_id: str | None = None,
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
     """Read one dashboard view of what the live application has stored."""
-    return VIEWS[view](spark, output)
+    selection = Selection(session_id, since, until)
+    if selection == Selection():
+        return VIEWS[view](spark, output)
+    if "selection" not in inspect.signature(VIEWS[view]).parameters:
+        raise ValueError(f"The view {view} takes no session and no range.")
+    return VIEWS[view](spark, output, selection)
 
 
 def find_sessions(
@@ -154,5 +202,5 @@ def _deployment(output: str, progress: str, once: bool) -> Deployment:
     return Deployment(output, progress, None if once else LIVE_INTERVAL)
 
 
-def _scorer(spark: SparkSession, model: str | None) -> Scorer:
-    return ELEVATION_RULE if model is None else load_scorer(spark, model)
+def _scorer(spark: SparkSession, choice: str) -> Scorer:
+    return ELEVATION_RULE if choice == ELEVATION_RULE.name else load_scorer(spark, choice)

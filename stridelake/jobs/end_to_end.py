@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stridelake import rules
 from stridelake.jobs.ingestion import events_folder, ingest
 from stridelake.operators.decoding import decode_vitals
 from stridelake.operators.fatigue import Scorer
@@ -24,9 +25,8 @@ def carry_to_history(
     topics = FolderTopics(f"{output}/topics")
 
     def consumers() -> Iterator[StreamingQuery]:
-        messages = topics.stream(spark)
-        yield start_scoring(messages, scorer, deployment)
-        yield start_summaries(decode_vitals(messages), deployment)
+        yield start_scoring(topics.stream(spark, rules.TOPICS), scorer, deployment)
+        yield start_summaries(decode_vitals(topics.stream(spark, [rules.POINT_TOPIC])), deployment)
 
     ingest(spark, landing, output, whole_files)
     run(start_routing(stream_event_lines(spark, events_folder(output)), topics, deployment))

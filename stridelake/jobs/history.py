@@ -1,18 +1,22 @@
 """Loading, correcting and rescoring the history in batch."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stridelake.functions.times import utc_date, utc_midnight
 from stridelake.limits import spread
-from stridelake.model.releases import load_release
+from stridelake.model.releases import load_release, scorer_named
 from stridelake.operators.environment import (
     corrected_conditions,
-    enrich_by_event_time,
     enrich_on_arrival,
     fill_conditions,
+    with_conditions_by_event_time,
 )
 from stridelake.operators.fatigue import Scorer
-from stridelake.operators.points import clean, in_session, with_event_time
-from stridelake.schemas import CONDITIONS
+from stridelake.operators.points import clean, in_session
+from stridelake.scratch import materialize
 from stridelake.sources.history import History, readings_log
 
 
@@ -24,25 +28,40 @@ def load_archive(
 
     def score(complete: DataFrame) -> DataFrame:
         enriched = fill_conditions(spread(complete)) if readings is None else enrich_on_arrival(complete, readings)
-        return with_event_time(scorer.score(enriched))
+        return scorer.for_history(enriched)
 
     if readings is not None:
         readings_log(spark, output).add(in_session(readings), label)
     History(spark, output).append(clean(points), label, score)
 
 
-def backfill(spark: SparkSession, output: str, readings: DataFrame, scorer: Scorer) -> DataFrame:
+def load_months(points: DataFrame, output: str, scorer: Scorer) -> None:
+    """Append an archive as one load per UTC month of arrival. An interrupted run resumes at its month."""
+    arrival = F.col("received_at")
+    for (month,) in sorted(points.select(F.trunc(utc_date(arrival), "month")).distinct().collect()):
+        start, end = (utc_midnight(F.add_months(F.lit(month), later)) for later in (0, 1))
+        load_archive(points.where((arrival >= start) & (arrival < end)), f"month_{month:%Y_%m}", output, scorer)
+
+
+def backfill(spark: SparkSession, output: str) -> DataFrame:
     """Correct the stored points whose conditions were wrong because events arrived out of order.
 
-    Only those points are written, scored anew. Returns them; a second backfill finds none.
+    Only those points are written. Each is scored anew by what scored it before, and keeps its threshold, so
+    a point that no model scored stays unflagged. Returns the corrections; a second backfill finds none.
     """
     history = History(spark, output)
-    return history.correct(scorer.score(corrected_conditions(history.read(), readings)))
+    wrong = materialize(corrected_conditions(history.read(), readings_log(spark, output).read()), "corrections")
+    names = [name for (name,) in wrong.select("scored_by").distinct().collect()]
+    rescored = [scorer_named(spark, name).rescore(wrong.where(F.col("scored_by") == name)) for name in names]
+    return history.correct(reduce(DataFrame.unionByName, rescored, wrong.limit(0)))
 
 
 def rescore(spark: SparkSession, output: str, readings: DataFrame, model_folder: str) -> None:
     """Replace all stored scores by those of the saved model, under the conditions by event time."""
     scorer = load_release(spark, model_folder).scorer
-    History(spark, output).rewrite(
-        lambda stored: scorer.score(enrich_by_event_time(stored.drop(*CONDITIONS), readings))
-    )
+
+    def score(stored: DataFrame) -> DataFrame:
+        scored = scorer.score(with_conditions_by_event_time(stored, readings))
+        return scored.withColumn("scored_by", F.lit(scorer.name))
+
+    History(spark, output).rewrite(score)

@@ -1,6 +1,7 @@
 """Ingestion: from landed payloads to named sessions of point, weather and air events."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,18 +59,23 @@ def ingest(spark: SparkSession, landing: str, output: str, whole_files: bool = F
     channels = landed["activity_channels"]
     register = SessionRegister(spark, output)
     loads = Folder(spark, events_folder(output))
+    commits = Folder(spark, f"{loads.path}/_commits")
 
     def load(label: str) -> None:
         recordings = attach_start(channels, latest_headers(landed["activities"]))
         sessions = register.enrol(recordings, landed["places"], landed["place_counters"], label)
         named = usable_channels(channels).join(sessions.drop("place", "session_no"), "activity_id")
         events = recording_events(named, day_conditions(landed["weather_days"], landed["air_days"]))
-        # Routing follows this folder as a stream, so it must never see a load that may be written again.
-        with loads.drafting(label) as path:
-            event_lines(events, F.current_timestamp()).write.text(path)
+        # Routing follows this folder as a stream, so a load's files stay hidden until a small file commits them.
+        draft = f"_draft-{uuid.uuid4().hex}"
+        event_lines(events, F.current_timestamp()).write.text(f"{loads.path}/{draft}")
+        commits.write_text(label, draft)
+        loads.move_files(draft, label)
         _log.info("Wrote %d bytes of events to %s/%s.", loads.size(label), loads.path, label)
 
-    number = 1 + sum(name.startswith(_LOAD) for name in loads.names())
+    number = 1 + sum(name.startswith(_LOAD) for name in {*commits.names(), *loads.names()})
+    if commits.has(last := f"{_LOAD}{number - 1}"):
+        loads.move_files(commits.read_text(last), last)
     if register.sessions.has(unfinished := f"{_LOAD}{number}"):
         if not register.sessions.read_load(unfinished).join(channels, "activity_id", "left_anti").isEmpty():
             raise ValueError(f"The last ingestion into {output} was interrupted, and {landing} lacks its activities.")

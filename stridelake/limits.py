@@ -26,8 +26,6 @@ SMALL_INPUT_BYTES = Limit("spark.stridelake.smallInputBytes", 1 << 20)
 MIN_SLICE_ROWS = Limit("spark.stridelake.minSliceRows", 32_768)
 # The most rows of a lookup table that are broadcast.
 MAX_BROADCAST_ROWS = Limit("spark.stridelake.maxBroadcastRows", 100_000)
-# The most sessions that a live batch looks up by a filter instead of a join.
-MAX_FILTER_KEYS = Limit("spark.stridelake.maxFilterKeys", 1_000)
 # A graph is contracted until this few edges are left for one task to finish.
 MAX_TASK_EDGES = Limit("spark.stridelake.maxTaskEdges", 250_000)
 

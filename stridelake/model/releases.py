@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.concurrency import concurrently
 from stridelake.model.evaluation import error_measures
 from stridelake.model.features import fill_features
-from stridelake.operators.fatigue import NO_MODEL, Scorer
+from stridelake.operators.fatigue import ELEVATION_RULE, NO_MODEL, Scorer
 from stridelake.sources.files import Folder
 from stridelake.sources.parts import Parts
 from stridelake.sources.training_file import read_training_csv, write_training_csv
@@ -35,7 +35,7 @@ class Release:
 
     @property
     def scorer(self) -> Scorer:
-        return Scorer(self._expect, self.threshold)
+        return Scorer(self._expect, self.threshold, name=self.path)
 
     def holdout(self, spark: SparkSession) -> DataFrame:
         """The rows that were kept out of training."""
@@ -59,7 +59,7 @@ def publish(folder: str, model: PipelineModel, holdout: DataFrame) -> Release:
         threshold, *_ = concurrently(spark, steps)
         Folder(spark, path).write_text(_THRESHOLD, json.dumps({"fatigue_threshold": threshold}))
     _log.info("The new model flags an excess of more than %.2f beats per minute.", threshold)
-    return Release(path, model, threshold)
+    return Release(Folder(spark, path).absolute(), model, threshold)
 
 
 def load_release(spark: SparkSession, folder: str) -> Release:
@@ -67,7 +67,7 @@ def load_release(spark: SparkSession, folder: str) -> Release:
     path = _current_path(spark, folder)
     if path is None:
         raise FileNotFoundError(f"No model has been saved in {folder}.")
-    return Release(path, PipelineModel.load(f"{path}/{_MODEL}"), _threshold_at(spark, path))
+    return _release_at(spark, path)
 
 
 def load_scorer(spark: SparkSession, folder: str) -> Scorer:
@@ -78,6 +78,14 @@ def load_scorer(spark: SparkSession, folder: str) -> Scorer:
     return load_release(spark, folder).scorer
 
 
+def scorer_named(spark: SparkSession, name: str) -> Scorer:
+    """What scored a point of the history: a built-in rule, or a release, which may have been replaced since."""
+    built_in = {scorer.name: scorer for scorer in (NO_MODEL, ELEVATION_RULE)}
+    if name not in built_in and not Folder(spark, name).has(_MODEL):
+        raise FileNotFoundError(f"Points were scored by {name}, which is no saved model. Rescore the history first.")
+    return built_in.get(name) or _release_at(spark, name).scorer
+
+
 def current_threshold(spark: SparkSession, folder: str) -> float:
     """The current release's threshold without its model; the default if there is no release."""
     path = _current_path(spark, folder)
@@ -97,5 +105,9 @@ def _current_path(spark: SparkSession, folder: str) -> str | None:
     return next(map(parts.path, parts.current()), None)
 
 
+def _release_at(spark: SparkSession, path: str) -> Release:
+    return Release(Folder(spark, path).absolute(), PipelineModel.load(f"{path}/{_MODEL}"), _threshold_at(spark, path))
+
+
 def _threshold_at(spark: SparkSession, path: str) -> float:
     return json.loads(Folder(spark, path).read_text(_THRESHOLD))["fatigue_threshold"]

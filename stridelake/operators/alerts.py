@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stridelake import rules
 from stridelake.functions.times import MICROS, micros_between, period_number, period_start, plus_seconds
 from stridelake.operators.ordered import OrderedRows, row_count
+from stridelake.operators.skew import top_per_key
 from stridelake.scratch import materialize
 from stridelake.sources.literals import literal_rows
 
@@ -37,6 +38,28 @@ def critical_alerts(scored: DataFrame, rule: AlertRule = AlertRule()) -> DataFra
     return _fired(counts.agg(F.count("*").alias("flagged_points")), rule)
 
 
+def alerts_with_causes(scored: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
+    """The critical alerts, each `raised_by` the id of the flagged point whose arrival took it past the limit."""
+    key, arrival = ["session_id", "evaluated_at"], [F.col("received_at"), F.col("point_id")]
+    seen = rule.evaluations(scored.where("fatigue_alert")).select(*key, *arrival)
+    causes = top_per_key(seen, key, arrival, rule.point_limit + 1).where(F.col("rank") > rule.point_limit)
+    return critical_alerts(scored, rule).join(causes.select(*key, F.col("point_id").alias("raised_by")), key)
+
+
+def evaluation_figures(scored: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
+    """What each evaluation saw of each session, whether it fired or not."""
+    return (
+        rule.evaluations(scored)
+        .groupBy("session_id", "evaluated_at")
+        .agg(
+            F.count("*").alias("points"),
+            F.count_if("fatigue_alert").alias("flagged_points"),
+            F.max("fatigue_delta").alias("max_delta"),
+            F.max("fatigue_threshold").alias("fatigue_threshold"),
+        )
+    )
+
+
 def firing_alerts(scored: DataFrame, now: Column, rule: AlertRule = AlertRule()) -> DataFrame:
     """The alerts of the last evaluation up to `now`. Only the points of its look-back are read."""
     last = period_start(period_number(now, rule.period_seconds), rule.period_seconds)

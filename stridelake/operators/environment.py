@@ -4,7 +4,7 @@ Each condition is looked up on its own, a null reading never hides an earlier va
 stands in where there is no reading at all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from stridelake.functions.times import HOUR_SECONDS, MICROS, micros_between, plu
 from stridelake.functions.values import any_of, latest_known
 from stridelake.operators.ordered import OrderedRows, latest
 from stridelake.operators.points import in_session, session_points, with_event_time
-from stridelake.schemas import CONDITIONS, READINGS
+from stridelake.schemas import CONDITIONS, READINGS, SEQUENCE
 
 ARRIVAL_ORDER = ("received_at", "reading_id")
 
@@ -56,6 +56,13 @@ def current_conditions(readings: DataFrame) -> DataFrame:
     return fill_conditions(readings.agg(*last))
 
 
+def conditions_after(readings: DataFrame) -> DataFrame:
+    """What each session with a new reading has reported last. Rows without an arrival hold its earlier values."""
+    last = (latest_known(name, *ARRIVAL_ORDER)[name].alias(name) for name in CONDITIONS)
+    sessions = readings.groupBy("session_id").agg(*last, F.count("received_at").alias("new_readings"))
+    return sessions.where(F.col("new_readings") > 0).drop("new_readings")
+
+
 def enrich_shared(points: DataFrame, conditions: DataFrame) -> DataFrame:
     """Give all points the one row of `conditions`, without moving them."""
     shared = points.withColumn("shared", conditions.select(F.struct(*CONDITIONS)).scalar())
@@ -80,28 +87,37 @@ def enrich_by_event_time(
 
 
 def daily_coverage(points: DataFrame, readings: DataFrame, max_age_seconds: int = HOUR_SECONDS) -> DataFrame:
-    """Per day and condition, how many timed points take the default, and how many a reading that is too old."""
-    read_at = {name: F.when(F.col(name).isNotNull(), F.col("ts")) for name in CONDITIONS}
+    """Per event date and condition, how many points take the default, and how many a reading that is too old.
+
+    Both are counted as live scoring matches readings, by arrival, and as a backfill does, by event time. The age
+    is measured on the same clock. Points without a readable time count under a null date.
+    """
+
+    def matched(by: str, clock: str, as_of: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        read_at = {name: F.when(F.col(name).isNotNull(), F.col(clock)) for name in CONDITIONS}
+        ages = (micros_between(name, clock).alias(name) for name in CONDITIONS)
+        dated = as_of(points, readings.withColumns(read_at)).select(utc_date("ts").alias("event_date"), *ages)
+        return dated.unpivot("event_date", list(CONDITIONS), "condition", "age").withColumn("matched_by", F.lit(by))
+
     return (
-        _as_of_event_time(points, readings.withColumns(read_at))
-        .unpivot("ts", list(CONDITIONS), "condition", "read_at")
-        .groupBy(utc_date("ts").alias("event_date"), "condition")
+        matched("arrival", "received_at", _as_of_arrival)
+        .unionByName(matched("event_time", "ts", _as_of_event_time))
+        .groupBy("event_date", "matched_by", "condition")
         .agg(
             F.count("*").alias("points"),
-            F.count_if(F.col("read_at").isNull()).alias("defaulted"),
-            F.count_if(micros_between("read_at", "ts") >= max_age_seconds * MICROS).alias("stale"),
+            F.count_if(F.col("age").isNull()).alias("defaulted"),
+            F.count_if(F.col("age") >= max_age_seconds * MICROS).alias("stale"),
         )
     )
 
 
-def enrich_on_arrival(points: DataFrame, readings: DataFrame, shared_ids: bool = False) -> DataFrame:
+def enrich_on_arrival(points: DataFrame, readings: DataFrame, in_sequence: bool = False) -> DataFrame:
     """Give points what their session had last reported when they arrived, as live scoring does.
 
-    A reading received at the same instant as a point counts as earlier. With `shared_ids`, points and
-    readings are numbered in one series, as messages are, and the smaller id is the earlier.
+    A reading received at the same instant as a point counts as earlier, and one without an arrival as earlier than
+    all. If both are messages `in_sequence`, a reading's id is compared with the point's `sequence` instead.
     """
-    order = ["received_at", _ROW_ID] if shared_ids else ["received_at", _IS_POINT, _ROW_ID]
-    return fill_conditions(_as_of(points, in_session(readings), ["session_id"], order))
+    return fill_conditions(_as_of_arrival(points, readings, in_sequence))
 
 
 def enrich_from_shared_cache(points: DataFrame, readings: DataFrame) -> DataFrame:
@@ -121,14 +137,25 @@ def enrich_from_shared_cache(points: DataFrame, readings: DataFrame) -> DataFram
     return fill_conditions(enriched).withColumn("own_temperature", own).drop("reporter")
 
 
-def corrected_conditions(history: DataFrame, readings: DataFrame) -> DataFrame:
-    """The history rows with a session and a time whose conditions differ from those by event time.
+def with_conditions_by_event_time(history: DataFrame, readings: DataFrame) -> DataFrame:
+    """History rows with their conditions by event time, and with the stored ones as `old_temperature` and so on.
 
-    They come with the right conditions, and with the stored ones as `old_temperature` and so on.
+    A value from the shared context may be any session's. It gives way to a reading, but not to a default.
     """
-    stored = session_points(history).withColumnsRenamed({name: f"old_{name}" for name in CONDITIONS})
+    stored = history.withColumnsRenamed({name: f"old_{name}" for name in CONDITIONS})
+    kept = {name: F.coalesce(name, F.when(F.col("shared_conditions"), F.col(f"old_{name}"))) for name in CONDITIONS}
+    return fill_conditions(_as_of_event_time(stored, readings).withColumns(kept))
+
+
+def corrected_conditions(history: DataFrame, readings: DataFrame) -> DataFrame:
+    """The rows of `with_conditions_by_event_time` that have a session and a time, and whose conditions change."""
     differs = any_of(F.col(name) != F.col(f"old_{name}") for name in CONDITIONS)
-    return enrich_by_event_time(stored, readings).where(differs)
+    return with_conditions_by_event_time(session_points(history), readings).where(differs)
+
+
+def _as_of_arrival(points: DataFrame, readings: DataFrame, in_sequence: bool = False) -> DataFrame:
+    order = ["received_at", *([SEQUENCE] if in_sequence else []), _IS_POINT, _ROW_ID]
+    return _as_of(points, in_session(readings).withColumn(SEQUENCE, F.col("reading_id")), ["session_id"], order)
 
 
 def _as_of_event_time(points: DataFrame, readings: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from stridelake import rules
 from stridelake.functions.times import MICROS, micros_between
 from stridelake.operators.alerts import critical_alerts
 from stridelake.operators.ordered import OrderedRows, previous, running_sum
+from stridelake.operators.points import with_event_time
 
 _TEMPERATURE_RANGE = 5
 _AQI_RANGE = 20
@@ -17,18 +18,22 @@ _AQI_RANGE = 20
 
 @dataclass(frozen=True)
 class Scorer:
-    """A way to add `expected_hr` to points, and the excess over it that counts as fatigue."""
+    """A way to add `expected_hr` to points, the excess over it that counts as fatigue, and a name to find it by."""
 
     expect: Callable[[DataFrame], DataFrame]
     threshold: float = rules.FATIGUE_THRESHOLD
+    name: str = "custom"
 
     def score(self, points: DataFrame) -> DataFrame:
         """Add the expectation and the fatigue columns. An excess of exactly the threshold is not flagged."""
-        threshold = F.lit(float(self.threshold))
+        return self.rescore(points.withColumn("fatigue_threshold", F.lit(float(self.threshold))))
+
+    def rescore(self, points: DataFrame) -> DataFrame:
+        """Like `score`, but each point keeps the `fatigue_threshold` that it has."""
+        threshold = F.col("fatigue_threshold")
         delta = F.col("heart_rate") - F.col("expected_hr")
         return self.expect(points).withColumns(
             {
-                "fatigue_threshold": threshold,
                 "fatigue_delta": delta,
                 "fatigue_margin": delta - threshold,
                 "fatigue_alert": delta > threshold,
@@ -36,6 +41,11 @@ class Scorer:
             }
         )
 
+    def for_history(self, enriched: DataFrame, shared_conditions: bool = False) -> DataFrame:
+        """Score points, and add their event time and what a backfill must know of how they were scored."""
+        provenance = {"scored_by": F.lit(self.name), "shared_conditions": F.lit(shared_conditions)}
+        return with_event_time(self.score(enriched)).withColumns(provenance)
+
 
 def _expect_from_elevation(points: DataFrame) -> DataFrame:
     return points.withColumn("expected_hr", 105 + F.coalesce("elevation", F.lit(0.0)) / 4)
@@ -46,19 +56,22 @@ def _expect_as_measured(points: DataFrame) -> DataFrame:
 
 
 # A rule of thumb that needs no training: 105 beats per minute, and one more for every 4 m of elevation.
-ELEVATION_RULE = Scorer(_expect_from_elevation)
+ELEVATION_RULE = Scorer(_expect_from_elevation, name="elevation-rule")
 # Used while there is no model: expects what was measured, so nothing is flagged.
-NO_MODEL = Scorer(_expect_as_measured)
+NO_MODEL = Scorer(_expect_as_measured, name="no-model")
 
 
 def episodes(scored: DataFrame, pause_seconds: int = rules.PAUSE_SECONDS) -> DataFrame:
     """Each session's unbroken stretches of flagged points. An unflagged point or a pause ends one."""
     flagged, before = F.col("fatigue_alert"), F.col("before")
     continues = before["fatigue_alert"] & (micros_between(before["ts"], "ts") <= pause_seconds * MICROS)
+    narrow = scored.select("session_id", "ts", "point_id", flagged, "fatigue_delta")
     numbered = (
-        OrderedRows.of(scored, ["session_id"], ["ts", "point_id"])
+        OrderedRows.of(narrow, ["session_id"], ["ts", "point_id"])
+        .stored()
         .running(before=previous(F.struct("ts", flagged)))
         .where(flagged)
+        .stored()
         .running(episode_no=running_sum(~continues.eqNullSafe(True)))
     )
     return numbered.rows.groupBy("session_id", "episode_no").agg(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.values import any_of
 from stridelake.operators.skew import HotKeys
+from stridelake.scratch import materialize
 
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -101,6 +102,10 @@ class OrderedRows:
     def where(self, condition: Column) -> "OrderedRows":
         return replace(self, _sliced=self._sliced.where(condition))
 
+    def stored(self) -> "OrderedRows":
+        """Store the rows if a key is hot, since the next step would then derive them a second time for its carry."""
+        return replace(self, _sliced=materialize(self._sliced, "ordered")) if self._hot else self
+
     def running(self, **values: Running) -> "OrderedRows":
         """Add or replace one column for each running value."""
         partition = [*self._keys, _SLICE] if self._hot else self._keys

@@ -49,6 +49,7 @@ def status_changes(scored: DataFrame, known: DataFrame) -> DataFrame:
         OrderedRows.of(_with_known(scored, known), ["session_id"], ["received_at", "point_id"])
         .running(standing=greatest_before(F.col("claim")))
         .where(is_known | flips)
+        .stored()
         .running(change_no=running_sum(F.coalesce("changes", F.lit(1))))
     )
     status = fatigue_status(F.col("fatigue_alert"))

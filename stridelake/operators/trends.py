@@ -1,8 +1,10 @@
 """The history dashboard: session summaries by time range, in buckets and as headline figures."""
 
+from dataclasses import dataclass
+from datetime import UTC, datetime
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake import rules
@@ -14,6 +16,39 @@ from stridelake.sources.literals import literal_rows
 _HEADLINE_BANDS = {"avg_hr": rules.HEART_RATE_BANDS, "avg_cadence": rules.CADENCE_BANDS}
 
 
+@dataclass(frozen=True)
+class Selection:
+    """A choice on the dashboard: one session or all, and the range in which they ended, both ends included.
+
+    An end that is not given is open, and a time without a zone is UTC.
+    """
+
+    session_id: str | None = None
+    since: datetime | None = None
+    until: datetime | None = None
+
+    def __post_init__(self) -> None:
+        if self.since and self.until and _in_utc(self.since) > _in_utc(self.until):
+            raise ValueError("The range ends before it starts.")
+
+    def bounds(self) -> tuple[Column, Column]:
+        """Both ends as instants, null where open."""
+        return tuple(F.lit(end and _in_utc(end)).cast("timestamp") for end in (self.since, self.until))
+
+    def of(self, summaries: DataFrame) -> DataFrame:
+        """The chosen summaries. Their figures still cover all their points."""
+        since, until = self.bounds()
+        if self.session_id is not None:
+            summaries = summaries.where(F.col("session_id") == self.session_id)
+        if self.since:
+            summaries = summaries.where(F.col("last_ts") >= since)
+        return summaries.where(F.col("last_ts") <= until) if self.until else summaries
+
+
+def _in_utc(moment: datetime) -> datetime:
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _ended_within(now: Column, days: int) -> Column:
     return F.col("last_ts").between(plus_seconds(now, -days * DAY_SECONDS), now)
 
@@ -27,25 +62,35 @@ def select_summaries(
     return summaries.where(_ended_within(now, days))
 
 
-def bucket_trend(summaries: DataFrame, bucket_days: int = rules.HISTORY_BUCKET_DAYS) -> DataFrame:
-    """Mean heart rate and cadence of the sessions in each bucket, with the empty buckets in between."""
+def bucket_trend(
+    summaries: DataFrame, selection: Selection = Selection(), *keys: str, bucket_days: int = rules.HISTORY_BUCKET_DAYS
+) -> DataFrame:
+    """Mean heart rate and cadence of the chosen sessions in each bucket, for each value of any `keys`.
+
+    Empty buckets are kept: between the occupied ones, and up to each end that the selection has.
+    """
     seconds = bucket_days * DAY_SECONDS
     occupied = (
-        summaries.dropna(subset="last_ts")
-        .groupBy(period_number("last_ts", seconds).alias("bucket"))
+        selection.of(summaries)
+        .dropna(subset="last_ts")
+        .groupBy(*keys, period_number("last_ts", seconds).alias("bucket"))
         .agg(
-            F.count("*").alias("sessions"),
-            F.avg("avg_hr").alias("mean_hr"),
-            F.avg("avg_cadence").alias("mean_cadence"),
+            F.struct(
+                F.count("*").alias("sessions"),
+                F.avg("avg_hr").alias("mean_hr"),
+                F.avg("avg_cadence").alias("mean_cadence"),
+            ).alias("figures")
         )
     )
+    first, last = (period_number(end, seconds) for end in selection.bounds())
     # A year has about twelve buckets, whatever the number of sessions, so all of them fit in one row.
-    calendar = occupied.agg(
-        F.map_from_entries(F.collect_list(F.struct("bucket", F.struct(*occupied.columns)))).alias("occupied"),
-        F.sequence(F.min("bucket"), F.max("bucket")).alias("buckets"),
+    calendar = occupied.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("bucket", "figures"))).alias("occupied"),
+        F.sequence(F.coalesce(first, F.min("bucket")), F.coalesce(last, F.max("bucket"))).alias("buckets"),
     )
     figures = F.try_element_at("occupied", F.col("bucket"))
     return calendar.withColumn("bucket", F.explode("buckets")).select(
+        *keys,
         period_start(F.col("bucket"), seconds).alias("bucket_start"),
         F.zeroifnull(figures["sessions"]).alias("sessions"),
         figures["mean_hr"].alias("mean_hr"),
@@ -53,6 +98,22 @@ def bucket_trend(summaries: DataFrame, bucket_days: int = rules.HISTORY_BUCKET_D
     )
 
 
+def trend_with_headlines(summaries: DataFrame, selection: Selection, each_session: bool = False) -> DataFrame:
+    """The trend of a choice, with its headlines and their bands in every row. A headline is a mean of bucket means.
+
+    The `scope` is 'all' for the sessions together, and 'session' for a chosen one or, on request, `each_session`.
+    """
+    if each_session or selection.session_id is not None:
+        trend = bucket_trend(summaries, selection, "session_id").select(F.lit("session").alias("scope"), "*")
+    else:
+        choice = (F.lit("all").alias("scope"), F.lit(None).cast("string").alias("session_id"))
+        trend = bucket_trend(summaries, selection).select(*choice, "*")
+    measures = {"hr": rules.HEART_RATE_BANDS, "cadence": rules.CADENCE_BANDS}
+    means = {f"headline_{name}": F.avg(f"mean_{name}").over(Window.partitionBy("session_id")) for name in measures}
+    bands = {f"{name}_band": band(F.round(f"headline_{name}", 9), of) for name, of in measures.items()}
+    return trend.withColumns(means).withColumns(bands)
+
+
 def headlines(
     summaries: DataFrame,
     now: Column,

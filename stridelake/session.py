@@ -1,6 +1,7 @@
 """The Spark session that the command line and the tests run in."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +36,16 @@ def build_session(
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
     return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings during the block, and leave the session as it was."""
+    with ExitStack() as restore:
+        for key, value in settings.items():
+            if (before := spark.conf.get(key, None)) is None:
+                restore.callback(spark.conf.unset, key)
+            else:
+                restore.callback(spark.conf.set, key, before)
+            spark.conf.set(key, value)
+        yield

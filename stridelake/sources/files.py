@@ -1,8 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -34,21 +33,29 @@ class Folder:
         if not self.has():
             self._files.mkdirs(self._child(""))
 
-    @contextmanager
-    def drafting(self, name: str) -> Iterator[str]:
-        """Give a hidden path to fill, which becomes the entry `name` once the block has succeeded.
+    def absolute(self) -> str:
+        """The path with its scheme, which names the same folder from any working directory."""
+        return self._files.makeQualified(self._child("")).toString()
 
-        Readers see the entry whole or not at all. An existing one is never replaced.
-        """
-        draft = f"_draft-{uuid.uuid4().hex}"
-        yield f"{self.path}/{draft}"
-        if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another job.")
+    def move_files(self, source: str, target: str) -> None:
+        """Move the data files of one subfolder into another. After an interruption, this moves the rest."""
+        self._files.mkdirs(self._child(target))
+        for name in self.names(source):
+            if not name.startswith("_"):
+                self._rename(f"{source}/{name}", f"{target}/{name}")
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a small new file."""
-        with self.drafting(name) as draft, closing(self._files.create(self._path_type(draft), False)) as stream:
+        """Write a small new file. Readers see it whole or not at all, and an existing one is never replaced."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with closing(self._files.create(self._child(draft), False)) as stream:
             stream.write(bytearray(text.encode()))
+        if self.has(name):
+            raise FileExistsError(f"{self.path}/{name} was written by another job.")
+        self._rename(draft, name)
+
+    def _rename(self, source: str, target: str) -> None:
+        if not self._files.rename(self._child(source), self._child(target)):
+            raise FileExistsError(f"{self.path}/{target} was written by another job.")
 
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._child(name))) as stream:

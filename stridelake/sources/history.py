@@ -1,45 +1,49 @@
 """The history: every scored point, once, and the readings that came with them."""
 
 import uuid
+from collections.abc import Collection
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.schemas import CONDITIONS, READINGS, SCORED_POINTS, SCORES
-from stridelake.sources.stored import Step, StoredTable, newest_per
+from stridelake.functions.times import plus_seconds, utc_date
+from stridelake.schemas import CONDITIONS, HISTORY, READINGS, SCORES
+from stridelake.sources.stored import EVENT_DATE, Step, StoredTable, newest_per
 
-# Events that come as JSON lines are numbered within their session, so an id alone does not identify a point.
+# Archives and topics number their points independently, so an id alone does not identify a point.
 _KEY = ("point_id", "session_id", "ts")
 _CORRECTED = CONDITIONS | SCORES
 _CORRECTION = {
-    **{name: SCORED_POINTS[name] for name in _KEY},
+    **{name: HISTORY[name] for name in _KEY},
     **{f"old_{name}": kind for name, kind in CONDITIONS.items()},
     **_CORRECTED,
 }
 
 
 class History:
-    """Scored points as they were appended, overlaid with later corrections.
+    """Scored points as they were appended, overlaid with later corrections. Both are kept by event date.
 
     Corrections are kept apart, so making one costs only its own rows and leaves an audit trail.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._points = StoredTable(spark, f"{output}/history", SCORED_POINTS)
-        self._corrections = StoredTable(spark, f"{output}/history_corrections", _CORRECTION, newest_per(*_KEY))
+        self._points = StoredTable(spark, f"{output}/history", HISTORY, dated_by="ts")
+        self._corrections = StoredTable(spark, f"{output}/history_corrections", _CORRECTION, newest_per(*_KEY), "ts")
 
-    def append(self, points: DataFrame, label: str, score: Step) -> DataFrame | None:
-        """Score and store a batch, unless that was done before. Returns its stored rows; None if it is empty."""
+    def append(self, points: DataFrame, label: str, score: Step) -> bool:
+        """Score and store a batch, unless that was done before. False if it is empty, and so is not stored."""
         if not self._points.has(label):
             if points.isEmpty():
-                return None
+                return False
             self._points.add(score(points), label)
-        return self._points.read_load(label)
+        return True
 
     def correct(self, corrections: DataFrame) -> DataFrame:
         """Replace the conditions and scores of these points of a session. Returns the stored corrections."""
         label = f"corrections_{uuid.uuid4().hex}"
-        self._corrections.add(corrections, label)
+        values = F.max(F.struct(*(name for name in _CORRECTION if name not in _KEY))).alias("values")
+        self._corrections.add(corrections.groupBy(*_KEY).agg(values).select(*_KEY, "values.*"), label)
         return self._corrections.read_load(label)
 
     def rewrite(self, change: Step) -> None:
@@ -48,17 +52,42 @@ class History:
         if not self._corrections.is_empty():
             self._corrections.rewrite(lambda corrections: corrections.limit(0))
 
+    def compact(self) -> None:
+        """Merge each date's small files. No row changes, and a date with nothing to merge is not touched."""
+        self._points.compact()
+        self._corrections.compact()
+
     def read(self) -> DataFrame:
         return self._corrected(self._points.read())
 
-    def _corrected(self, points: DataFrame) -> DataFrame:
+    def read_recent(self, now: Column, seconds: int) -> DataFrame:
+        """The points of so many seconds up to `now`. Only the files of their dates are opened."""
+        start = plus_seconds(now, -seconds)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col(EVENT_DATE).between(utc_date(start), utc_date(now)) & rows["ts"].between(start, now))
+
+        return self._corrected(self._points.read(narrow), narrow)
+
+    def read_batch(self, label: str) -> DataFrame:
+        """The points that were appended under one label."""
+        return self._points.read_load(label)
+
+    def read_uncorrected(self, narrow: Step | None = None, dates: Collection[date] | None = None) -> DataFrame:
+        """The points as they were appended, with the choices of `StoredTable.read`."""
+        return self._points.read(narrow, dates)
+
+    def files_per_date(self) -> DataFrame:
+        return self._points.files_per_date()
+
+    def _corrected(self, points: DataFrame, narrow: Step | None = None) -> DataFrame:
         if self._corrections.is_empty():
             return points
-        corrections = self._corrections.read().select(*_KEY, F.struct(*_CORRECTED).alias("corrected"))
+        corrections = self._corrections.read(narrow).select(*_KEY, F.struct(*_CORRECTED).alias("corrected"))
         overlay = {name: F.coalesce(f"corrected.{name}", name) for name in _CORRECTED}
-        return points.join(corrections, list(_KEY), "left").withColumns(overlay).select(*SCORED_POINTS)
+        return points.join(corrections, list(_KEY), "left").withColumns(overlay).select(*HISTORY)
 
 
 def readings_log(spark: SparkSession, output: str) -> StoredTable:
-    """Every reading of a session that live scoring has seen, for later batches and for backfills."""
-    return StoredTable(spark, f"{output}/readings", READINGS, sorted_by="session_id")
+    """Every reading of a session that live scoring has seen. Only backfills read all of it."""
+    return StoredTable(spark, f"{output}/readings", READINGS)

@@ -24,11 +24,16 @@ _ATTEMPT = re.compile(r"(\d+)-[0-9a-f]+")
 
 
 class Part(NamedTuple):
-    """One committed write: its subfolder and its size in bytes."""
+    """One committed write, or one partition of it: its subfolder and its size in bytes."""
 
     name: str
     size: int
 
+    @property
+    def partition(self) -> str:
+        """The name of its partition folder, if it is one."""
+        return "".join(self.name.split("/")[2:])
+
 
 class Parts:
     """The parts under one path. Finding them takes a few lookups, however many writes there have been."""
@@ -56,35 +61,42 @@ class Parts:
         """The committed parts that no later one replaces, newest first."""
         return self._listed_in(self.version())
 
-    def labelled(self, label: str) -> Part | None:
-        """The committed part with this label, even if it has been replaced since."""
-        attempts = self._attempts(label).items()
-        found = (part for name, version in attempts for part in self._listed_in(version) if part.name == name)
-        return next(found, None)
+    def labelled(self, label: str) -> list[Part] | None:
+        """The parts that were committed under this label, even if they have been replaced since."""
+        for attempt, version in self._attempts(label).items():
+            if parts := [part for part in self._committed_in(version) if f"{part.name}/".startswith(f"{attempt}/")]:
+                return [part for part in parts if part.size]
+        return None
 
     def unused(self) -> list[str]:
         """Paths of replaced parts and failed attempts, whose files a retention policy may expire."""
         latest = self.version()
         used = {part.name for part in self._listed_in(latest)}
-        return sorted(
-            f"{self._folder.path}/{name}"
-            for label in filter(_LABEL.fullmatch, self._folder.names())
-            for name, version in self._attempts(label).items()
-            if name not in used and version <= latest
-        )
+        partly_used = {name.rpartition("/")[0] for name in used}
+        attempts = (self._attempts(label) for label in filter(_LABEL.fullmatch, self._folder.names()))
+        finished = [name for of_label in attempts for name, version in of_label.items() if version <= latest]
+        folders = (self._partitions(name) if name in partly_used else [name] for name in finished)
+        return sorted(f"{self._folder.path}/{name}" for names in folders for name in names if name not in used)
 
     @contextmanager
-    def writing(self, label: str, replaces: Collection[Part] = ()) -> Iterator[str]:
-        """Give the path of a new part, and commit it when the block has filled it without an error."""
+    def writing(self, label: str, replaces: Collection[Part] = (), partitioned: bool = False) -> Iterator[str]:
+        """Give a new path, and commit it when the block has filled it without an error.
+
+        If it is `partitioned`, each partition folder becomes a part that can be replaced on its own.
+        """
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label consists of letters, digits and inner underscores, not {label!r}.")
-        version = self.version() + 1
-        kept = [part for part in self._listed_in(version - 1) if part not in replaces]
+        version, replaced = self.version() + 1, set(replaces)
+        kept = [part for part in self._listed_in(version - 1) if part not in replaced]
         name = f"{label}/{version}-{uuid.uuid4().hex[:12]}"
         yield f"{self._folder.path}/{name}"
-        part = Part(name, self._folder.size(name))
-        self._commits.write_text(str(version), json.dumps([part, *kept]))
-        _log.info("Stored %d bytes in %s.", part.size, self.path(part))
+        parts = [Part(each, self._folder.size(each)) for each in (self._partitions(name) if partitioned else [name])]
+        # A write without any partition is listed as an empty part, only to record its label.
+        self._commits.write_text(str(version), json.dumps([*(parts or [Part(name, 0)]), *kept]))
+        _log.info("Stored %d bytes in %s/%s.", sum(part.size for part in parts), self._folder.path, name)
+
+    def _partitions(self, attempt: str) -> list[str]:
+        return [f"{attempt}/{name}" for name in self._folder.names(attempt) if "=" in name]
 
     def _attempts(self, label: str) -> dict[str, int]:
         """The subfolders that were written under a label, each with the version it was meant to become."""
@@ -92,6 +104,9 @@ class Parts:
         return {f"{label}/{match[0]}": int(match[1]) for match in matches}
 
     def _listed_in(self, version: int) -> list[Part]:
+        return [part for part in self._committed_in(version) if part.size]
+
+    def _committed_in(self, version: int) -> list[Part]:
         if not self._commits.has(str(version)):
             return []
         return [Part(*entry) for entry in json.loads(self._commits.read_text(str(version)))]

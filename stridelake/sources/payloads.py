@@ -1,11 +1,15 @@
 """Landed JSON: the payloads of the activity and weather services, and events as JSON lines."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake import rules
 from stridelake.functions.times import parse_instant, period_number
-from stridelake.schemas import TABLES, ddl
+from stridelake.schemas import SEQUENCE, TABLES, ddl
 from stridelake.sources.files import Folder
 from stridelake.sources.literals import literal_rows
 
@@ -20,7 +24,7 @@ _IDENTITY = {
 }
 PAYLOAD_KINDS = tuple(_IDENTITY)
 _REQUIRED_KINDS = ("activities", "activity_channels")
-_HASH_BITS = 29
+_LINE_BITS = 24
 
 
 def read_payloads(spark: SparkSession, folder: str, kind: str, whole_files: bool = False) -> DataFrame:
@@ -38,23 +42,37 @@ def read_payloads(spark: SparkSession, folder: str, kind: str, whole_files: bool
 
 
 def stream_event_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the JSON lines under `folder` as raw events: `event_id`, `received_at` and `body`.
+    """Stream the JSON lines under `folder` as raw events: `event_id`, `received_at`, `sequence` and `body`.
 
-    Lines are received when their batch starts, and Spark does not tell their place in a file. Their ids
-    order a session's events within a batch: by the `event_no` that ingestion gives them, or else by time.
+    An id is a 64-bit hash of the line's file and its place in it, so a resent line has an id of its own and a
+    retry gives the same ones. Lines are received when their batch starts. Within it, `sequence` orders a session's
+    events by the `event_no` that ingestion gives them or else by time, and then by line.
     """
+
+    def number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task reads one split after the other, each in order. Spark itself numbers no rows of a stream."""
+        seen: dict[int, int] = {}
+        for batch in batches:
+            numbers = [np.empty(0, np.int64)]
+            for split, count in (entry.values() for entry in batch["split"].value_counts().to_pylist()):
+                numbers.append(seen.get(split, 0) + np.arange(count))
+                seen[split] = seen.get(split, 0) + count
+            yield batch.append_column("line_no", pa.array(np.concatenate(numbers)))
+
     lines = spark.readStream.option("recursiveFileLookup", True).text(folder)
-    event_no = F.get_json_object("value", "$.event_no").try_cast("long")
-    return lines.select(
-        F.coalesce(event_no, _id_by_time(F.col("value"))).alias("event_id"),
+    placed = lines.select("value", F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"))
+    line = F.col("value")
+    turn = F.coalesce(F.get_json_object(line, "$.event_no").try_cast("long"), _turn_by_time(line))
+    return placed.mapInArrow(number_lines, "value string, split bigint, line_no bigint").select(
+        F.xxhash64("split", "line_no").alias("event_id"),
         F.current_timestamp().alias("received_at"),
-        F.col("value").alias("body"),
+        (F.shiftleft(turn, _LINE_BITS) + F.col("line_no") % (1 << _LINE_BITS)).alias(SEQUENCE),
+        line.alias("body"),
     )
 
 
-def _id_by_time(line: Column) -> Column:
-    """An id that rises with the event's second, readings ahead of points. A hash tells equal ones apart."""
+def _turn_by_time(line: Column) -> Column:
+    """A number that rises with the event's second, readings ahead of points."""
     second = period_number(parse_instant(F.get_json_object(line, "$.time")), 1)
     is_point = F.get_json_object(line, "$.stream_type").eqNullSafe(rules.POINT_EVENT).cast("long")
-    scatter = F.xxhash64("_metadata.file_path", "_metadata.file_block_start", line)
-    return F.shiftleft(2 * F.zeroifnull(second) + is_point, _HASH_BITS) + F.pmod(scatter, F.lit(1 << _HASH_BITS))
+    return 2 * F.zeroifnull(second) + is_point

@@ -1,23 +1,36 @@
 """Parquet tables that jobs keep up to date, load by load."""
 
-from collections.abc import Callable, Sequence
-from itertools import takewhile
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.functions.times import utc_date
 from stridelake.schemas import Fields, ddl
+from stridelake.session import configured
 from stridelake.sources.literals import literal_rows
 from stridelake.sources.parts import Part, Parts
 
 Step = Callable[[DataFrame], DataFrame]
 
 VERSION = "_version"
+EVENT_DATE = "event_date"
 
-# Small parts are combined when this many have gathered. Large ones are left alone, so that no batch of a
+# Small parts are combined when this many have gathered. Large ones are left to `compact`, so that no batch of a
 # live query ever has to rewrite a backlog.
 MAX_SMALL_PARTS = 16
 LARGE_PART_BYTES = 8 << 30
+# A part of this size fills its files well.
+FULL_FILE_BYTES = 128 << 20
+
+# Adaptive execution gives each date as many files as it needs. Stateful queries have it switched off, and it
+# would leave a small load to one task, however many dates that has to open.
+_DATED_WRITE = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
 
 
 def newest_per(*keys: str) -> Step:
@@ -34,19 +47,20 @@ class StoredTable:
     """A table to which each labelled load is added exactly once.
 
     A load costs only its own rows. `merge` says how the rows of several loads combine, for example
-    by replacing or by adding up; it runs on reading, and when many small loads are compacted.
-    Without it the table is a plain append-only log. In files that are `sorted_by` a column, a filter on
-    that column reads only the pages that it needs.
+    by replacing or by adding up; it runs on reading and on compaction, and must pass `VERSION` on if it
+    uses it. Without it the table is a plain append-only log. A table that is `dated_by` an instant keeps a
+    folder per UTC date of it, and one for rows without; rows of different dates must not need merging.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, fields: Fields, merge: Step | None = None, sorted_by: str | None = None
+        self, spark: SparkSession, path: str, fields: Fields, merge: Step | None = None, dated_by: str | None = None
     ):
         self._spark = spark
+        self._path = path
         self._parts = Parts(spark, path)
         self._fields = fields
         self._merge = merge
-        self._sorted_by = sorted_by
+        self._dated_by = dated_by
 
     def has(self, label: str) -> bool:
         return self._parts.labelled(label) is not None
@@ -59,49 +73,81 @@ class StoredTable:
         """Store a load whose own rows are already merged. False if this label was stored before."""
         if self.has(label):
             return False
-        self._compact()
-        self._write(rows, label)
+        self._combine(_due_in_passing)
+        self._write(rows.drop(VERSION), label)
         return True
 
+    def compact(self) -> None:
+        """Fold a keyed table into one merged part, or a log's small parts into one; a dated table date by date."""
+        self._combine(lambda parts: [part for part in parts if self._merge or part.size < FULL_FILE_BYTES])
+
     def rewrite(self, change: Step) -> None:
         """Replace all rows by `change` of them, in one commit."""
         parts = self._parts.current()
         self._write(change(self._read(parts)), "rewritten", parts)
 
-    def read(self, narrow: Step | None = None) -> DataFrame:
-        """The table as it is now. `narrow` picks whole keys before loads are merged."""
-        return self._read(self._parts.current(), narrow)
+    def read(self, narrow: Step | None = None, dates: Collection[date] | None = None) -> DataFrame:
+        """The table as it is now, or only these `dates` of it, in which case no other folder is even listed.
+
+        `narrow` picks whole keys before loads are merged. In a dated table it may filter on `EVENT_DATE`.
+        """
+        parts = self._parts.current()
+        if dates is not None:
+            wanted = {f"{EVENT_DATE}={day}" for day in dates}
+            parts = [part for part in parts if part.partition in wanted]
+        return self._read(parts, narrow)
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that were stored under one label, if any."""
-        part = self._parts.labelled(label)
-        return self._read([part] if part else [])
+        return self._read(self._parts.labelled(label) or [])
+
+    def files_per_date(self) -> DataFrame:
+        """How many `files` hold the rows of each date."""
+        files = self._scan(self._parts.current()).select(EVENT_DATE, F.input_file_name().alias("file"))
+        return files.groupBy(EVENT_DATE).agg(F.count_distinct("file").alias("files"))
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        fields = {**self._fields, VERSION: "bigint"} | ({EVENT_DATE: "date"} if self._dated_by else {})
+        if not parts:
+            return literal_rows(self._spark, fields)
+        # The date folders lie under those of their loads, which Spark would take for different tables.
+        reader = self._spark.read.schema(ddl(fields)).options(basePath=self._path, ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*map(self._parts.path, parts))
+
+    def _merged(self, parts: Sequence[Part], narrow: Step | None = None) -> DataFrame:
+        rows = narrow(self._scan(parts)) if narrow else self._scan(parts)
+        overlap = len({part.partition for part in parts}) < len(parts)
+        return self._merge(rows) if self._merge and overlap else rows
 
     def _read(self, parts: Sequence[Part], narrow: Step | None = None) -> DataFrame:
-        fields = {**self._fields, VERSION: "bigint"}
-        if parts:
-            rows = self._spark.read.schema(ddl(fields)).parquet(*map(self._parts.path, parts))
-        else:
-            rows = literal_rows(self._spark, fields)
-        if narrow:
-            rows = narrow(rows)
-        if self._merge and len(parts) > 1:
-            rows = self._merge(rows)
-        return rows.select(*self._fields)
+        return self._merged(parts, narrow).select(*self._fields)
 
     def _write(self, rows: DataFrame, label: str, replaces: Sequence[Part] = ()) -> None:
-        if self._sorted_by:
-            rows = rows.sortWithinPartitions(self._sorted_by)
-        typed = [f"CAST(`{name}` AS {kind})" for name, kind in self._fields.items()]
-        with self._parts.writing(label, replaces) as path:
-            rows.selectExpr(*typed, f"{self._parts.version() + 1}L AS {VERSION}").write.parquet(path)
-
-    def _compact(self) -> None:
-        """Combine the newest parts, but none that outweighs them, so that a row is rewritten only rarely."""
-        small = list(takewhile(lambda part: part.size < LARGE_PART_BYTES, self._parts.current()))
-        if len(small) < MAX_SMALL_PARTS:
-            return
-        count = 2
-        while count < len(small) and small[count].size <= sum(part.size for part in small[:count]):
-            count += 1
-        self._write(self._read(small[:count]), "compacted", small[:count])
+        """Rows that have a version keep it, so that parts can be combined across one that stays."""
+        version = VERSION if VERSION in rows.columns else f"{self._parts.version() + 1}L AS {VERSION}"
+        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in self._fields.items()), version)
+        with self._parts.writing(label, replaces, partitioned=bool(self._dated_by)) as path:
+            if not self._dated_by:
+                rows.write.parquet(path)
+                return
+            dated = rows.withColumn(EVENT_DATE, utc_date(self._dated_by)).hint("rebalance", EVENT_DATE)
+            with configured(rows.sparkSession, _DATED_WRITE):
+                dated.sortWithinPartitions(EVENT_DATE, self._dated_by).write.partitionBy(EVENT_DATE).parquet(path)
+
+    def _combine(self, choose: Callable[[list[Part]], list[Part]]) -> None:
+        """Rewrite in one commit the parts that are chosen from each date's, which come newest first."""
+        by_date = sorted(self._parts.current(), key=lambda part: part.partition)
+        choices = (choose(list(parts)) for _, parts in groupby(by_date, lambda part: part.partition))
+        if chosen := [part for parts in choices if len(parts) > 1 for part in parts]:
+            self._write(self._merged(chosen), "compacted", chosen)
+
+
+def _due_in_passing(parts: list[Part]) -> list[Part]:
+    """The newest small parts wherever they lie, but none that outweighs them, so a row is rewritten only rarely."""
+    small = [part for part in parts if part.size < LARGE_PART_BYTES]
+    if len(small) < MAX_SMALL_PARTS:
+        return []
+    count = 2
+    while count < len(small) and small[count].size <= sum(part.size for part in small[:count]):
+        count += 1
+    return small[:count]

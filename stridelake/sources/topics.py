@@ -1,8 +1,10 @@
 """The three topics, kept in a folder or on a Kafka broker.
 
-Both give and take messages of `message_id`, `received_at`, `topic` and a binary `value`.
+Both give and take messages of `message_id`, `received_at`, `topic` and a binary `value`. A `batch_limit`
+spreads a backlog over several batches; it delays messages and drops none.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stridelake import rules
-from stridelake.schemas import TABLES, ddl
+from stridelake.schemas import SEQUENCE, TABLES, ddl
 from stridelake.sources.files import Folder
 
 _BROKER_SCHEME = "kafka://"
@@ -19,18 +21,24 @@ _MAX_PARTITIONS = 1 << 16
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Parquet files, in a subfolder per topic. A new reader starts with the oldest message."""
+    """Parquet files, in a subfolder per topic. A new reader starts with the oldest message.
+
+    The limit counts files, oldest first. Files that were written together may then fall into different batches.
+    """
 
     path: str
+    batch_limit: int | None = None
     starts_at_latest = False
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """All topics. Files that expire before they are read are skipped."""
+    def stream(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
+        """These topics, or all that the folder holds. Files that expire before they are read are skipped."""
         Folder(spark, self.path).create()
+        fields = TABLES["topic_messages"] | {SEQUENCE: "bigint"}
         # Spark puts a column that comes from the path last, also if the folder is still empty.
-        fields = dict(sorted(TABLES["topic_messages"].items(), key=lambda field: field[0] == "topic"))
-        reader = spark.readStream.schema(ddl(fields)).option("ignoreMissingFiles", True)
-        return reader.parquet(self.path).select(*TABLES["topic_messages"])
+        schema = ddl(dict(sorted(fields.items(), key=lambda field: field[0] == "topic")))
+        limit = {"maxFilesPerTrigger": self.batch_limit} if self.batch_limit else {}
+        messages = spark.readStream.schema(schema).options(ignoreMissingFiles=True, **limit).parquet(self.path)
+        return (messages.where(F.col("topic").isin(*topics)) if topics else messages).select(*fields)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topics hold now."""
@@ -44,28 +52,32 @@ class FolderTopics:
 
 @dataclass(frozen=True)
 class BrokerTopics:
-    """Topics on a Kafka broker; needs Spark's Kafka connector. A new reader starts at the latest offsets."""
+    """Topics on a Kafka broker; needs Spark's Kafka connector. A new reader starts at the latest offsets.
+
+    The limit counts messages.
+    """
 
     servers: str
+    batch_limit: int | None = None
     starts_at_latest = True
 
-    @property
-    def reader_options(self) -> dict[str, str]:
+    def reader_options(self, topics: Sequence[str] | None = None) -> dict[str, str]:
+        limit = {"maxOffsetsPerTrigger": str(self.batch_limit)} if self.batch_limit else {}
         return {
             "kafka.bootstrap.servers": self.servers,
-            "subscribe": ",".join(rules.TOPICS),
+            "subscribe": ",".join(topics or rules.TOPICS),
             "startingOffsets": "latest",
             "failOnDataLoss": "false",
+            **limit,
         }
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """All topics. Reading goes on when the broker has expired messages that were not read yet."""
-        return broker_messages(spark.readStream.format("kafka").options(**self.reader_options).load())
+    def stream(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
+        """These topics, or all three. Reading goes on when the broker has expired messages that were not read yet."""
+        return broker_messages(spark.readStream.format("kafka").options(**self.reader_options(topics)).load())
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """An at-least-once writer, which is all that the connector offers."""
-        records = messages.select("topic", "value")
-        return records.writeStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        return broker_records(messages).writeStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
 
 
 Topics = FolderTopics | BrokerTopics
@@ -78,8 +90,14 @@ def broker_messages(records: DataFrame) -> DataFrame:
     return records.select(message_id.alias("message_id"), F.col("timestamp").alias("received_at"), "topic", "value")
 
 
-def topics_at(location: str) -> Topics:
+def broker_records(messages: DataFrame) -> DataFrame:
+    """Messages as Kafka records. The session is the key, which keeps its messages in one partition and in order."""
+    key = F.get_json_object(F.col("value").cast("string"), "$.session_id")
+    return messages.select("topic", key.alias("key"), "value")
+
+
+def topics_at(location: str, batch_limit: int | None = None) -> Topics:
     """The topics at `kafka://host:port` or in a folder."""
     if location.startswith(_BROKER_SCHEME):
-        return BrokerTopics(location.removeprefix(_BROKER_SCHEME))
-    return FolderTopics(location)
+        return BrokerTopics(location.removeprefix(_BROKER_SCHEME), batch_limit)
+    return FolderTopics(location, batch_limit)

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stridelake.operators.alerts import critical_alerts
+from stridelake.operators.alerts import AlertRule, alerts_with_causes, critical_alerts
 from stridelake.operators.statuses import SESSION_STATUS, STATUS_CHANGE, status_changes, statuses_after
+from stridelake.sources.history import History
 from stridelake.sources.stored import StoredTable, newest_per
+from stridelake.streaming.ranges import TimeRanges
 from stridelake.streaming.runtime import Batch, Deployment
 
+_KEY = ["session_id", "evaluated_at"]
 _ALERT = {"session_id": "string", "evaluated_at": "timestamp", "flagged_points": "bigint", "severity": "string"}
 
 
 def alert_table(spark: SparkSession, output: str) -> StoredTable:
     """One alert per session and evaluation."""
-    return StoredTable(spark, f"{output}/alerts", _ALERT, newest_per("session_id", "evaluated_at"))
+    return StoredTable(spark, f"{output}/alerts", _ALERT, newest_per(*_KEY))
 
 
 def start_alerts(scored: DataFrame, deployment: Deployment) -> StreamingQuery:
@@ -25,12 +28,32 @@ def start_alerts(scored: DataFrame, deployment: Deployment) -> StreamingQuery:
     return deployment.start("alerts", critical_alerts(scored), lambda batch: batch.add_to(table))
 
 
+def raised_alerts(spark: SparkSession, output: str) -> StoredTable:
+    """The alerts of live scoring, one per session and evaluation, with the id of the message that raised each."""
+    fields = _ALERT | {"raised_by": "bigint"}
+    return StoredTable(spark, f"{output}/raised_alerts", fields, newest_per(*_KEY), dated_by="evaluated_at")
+
+
+def raise_alerts(appended: DataFrame, label: str, output: str, rule: AlertRule = AlertRule()) -> None:
+    """Store the alerts that the points of one batch cause or add to, once these are in the history.
+
+    The history holds every flag exactly once, so the evaluations that the batch touches are counted anew from the
+    seconds around them. That needs no state, and holds across restarts and for points of any lateness.
+    """
+    spark, flagged = appended.sparkSession, appended.where("fatigue_alert")
+    near = TimeRanges.around(flagged, rule.lookback_seconds, rule.lookback_seconds)
+    if near.bounds:
+        alerts = alerts_with_causes(History(spark, output).read_uncorrected(near.narrow, near.dates), rule)
+        touched = rule.evaluations(flagged).select(*_KEY).distinct()
+        raised_alerts(spark, output).add(alerts.join(touched, _KEY, "left_semi"), label)
+
+
 def status_change_log(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/status_changes", STATUS_CHANGE)
 
 
-def _status_table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/statuses", SESSION_STATUS, newest_per("session_id"), sorted_by="session_id")
+def status_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/statuses", SESSION_STATUS, newest_per("session_id"))
 
 
 def start_status_changes(scored: DataFrame, deployment: Deployment) -> StreamingQuery:
@@ -40,12 +63,12 @@ def start_status_changes(scored: DataFrame, deployment: Deployment) -> Streaming
     """
     spark = scored.sparkSession
     log = status_change_log(spark, deployment.output)
-    statuses = _status_table(spark, deployment.output)
+    statuses = status_table(spark, deployment.output)
 
     def store(batch: Batch) -> None:
         # Statuses are stored last, so until then a retry starts from the same ones as the first try.
         with batch.cached() as points:
-            known = batch.of_its_sessions(statuses, spread_by="ts")
+            known = batch.of_its_sessions(statuses)
             log.add(status_changes(points, known), batch.label)
             statuses.add(statuses_after(points, known, log.read_load(batch.label)), batch.label)
 

@@ -1,28 +1,29 @@
-"""The live application: context, scoring, windows and summaries over the three topics."""
+"""The live application: context, scoring with its alerts, windows and summaries over the three topics."""
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stridelake import rules
 from stridelake.operators.decoding import decode_vitals
 from stridelake.operators.fatigue import Scorer
-from stridelake.streaming.context import CONTEXT_TOPICS, start_context
+from stridelake.sources.topics import Topics
+from stridelake.streaming.context import start_contexts
 from stridelake.streaming.runtime import Deployment, run_together
 from stridelake.streaming.scoring import start_scoring
 from stridelake.streaming.sessions import start_summaries
 from stridelake.streaming.windows import start_windows
 
 
-def run_application(messages: DataFrame, scorer: Scorer, deployment: Deployment) -> None:
-    """Run the five live queries, each from its own saved progress. The first failure ends them all."""
+def run_application(spark: SparkSession, topics: Topics, scorer: Scorer, deployment: Deployment) -> None:
+    """Run the five live queries, each on its own topics and from its own progress. The first failure ends all."""
 
     def queries() -> Iterator[StreamingQuery]:
-        yield start_scoring(messages, scorer, deployment)
-        points = decode_vitals(messages)
+        yield start_scoring(topics.stream(spark, rules.TOPICS), scorer, deployment)
+        points = decode_vitals(topics.stream(spark, [rules.POINT_TOPIC]))
         yield start_windows(points, deployment)
         yield start_summaries(points, deployment)
-        for topic in CONTEXT_TOPICS:
-            yield start_context(messages, topic, deployment)
+        yield from start_contexts(spark, topics, deployment)
 
     run_together(queries())

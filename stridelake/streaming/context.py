@@ -1,16 +1,19 @@
 """The live context: the conditions that arrived last, per session and over all sessions."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake import rules
 from stridelake.functions.values import latest_known
-from stridelake.operators.decoding import decode_topics
+from stridelake.operators.decoding import decode_arrivals
 from stridelake.operators.environment import fill_conditions
-from stridelake.schemas import CONDITIONS, TOPIC_PAYLOADS
+from stridelake.schemas import CONDITIONS, SEQUENCE, TOPIC_PAYLOADS
 from stridelake.sources.literals import literal_rows
 from stridelake.sources.stored import StoredTable, newest_per
+from stridelake.sources.topics import Topics
 from stridelake.streaming.runtime import Deployment
 
 CONTEXT_TOPICS = (rules.WEATHER_TOPIC, rules.AIR_TOPIC)
@@ -36,16 +39,21 @@ def start_context(messages: DataFrame, topic: str, deployment: Deployment) -> St
     )
     conditions = _conditions_on(topic)
     changes = (
-        decode_topics(messages, topic)
-        .select("received_at", "message_id", *conditions, F.inline(scopes))
+        decode_arrivals(messages, topic)
+        .select("received_at", SEQUENCE, *conditions, F.inline(scopes))
         .where((F.col("scope") == _ALL) | F.col("session_id").isNotNull())
         .groupBy(*_KEY)
-        .agg(*(latest_known(name, "received_at", "message_id")[name].alias(name) for name in conditions))
+        .agg(*(latest_known(name, "received_at", SEQUENCE)[name].alias(name) for name in conditions))
     )
     table = _table(messages.sparkSession, deployment.output, topic)
     return deployment.start(f"context_{topic}", changes, lambda batch: batch.add_to(table))
 
 
+def start_contexts(spark: SparkSession, topics: Topics, deployment: Deployment) -> Iterator[StreamingQuery]:
+    """Start both parts of the context, each subscribed to its own topic only."""
+    return (start_context(topics.stream(spark, [topic]), topic, deployment) for topic in CONTEXT_TOPICS)
+
+
 def read_context(spark: SparkSession, output: str) -> DataFrame:
     """The stored context with defaults: a row per session that has reported, and one with scope 'all'."""
     rows = literal_rows(spark, _KEY, [(_ALL, None)])

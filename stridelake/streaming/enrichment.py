@@ -10,12 +10,13 @@ from stridelake.operators.points import clean, session_points
 from stridelake.operators.skew import lookup_join
 from stridelake.schemas import CONDITIONS, READINGS, TIMED_POINTS
 from stridelake.sources.stored import StoredTable, newest_per
+from stridelake.streaming.ranges import TimeRanges
 from stridelake.streaming.runtime import Batch, Deployment
 
 
 def enriched_points(spark: SparkSession, output: str) -> StoredTable:
     fields = TIMED_POINTS | CONDITIONS
-    return StoredTable(spark, f"{output}/enriched_points", fields, newest_per("point_id", "session_id"))
+    return StoredTable(spark, f"{output}/enriched_points", fields, newest_per("point_id", "session_id"), dated_by="ts")
 
 
 def start_enrichment(
@@ -28,21 +29,21 @@ def start_enrichment(
     """Store each point at once with its session's recent readings, and again if one of them comes later.
 
     An outer stream join would keep a point back until a watermark had passed it, and so would never
-    release the last points of a stream.
+    release the last points of a stream. A batch reads only the dates and hours around its own events.
     """
     spark = points.sparkSession
     enriched = enriched_points(spark, deployment.output)
-    log = StoredTable(spark, f"{deployment.output}/enrichment_readings", READINGS, sorted_by="session_id")
+    log = StoredTable(spark, f"{deployment.output}/enrichment_readings", READINGS, dated_by="ts")
 
     def store(batch: Batch) -> None:
         with batch.cached() as events:
-            earlier = batch.of_its_sessions(log, spread_by="reading_id")
-            log.add(events.dropna(subset="reading_id"), batch.label)
-            arrived = log.read_load(batch.label)
+            arrived = events.dropna(subset="reading_id")
+            log.add(arrived, batch.label)
             due = events.dropna(subset="point_id").select(*TIMED_POINTS)
             if not enriched.is_empty():
                 due = due.unionByName(_within_reach(enriched, arrived, max_age_seconds))
-            enriched.add(enrich_by_event_time(due, arrived.unionByName(earlier), max_age_seconds), batch.label)
+            near = TimeRanges.around(events, max_age_seconds, max_age_seconds)
+            enriched.add(enrich_by_event_time(due, log.read(near.narrow, near.dates), max_age_seconds), batch.label)
 
     readings = session_points(combine_readings(weather, air))
     merged = session_points(clean(points)).unionByName(readings, allowMissingColumns=True)
@@ -51,19 +52,17 @@ def start_enrichment(
 
 def _within_reach(enriched: StoredTable, readings: DataFrame, max_age_seconds: int) -> DataFrame:
     """The stored points that these readings could apply to. There are none for a reading that is on time."""
-    period, second = period_number("ts", max_age_seconds), period_number("ts", 1)
+    period = period_number("ts", max_age_seconds)
     reach = (
         readings.withColumn("period", F.explode(F.array(period, period + 1)))
         .groupBy("session_id", "period")
         .agg(F.min("ts").alias("read_ts"))
     )
-    # As constants, the bounds let the scan skip the files of other times.
-    bounds = readings.agg(F.min(second), F.max(second) + max_age_seconds + 1).first()
-    in_range = F.col("ts").between(*(F.timestamp_seconds(F.lit(bound)) for bound in bounds))
+    after = TimeRanges.around(readings, 0, max_age_seconds)
 
     def narrow(stored: DataFrame) -> DataFrame:
-        candidates = stored.where(in_range).withColumn("period", period)
+        candidates = after.narrow(stored).withColumn("period", period)
         reached = lookup_join(candidates, reach, ["session_id", "period"], "point_id")
         return reached.where(F.col("ts") >= F.col("read_ts"))
 
-    return enriched.read(narrow).select(*TIMED_POINTS)
+    return enriched.read(narrow, after.dates).select(*TIMED_POINTS)

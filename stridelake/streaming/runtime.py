@@ -7,13 +7,10 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stridelake.limits import MAX_FILTER_KEYS
-from stridelake.operators.skew import lookup_join
 from stridelake.scratch import new_folder
-from stridelake.session import is_local
+from stridelake.session import configured, is_local
 from stridelake.sources.files import Folder
 from stridelake.sources.stored import StoredTable
 
@@ -37,19 +34,13 @@ _SETTINGS = {
 }
 
 
-@contextmanager
-def _live_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings during the block. A query copies them as it starts, so the session is left as it was."""
+def _live_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that the session leaves open. A query copies them as it starts, so they need hold only then."""
     settings = dict(_SETTINGS)
     if is_local(spark):
         # Nothing coalesces the partitions of a stateful query, and 200 of them would swamp one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with ExitStack() as withdraw:
-        for key, value in settings.items():
-            if spark.conf.get(key, None) is None:
-                spark.conf.set(key, value)
-                withdraw.callback(spark.conf.unset, key)
-        yield
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 @dataclass(frozen=True)
@@ -66,19 +57,12 @@ class Batch:
             # A retried batch has to run all the same, or its state would not be saved.
             self.rows.write.format("noop").mode("append").save()
 
-    def of_its_sessions(self, table: StoredTable, spread_by: str) -> DataFrame:
-        """The stored rows of the sessions that occur in the batch.
-
-        A few sessions are named in a filter, which skips the rest of the table. For more it is scanned.
-        """
+    def of_its_sessions(self, table: StoredTable) -> DataFrame:
+        """Of a table that keeps one row per session, the rows of the sessions that occur in the batch."""
         if table.is_empty():
             return table.read()
-        sessions = self.rows.select("session_id").dropna().distinct()
-        limit = MAX_FILTER_KEYS.of(self.rows.sparkSession)
-        named = [session_id for (session_id,) in sessions.take(limit + 1)]
-        if len(named) <= limit:
-            return table.read(lambda rows: rows.where(F.col("session_id").isin(named)))
-        return table.read(lambda rows: lookup_join(rows, sessions, ["session_id"], spread_by, "left_semi"))
+        sessions = self.rows.select("session_id").distinct()
+        return table.read(lambda rows: rows.join(sessions, "session_id", "left_semi"))
 
     @contextmanager
     def cached(self) -> Iterator[DataFrame]:
@@ -120,7 +104,7 @@ class Deployment:
     def launch(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start any writer, resuming from the progress that is saved under `name`."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _live_settings(spark):
+        with configured(spark, _live_settings(spark)):
             return writer.trigger(**trigger).start(queryName=name, checkpointLocation=f"{self.progress}/{name}")
 
     def has_run(self, spark: SparkSession, name: str) -> bool:

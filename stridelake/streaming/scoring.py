@@ -1,71 +1,92 @@
-"""Live scoring: decode, clean, enrich and score points, into the history and the live feeds."""
+"""Live scoring: decode, clean, enrich and score points, into the history, the live feeds and the alerts."""
 
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake import rules
 from stridelake.model.releases import current_threshold, load_scorer
-from stridelake.operators.decoding import decode_topics, decoded_points, decoded_readings
-from stridelake.operators.environment import enrich_on_arrival, enrich_shared
-from stridelake.operators.fatigue import Scorer
+from stridelake.operators.decoding import decode_arrivals, decoded_points, decoded_readings
+from stridelake.operators.environment import conditions_after, enrich_on_arrival, enrich_shared
+from stridelake.operators.fatigue import NO_MODEL, Scorer
 from stridelake.operators.feeds import newest_points
-from stridelake.operators.points import clean, in_session, session_points, with_event_time
+from stridelake.operators.points import clean, in_session, session_points
+from stridelake.schemas import CONDITIONS
 from stridelake.sources.history import History, readings_log
+from stridelake.sources.stored import StoredTable, newest_per
+from stridelake.streaming.alerts import raise_alerts
 from stridelake.streaming.context import shared_context
 from stridelake.streaming.feeds import scored_feed
 from stridelake.streaming.runtime import Batch, Deployment
 
 
+def session_conditions(spark: SparkSession, output: str) -> StoredTable:
+    """What each session had last reported when the last batch ended: all that the next one needs of the past."""
+    fields = {"session_id": "string", **CONDITIONS}
+    return StoredTable(spark, f"{output}/session_conditions", fields, newest_per("session_id"))
+
+
 def start_scoring(messages: DataFrame, scorer: Scorer, deployment: Deployment) -> StreamingQuery:
     """Score each point under the conditions that its own session had reported before it arrived.
 
-    The query reads all three topics and logs the readings itself, so its result does not depend on
+    The query reads all three topics and keeps the conditions itself, so its result does not depend on
     the pace of other queries, on batch boundaries or on restarts.
     """
-    log = readings_log(messages.sparkSession, deployment.output)
+    context = session_conditions(messages.sparkSession, deployment.output)
 
     def store(batch: Batch) -> None:
-        with batch.cached() as decoded:
-            earlier = batch.of_its_sessions(log, spread_by="reading_id")
-            log.add(in_session(decoded_readings(decoded)), batch.label)
-            readings = log.read_load(batch.label).unionByName(earlier)
-            _publish(
-                batch,
-                deployment,
-                lambda points: scorer.score(enrich_on_arrival(points, readings, shared_ids=True)),
-            )
+        with batch.cached():
+            known = batch.of_its_sessions(context)
+            readings = _log_readings(batch, deployment).unionByName(known, allowMissingColumns=True)
+
+            def score(points: DataFrame) -> DataFrame:
+                return scorer.for_history(enrich_on_arrival(points, readings, in_sequence=True))
 
-    return deployment.start("scoring", decode_topics(messages, *rules.TOPICS).drop("stream_type"), store)
+            _publish(batch, deployment, score, may_flag=scorer != NO_MODEL)
+            # Stored last, so until then a retry starts from the same conditions as the first try.
+            context.add(conditions_after(readings), batch.label)
+
+    return deployment.start("scoring", decode_arrivals(messages, *rules.TOPICS), store)
 
 
 def start_shared_scoring(messages: DataFrame, model_folder: str, deployment: Deployment) -> StreamingQuery:
     """Score each batch under the one shared context and the saved threshold, as they are at that moment.
 
     This suits a single runner: it needs no shuffle to enrich, and follows a new threshold without a
-    restart. In return the scores depend on how far the context queries have come.
+    restart. In return the scores depend on how far the context queries have come. The readings are
+    only logged, for backfills.
     """
     spark = messages.sparkSession
     scorer = load_scorer(spark, model_folder)
 
     def score(points: DataFrame) -> DataFrame:
         current = replace(scorer, threshold=current_threshold(spark, model_folder))
-        return current.score(enrich_shared(points, shared_context(spark, deployment.output)))
+        enriched = enrich_shared(points, shared_context(spark, deployment.output))
+        return current.for_history(enriched, shared_conditions=True)
 
     def store(batch: Batch) -> None:
         with batch.cached():
-            _publish(batch, deployment, score)
+            _log_readings(batch, deployment)
+            _publish(batch, deployment, score, may_flag=scorer != NO_MODEL)
+
+    return deployment.start("shared_scoring", decode_arrivals(messages, *rules.TOPICS), store)
+
 
-    return deployment.start("shared_scoring", decode_topics(messages, rules.POINT_TOPIC), store)
+def _log_readings(batch: Batch, deployment: Deployment) -> DataFrame:
+    log = readings_log(batch.rows.sparkSession, deployment.output)
+    log.add(in_session(decoded_readings(batch.rows)), batch.label)
+    return log.read_load(batch.label)
 
 
-def _publish(batch: Batch, deployment: Deployment, score: Callable[[DataFrame], DataFrame]) -> None:
-    """Append the batch's complete points to the history, and pass the stored scores on to the feeds."""
+def _publish(batch: Batch, deployment: Deployment, score: Callable[[DataFrame], DataFrame], may_flag: bool) -> None:
+    """Append the batch's complete points to the history, and pass the stored scores on to alerts and feeds."""
     spark = batch.rows.sparkSession
-    stored = History(spark, deployment.output).append(
-        clean(decoded_points(batch.rows)), batch.label, lambda points: with_event_time(score(points))
-    )
-    if stored is not None:
-        scored_feed(spark, deployment.output).add(newest_points(session_points(stored)), batch.label)
+    history = History(spark, deployment.output)
+    if not history.append(clean(decoded_points(batch.rows)), batch.label, score):
+        return
+    stored = session_points(history.read_batch(batch.label))
+    if may_flag:
+        raise_alerts(stored, batch.label, deployment.output)
+    scored_feed(spark, deployment.output).add(newest_points(stored), batch.label)

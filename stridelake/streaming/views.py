@@ -1,6 +1,7 @@
 """What dashboards read from the live application's output folder.
 
-Each view takes a session and that folder. Time ranges end now, by the wall clock.
+Each view takes a session and that folder. Time ranges end now, by the wall clock, unless a view takes a
+`selection` that says otherwise.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,13 @@ from stridelake import rules
 from stridelake.operators import alerts, feeds, trends
 from stridelake.operators.environment import fill_conditions
 from stridelake.operators.points import session_points
+from stridelake.operators.trends import Selection
+from stridelake.schemas import PROVENANCE
 from stridelake.sources.history import History
+from stridelake.streaming.alerts import raised_alerts
 from stridelake.streaming.context import read_context
 from stridelake.streaming.feeds import scored_feed
+from stridelake.streaming.repair import quarantine
 from stridelake.streaming.sessions import summary_table
 from stridelake.streaming.tail import tailed_messages
 from stridelake.streaming.windows import read_factor_feed, revision_log, window_table
@@ -20,7 +25,8 @@ from stridelake.streaming.windows import read_factor_feed, revision_log, window_
 
 def scored_messages(spark: SparkSession, output: str) -> DataFrame:
     """The history, by the id of the message that brought each point."""
-    return History(spark, output).read().withColumnRenamed("point_id", "message_id").drop("received_at", "ts")
+    history = History(spark, output).read()
+    return history.withColumnRenamed("point_id", "message_id").drop("received_at", "ts", *PROVENANCE)
 
 
 def tracking(spark: SparkSession, output: str) -> DataFrame:
@@ -50,7 +56,8 @@ def panels(spark: SparkSession, output: str) -> DataFrame:
 
 def heart_rates(spark: SparkSession, output: str) -> DataFrame:
     """Actual against expected heart rate over the last five minutes."""
-    return feeds.recent_heart_rates(session_points(History(spark, output).read()), F.now())
+    recent = History(spark, output).read_recent(F.now(), rules.LIVE_RANGE_SECONDS)
+    return feeds.recent_heart_rates(session_points(recent), F.now())
 
 
 def current_run(spark: SparkSession, output: str) -> DataFrame:
@@ -69,19 +76,36 @@ def tailed(spark: SparkSession, output: str) -> DataFrame:
     return tailed_messages(spark, output).read()
 
 
+def quarantined(spark: SparkSession, output: str) -> DataFrame:
+    """The point messages that could not be repaired, each with the reason."""
+    return quarantine(spark, output).read()
+
+
 def runners(spark: SparkSession, output: str) -> DataFrame:
     """Each session's newest position, heart rate, status and efficiency."""
     return feeds.latest_state(scored_feed(spark, output).read(), read_factor_feed(spark, output))
 
 
+def live_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """The critical alerts that live scoring has raised, each with the message that raised it."""
+    return raised_alerts(spark, output).read()
+
+
+def alert_evaluations(spark: SparkSession, output: str) -> DataFrame:
+    """What each evaluation of the alert rule saw of each session, with the alert that was raised, if any."""
+    seen = alerts.evaluation_figures(session_points(History(spark, output).read_uncorrected()))
+    return seen.join(live_alerts(spark, output).drop("flagged_points"), ["session_id", "evaluated_at"], "left")
+
+
 def fired_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """The critical alerts in the history."""
+    """The critical alerts in the history as it is now, after any corrections."""
     return alerts.critical_alerts(session_points(History(spark, output).read()))
 
 
 def firing_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The sessions that are critical at this moment, for a notifier to poll."""
-    return alerts.firing_alerts(session_points(History(spark, output).read()), F.now())
+    recent = History(spark, output).read_recent(F.now(), rules.ALERT_PERIOD_SECONDS + rules.ALERT_LOOKBACK_SECONDS)
+    return alerts.firing_alerts(session_points(recent), F.now())
 
 
 def summaries(
@@ -96,14 +120,19 @@ def session_picker(spark: SparkSession, output: str) -> DataFrame:
     return trends.session_choices(summary_table(spark, output).read())
 
 
-def trend(spark: SparkSession, output: str) -> DataFrame:
-    """The sessions' mean heart rate and cadence in 30-day buckets."""
-    return trends.bucket_trend(summary_table(spark, output).read())
+def trend(spark: SparkSession, output: str, selection: Selection = Selection()) -> DataFrame:
+    """The chosen sessions' mean heart rate and cadence in 30-day buckets."""
+    return trends.bucket_trend(summary_table(spark, output).read(), selection)
+
+
+def headlines(spark: SparkSession, output: str, selection: Selection = Selection()) -> DataFrame:
+    """Headline heart rate and cadence of the chosen sessions, over the whole range and its last 30 days."""
+    return trends.headlines(selection.of(summary_table(spark, output).read()), F.coalesce(selection.bounds()[1], F.now()))
 
 
-def headlines(spark: SparkSession, output: str) -> DataFrame:
-    """Headline heart rate and cadence as of the last arrival."""
-    return trends.headlines(summary_table(spark, output).read(), F.now())
+def history_panel(spark: SparkSession, output: str, selection: Selection = Selection()) -> DataFrame:
+    """The chosen sessions' trend together with its headlines and their bands."""
+    return trends.trend_with_headlines(summary_table(spark, output).read(), selection)
 
 
 def scored_sessions(spark: SparkSession, output: str) -> DataFrame:

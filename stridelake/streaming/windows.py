@@ -4,6 +4,8 @@ A window is published again whenever a batch changes it. It closes, and its stat
 any session has reported a time that is the allowed lateness past its end.
 """
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,12 +29,21 @@ _CLOCK_SHIFT_SECONDS = 730_485 * DAY_SECONDS
 
 def window_table(spark: SparkSession, output: str) -> StoredTable:
     """The latest revision of every window."""
-    return StoredTable(spark, f"{output}/windows", WINDOW_STATS, newest_per(*_KEY))
+    return StoredTable(spark, f"{output}/windows", WINDOW_STATS, newest_per(*_KEY), dated_by="window_start")
+
+
+def factor_feed(spark: SparkSession, output: str) -> StoredTable:
+    """Each session's newest windows, with or without an efficiency factor."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return _newest_windows(newest_per(*_KEY)(rows))
+
+    return StoredTable(spark, f"{output}/efficiency_feed", _FACTOR, merge)
 
 
 def read_factor_feed(spark: SparkSession, output: str) -> DataFrame:
     """Each session's newest efficiency factors."""
-    return _factor_feed(spark, output).read().dropna(subset="efficiency_factor")
+    return factor_feed(spark, output).read().dropna(subset="efficiency_factor")
 
 
 def revision_log(spark: SparkSession, output: str) -> StoredTable:
@@ -45,11 +56,12 @@ def start_windows(
 ) -> StreamingQuery:
     """Keep the window table and the efficiency feed current."""
     windows = window_table(points.sparkSession, deployment.output)
-    feed = _factor_feed(points.sparkSession, deployment.output)
+    feed = factor_feed(points.sparkSession, deployment.output)
 
     def store(batch: Batch) -> None:
-        batch.add_to(windows)
-        feed.add(_newest_windows(windows.read_load(batch.label)), batch.label)
+        with batch.cached() as changed:
+            batch.add_to(windows)
+            feed.add(_newest_windows(changed), batch.label)
 
     return deployment.start("windows", _changed_windows(points, lateness_seconds), store)
 
@@ -67,6 +79,16 @@ def start_revision_log(
     return deployment.start("revision_log", factors, store)
 
 
+def reported_times(query: StreamingQuery) -> dict[str, datetime]:
+    """The true `watermark`, and the `min`, `avg` and `max` event time, of a window query's last batch.
+
+    Use these to watch its lag. A time is left out as long as the query has none.
+    """
+    shown = {name: datetime.fromisoformat(text) for name, text in (query.lastProgress or {}).get("eventTime", {}).items()}
+    unset = datetime.fromtimestamp(0, UTC)
+    return {name: moved - timedelta(seconds=_CLOCK_SHIFT_SECONDS) for name, moved in shown.items() if moved != unset}
+
+
 def _changed_windows(points: DataFrame, lateness_seconds: int) -> DataFrame:
     moved = session_points(points).withColumn("ts", plus_seconds(F.col("ts"), _CLOCK_SHIFT_SECONDS))
     stats = sliding_stats(moved.withWatermark("ts", f"{lateness_seconds} seconds"))
@@ -74,18 +96,11 @@ def _changed_windows(points: DataFrame, lateness_seconds: int) -> DataFrame:
     return stats.withColumns({name: plus_seconds(F.col(name), -_CLOCK_SHIFT_SECONDS) for name in bounds})
 
 
-def _factor_feed(spark: SparkSession, output: str) -> StoredTable:
-    def merge(rows: DataFrame) -> DataFrame:
-        return _newest_windows(newest_per(*_KEY)(rows))
-
-    return StoredTable(spark, f"{output}/efficiency_feed", _FACTOR, merge)
-
-
 def _newest_windows(windows: DataFrame) -> DataFrame:
     # A revision can take a factor away, so windows without one are kept too, and capped on their own.
     marked = windows.withColumn("has_factor", F.col("efficiency_factor").isNotNull())
     newest = top_per_key(marked, ["session_id", "has_factor"], [F.desc("window_start")], rules.EFFICIENCY_FEED_LENGTH)
-    return newest.select(*_FACTOR)
+    return newest.drop("has_factor", "rank")
 
 
 def _newest_revisions(revisions: DataFrame) -> DataFrame:
