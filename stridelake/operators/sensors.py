@@ -1,38 +1,139 @@
-"""Sensor faults. Cleaning rejects only missing values, so these reach the scores and the averages."""
+"""Sensor faults, and session ids whose points only look faulty because they come from several runs.
 
-from pyspark.sql import DataFrame
+Cleaning rejects only missing values, so both reach the scores and the averages.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelake import rules
 from stridelake.functions.geo import great_circle_km, is_fix
-from stridelake.functions.times import MICROS, micros_between
+from stridelake.functions.times import MICROS, micros_between, period_number
 from stridelake.functions.values import any_of
 from stridelake.operators.ordered import OrderedRows, previous
+from stridelake.scratch import materialize_large
 
 # Beyond any runner: beats per minute and metres per second. Two good fixes may still differ by the error.
 TOP_HEART_RATE = 220
 TOP_SPEED = 12.5
 POSITION_ERROR_METRES = 100
 
+# A runner is present in a cell of about a kilometre if it holds fixes of three instants within two minutes.
+# Spikes scatter, and so are no presence.
+PRESENCE_SECONDS = 120
+PRESENCE_CELLS_PER_DEGREE = 100
+PRESENCE_INSTANTS = 3
+
+_MEASURES = ("session_id", "point_id", "ts", "latitude", "longitude", "distance", "heart_rate")
+
+
+def reused_ids(points: DataFrame) -> DataFrame:
+    """The session ids whose timed points come from several runs, with the evidence.
+
+    `restarts` counts the pauses after which the distance begins anew; a pause after which it carries on is none.
+    `overlaps` counts the two-minute periods in which the id is present in two distant places at once.
+    """
+    return _run_evidence(materialize_large(points.select(*_MEASURES), "measures")).where("blended").drop("blended")
+
 
 def count_faults(points: DataFrame) -> DataFrame:
-    """Per session, how many of its timed points show each fault, and how many show any."""
-    latitude, longitude, last = F.col("latitude"), F.col("longitude"), F.col("last_fix")
-    located = is_fix(latitude, longitude)
-    steps = OrderedRows.of(points, ["session_id"], ["ts", "point_id"]).running(
-        last_fix=previous(F.when(located, F.struct("ts", latitude, longitude))),
-        last_distance=previous(F.col("distance")),
-    )
-    metres = 1000 * great_circle_km(last["latitude"], last["longitude"], latitude, longitude)
-    reach = POSITION_ERROR_METRES + TOP_SPEED * micros_between(last["ts"], "ts") / MICROS
-    faults = {
+    """Per session, how many of its timed points show each fault, and how many show any.
+
+    The jump back from a spike is not counted again. In a `blended` session, neighbouring points may belong to
+    different runners, so its jumps and drops are unknown.
+    """
+    points = materialize_large(points.select(*_MEASURES), "measures")
+    fix, last_fix, left_at = F.col("fix"), F.col("last_fix"), F.col("left_at")
+    alone = {
         "no_pulse": F.col("heart_rate") == 0,
         "pulse_spikes": F.col("heart_rate") > TOP_HEART_RATE,
-        "lost_fixes": (latitude == 0) & (longitude == 0),
-        "position_jumps": located & (metres > reach),
-        "distance_drops": F.col("distance") < F.col("last_distance"),
+        "lost_fixes": (F.col("latitude") == 0) & (F.col("longitude") == 0),
     }
-    return steps.rows.groupBy("session_id").agg(
+    jumped = _out_of_reach(last_fix, fix, micros_between(last_fix["ts"], "ts"))
+    away = micros_between(left_at["ts"], "ts")
+    came_back = (away <= PRESENCE_SECONDS * MICROS) & ~_out_of_reach(left_at, fix, away)
+    dropped = F.col("distance") < F.col("last_distance")
+    suspects = (
+        OrderedRows.of(points.withColumn("fix", _fix()), ["session_id"], ["ts", "point_id"])
+        .running(last_fix=previous(fix), last_distance=previous(F.col("distance")))
+        .where(any_of([*alone.values(), jumped, dropped]))
+        .stored()
+        .running(left_at=previous(F.when(jumped, last_fix)))
+    )
+    stepwise = {"position_jumps": jumped & ~came_back.eqNullSafe(True), "distance_drops": dropped}
+    counts = suspects.rows.groupBy("session_id").agg(
+        F.count_if(any_of(alone.values())).alias("faulty_alone"),
+        F.count_if(any_of((alone | stepwise).values())).alias("faulty"),
+        *(F.count_if(fault).alias(name) for name, fault in (alone | stepwise).items()),
+    )
+    blended = F.col("blended")
+    return _run_evidence(points).join(counts, "session_id", "left").fillna(0).select(
+        "session_id",
+        "points",
+        F.when(blended, F.col("faulty_alone")).otherwise(F.col("faulty")).alias("faulty_points"),
+        *alone,
+        *(F.when(~blended, F.col(name)).alias(name) for name in stepwise),
+        blended,
+    )
+
+
+def _fix() -> Column:
+    return F.when(is_fix(F.col("latitude"), F.col("longitude")), F.struct("latitude", "longitude", "ts"))
+
+
+def _out_of_reach(start: Column, end: Column, micros: Column) -> Column:
+    metres = 1000 * great_circle_km(start["latitude"], start["longitude"], end["latitude"], end["longitude"])
+    return metres > POSITION_ERROR_METRES + TOP_SPEED * micros / MICROS
+
+
+def _run_evidence(points: DataFrame) -> DataFrame:
+    sessions = _restarts(points).join(_overlaps(points), "session_id", "left").fillna(0, ["overlaps"])
+    return sessions.withColumn("blended", F.col("restarts") + F.col("overlaps") > 0)
+
+
+def _restarts(points: DataFrame) -> DataFrame:
+    """A distance of 0 is a sensor's fault as often as a start, so only positive ones are compared."""
+    covered = F.when(F.col("distance") > 0, F.struct("ts", "distance"))
+    minutes = points.groupBy("session_id", period_number("ts", rules.PAUSE_SECONDS).alias("minute")).agg(
         F.count("*").alias("points"),
-        F.count_if(any_of(faults.values())).alias("faulty_points"),
-        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.min(covered).alias("opening"),
+        F.max(covered).alias("closing"),
+    )
+    # However many points a session has, this window holds one row of it per minute.
+    earlier = Window.partitionBy("session_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    after_pause = micros_between("before.ts", "opening.ts") > rules.PAUSE_SECONDS * MICROS
+    return (
+        minutes.withColumn("before", F.last("closing", ignorenulls=True).over(earlier))
+        .groupBy("session_id")
+        .agg(
+            F.sum("points").alias("points"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.count_if(after_pause & (F.col("opening.distance") < F.col("before.distance") / 2)).alias("restarts"),
+        )
+    )
+
+
+def _overlaps(points: DataFrame) -> DataFrame:
+    """Presences overlap if together they last longer than the time that they span."""
+    cell = F.struct(*(F.floor(F.col(name) * PRESENCE_CELLS_PER_DEGREE) for name in ("latitude", "longitude")))
+    presences = (
+        points.where(_fix().isNotNull())
+        .groupBy("session_id", period_number("ts", PRESENCE_SECONDS).alias("period"), cell)
+        .agg(
+            F.count_distinct("ts").alias("instants"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.min("latitude").alias("latitude"),
+            F.min("longitude").alias("longitude"),
+        )
+        .where(F.col("instants") >= PRESENCE_INSTANTS)
     )
+    span = micros_between(F.min("first_ts"), F.max("last_ts"))
+    axes = (F.struct("latitude", "longitude"), F.struct("longitude", "latitude"))
+    distant = any_of(_out_of_reach(F.min(place), F.max(place), span) for place in axes)
+    at_once = F.sum(micros_between("first_ts", "last_ts")) > span
+    periods = presences.groupBy("session_id", "period").agg((distant & at_once).alias("overlaps"))
+    return periods.groupBy("session_id").agg(F.count_if("overlaps").alias("overlaps"))

@@ -140,17 +140,6 @@ def run_statuses(runs: DataFrame, gap_seconds: int = rules.RUN_GAP_SECONDS) -> D
     )
 
 
-def reused_ids(runs: DataFrame) -> DataFrame:
-    """The session ids that hold more than one of these runs, so that their summaries blend them."""
-    sessions = runs.groupBy("session_id").agg(
-        F.count("*").alias("runs"),
-        F.sum("points_count").alias("points"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-    )
-    return sessions.where(F.col("runs") > 1)
-
-
 def by_place_and_month(points: DataFrame) -> DataFrame:
     """Totals of the sessions named after each place, by the month in which they began."""
     sessions = points.groupBy("session_id").agg(

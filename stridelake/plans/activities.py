@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.geo import pair_member
 from stridelake.jobs.ingestion import SessionRegister
 from stridelake.operators.activities import newest_activities, weekly_volume
+from stridelake.operators.efforts import fastest_efforts, with_records
 from stridelake.operators.hourly import hour_change_readings, sample_conditions
 from stridelake.operators.places import with_nearest_place
 from stridelake.operators.recordings import explode_samples, first_points, ingestion_status
@@ -112,3 +113,12 @@ def hour_change_events(spark: SparkSession, folder: str) -> DataFrame:
     conditions.
     """
     return hour_change_readings(inputs.recordings(spark, folder), inputs.days(spark, folder))
+
+
+def best_efforts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each activity's fastest 1, 5 and 10 kilometres, wherever they begin, and which of them set a record.
+
+    An effort is a `personal_record` if it is faster than all that the athlete had run over that distance before.
+    """
+    efforts = fastest_efforts(explode_samples(inputs.recordings(spark, folder)))
+    return with_records(efforts, inputs.headers(spark, folder))

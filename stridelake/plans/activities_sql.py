@@ -109,3 +109,20 @@ FROM changes
 UNION ALL
 SELECT activity_id, sample_no, 'airquality', ts, NULL, NULL, aqi FROM changes
 """
+
+BEST_EFFORTS = f"""
+WITH kept AS (
+    SELECT * FROM ({EXPLODE_POINTS}) WHERE ts IS NOT NULL AND distance IS NOT NULL
+    WINDOW so_far AS (PARTITION BY activity_id ORDER BY sample_no)
+    QUALIFY ts = max(ts) OVER so_far AND distance = max(distance) OVER so_far),
+best AS (
+    SELECT a.activity_id, target_m, a.sample_no AS start_sample_no, a.ts AS start_ts,
+        (epoch_us(b.ts) - epoch_us(a.ts)) // {SECOND} AS seconds
+    FROM kept a JOIN kept b ON b.activity_id = a.activity_id AND b.ts > a.ts
+    JOIN (VALUES (1000), (5000), (10000)) targets(target_m) ON b.distance >= a.distance + target_m
+    QUALIFY row_number() OVER (PARTITION BY a.activity_id, target_m ORDER BY seconds, a.sample_no) = 1)
+SELECT activity_id, target_m, athlete_id, start_sample_no, start_ts, seconds,
+    coalesce(seconds < min(seconds) OVER (PARTITION BY athlete_id, target_m ORDER BY start_ts, activity_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS personal_record
+FROM best JOIN {HEADERS} h ON h.id = activity_id
+"""

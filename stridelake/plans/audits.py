@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.operators.audits import arrival_lags, field_usage, point_quality, unusable_messages
 from stridelake.operators.decoding import decode_messages
 from stridelake.operators.environment import daily_coverage
-from stridelake.operators.points import clean, session_points, timed
-from stridelake.operators.sensors import count_faults
+from stridelake.operators.points import clean, session_points, timed, with_event_time
+from stridelake.operators.sensors import count_faults, reused_ids
 from stridelake.operators.sketches import active_sessions, sending_lag_percentiles
-from stridelake.operators.summaries import reused_ids, run_totals
 from stridelake.plans import inputs
 from stridelake.sources.tables import read_table
 
@@ -22,7 +21,10 @@ def point_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_fault_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per session, the impossible heart rates, positions and distances that can cause false alerts."""
+    """Per session, the impossible heart rates, positions and distances that can cause false alerts.
+
+    A spike counts once. Sessions that blend several runs are marked, and their jumps and drops are left open.
+    """
     return count_faults(session_points(inputs.points(spark, folder)))
 
 
@@ -32,13 +34,19 @@ def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reading_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day and condition, the points that are scored under a default or an outdated reading."""
-    return daily_coverage(timed(clean(inputs.points(spark, folder))), inputs.readings(spark, folder))
+    """Per day and condition, the points that are scored under a default or an outdated reading.
+
+    They are counted twice: as live scoring meets the readings, by arrival, and as a backfill does, by event time.
+    """
+    return daily_coverage(with_event_time(clean(inputs.points(spark, folder))), inputs.readings(spark, folder))
 
 
 def reused_session_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The session ids under which several runs were sent, as happens when a sender's counter is reset."""
-    return reused_ids(run_totals(session_points(inputs.points(spark, folder))))
+    """The session ids under which several runs were sent, as happens when a sender's counter is reset.
+
+    The evidence is a distance that starts anew after a pause, or fixes from two distant places at once.
+    """
+    return reused_ids(session_points(inputs.points(spark, folder)))
 
 
 def wire_field_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,8 @@ from stridelake.plans.inputs_sql import (
     SECOND,
     SESSION_POINTS,
     date_of,
-    great_circle,
 )
-from stridelake.plans.live_sql import STREAM_RUN_SEGMENTS
+from stridelake.schemas import CONDITIONS
 
 POINT_QUALITY_REPORT = f"""
 SELECT {date_of("arrival")} AS arrival_date, count(*) AS points,
@@ -29,52 +28,31 @@ FROM (
 GROUP BY ALL
 """
 
-SENSOR_FAULT_REPORT = f"""
-WITH placed AS (
-    SELECT *, CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL AND (latitude <> 0 OR longitude <> 0)
-        THEN struct_pack(us, latitude, longitude) END AS fix
-    FROM {SESSION_POINTS}),
-steps AS (
-    SELECT *, lag(fix IGNORE NULLS) OVER run AS was, lag(distance IGNORE NULLS) OVER run AS last_distance
-    FROM placed WINDOW run AS (PARTITION BY session_id ORDER BY us, point_id)),
-faults AS (
-    SELECT session_id, heart_rate = 0 AS flat, heart_rate > 220 AS spike, latitude = 0 AND longitude = 0 AS lost,
-        1000 * {great_circle("was.latitude", "was.longitude", "fix.latitude", "fix.longitude")}
-            > 100 + (fix.us - was.us) / {SECOND} * 12.5 AS jump,
-        distance < last_distance AS fell
-    FROM steps)
-SELECT session_id, count(*) AS points, count(*) FILTER (flat OR spike OR lost OR jump OR fell) AS faulty_points,
-    count(*) FILTER (flat) AS no_pulse, count(*) FILTER (spike) AS pulse_spikes, count(*) FILTER (lost) AS lost_fixes,
-    count(*) FILTER (jump) AS position_jumps, count(*) FILTER (fell) AS distance_drops
-FROM faults GROUP BY session_id
-"""
-
 REJECTED_MESSAGES = f"""
 SELECT message_id, make_timestamp(epoch_us(m.received_at)) AS received_at, topic, session_id,
     CASE WHEN topic NOT IN ('running-live-data', 'weatherdata', 'airquality') THEN 'unknown_topic'
         WHEN coalesce(session_id, timestamp, ingestion_timestamp) IS NULL AND coalesce(latitude, longitude,
             elevation, heart_rate, cadence, distance, temperature, humidity, aqi) IS NULL THEN 'unreadable'
-        WHEN topic <> 'running-live-data' THEN if(coalesce(temperature, humidity, aqi) IS NULL, 'no_reading', NULL)
+        WHEN topic <> 'running-live-data' THEN CASE WHEN coalesce(temperature, humidity, aqi) IS NULL THEN 'no_reading'
+            WHEN session_id IS NULL THEN 'no_session' END
         WHEN heart_rate IS NULL THEN 'no_heart_rate' WHEN latitude IS NULL THEN 'no_latitude'
         WHEN longitude IS NULL THEN 'no_longitude' WHEN timestamp IS NULL THEN 'no_timestamp' END AS reason
 FROM ({DECODE_EVENTS}) JOIN topic_messages m USING (message_id, topic) WHERE reason IS NOT NULL
 """
 
-READING_COVERAGE = f"""
-SELECT {date_of("us")} AS event_date, condition, count(*) AS points, count(*) FILTER (read_us IS NULL) AS defaulted,
-    count(*) FILTER (us - read_us >= {HOUR}) AS stale
-FROM (
-    SELECT p.us, unnest(['temperature', 'humidity', 'aqi']) AS condition,
-        unnest([max(r.us) FILTER (temperature IS NOT NULL), max(r.us) FILTER (humidity IS NOT NULL),
-            max(r.us) FILTER (aqi IS NOT NULL)]) AS read_us
-    FROM {COMPLETE} p LEFT JOIN {READINGS} r ON r.session_id = p.session_id AND r.us <= p.us
-    WHERE p.us IS NOT NULL GROUP BY point_id, p.us)
-GROUP BY ALL
-"""
 
-REUSED_SESSION_IDS = f"""
-SELECT session_id, count(*) AS runs, sum(points)::BIGINT AS points, min(start_ts) AS first_ts, max(end_ts) AS last_ts
-FROM ({STREAM_RUN_SEGMENTS}) GROUP BY session_id HAVING count(*) > 1
+def _ages(matched_by: str, clock: str) -> str:
+    ages = ", ".join(f"p.{clock} - max(r.{clock}) FILTER ({name} IS NOT NULL)" for name in CONDITIONS)
+    return f"""
+    SELECT p.us, '{matched_by}' AS matched_by, unnest({list(CONDITIONS)}) AS condition, unnest([{ages}]) AS age
+    FROM {COMPLETE} p LEFT JOIN {READINGS} r ON r.session_id = p.session_id AND r.{clock} <= p.{clock}
+    GROUP BY point_id, p.us, p.arrival"""
+
+
+READING_COVERAGE = f"""
+SELECT {date_of("us")} AS event_date, matched_by, condition, count(*) AS points,
+    count(*) FILTER (age IS NULL) AS defaulted, count(*) FILTER (age >= {HOUR}) AS stale
+FROM ({_ages("arrival", "arrival")} UNION ALL {_ages("event_time", "us")}) GROUP BY ALL
 """
 
 WIRE_FIELD_AUDIT = f"""

@@ -1,5 +1,7 @@
 """The live and the history dashboard, computed from the points table. Now is the last arrival."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from stridelake.operators.points import last_arrival, session_points
 from stridelake.operators.summaries import as_records, by_place_and_month, summarize
 from stridelake.plans import inputs
 from stridelake.scratch import new_folder
+from stridelake.streaming.sessions import summary_table
+
+FIRST_QUARTER = trends.Selection(since=datetime(2025, 1, 1, tzinfo=UTC), until=datetime(2025, 4, 1, tzinfo=UTC))
 
 
 def _point_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,6 +120,20 @@ def history_dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
     return trends.headlines(summarize(points), last_arrival(points))
 
 
+def history_selection_job(spark: SparkSession, folder: str, selection: trends.Selection = FIRST_QUARTER) -> DataFrame:
+    """Store the summaries, and serve the trend and headlines of a range for all sessions and for each alone.
+
+    The range is the first quarter of 2025 unless another is chosen. Every choice has a row for each 30-day bucket
+    that overlaps it, empty or not.
+    """
+    table = summary_table(spark, new_folder(spark, "summaries"))
+    table.add(as_records(session_summary(spark, folder)), "archive")
+    singly = trends.trend_with_headlines(table.read(), selection, each_session=True)
+    if selection.session_id is not None:
+        return singly
+    return trends.trend_with_headlines(table.read(), selection).unionByName(singly)
+
+
 def session_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 1,000 session ids for the session picker."""
     return trends.session_choices(inputs.points(spark, folder))

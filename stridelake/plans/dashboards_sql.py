@@ -119,6 +119,26 @@ FROM (VALUES ('all', 'avg_hr'), ('all', 'avg_cadence'), ('last_30_days', 'avg_hr
 LEFT JOIN buckets USING (time_range, measure) GROUP BY time_range, measure
 """
 
+_SINCE, _UNTIL = (f"epoch_us(TIMESTAMP '{day}')" for day in ("2025-01-01", "2025-04-01"))
+
+HISTORY_SELECTION_JOB = f"""
+WITH chosen AS (
+    SELECT *, {_BUCKET} AS bucket FROM ({SESSION_SUMMARY}) WHERE epoch_us(last_ts) BETWEEN {_SINCE} AND {_UNTIL}),
+shown AS (
+    SELECT *, unnest(generate_series({floor_to(_SINCE, 30 * DAY)}, {_UNTIL}, {30 * DAY})) AS bucket
+    FROM (SELECT 'session' AS scope, session_id FROM chosen UNION ALL SELECT 'all', NULL)),
+trend AS (
+    SELECT scope, s.session_id, make_timestamp(s.bucket) AS bucket_start, count(c.session_id) AS sessions,
+        avg(avg_hr) AS mean_hr, avg(avg_cadence) AS mean_cadence
+    FROM shown s LEFT JOIN chosen c ON c.bucket = s.bucket AND (scope = 'all' OR c.session_id = s.session_id)
+    GROUP BY ALL)
+SELECT *, {heart_rate_band("round(headline_hr, 9)")} AS hr_band,
+    {cadence_band("round(headline_cadence, 9)")} AS cadence_band
+FROM (
+    SELECT *, avg(mean_hr) OVER choice AS headline_hr, avg(mean_cadence) OVER choice AS headline_cadence
+    FROM trend WINDOW choice AS (PARTITION BY scope, session_id))
+"""
+
 SESSION_TERMS = """
 SELECT session_id, (row_number() OVER (ORDER BY session_id))::INT AS list_no
 FROM (SELECT DISTINCT session_id FROM run_points WHERE session_id IS NOT NULL) QUALIFY list_no <= 1000

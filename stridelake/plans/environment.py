@@ -62,7 +62,6 @@ def late_reading_backfill(spark: SparkSession, folder: str) -> DataFrame:
     stored and the right conditions.
     """
     output = new_folder(spark, "history")
-    readings = inputs.readings(spark, folder)
-    load_archive(inputs.points(spark, folder), "archive", output, NO_MODEL, readings)
-    corrections = backfill(spark, output, readings, NO_MODEL)
+    load_archive(inputs.points(spark, folder), "archive", output, NO_MODEL, inputs.readings(spark, folder))
+    corrections = backfill(spark, output)
     return corrections.select("point_id", "session_id", "ts", *(f"old_{name}" for name in CONDITIONS), *CONDITIONS)

@@ -5,16 +5,25 @@ from pyspark.sql import functions as F
 
 from stridelake import rules
 from stridelake.operators import points
-from stridelake.operators.decoding import decode_messages
+from stridelake.operators.decoding import decode_messages, decode_topics
 from stridelake.operators.events import event_log
-from stridelake.operators.routing import normalize_events, routed_fields, to_messages
+from stridelake.operators.routing import normalize_events, passed_fields, routed_fields, to_messages
 from stridelake.plans import inputs
+from stridelake.schemas import POINT
 from stridelake.sources.tables import read_table, stream_table
 from stridelake.sources.topics import FolderTopics
+from stridelake.streaming.repair import quarantine, run_repair
 from stridelake.streaming.routing import start_routing
 from stridelake.streaming.runtime import Deployment, run
 
 
+def _routed(spark: SparkSession, folder: str) -> DataFrame:
+    deployment = Deployment.one_off(spark, "routing")
+    topics = FolderTopics(f"{deployment.output}/topics")
+    run(start_routing(stream_table(spark, folder, "wire_events"), topics, deployment))
+    return topics.read(spark)
+
+
 def normalize_points(spark: SparkSession, folder: str) -> DataFrame:
     """The point events under their long field names, with numbers converted."""
     return normalize_events(read_table(spark, folder, "wire_events"), rules.POINT_EVENT)
@@ -42,10 +51,29 @@ def event_routing_job(spark: SparkSession, folder: str) -> DataFrame:
     No event is lost: one of an unknown kind, or one that is no JSON object, goes to the point topic as it was
     sent.
     """
-    deployment = Deployment.one_off(spark, "routing")
-    topics = FolderTopics(f"{deployment.output}/topics")
-    run(start_routing(stream_table(spark, folder, "wire_events"), topics, deployment))
-    return routed_fields(topics.read(spark))
+    return routed_fields(_routed(spark, folder))
+
+
+def routed_other_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Route the raw events, and list every field that reached a topic without being renamed or converted.
+
+    Senders add fields of their own, such as a device or a lap. Consumers get them with name, type and value as sent.
+    """
+    return passed_fields(_routed(spark, folder))
+
+
+def message_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair and resend the point messages that live scoring passed over, and quarantine the hopeless ones.
+
+    Short field names and numbers sent as text can be repaired; a missing value is never guessed. One row per
+    rejected message, with the point as it was resent.
+    """
+    deployment = Deployment.one_off(spark, "repair")
+    resent = FolderTopics(f"{deployment.output}/topics")
+    run_repair(stream_table(spark, folder, "topic_messages"), resent, deployment)
+    repaired = decode_topics(resent.read(spark), rules.POINT_TOPIC).withColumn("outcome", F.lit("repaired"))
+    held = quarantine(spark, deployment.output).read().withColumn("outcome", F.lit("quarantined"))
+    return repaired.unionByName(held, allowMissingColumns=True).select("message_id", "outcome", *POINT)
 
 
 def decode_events(spark: SparkSession, folder: str) -> DataFrame:

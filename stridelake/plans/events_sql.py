@@ -38,14 +38,13 @@ WIRE = f"""(
     FROM (SELECT event_id, make_timestamp(epoch_us(received_at)) AS received_at, {json_object("body")} AS j
         FROM wire_events))"""
 
-NORMALIZE_POINTS = f"""
-SELECT event_id, received_at, {_converted("lat", "latitude")} AS latitude,
+_NORMALIZED_POINT = f"""{_converted("lat", "latitude")} AS latitude,
     {_converted("lon", "longitude")} AS longitude, {_converted("ele", "elevation")} AS elevation,
-    coalesce({_text("time")}, {_text("timestamp")}) AS timestamp, session_id,
+    coalesce({_text("time")}, {_text("timestamp")}) AS timestamp, {_text("session_id")} AS session_id,
     {_text("ingestion_timestamp")} AS ingestion_timestamp, {_truncated("hr", "heart_rate")} AS heart_rate,
-    {_truncated("cad", "cadence")} AS cadence, {_converted("dist", "distance")} AS distance
-FROM {WIRE} WHERE stream_type = 'run'
-"""
+    {_truncated("cad", "cadence")} AS cadence, {_converted("dist", "distance")} AS distance"""
+
+NORMALIZE_POINTS = f"SELECT event_id, received_at, {_NORMALIZED_POINT} FROM {WIRE} WHERE stream_type = 'run'"
 
 NORMALIZE_WEATHER = f"""
 SELECT event_id, received_at, session_id, coalesce({_text("time")}, {_text("timestamp")}) AS timestamp,
@@ -73,10 +72,12 @@ LEFT JOIN ({NORMALIZE_WEATHER}) w USING (event_id)
 LEFT JOIN ({NORMALIZE_AIR}) a USING (event_id)
 """
 
-DECODE_EVENTS = f"""
-WITH messages AS (
+_MESSAGES = f"""(
     SELECT message_id, topic, {json_object("body")} AS j
-    FROM (SELECT *, try(decode(value)) AS body FROM topic_messages))
+    FROM (SELECT *, try(decode(value)) AS body FROM topic_messages))"""
+
+DECODE_EVENTS = f"""
+WITH messages AS {_MESSAGES}
 SELECT message_id, topic, {_double("latitude")} AS latitude, {_double("longitude")} AS longitude,
     {_double("elevation")} AS elevation, {_text("timestamp")} AS timestamp, {_text("session_id")} AS session_id,
     {_text("ingestion_timestamp")} AS ingestion_timestamp, {_integer("heart_rate")} AS heart_rate,
@@ -94,6 +95,13 @@ UNION ALL BY NAME
 SELECT message_id, topic FROM messages WHERE topic NOT IN ('running-live-data', 'weatherdata', 'airquality')
 """
 
+MESSAGE_REPAIR_JOB = f"""
+WITH rejected AS (SELECT message_id FROM ({DECODE_EVENTS}) WHERE topic = 'running-live-data' AND NOT {IS_COMPLETE}),
+repaired AS (SELECT * FROM (SELECT message_id, {_NORMALIZED_POINT} FROM {_MESSAGES}) WHERE {IS_COMPLETE})
+SELECT message_id, if(heart_rate IS NULL, 'quarantined', 'repaired') AS outcome, {POINT_FIELDS}
+FROM rejected LEFT JOIN repaired USING (message_id)
+"""
+
 DROP_INCOMPLETE = f"SELECT point_id, {POINT_FIELDS} FROM run_points WHERE {IS_COMPLETE}"
 
 FILL_POINT_DEFAULTS = f"SELECT point_id, {POINT_FIELDS} FROM (SELECT {FILLED} FROM run_points)"

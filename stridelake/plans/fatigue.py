@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.functions.measures import fatigue_status
-from stridelake.jobs.history import load_archive
+from stridelake.jobs.history import load_archive, load_months
+from stridelake.jobs.upkeep import compact_history
 from stridelake.operators import alerts
 from stridelake.operators.environment import enrich_by_event_time
 from stridelake.operators.fatigue import ELEVATION_RULE, NO_MODEL, by_conditions, episodes, session_report
@@ -34,6 +35,17 @@ def fatigue_score(spark: SparkSession, folder: str) -> DataFrame:
     return History(spark, output).read().select("point_id", "session_id", "timestamp", "heart_rate", *SCORES, status)
 
 
+def history_compaction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the points to a history month by month, then merge the small files of each event date.
+
+    Late points join old dates, which so gather a file from many loads. One row per date, with its points and its
+    files before and after; points without a readable time have a null date.
+    """
+    output = new_folder(spark, "history")
+    load_months(inputs.points(spark, folder), output, ELEVATION_RULE)
+    return compact_history(spark, output)
+
+
 def fallback_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """The scores that complete points get while there is no model."""
     return NO_MODEL.score(clean(inputs.points(spark, folder))).select("point_id", "heart_rate", *SCORES)

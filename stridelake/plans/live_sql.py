@@ -44,12 +44,6 @@ FROM points JOIN (
 
 LIVE_EFFICIENCY_JOB = f"SELECT * EXCLUDE (points) FROM ({sliding_windows(SESSION_MESSAGES)})"
 
-EFFICIENCY_REVISION_LOG = f"""
-SELECT 0::BIGINT AS revision, session_id, window_start, window_end, efficiency_factor
-FROM ({LIVE_EFFICIENCY_JOB}) WHERE efficiency_factor IS NOT NULL
-ORDER BY window_start DESC, session_id DESC LIMIT 100
-"""
-
 SESSION_SUMMARY_JOB = summary_records(_POINT_MESSAGES)
 
 FATIGUE_ALERT_JOB = CRITICAL_ALERTS
