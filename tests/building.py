@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stridelake.schemas import POINT, TABLES, ddl
+from stridelake.sources.topics import FolderTopics
 
 _ZERO = datetime(2025, 3, 1, 8)
 
@@ -62,6 +63,11 @@ def deliver(folder: Path, table: str, rows: Iterable[dict]) -> Path:
     return draft.rename(draft.with_name(f"part{draft.name}.parquet"))
 
 
+def publish(folder: Path, *messages: dict) -> FolderTopics:
+    """Add messages to topics in this folder."""
+    return FolderTopics(str(deliver(folder, "topic_messages", messages).parent))
+
+
 def in_arrival_order(rows: list[dict], table: str, deliveries: int) -> Iterator[list[dict]]:
     """A table cut into consecutive deliveries, also between rows that arrived at the same instant."""
     id_column = next(iter(TABLES[table]))

@@ -2,8 +2,7 @@
 
 import io
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -69,18 +68,3 @@ def physical_plan(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
-
-
-@contextmanager
-def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[SparkSession]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield spark
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -8,17 +8,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stridelake import limits
-from stridelake.session import build_session
+from stridelake.session import build_session, configured
 from stridelake.streaming.runtime import Deployment
 from tests.awkward import awkward_tables, write_tables
-from tests.comparing import with_settings
 
 # Limits so low that a few hundred rows take the paths meant for large data, in a zone with summer time.
 _STRAIN = {
     limits.SMALL_INPUT_BYTES.key: "0",
     limits.MIN_SLICE_ROWS.key: "1",
     limits.MAX_BROADCAST_ROWS.key: "0",
-    limits.MAX_FILTER_KEYS.key: "0",
     limits.MAX_TASK_EDGES.key: "40",
     "spark.sql.session.timeZone": "America/St_Johns",
 }
@@ -40,7 +38,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def strained(spark: SparkSession) -> Iterator[SparkSession]:
     """The session, set to split every frequent key, to broadcast no lookup and to run outside UTC."""
-    with with_settings(spark, _STRAIN):
+    with configured(spark, _STRAIN):
         yield spark
 
 
@@ -52,6 +50,8 @@ def deployment(tmp_path: Path) -> Deployment:
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake import cli, commands
+from stridelake import cli, commands, rules
+from stridelake.jobs.training import train
 from stridelake.plans.index import public_functions
 from stridelake.scratch import new_folder
 from stridelake.sources.tables import read_table
 from stridelake.sources.training_file import write_training_csv
-from tests.building import deliver, land_activities, point
+from tests.building import deliver, land, land_activities, message, point, point_message, publish, time_text
 from tests.comparing import assert_rows
 
 ONCE = "--output {home}/output --progress {home}/progress --once"
@@ -102,17 +103,88 @@ def test_further_readers_of_the_topics(after_live, shell, command, view, rows):
 def test_from_payloads_to_the_history_in_two_runs(shell):
     for activity, heart_rate in ((1, 100), (2, 150)):
         land_activities(shell.home / "landing", activity, heart_rate=heart_rate)
-        sessions = shell.result("ingest-to-history --landing {home}/landing --output {home}/out --progress {home}/done")
+        folders = "--landing {home}/landing --output {home}/out --progress {home}/done"
+        sessions = shell.result(f"ingest-to-history {folders} --scorer elevation-rule")
     figures = sessions.select("session_id", "scored_points", "flagged_points", "max_temperature")
     assert_rows(figures, [("corsa_lido_1", 12, 0, 31.5), ("corsa_lido_2", 12, 12, 31.5)])
-    assert_rows(shell.result("show fired_alerts --output {home}/out").select("flagged_points"), [(10,)])
+    for view in ("fired_alerts", "live_alerts"):
+        assert_rows(shell.result(f"show {view} --output {{home}}/out").select("flagged_points"), [(10,)])
+
+
+def send(shell: Shell, *events: dict, then: str) -> None:
+    land(shell.home, events=list(events))
+    shell.run("route --events {home}/events --topics {home}/topics --progress {home}/progress --once")
+    shell.run(f"{then} {TOPICS_AND_MODEL} {ONCE}")
+
+
+def run_event(session: str, second: int) -> dict:
+    sent = {"stream_type": "run", "session_id": session, "event_no": second, "time": time_text(second)}
+    return sent | {"lat": 37.5, "lon": 15.0, "hr": 150}
+
+
+def weather_event(session: str, second: int, temperature: float) -> dict:
+    return {"stream_type": "weather", "session_id": session, "time": time_text(second), "temp": temperature}
+
+
+def test_a_backfill_after_resent_lines_adds_no_row_and_flags_no_fallback_point(shell):
+    send(shell, *(run_event(session, second) for session in "aab" for second in (1, 2)), then="score")
+    send(shell, weather_event("a", 2, 30), then="score")
+    assert shell.result("backfill --output {home}/output").count() == 2
+    history = shell.result("show scored_messages --output {home}/output")
+    assert history.select("message_id").distinct().count() == 6
+    scores = history.groupBy("session_id", "temperature", "expected_hr", "fatigue_alert").count()
+    assert_rows(scores, [("a", 20.0, 150.0, False, 2), ("a", 30.0, 150.0, False, 2), ("b", 20.0, 150.0, False, 2)])
+
+
+def test_shared_conditions_survive_a_backfill_and_a_rescore(spark, shell, awkward_folder):
+    send(shell, weather_event("a", 0, 30), then="score-shared")
+    send(shell, run_event("a", 1), run_event("silent", 1), run_event("late", 1), then="score-shared")
+    send(shell, weather_event("late", 0, 12), then="score-shared")
+    train(read_table(spark, awkward_folder, "historical_runs"), str(shell.home / "model"))
+    for command in ("backfill", "rescore --model {home}/model"):
+        shell.run(f"{command} --output {{home}}/output")
+        history = shell.result("show scored_messages --output {home}/output")
+        assert_rows(history.select("session_id", "temperature"), [("a", 30.0), ("silent", 30.0), ("late", 12.0)])
+
+
+def test_repairing_twice_resends_and_quarantines_once(shell):
+    short = message(2, rules.POINT_TOPIC, session_id="a", lat="37.5", lon=15, hr=150.9, time="soon", lap=3)
+    topics = publish(shell.home, point_message(1, 0), short, hopeless := point_message(3, 0, heart_rate="n/a"))
+    for _ in range(2):
+        shell.run(f"repair --topics {topics.path} --resend-to {{home}}/topics {ONCE}")
+    held = shell.result("show quarantined --output {home}/output")
+    assert_rows(held.select("message_id", "value", "reason"), [(3, hopeless["value"], "no_heart_rate")])
+    shell.run(f"score {TOPICS_AND_MODEL} {ONCE}")
+    scored = shell.result("show scored_messages --output {home}/output")
+    assert_rows(scored.select("message_id", "latitude", "heart_rate"), [(2, 37.5, 150)])
+    with pytest.raises(ValueError, match="one writer"):
+        shell.run(f"repair --topics {topics.path} --resend-to {topics.path} {ONCE}")
+
+
+def test_the_history_views_take_a_session_and_a_range(shell):
+    runs = [("a", 0, 100), ("b", 60, 170), ("c", 40 * 86_400, 120)]
+    points = [point_message(n, second, session_id=name, heart_rate=pulse) for n, (name, second, pulse) in enumerate(runs)]
+    shell.run(f"live --topics {publish(shell.home, *points).path} --model {{home}}/model {ONCE}")
+
+    def shown(view: str, choice: str, *columns: str) -> DataFrame:
+        return shell.result(f"show {view} --output {{home}}/output {choice}").select(*columns)
+
+    assert_rows(shown("trend", "--session-id b", "sessions", "mean_hr"), [(1, 170.0)])
+    until_a = f"--since 2025-01-15 --until {time_text(0)}"
+    assert_rows(shown("trend", until_a, "sessions", "mean_hr"), [(0, None), (1, 100.0)])
+    headlines = shown("headlines", "--session-id b --until 2025-03-02", "measure", "headline", "band")
+    assert_rows(headlines, [("avg_hr", 170.0, "red"), ("avg_cadence", 160.0, "yellow")] * 2)
+    assert_rows(shown("history_panel", "--since 2025-03-01", "mean_hr", "headline_hr"), [(135.0, 127.5), (120.0, 127.5)])
+    with pytest.raises(ValueError, match="takes no session"):
+        shown("tracking", "--session-id b")
+    assert_rows(shell.result("compact --output {home}/output").select("points", "files_after"), [(2, 1), (1, 1)])
 
 
 def test_train_validate_and_rescore(spark, shell, sample_folder, capsys):
     write_training_csv(read_table(spark, sample_folder, "historical_runs"), str(shell.home / "runs"))
     shell.run("train --training-file {home}/runs --model {home}/model")
     error = dict(shell.result("validate --model {home}/model").collect())["rmse"]
-    shell.run(f"load-archive --tables {sample_folder} --label archive --output {{home}}/output")
+    shell.run(f"load-archive --tables {sample_folder} --label archive --output {{home}}/output --scorer elevation-rule")
     shell.run("rescore --output {home}/output --model {home}/model")
     history = shell.result("show scored_messages --output {home}/output")
     assert_rows(history.select("fatigue_threshold").distinct(), [(round(error, 2),)])

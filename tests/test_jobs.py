@@ -11,6 +11,7 @@ from stridelake.jobs.history import backfill, load_archive
 from stridelake.jobs.summaries import merge_load, merge_months, read_summaries
 from stridelake.operators.fatigue import ELEVATION_RULE
 from stridelake.plans import dashboards_sql, environment_sql, inputs
+from stridelake.sources.files import Folder
 from stridelake.sources.history import History
 from tests.building import at, frame, land, land_activities, point, time_text
 from tests.comparing import assert_rows, assert_same, run_sql
@@ -61,6 +62,15 @@ def test_an_interrupted_ingestion_is_completed_by_the_next(spark, tmp_path, monk
     assert_rows(events, [(5, "corsa_lido_1", 14), (2, "corsa_lido_2", 14)])
 
 
+def test_a_load_that_was_cut_off_while_being_published_is_neither_lost_nor_written_again(spark, tmp_path, monkeypatch):
+    landing, output = land_activities(tmp_path / "landing", 5), str(tmp_path / "output")
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Folder, "move_files")
+        ingestion.ingest(spark, landing, output)
+    ingestion.ingest(spark, landing, output)
+    assert_rows(ingestion.read_events(spark, output).groupBy("session_id").count(), [("corsa_lido_1", 14)])
+
+
 def test_summaries_merged_in_any_order_and_twice_equal_one_pass(spark, awkward_folder, tmp_path):
     points = inputs.points(spark, awkward_folder)
     for third in (2, 0, 1, 0):
@@ -87,11 +97,11 @@ def test_a_backfill_corrects_only_what_was_wrong_and_a_second_finds_nothing(spar
     output, readings = str(tmp_path), inputs.readings(spark, awkward_folder)
     load_archive(inputs.points(spark, awkward_folder), "archive", output, ELEVATION_RULE, readings)
     before = History(spark, output).read()
-    corrections = backfill(spark, output, readings, ELEVATION_RULE)
+    corrections = backfill(spark, output)
     after = History(spark, output).read()
 
     right = run_sql(f"FROM ({environment_sql.ENRICH_ASOF}) WHERE ts IS NOT NULL", awkward_folder)
     assert_same(after.dropna(subset="ts").select(*right.column_names), right)
     assert_same(*(history.join(corrections, "point_id", "left_anti") for history in (after, before)))
     assert not corrections.isEmpty()
-    assert backfill(spark, output, readings, ELEVATION_RULE).isEmpty()
+    assert backfill(spark, output).isEmpty()

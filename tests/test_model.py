@@ -17,7 +17,7 @@ from stridelake.model.features import labelled_rows, split_rows, split_sessions
 from stridelake.model.linear import linear_report
 from stridelake.model.releases import current_threshold, load_release, load_scorer, publish
 from stridelake.operators.fatigue import NO_MODEL
-from stridelake.plans import environment_sql, inputs, models
+from stridelake.plans import environment_sql, inputs, inputs_sql, models
 from stridelake.sources.history import History
 from stridelake.sources.tables import read_table, stream_table
 from stridelake.sources.training_file import write_training_csv
@@ -177,3 +177,35 @@ def test_the_linear_fit_has_the_least_squares(spark, awkward_folder, humidity):
     assert list(design @ pd.Series(terms)[design.columns]) == pytest.approx(list(best))
     assert terms["rmse"] == pytest.approx(root_mean_square(table.heart_rate - best))
     assert terms["r2"] == pytest.approx(1 - terms["rmse"] ** 2 / table.heart_rate.var(ddof=0))
+
+
+def test_the_split_plan_marks_the_rows_as_training_does(spark, awkward_folder, trained):
+    assert_rows(models.train_split(spark, awkward_folder).select("row_id", "split"), list(trained.split.items()))
+
+
+def test_the_validation_and_importance_plans_describe_the_trained_model(spark, awkward_folder, trained):
+    measures = dict(models.model_validation_job(spark, awkward_folder).collect())
+    errors = (trained.heart_rate - trained.prediction)[trained.split == "holdout"]
+    expected = len(errors), root_mean_square(errors), errors.abs().mean()
+    assert (measures["holdout_rows"], measures["rmse"], measures["mae"]) == pytest.approx(expected)
+    shares = dict(models.feature_importance(spark, awkward_folder).collect())
+    assert shares == pytest.approx({name: measures[f"importance_{name}"] for name in FEATURES})
+    assert sum(shares.values()) == pytest.approx(1) and max(shares, key=shares.get) == "cadence"
+
+
+def test_the_preview_plan_shows_held_out_rows_with_their_predictions(spark, awkward_folder, trained):
+    shown = models.prediction_preview(spark, awkward_folder).toPandas().set_index("row_id")
+    assert len(shown) == 20 and set(trained.split[shown.index]) == {"holdout"}
+    assert list(shown.predicted_heart_rate) == pytest.approx(list(trained.prediction[shown.index]), abs=0.0051)
+
+
+def test_the_rescoring_plan_scores_every_complete_point_with_the_model(spark, awkward_folder, model_folder):
+    rescored = models.history_rescore(spark, awkward_folder)
+    expected = load_scorer(spark, model_folder).score(inputs.enriched(spark, awkward_folder))
+    assert_same(rescored, expected.select(rescored.columns))
+
+
+def test_the_retraining_plan_uses_every_timed_point_with_a_pulse(spark, awkward_folder):
+    expected = f"SELECT session_id, count(*) AS points FROM {inputs_sql.SCORED} WHERE heart_rate > 0 GROUP BY ALL"
+    sessions = models.retrain_from_history(spark, awkward_folder)
+    assert_same(sessions.select("session_id", "points"), run_sql(expected, awkward_folder))

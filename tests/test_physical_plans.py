@@ -1,11 +1,15 @@
 """Properties of the physical plans that small tables would never reveal by being slow."""
 
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 import pytest
 
+from stridelake.plans import inputs
 from stridelake.plans.index import PLANS
-from tests.comparing import physical_plan, with_settings
+from stridelake.session import configured
+from tests.comparing import physical_plan
 
 
 def steps(plan: str, name: str) -> int:
@@ -31,7 +35,7 @@ def steps(plan: str, name: str) -> int:
     ],
 )
 def test_scans_and_shuffles(spark, sample_folder, name, scans, shuffles):
-    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(PLANS[name](spark, sample_folder))
     assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (scans, shuffles)
 
@@ -42,6 +46,20 @@ def test_no_cross_join_single_task_or_python_step(strained, awkward_folder, name
     assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan)
 
 
+@pytest.mark.parametrize("name", ["fatigue_episodes", "late_arrival_audit", "sensor_fault_report"])
+def test_with_a_hot_key_the_points_are_read_at_most_twice(strained, awkward, awkward_folder, monkeypatch, name):
+    rows_read, points = strained.sparkContext.accumulator(0), inputs.points(strained, awkward_folder)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(inputs, "points", lambda *_: points.mapInArrow(counted, points.schema))
+    assert PLANS[name](strained, awkward_folder).collect()
+    assert 0 < rows_read.value <= 2 * len(awkward["run_points"])
+
+
 def test_filters_and_columns_reach_the_files(spark, sample_folder):
     plan = physical_plan(PLANS["history_filter"](spark, sample_folder, session_id="corsa_lido_1"))
     assert "EqualTo(session_id,corsa_lido_1)" in plan

@@ -105,12 +105,17 @@ def test_routing_rewrites_known_events_and_passes_others_unchanged(spark):
     bodies = {
         '{"stream_type": "run", "hr": "151.9", "heart_rate": 1, "ingestion_timestamp": "then"}': (
             "running-live-data",
-            '{"stream_type":"run","ingestion_timestamp":"then","heart_rate":151}',
+            '{"heart_rate":151,"stream_type": "run",   "ingestion_timestamp": "then"}',
         ),
         '{"stream_type": "weather", "temp": "n/a", "temperature": 3, "hum": null, "humidity": 70}': (
             "weatherdata",
-            '{"stream_type":"weather","humidity":70.0}',
+            '{"humidity":70.0,"stream_type": "weather"}',
         ),
+        '{"stream_type": "airquality", "aqi": 7.9, "ingestion_timestamp": "then", "hr": "x", "by": {"aqi": null}}': (
+            "airquality",
+            '{"aqi":7,"stream_type": "airquality", "ingestion_timestamp": "then", "hr": "x", "by": {"aqi": null}}',
+        ),
+        '{"stream_type": "weather"},"x":1': ("running-live-data", '{"stream_type": "weather"},"x":1'),
         '{"stream_type": "Weather", "temp": 3}': ("running-live-data", '{"stream_type": "Weather", "temp": 3}'),
         '{"stream_type": "weather"': ("running-live-data", '{"stream_type": "weather"'),
     }
@@ -126,7 +131,7 @@ def test_sensor_faults_are_judged_against_the_last_good_value(spark):
         point(4, 3, latitude=37.51, heart_rate=221),
         point(5, 300, latitude=37.52),
     ]
-    assert_rows(count_faults(timed(spark, points)), [("a", 5, 3, 1, 1, 1, 1, 1)])
+    assert_rows(count_faults(timed(spark, points)), [("a", 5, 3, 1, 1, 1, 1, 1, False)])
 
 
 def test_error_measures(spark):

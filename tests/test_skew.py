@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from stridelake import limits
 from stridelake.operators.ordered import OrderedRows, greatest_before, latest, previous, row_count, running_sum
 from stridelake.operators.skew import HotKeys, lookup_join, salted_join, top_per_key
+from stridelake.session import configured
 from tests.building import frame
-from tests.comparing import assert_rows, assert_same, physical_plan, with_settings
+from tests.comparing import assert_rows, assert_same, physical_plan
 
 ROWS = 6000
 
@@ -34,7 +35,7 @@ def fixed_tasks(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "16",
     }
-    with with_settings(spark, settings):
+    with configured(spark, settings):
         yield
 
 
@@ -87,7 +88,7 @@ def test_no_task_joins_a_whole_hot_key(rows, fixed_tasks):
 @pytest.mark.parametrize(("limit", "broadcast"), [(2, True), (1, False)])
 def test_a_lookup_is_broadcast_only_up_to_the_limit(strained, rows, fixed_tasks, limit, broadcast):
     lookup = frame(strained, "key string", [("hot",), ("7",)])
-    with with_settings(strained, {limits.MAX_BROADCAST_ROWS.key: str(limit)}):
+    with configured(strained, {limits.MAX_BROADCAST_ROWS.key: str(limit)}):
         assert ("Broadcast" in physical_plan(lookup_join(rows, lookup, ["key"], "id"))) == broadcast
 
 

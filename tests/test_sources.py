@@ -7,9 +7,9 @@ import pytest
 from stridelake import rules
 from stridelake.sources.payloads import read_payloads
 from stridelake.sources.tables import read_table
-from stridelake.sources.topics import BrokerTopics, FolderTopics, broker_messages, topics_at
+from stridelake.sources.topics import BrokerTopics, FolderTopics, broker_messages, broker_records, topics_at
 from stridelake.sources.training_file import read_training_csv, write_training_csv
-from tests.building import at, frame, land, time_text
+from tests.building import at, frame, land, point_message, time_text
 from tests.comparing import assert_rows, assert_same
 
 
@@ -62,10 +62,21 @@ def test_a_training_file_without_a_feature_is_refused(spark, tmp_path):
 def test_a_broker_is_read_from_its_latest_offsets_despite_expired_messages():
     assert topics_at("some/folder") == FolderTopics("some/folder")
     assert topics_at("kafka://broker:9092") == BrokerTopics("broker:9092")
-    options = BrokerTopics("broker:9092").reader_options
+    options = BrokerTopics("broker:9092").reader_options()
     assert (options["startingOffsets"], options["failOnDataLoss"]) == ("latest", "false")
 
 
+def test_a_broker_is_asked_only_for_the_named_topics_and_limited_only_on_request():
+    limited = topics_at("kafka://broker:9092", batch_limit=500).reader_options([rules.AIR_TOPIC])
+    assert (limited["subscribe"], limited["maxOffsetsPerTrigger"]) == (rules.AIR_TOPIC, "500")
+    assert "maxOffsetsPerTrigger" not in BrokerTopics("broker:9092").reader_options()
+
+
+def test_broker_records_are_keyed_by_session(spark):
+    messages = frame(spark, "topic_messages", [point_message(1, 0), point_message(2, 0) | {"value": b"\xff"}])
+    assert_rows(broker_records(messages).select("key"), [("a",), (None,)])
+
+
 def test_broker_records_get_unique_ids_in_offset_order(spark):
     places = [(topic, partition, offset) for offset in (0, 1, 10**12) for topic in rules.TOPICS for partition in (0, 1)]
     schema = "topic string, partition int, offset long, timestamp timestamp, value binary"

@@ -7,10 +7,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from stridelake import scratch
+from stridelake.jobs.upkeep import compact_live_tables
+from stridelake.operators.points import timed
 from stridelake.sources import stored
 from stridelake.sources.parts import Parts
 from stridelake.sources.stored import StoredTable, newest_per
-from tests.building import frame
+from stridelake.streaming.feeds import position_feed
+from tests.building import frame, point
 from tests.comparing import assert_rows
 
 FIELDS = {"key": "string", "value": "int"}
@@ -80,6 +83,36 @@ def test_compaction_never_rewrites_a_large_part(spark, table, tmp_path, monkeypa
     assert_rows(table.read().where("key IN ('7', '8')"), [("7", -3), ("8", 8)])
 
 
+def test_small_parts_behind_a_large_one_are_compacted_and_stay_behind_it(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_SMALL_PARTS", 2)
+    monkeypatch.setattr(stored, "LARGE_PART_BYTES", 20_000)
+    table.add(load(spark, ("7", -1), ("early", 1)), "first")
+    table.add(spark.range(10_000).selectExpr("string(id) AS key", "id AS value"), "backlog")
+    for number in range(2):
+        table.add(load(spark, ("8", -number)), f"load_{number}")
+    labels = [part.name.split("/")[0] for part in Parts(spark, str(tmp_path)).current()]
+    assert labels == ["load_1", "compacted", "backlog"]
+    expected = [("7", 7), ("8", -1), ("early", 1)]
+    assert_rows(table.read().where("key IN ('7', '8', 'early')"), expected)
+
+    table.compact()
+    assert_rows(spark.read.parquet(*table.read().inputFiles()).where("key IN ('7', '8', 'early')").select(*FIELDS), expected)
+
+
+def test_a_compacted_feed_stores_no_more_than_its_length(spark, tmp_path):
+    feed = position_feed(spark, str(tmp_path))
+    for first in range(0, 1_800, 600):
+        feed.add(timed(frame(spark, "run_points", [point(n, n) for n in range(first, first + 600)])), f"from_{first}")
+    compact_live_tables(spark, str(tmp_path))
+    assert_rows(spark.read.parquet(*feed.read().inputFiles()).select("point_id"), list(zip(range(800, 1_800))))
+
+
+def test_an_empty_load_of_a_dated_table_counts_as_stored(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), {"ts": "timestamp"}, dated_by="ts")
+    assert table.add(frame(spark, "ts timestamp", []), "nothing")
+    assert table.has("nothing") and table.is_empty() and table.read_load("nothing").isEmpty()
+
+
 def test_of_two_writers_at_once_the_slower_one_fails(spark, table, tmp_path):
     with pytest.raises(FileExistsError), Parts(spark, str(tmp_path)).writing("slow") as path:
         load(spark, ("a", 1)).write.parquet(path)

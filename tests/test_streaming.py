@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from datetime import UTC
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,7 @@ from stridelake.operators.fatigue import ELEVATION_RULE, NO_MODEL, Scorer
 from stridelake.operators.routing import routed_fields
 from stridelake.plans import dashboards_sql, events_sql, live_sql
 from stridelake.sources.history import History
+from stridelake.sources.parts import Parts
 from stridelake.sources.payloads import stream_event_lines
 from stridelake.sources.stored import StoredTable
 from stridelake.sources.tables import stream_table
@@ -22,13 +24,13 @@ from stridelake.streaming import views, windows
 from stridelake.streaming.application import run_application
 from stridelake.streaming.context import start_context
 from stridelake.streaming.routing import start_routing
-from stridelake.streaming.runtime import Batch, Deployment, run
-from stridelake.streaming.scoring import start_scoring, start_shared_scoring
+from stridelake.streaming.runtime import Deployment, run
+from stridelake.streaming.scoring import session_conditions, start_scoring, start_shared_scoring
 from stridelake.streaming.sessions import start_summaries, summary_table
 from stridelake.streaming.table_jobs import TABLE_JOBS
 from stridelake.streaming.tail import start_tail
-from tests.building import at, deliver, frame, in_arrival_order, land, message, point, point_message, time_text
-from tests.comparing import assert_rows, assert_same, physical_plan, run_sql
+from tests.building import at, deliver, in_arrival_order, land, message, point, point_message, publish, time_text
+from tests.comparing import assert_rows, assert_same, run_sql
 
 RESULTS_IN_ANY_BATCHES = {
     "alerts": live_sql.FATIGUE_ALERT_JOB,
@@ -68,6 +70,15 @@ def crashing(after_writes: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def folders_read() -> Iterator[set[str]]:
+    """Gather the folders of stored tables that the block hands to a scan."""
+    path, read = Parts.path, set()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Parts, "path", lambda parts, part: read.add(path(parts, part)) or path(parts, part))
+        yield read
+
+
 @pytest.mark.parametrize("name", RESULTS_IN_ANY_BATCHES)
 def test_three_deliveries_and_a_crash_equal_one_backlog(spark, awkward, awkward_folder, deployment, tmp_path, name):
     job = TABLE_JOBS[name]
@@ -138,9 +149,9 @@ def test_scoring_that_started_first_gets_routed_lines_in_order_of_time(spark, de
     assert_rows(History(spark, deployment.output).read().select("ts", "temperature"), expected)
 
 
-def test_the_application_resumes(strained, awkward, awkward_folder, arrive, deployment):
+def test_the_application_resumes(strained, awkward, awkward_folder, deployment, tmp_path):
     for messages in in_arrival_order(awkward["topic_messages"], "topic_messages", 3):
-        run_application(arrive("topic_messages", *messages), NO_MODEL, deployment)
+        run_application(strained, publish(tmp_path, *messages), NO_MODEL, deployment)
     stored = {
         live_sql.LIVE_SCORING_WITHOUT_MODEL: views.scored_messages(strained, deployment.output),
         live_sql.ENVIRONMENT_CACHE_JOB: views.conditions(strained, deployment.output),
@@ -155,17 +166,17 @@ def test_the_application_resumes(strained, awkward, awkward_folder, arrive, depl
     assert_same(views.metrics(strained, deployment.output).select("point_id"), run_sql(newest, awkward_folder))
 
 
-def test_the_application_ends_when_one_query_fails(spark, arrive, deployment):
+def test_the_application_ends_when_one_query_fails(spark, deployment, tmp_path):
     def broken(points: DataFrame) -> DataFrame:
         raise ValueError("no expectation")
 
     with pytest.raises(StreamingQueryException, match="no expectation"):
         endless = replace(deployment, interval="1 second")
-        run_application(arrive("topic_messages", point_message(1, 0)), Scorer(broken), endless)
+        run_application(spark, publish(tmp_path, point_message(1, 0)), Scorer(broken), endless)
     assert not spark.streams.active
 
 
-@pytest.mark.parametrize("writes", [1, 2, 3])
+@pytest.mark.parametrize("writes", [1, 2, 3, 4])
 def test_a_retried_batch_is_scored_once(spark, arrive, deployment, writes):
     reading = message(2, rules.WEATHER_TOPIC, session_id="a", temperature=30)
     messages = arrive("topic_messages", point_message(1, 0), reading, point_message(3, 1))
@@ -262,12 +273,83 @@ def test_a_tail_goes_on_when_unread_messages_have_expired(spark, deployment, tmp
     assert_rows(views.tailed(spark, deployment.output).select("message_id"), [(2,)])
 
 
-def test_a_batch_of_few_sessions_looks_them_up_without_a_full_scan(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), {"session_id": "string", "id": "bigint"}, sorted_by="session_id")
-    table.add(spark.range(100).selectExpr("string(id % 50) AS session_id", "id"), "earlier")
-    found = Batch(frame(spark, "session_id string", zip(["7", "7", None])), 1, "next").of_its_sessions(table, "id")
-    assert_rows(found, [("7", 7), ("7", 57)])
-    assert "EqualTo(session_id,7)" in physical_plan(found)
+@pytest.mark.parametrize("sessions", [1, 1_500])
+def test_a_scoring_batch_reads_of_the_past_only_one_row_per_session(spark, arrive, deployment, sessions):
+    reported = [{"temperature": 1, "humidity": 9}, {"temperature": 2}, {"temperature": None}]
+    readings = [message(n, rules.WEATHER_TOPIC, session_id=n // 3, **reported[n % 3]) for n in range(3 * sessions)]
+    run(start_scoring(arrive("topic_messages", *readings, point_message(9_000, 0)), NO_MODEL, deployment))
+    assert session_conditions(spark, deployment.output).read().count() == sessions
+    points = [point_message(10_000 + n, 0, session_id=n) for n in range(sessions)]
+    with folders_read() as read:
+        run(start_scoring(arrive("topic_messages", *points), NO_MODEL, deployment))
+    assert {Path(path).relative_to(deployment.output).parts[0] for path in read if "_0/1-" in path} == {"session_conditions"}
+    scored = History(spark, deployment.output).read().where("point_id >= 10000")
+    assert_rows(scored.groupBy("temperature", "humidity").count(), [(2.0, 9.0, sessions)])
+
+
+def test_a_reading_that_is_months_late_makes_enrichment_read_only_its_own_date(spark, deployment, tmp_path):
+    job, month = TABLE_JOBS["enrichment"], 30 * 86_400
+    deliver(tmp_path, "run_points", [point(number, number * month) for number in range(4)])
+    deliver(tmp_path, "weather_readings", [])
+    deliver(tmp_path, "air_readings", [])
+    job.run(spark, str(tmp_path), deployment)
+    reading = {"received_at": at(3 * month), "session_id": "a", "aqi": 7}
+    deliver(tmp_path, "air_readings", [reading | {"reading_id": n, "time": time_text(n * month)} for n in (0, 3)])
+    with folders_read() as read:
+        run(job.start(*(stream_table(spark, str(tmp_path), name) for name in job.inputs), deployment))
+    assert {Path(path).name for path in read} == {"event_date=2025-03-01", "event_date=2025-05-30"}
+    assert_rows(job.stored(spark, deployment.output).read().select("point_id", "aqi"), [(0, 7), (1, 50), (2, 50), (3, 7)])
+
+
+def test_nine_flagged_points_alert_once_across_a_restart_and_eight_do_not(spark, deployment, tmp_path):
+    def flagged(session: str, ids: range) -> list[dict]:
+        return [point_message(n, n % 10 / 2, session_id=session, heart_rate=150) for n in ids]
+
+    topics = publish(tmp_path, *flagged("nine", range(10, 15)), *flagged("eight", range(20, 25)))
+    run_application(spark, topics, ELEVATION_RULE, deployment)
+    assert views.live_alerts(spark, deployment.output).isEmpty()
+    publish(tmp_path, *flagged("nine", range(30, 34)), *flagged("eight", range(40, 43)), point_message(50, 0))
+    with crashing(after_writes=3):
+        run(start_scoring(topics.stream(spark), ELEVATION_RULE, deployment))
+    run_application(spark, topics, ELEVATION_RULE, deployment)
+    assert_rows(views.live_alerts(spark, deployment.output), [("nine", at(10), 9, "critical", 33)])
+
+    run(start_scoring(publish(tmp_path, *flagged("nine", range(60, 61))).stream(spark), ELEVATION_RULE, deployment))
+    assert_rows(views.live_alerts(spark, deployment.output), [("nine", at(10), 10, "critical", 33)])
+
+
+def test_each_live_query_subscribes_only_to_its_own_topics(spark, deployment, tmp_path, monkeypatch):
+    stream, subscribed = FolderTopics.stream, []
+    monkeypatch.setattr(FolderTopics, "stream", lambda *given: subscribed.append(list(given[2])) or stream(*given))
+    run_application(spark, FolderTopics(str(tmp_path / "topics")), NO_MODEL, deployment)
+    assert subscribed == [list(rules.TOPICS), [rules.POINT_TOPIC], [rules.WEATHER_TOPIC], [rules.AIR_TOPIC]]
+
+
+def test_a_batch_limit_delays_messages_and_drops_none(spark, deployment, tmp_path):
+    for message_id in range(3):
+        topics = publish(tmp_path, point_message(message_id, 0))
+    run(start_scoring(replace(topics, batch_limit=1).stream(spark), NO_MODEL, deployment))
+    assert len(list(Path(deployment.output, "history").glob("batch_*"))) == 3
+    assert_rows(History(spark, deployment.output).read().select("point_id"), [(0,), (1,), (2,)])
+
+
+def test_every_line_gets_its_own_id_and_the_same_one_again(spark, tmp_path):
+    events = [{"stream_type": "run", "session_id": session, "event_no": 1} for session in "aab"] * 5_000
+    for _ in range(2):
+        land(tmp_path, events=events)
+    found = []
+    for attempt in ("first", "second"):
+        topics, deployment = FolderTopics(str(tmp_path / attempt)), Deployment.one_off(spark, attempt)
+        run(start_routing(stream_event_lines(spark, str(tmp_path / "events")), topics, deployment))
+        found.append(set(topics.read(spark).toArrow()["message_id"].to_pylist()))
+    assert found[0] == found[1] and len(found[0]) == 2 * len(events)
+
+
+def test_the_progress_of_a_window_query_can_be_read_in_true_time(arrive, deployment):
+    for seconds in (100, 200):
+        run(query := windows.start_windows(arrive("run_points", point(seconds, seconds)), deployment))
+    times = windows.reported_times(query)
+    assert (times["watermark"], times["max"]) == (at(70).replace(tzinfo=UTC), at(200).replace(tzinfo=UTC))
 
 
 def test_a_running_query_follows_new_files_and_leaves_the_session_as_it_was(spark, arrive, tmp_path):
