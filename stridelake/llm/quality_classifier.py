@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stridelake.llm.arrays import as_lists
 from stridelake.llm.blocks import add_columns, map_blocks
 from stridelake.llm.columns import free_name, text_or_empty
+from stridelake.llm.counting import about
 from stridelake.llm.factorisation import SparseRows, Training, fit_machine, logits, probabilities
 from stridelake.llm.words import Words, count_lines, hashes_of, tally_per_text
 from stridelake.scratch import materialize
@@ -70,7 +71,8 @@ class QualityModel:
         known = labels.select("doc_id", F.col("quality").cast("double")).dropna()
         averaged = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
         present = averaged.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        sample = present.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_examples)
+        drawn = present.where(about(max_examples, present.count(), "doc_id"))
+        sample = drawn.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_examples)
         inputs = docs.select("doc_id", text_or_empty().alias("text"), _tags(metadata).alias("tags"))
         labelled = inputs.join(F.broadcast(sample), "doc_id")
 

@@ -14,8 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.functions.values import let
 from stridelake.llm.columns import constant, text_or_empty
-from stridelake.llm.spans import let, located_matches
+from stridelake.llm.counting import about
+from stridelake.llm.spans import located_matches
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -82,8 +84,7 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 500, max_phrases:
     At most `max_phrases` runs of three words are drawn from about `sample_documents` documents. Each is written
     in the usual styles of identifiers, and its digest in the usual encodings of keys.
     """
-    one_in = max(docs.count() // sample_documents, 1)
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
+    drawn = docs.where(about(sample_documents, docs.count(), "doc_id"))
     found = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"(?<!\S)[a-z]{1,15}(?: [a-z]{1,15}){2}(?!\S)"), 0)
     own = drawn.select(F.explode(found).alias("phrase")).distinct().orderBy(F.xxhash64("phrase")).limit(max_phrases)
     common = _PROGRAM_WORDS.split()

@@ -5,15 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stridelake.functions.values import let
+
 _MATCHES = "array<struct<start: int, end: int, match: string>>"
 _SUM_BLOCK = 128
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute `value` once, however often `use` refers to it. Spark does not do that inside array functions."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def located_matches(text: Column, pattern: str, keep: Callable[[Column], Column] | None = None) -> Column:
     """The leftmost non-overlapping matches that pass `keep`, each with its `start`, `end` and `match`.
 
@@ -43,7 +40,8 @@ def of_kinds(spans: Column, kinds: Sequence[str]) -> Column:
 
 def listed(spans: Column) -> Column:
     """The spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def _running_sums(values: Column) -> Column:
