@@ -50,7 +50,7 @@ class Policy:
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
     window: int = 24
     names: Collection[str] = ()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
