@@ -28,15 +28,18 @@ COMPRESSION_LEVEL = 3
 
 # Bytes of text, and the lowest and highest ratio of compressed to plain bytes that prose of that length has.
 PROSE_BANDS = (
-    (32, 0.60, 1.60),
-    (128, 0.45, 1.10),
-    (256, 0.38, 0.98),
-    (512, 0.32, 0.82),
-    (1_024, 0.28, 0.74),
-    (4_096, 0.22, 0.68),
-    (65_536, 0.16, 0.60),
-    (1_048_576, 0.12, 0.56),
+    (32, 0.70, 1.60),
+    (128, 0.52, 1.10),
+    (256, 0.46, 0.98),
+    (512, 0.42, 0.82),
+    (1_024, 0.38, 0.74),
+    (4_096, 0.33, 0.68),
+    (65_536, 0.24, 0.60),
+    (1_048_576, 0.18, 0.56),
 )
+# Scripts with several bytes to a character range more widely: alphabets repeat their lead bytes, while ideographs
+# carry more. The limits are scaled by the characters per byte to these powers.
+_WIDE_SCRIPT_POWERS = (0.7, -0.2)
 
 _MEASURES = {
     "n_words": "bigint",
@@ -44,6 +47,8 @@ _MEASURES = {
     "n_symbols": "bigint",
     "n_dup_lines": "bigint",
     "n_repeat_words": "bigint",
+    "n_bytes": "bigint",
+    "characters_per_byte": "double",
     "compression_ratio": "double",
     "chunk_ratios": "array<double>",
 }
@@ -59,14 +64,14 @@ class QualityRules:
     chunk_bytes: int = 1_024
     max_odd_chunk_share: float = 0.3
 
-    def band(self, length: Column) -> tuple[Column, Column]:
+    def band(self, length: Column, characters_per_byte: Column | float = 1.0) -> tuple[Column, Column]:
         """The lowest and highest ratio for this many bytes."""
         scale = F.log2(F.greatest(length, F.lit(1)))
         limits = [F.lit(limit) for limit in self.bands[0][1:]]
         for (short, *start), (long, *end) in pairwise(self.bands):
             passed = F.least(F.greatest((scale - math.log2(short)) / math.log2(long / short), F.lit(0)), F.lit(1))
             limits = [limit + passed * (to - since) for limit, since, to in zip(limits, start, end)]
-        return limits[0], limits[1]
+        return tuple(limit * F.lit(characters_per_byte) ** power for limit, power in zip(limits, _WIDE_SCRIPT_POWERS))
 
 
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -79,8 +84,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     """
     measured = add_columns(docs, partial(_measure, rules.chunk_bytes), [text_or_empty()], _MEASURES)
     ratio, chunks = F.col("compression_ratio"), F.col("chunk_ratios")
-    lowest, highest = rules.band(F.octet_length(text_or_empty()))
-    chunk_lowest, chunk_highest = rules.band(F.lit(rules.chunk_bytes))
+    lowest, highest = rules.band(F.col("n_bytes"), F.col("characters_per_byte"))
+    chunk_lowest, chunk_highest = rules.band(F.lit(rules.chunk_bytes), F.col("characters_per_byte"))
     odd_chunks = F.size(F.filter(chunks, lambda chunk: ~chunk.between(chunk_lowest, chunk_highest)))
     too_short = F.col("n_words") < rules.min_words
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -109,13 +114,15 @@ def _measure(chunk_bytes: int, texts: pa.Array) -> dict:
 
     words = Words.of(texts)
     lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.ids]
-    encoded = texts.cast(pa.binary()).to_pylist()
+    encoded, sizes = texts.cast(pa.binary()).to_pylist(), pc.binary_length(texts).to_numpy()
     return {
         "n_words": words.per_text,
         "word_chars": np.bincount(words.owners, lengths, len(texts)).astype(np.int64),
         "n_symbols": count_characters(texts, SYMBOLS),
         "n_dup_lines": count_lines(texts)[1],
         "n_repeat_words": words.in_repeated_runs(REPEAT_WINDOW_WORDS),
+        "n_bytes": sizes,
+        "characters_per_byte": np.maximum(pc.utf8_length(texts).to_numpy(), 1) / np.maximum(sizes, 1),
         "compression_ratio": list(map(ratio, encoded)),
         "chunk_ratios": list(map(chunk_ratios, encoded)),
     }

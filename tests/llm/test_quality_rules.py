@@ -35,6 +35,7 @@ def test_verdicts(spark):
         prose(0, 19): "too_short",
         prose(0, 20): None,
         prose(0, 20_000): None,
+        prose(0, 2_000, "ru"): None,
         inspect.getdoc(jaccard) + inspect.getdoc(sanitising): None,
         prose(0, 50) + " " + prose(0, 50): "repeated_words",
         " ".join(f"the very same template as before, {number}" for number in range(200)): "repetitive",
