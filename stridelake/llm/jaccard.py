@@ -80,10 +80,8 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every pair `a` < `b` of different sets that reaches the threshold, by `set_id`, with its `similarity`."""
-        entries = self._entries(self._sets.withColumn("label", F.col("id")))
-        pairs = self._all_pairs(_with_holders(entries, _contested(entries, attempt=0)))
-        linked = self._verified(pairs).dropna()
-        return linked.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity")
+        entries = self._entries()
+        return self._verified(self._all_pairs(_with_holders(entries, _contested(entries, attempt=0)))).dropna()
 
     def components(self) -> DataFrame:
         """`members` with `component_id`, the smallest id that a chain of links reaches."""
@@ -98,30 +96,31 @@ class JaccardJoin:
         entries, the holders of each shingle are therefore first verified against one of them, its hub. The
         join that follows is complete, and leaves out only pairs that are verified or connected already.
         """
-        spark = self._sets.sparkSession
+        spark, entries = self._sets.sparkSession, self._entries()
         verdicts, labels = literal_rows(spark, _VERDICT), literal_rows(spark, _LABEL)
-        linear = self._sets.agg(F.sum(F.size("prefix"))).first()[0] or 0
-        before = math.inf
+        linear, before = entries.count(), math.inf
         for attempt in count():
-            labelled = self._sets.drop("tokens").join(labels, "id", "left")
-            entries = self._entries(labelled.withColumn("label", F.coalesce("label", "id")))
             contested = _contested(entries, attempt)
             comparisons = contested.agg(F.sum(F.col("outsiders").cast("double") * F.col("holders"))).first()[0]
             if not comparisons:
                 return labels
             is_last = comparisons <= linear or (attempt > 1 and comparisons > _WORTHWHILE_SHARE * before)
-            pair_up = self._all_pairs if is_last else self._hub_pairs
-            fresh = pair_up(_with_holders(entries, contested)).join(verdicts, ["a", "b"], "left_anti")
-            verdicts = verdicts.unionByName(materialize(self._verified(fresh), "verdicts"))
-            labels, before = _smallest_reachable(verdicts.dropna()), comparisons
+            held = materialize(_with_holders(entries, contested), "contested-entries")
+            pairs = self._all_pairs(held) if is_last else self._hub_pairs(held)
+            verified = materialize(self._verified(pairs.join(verdicts, ["a", "b"], "left_anti")), "verdicts")
+            verdicts = verdicts.unionByName(verified)
+            if not verified.dropna().isEmpty():
+                labels = _smallest_reachable(verdicts.dropna())
             if is_last:
                 return labels
+            # A token that one class holds alone stays that way, so only the others are looked at again.
+            entries, before = _relabelled(held.select(entries.columns), labels), comparisons
 
-    @staticmethod
-    def _entries(sets: DataFrame) -> DataFrame:
+    def _entries(self) -> DataFrame:
         """One row per prefix token of a set. `rest` counts the set's shingles from that token on."""
-        entries = sets.select("id", "label", "size", "shared", F.posexplode("prefix").alias("place", "token"))
-        return entries.withColumn("rest", F.col("shared") - F.col("place")).drop("place")
+        entries = self._sets.select("id", "size", "shared", F.posexplode("prefix").alias("place", "token"))
+        stored = materialize(entries.withColumn("rest", F.col("shared") - F.col("place")).drop("place"), "entries")
+        return stored.withColumn("label", F.col("id"))
 
     def _hub_pairs(self, entries: DataFrame) -> DataFrame:
         holder = F.struct("id", "label", "size", "rest")
@@ -162,7 +161,7 @@ class JaccardJoin:
         """Each pair with its similarity, which is null below the threshold."""
         pairs = materialize(pairs, "candidates")
         for end, other in ("ab", "ba"):
-            side = self._sets.select(F.col("id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("size", "tokens")))
+            side = self._sets.select("id", "size", "tokens").toDF(end, f"size_{end}", f"tokens_{end}")
             pairs = salted_join(pairs, side, [end], other, "left")
         inputs = [F.col(name) for name in ("tokens_a", "tokens_b", "size_a", "size_b", "a", "b")]
         return map_blocks(pairs, partial(_verify, self._threshold), inputs, _VERDICT)
@@ -173,10 +172,9 @@ def similarity_components(docs: DataFrame, **options) -> DataFrame:
 
     A row without an id has no shingles and a null component.
     """
-    components = JaccardJoin.of(docs, **options).components()
-    return docs.select(F.col("doc_id").cast("long")).join(components, "doc_id", "left").select(
-        "doc_id", F.zeroifnull("n_shingles").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    components = JaccardJoin.of(docs, **options).components().drop("set_id")
+    rows = docs.select(F.col("doc_id").cast("long")).join(components, "doc_id", "left")
+    return rows.fillna(0, ["n_shingles"]).withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -199,9 +197,11 @@ def _contested(entries: DataFrame, attempt: int) -> DataFrame:
 
     The first hub is the set with the fewest shingles of its own, which is the likeliest original of near copies.
     """
-    draw = F.xxhash64(F.lit(attempt), "label") if attempt else F.col("size") - F.col("shared")
+    draw = F.hash(F.lit(attempt), "label") if attempt else F.col("size") - F.col("shared")
     hub = F.struct(draw.alias("draw"), "size", "id", "label", "rest")
-    classes = entries.groupBy("token", "label").agg(F.count("*").alias("sets"), F.min(hub).alias("hub"))
+    classes = entries.select("token", "label", F.lit(1).alias("sets"), hub.alias("hub"))
+    if attempt:
+        classes = classes.groupBy("token", "label").agg(F.count("*").alias("sets"), F.min("hub").alias("hub"))
     tokens = classes.groupBy("token").agg(
         F.sum("sets").alias("holders"),
         (F.sum("sets") - F.max("sets")).alias("outsiders"),
@@ -215,6 +215,11 @@ def _with_holders(entries: DataFrame, contested: DataFrame) -> DataFrame:
     return lookup_join(entries, contested, ["token"], "id")
 
 
+def _relabelled(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    joined = lookup_join(entries.drop("label"), labels, ["id"], "token", "left")
+    return joined.withColumn("label", F.coalesce("label", "id"))
+
+
 def _smallest_reachable(links: DataFrame) -> DataFrame:
     components = connected_components(links.select("a", "b"))
     smallest = components.groupBy("component").agg(F.min("node").alias("label"))

@@ -16,17 +16,19 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.arrays import run_heads, scrambled
+from stridelake.llm.arrays import run_heads, scrambled, tally
 from stridelake.llm.blocks import map_blocks
 from stridelake.llm.columns import text_or_empty
+from stridelake.llm.counting import most_used
 from stridelake.llm.parcels import PARCEL, Route, opened, pack_steps
 from stridelake.llm.words import Words
 from stridelake.schemas import ddl
 
-# A token holds its shingle's count above these bits, and a serial number in them.
+# A token holds its shingle's count above these bits, and a serial number in them. A smaller value in a
+# document's parcel is not a token, but a number of shingles that only this document holds.
 _SERIAL_BITS = 48
 _FREQUENT_COUNT = (1 << 15) - 1
-_SEND_BYTES = 6 << 20
+_SEND_BYTES = 4 << 20
 _BYTES_PER_WORD = 6
 _MIN_SAMPLE_HITS = 4
 
@@ -99,9 +101,10 @@ def _frequent_shingles(texts: DataFrame, width: int, spreading: Spreading) -> np
         return {"shingle": _distinct_shingles(block, width)[0]}
 
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(spreading.sample_one_in)) == 0)
-    hits = map_blocks(sample, sampled_shingles, [F.col("text")], {"shingle": "bigint"}).groupBy("shingle").count()
-    top = hits.where(F.col("count") >= _MIN_SAMPLE_HITS).orderBy(F.desc("count"), "shingle")
-    return top.limit(spreading.max_frequent).toArrow()["shingle"].to_numpy()[::-1].copy()
+    hits = map_blocks(sample, sampled_shingles, [F.col("text")], {"shingle": "bigint"})
+    counted = hits.groupBy("shingle").agg(F.count("*").alias("uses")).where(F.col("uses") >= _MIN_SAMPLE_HITS)
+    top = most_used(counted, spreading.max_frequent).toArrow()
+    return top.sort_by([("uses", "ascending"), ("shingle", "ascending")])["shingle"].to_numpy()
 
 
 def _place_among(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -123,7 +126,7 @@ def _document_bucket(buckets: int, doc_ids: np.ndarray, _: np.ndarray) -> np.nda
 def _tokens(
     doc_ids: np.ndarray, hashes: np.ndarray, bucket: int, buckets: int, frequent: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of one bucket, with each hash replaced by its token, or by 0 if one document holds it."""
+    """What one bucket tells each document, in the order of the ids: its tokens, and how many shingles it has alone."""
     order = np.argsort(hashes)
     heads = run_heads(hashes[order])
     repeated = order[~(heads & np.roll(heads, -1))]
@@ -137,23 +140,20 @@ def _tokens(
     tokens[repeated] = np.where(counts > 1, counts << _SERIAL_BITS | serials * buckets + bucket, 0)
     places = _place_among(frequent, hashes).astype(np.int64)
     tokens[places >= 0] = _FREQUENT_COUNT << _SERIAL_BITS | places[places >= 0]
-    return np.delete(doc_ids, repeated[~new_pair]), np.delete(tokens, repeated[~new_pair])
+    tokens[repeated[~new_pair]] = -1
+    loners, own_counts = tally(doc_ids[tokens == 0])
+    doc_ids, values = np.append(loners, doc_ids[tokens > 0]), np.append(own_counts, tokens[tokens > 0])
+    order = np.argsort(doc_ids, kind="stable")
+    return doc_ids[order], values[order]
 
 
-def _sets(doc_ids: np.ndarray, tokens: np.ndarray, threshold: Fraction) -> pa.Table:
+def _sets(doc_ids: np.ndarray, values: np.ndarray, threshold: Fraction) -> pa.Table:
     order = np.argsort(doc_ids)
-    starts = np.flatnonzero(run_heads(doc_ids[order]))
-    sets = np.split(tokens[order], starts[1:])
-
-    def packed(of_set: np.ndarray) -> bytes | None:
-        shared = of_set[of_set != 0]
-        return pack_steps(np.sort(shared)) if len(shared) >= math.ceil(threshold * len(of_set)) else None
-
-    return pa.table(
-        {
-            "doc_id": doc_ids[order[starts]],
-            "size": np.diff(starts, append=len(order)),
-            "all_shared": [bool(of_set.all()) for of_set in sets],
-            "tokens": pa.array(map(packed, sets), pa.binary()),
-        }
-    )
+    values, starts = values[order], np.flatnonzero(run_heads(doc_ids[order]))
+    is_token = values >= 1 << _SERIAL_BITS
+    shared = np.add.reduceat(is_token.astype(np.int64), starts)
+    sizes = shared + np.add.reduceat(np.where(is_token, 0, values), starts)
+    may_link = shared * threshold.denominator >= sizes * threshold.numerator
+    tokens = np.split(values[is_token], np.cumsum(shared)[:-1])
+    packed = [pack_steps(np.sort(of_set)) if wanted else None for of_set, wanted in zip(tokens, may_link)]
+    return pa.table([doc_ids[order[starts]], sizes, shared == sizes, pa.array(packed, pa.binary())], names=list(_SET))
