@@ -95,35 +95,42 @@ def top_level_fields(body: Column) -> Column:
     return let(let(_parse_whole(_with_marked_strings(body)), last_first), describe)
 
 
-def members(json_object: Column, without: Collection[str] = ()) -> Column:
-    """The text between the braces of a valid object, without the top-level fields of these names; null if empty.
+def replace_fields(body: Column, names: Collection[str], replacement: Column) -> Column:
+    """A valid, non-empty JSON object, with the fields of the struct `replacement` in place of those named.
 
-    All other fields stay exactly as they were written, which no parser that reads values can promise.
+    Only top-level fields go. All others stay exactly as they were written, which no parser of values can promise.
     """
-    inner = F.btrim(json_object, F.lit(" \t\r\n"))
-    listed = F.concat(F.substr(inner, F.lit(2), F.length(inner) - 2), F.lit(","))
-    if without:
-        named = rf'"(?:{"|".join(map(re.escape, without))})"\s*+:\s*+(?:{_STRING_LITERAL}|)[^,]*+,'
-        is_plain = ~(F.substr(inner, F.lit(2)).contains("{") | inner.contains("[") | inner.contains(r"\u00"))
-        plain = F.regexp_replace(listed, rf'{named}|({_STRING_LITERAL})', "$2")
-        listed = F.when(is_plain, plain).otherwise(_without_nested(listed, without))
-    return let(F.btrim(listed, F.lit(", \t\r\n")), lambda text: F.when(text != "", text))
 
+    def without_named(listed: Column) -> Column:
+        # Quotes within strings are escaped, so in a flat object this matches nowhere but at a field.
+        named = rf',\s*+"(?:{"|".join(map(re.escape, names))})"\s*+:\s*+(?:{_STRING_LITERAL})?+[^,}}]*+'
+        is_tricky = listed.contains("{") | listed.contains("[") | listed.contains(r"\u00")
+        return F.when(is_tricky, _walked_without(listed, names)).otherwise(F.regexp_replace(listed, named, ""))
 
-def _without_nested(listed: Column, names: Collection[str]) -> Column:
+    def joined(new: Column, others: Column) -> Column:
+        alone = F.concat(F.lit("{"), F.regexp_replace(others, r"\A,", ""))
+        return F.when(new == "{}", alone).otherwise(F.concat(F.left(new, F.length(new) - 1), others))
+
+    # With a comma for the opening brace, every field starts alike.
+    kept = let(F.concat(F.lit(","), F.substr(body, F.instr(body, "{") + 1)), without_named)
+    return let(F.array(F.to_json(replacement), kept), lambda parts: joined(parts[0], parts[1]))
+
+
+def _walked_without(listed: Column, names: Collection[str]) -> Column:
     """Walk from comma to comma and track the depth, to tell which pieces start a top-level field."""
 
     def step(walked: Column, piece: Column) -> Column:
-        name = F.from_json(F.concat(F.lit("["), F.regexp_extract(piece, _STRING_LITERAL, 0), F.lit("]")), "array<string>")
-        skips = F.when(walked["depth"] == 0, F.get(name, 0).isin(*names)).otherwise(walked["skips"])
+        name = F.get_json_object(F.regexp_extract(piece, _STRING_LITERAL, 0), "$")
+        skips = F.when(walked["depth"] == 0, name.isin(*names)).otherwise(walked["skips"])
         bare = F.regexp_replace(piece, _STRING_LITERAL, "")
         depth = walked["depth"] + F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
         text = F.when(skips, walked["text"]).otherwise(F.concat(walked["text"], piece))
         return F.struct(text.alias("text"), depth.alias("depth"), skips.alias("skips"))
 
-    pieces = F.regexp_extract_all(listed, F.lit(rf'(?:{_STRING_LITERAL}|[^",]++)*+,'), 0)
+    unclosed = F.regexp_replace(listed, r"\}\s*+\z", "")
+    pieces = F.regexp_extract_all(unclosed, F.lit(rf',(?:{_STRING_LITERAL}|[^",]++)*+'), 0)
     start = F.struct(F.lit(""), F.lit(0), F.lit(False)).cast("struct<text: string, depth: int, skips: boolean>")
-    return F.aggregate(pieces, start, step)["text"]
+    return F.concat(F.aggregate(pieces, start, step)["text"], F.lit("}"))
 
 
 def _struct_type(fields: Fields) -> str:

@@ -32,7 +32,8 @@ def fastest_efforts(samples: DataFrame, targets: Sequence[int] = TARGET_METRES)
     def first_second_with(measure: Column, gain: int) -> Column:
         return F.min(second).over(activity.orderBy(measure.desc()).rangeBetween(Window.unboundedPreceding, -gain))
 
-    reached = (F.struct(F.lit(metres).alias("target_m"), first_second_with(distance, metres).alias("end")) for metres in targets)
+    ends = {metres: first_second_with(distance, metres) for metres in targets}
+    reached = (F.struct(F.lit(metres).alias("target_m"), end.alias("end")) for metres, end in ends.items())
     efforts = (
         rising.withColumns({"next_second": first_second_with(second, 1), "reached": F.array(*reached)})
         .select("*", F.inline("reached"))

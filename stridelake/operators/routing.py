@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake import rules, schemas
-from stridelake.functions.json_text import members, parse_converting, text_only, top_level_fields
+from stridelake.functions.json_text import parse_converting, replace_fields, text_only, top_level_fields
 from stridelake.functions.values import evaluated_once, finite
 from stridelake.operators.decoding import decode_messages
 from stridelake.operators.points import is_complete
@@ -67,8 +67,7 @@ def _touched(kind: str) -> list[str]:
 
 def _rewritten_body(kind: str) -> Column:
     """The normalised columns of this kind as JSON, followed by all other fields of the body."""
-    parts = members(F.to_json(F.struct(*_REWRITTEN[kind]))), members(F.col("body"), without=_touched(kind))
-    return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
+    return replace_fields(F.col("body"), _touched(kind), F.struct(*_REWRITTEN[kind]))
 
 
 def to_messages(events: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 def build_session(
@@ -30,7 +31,11 @@ def build_session(
     The library gives the same results in any other session, whatever its time zone.
     """
     builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_LISTING_THRESHOLD, None) is None:
+        # One machine lists the folders of a few years of dates faster by itself than with a task for each.
+        spark.conf.set(_LISTING_THRESHOLD, "2048")
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -65,7 +65,8 @@ class History:
         start = plus_seconds(now, -seconds)
 
         def narrow(rows: DataFrame) -> DataFrame:
-            return rows.where(F.col(EVENT_DATE).between(utc_date(start), utc_date(now)) & rows["ts"].between(start, now))
+            on_those_dates = rows.where(F.col(EVENT_DATE).between(utc_date(start), utc_date(now)))
+            return on_those_dates.where(F.col("ts").between(start, now))
 
         return self._corrected(self._points.read(narrow), narrow)
 

@@ -127,7 +127,8 @@ def trend(spark: SparkSession, output: str, selection: Selection = Selection())
 
 def headlines(spark: SparkSession, output: str, selection: Selection = Selection()) -> DataFrame:
     """Headline heart rate and cadence of the chosen sessions, over the whole range and its last 30 days."""
-    return trends.headlines(selection.of(summary_table(spark, output).read()), F.coalesce(selection.bounds()[1], F.now()))
+    _, until = selection.bounds()
+    return trends.headlines(selection.of(summary_table(spark, output).read()), F.coalesce(until, F.now()))
 
 
 def history_panel(spark: SparkSession, output: str, selection: Selection = Selection()) -> DataFrame:

@@ -84,7 +84,8 @@ def reported_times(query: StreamingQuery) -> dict[str, datetime]:
 
     Use these to watch its lag. A time is left out as long as the query has none.
     """
-    shown = {name: datetime.fromisoformat(text) for name, text in (query.lastProgress or {}).get("eventTime", {}).items()}
+    progress = query.lastProgress
+    shown = {name: datetime.fromisoformat(text) for name, text in progress.eventTime.items()} if progress else {}
     unset = datetime.fromtimestamp(0, UTC)
     return {name: moved - timedelta(seconds=_CLOCK_SHIFT_SECONDS) for name, moved in shown.items() if moved != unset}
 

@@ -29,7 +29,8 @@ BROKEN_BODIES = [
     *[None, "", "null", "7", '"run"', "{}", "<html>", '[{"session_id":"a"}]', '{"session_id":"a"'],
     *['{"session_id":"a"} x', '{"session_id":"a"}{"session_id":"b"}', '{"session_id":"a"}}'],
     *["{'session_id':'a'}", '{"session_id":"a",}', '{"session_id":"a","aqi":NaN}'],
-    *['{"stream_type":"weather","session_id":"a","heart_rate":150,"temp":3},"x":1', '{"session_id":"a"},"whole":true} x'],
+    '{"stream_type":"weather","session_id":"a","heart_rate":150,"temp":3},"x":1',
+    '{"session_id":"a"},"whole":true} x',
     *['{"session_id":"a"},{"session_id":"a"}', '{"session_id":"a"}],"x":[1', '{"session_id":"a","x":[1'],
 ]
 ODD_VALUES = [

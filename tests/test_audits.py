@@ -86,5 +86,6 @@ def test_a_reading_that_arrives_after_its_points_covers_them_only_by_event_time(
     points = [point(1, 10), point(2, 20), point(60, 3_600), point(61, 0, timestamp="soon")]
     coverage = audits.reading_coverage(spark, write_tables(tmp_path, {"run_points": points, "air_readings": [reading]}))
     day = at(0).date()
-    expected = [(day, "arrival", 3, 2, 0), (day, "event_time", 3, 0, 1), (None, "arrival", 1, 0, 0), (None, "event_time", 1, 1, 0)]
+    expected = [(day, "arrival", 3, 2, 0), (day, "event_time", 3, 0, 1)]
+    expected += [(None, "arrival", 1, 0, 0), (None, "event_time", 1, 1, 0)]
     assert_rows(coverage.where("condition = 'aqi'").drop("condition"), expected)

@@ -163,7 +163,7 @@ def test_repairing_twice_resends_and_quarantines_once(shell):
 
 def test_the_history_views_take_a_session_and_a_range(shell):
     runs = [("a", 0, 100), ("b", 60, 170), ("c", 40 * 86_400, 120)]
-    points = [point_message(n, second, session_id=name, heart_rate=pulse) for n, (name, second, pulse) in enumerate(runs)]
+    points = [point_message(second, second, session_id=name, heart_rate=pulse) for name, second, pulse in runs]
     shell.run(f"live --topics {publish(shell.home, *points).path} --model {{home}}/model {ONCE}")
 
     def shown(view: str, choice: str, *columns: str) -> DataFrame:
@@ -174,7 +174,8 @@ def test_the_history_views_take_a_session_and_a_range(shell):
     assert_rows(shown("trend", until_a, "sessions", "mean_hr"), [(0, None), (1, 100.0)])
     headlines = shown("headlines", "--session-id b --until 2025-03-02", "measure", "headline", "band")
     assert_rows(headlines, [("avg_hr", 170.0, "red"), ("avg_cadence", 160.0, "yellow")] * 2)
-    assert_rows(shown("history_panel", "--since 2025-03-01", "mean_hr", "headline_hr"), [(135.0, 127.5), (120.0, 127.5)])
+    panel = shown("history_panel", "--since 2025-03-01", "mean_hr", "headline_hr")
+    assert_rows(panel, [(135.0, 127.5), (120.0, 127.5)])
     with pytest.raises(ValueError, match="takes no session"):
         shown("tracking", "--session-id b")
     assert_rows(shell.result("compact --output {home}/output").select("points", "files_after"), [(2, 1), (1, 1)])

@@ -104,16 +104,19 @@ def test_only_one_complete_object_is_read(spark, parse):
     assert_maps(spark, lambda body: parse(body, {"km": "double"}), "string", dict.fromkeys(bodies))
 
 
-def test_members_are_removed_only_at_the_top_level_and_the_rest_stays_as_written(spark):
+def test_fields_are_replaced_only_at_the_top_level_and_the_rest_stays_as_written(spark):
+    def replaced(pulse: int | None) -> Callable[[Column], Column]:
+        return lambda body: json_text.replace_fields(body, ["hr"], F.struct(F.lit(pulse).cast("int").alias("p")))
+
     expected = {
-        ' {"hr" : "a,}" , "x": 1.50e0, "hr":2 }\n': '"x": 1.50e0',
-        r'{"note": "\"hr\":1,", "hr": null, "a": "hr"}': r'"note": "\"hr\":1,",  "a": "hr"',
-        '{"hr": [1, {"a": "]"}], "in": {"a": 1, "hr": 2}, "hr": 3}': '"in": {"a": 1, "hr": 2}',
-        r'{"hr": 1, "HR": 2}': '"HR": 2',
-        '{"hr": 1}': None,
-        "{ }": None,
+        ' {"hr" : "a,}" , "x": 1.50e0, "hr":2 }': '{"p":9, "x": 1.50e0}',
+        r'{"note": ",\"hr\":1,", "hr": null, "a": "hr"}': r'{"p":9,"note": ",\"hr\":1,", "a": "hr"}',
+        '{"hr": [1, {"a": "]"}], "in": {"a": 1, "hr": 2}, "hr": 3} ': '{"p":9, "in": {"a": 1, "hr": 2}}',
+        '{"\\u0068r": 1, "HR": 2}': '{"p":9, "HR": 2}',
+        '{"hr": 1}': '{"p":9}',
     }
-    assert_maps(spark, lambda body: json_text.members(body, without=["hr"]), "string", expected)
+    assert_maps(spark, replaced(9), "string", expected)
+    assert_maps(spark, replaced(None), "string", {'{"hr": 1}': "{}", '{"hr": 1,"a": [2]}': '{"a": [2]}'})
 
 
 def test_converting_tells_junk_from_an_absent_number(spark):

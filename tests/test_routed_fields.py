@@ -14,7 +14,8 @@ REWRITTEN = {
     "weather": "time temp hum timestamp temperature humidity".split(),
     "airquality": ["aqi"],
 }
-TYPES = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object"}
+TYPES = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string"}
+TYPES |= {list: "array", dict: "object"}
 
 
 def sent_fields(body: str | None) -> dict:
@@ -31,12 +32,14 @@ def test_other_fields_equal_those_of_the_raw_events(spark, request, tables):
     for event in pq.read_table(f"{folder}/wire_events.parquet").to_pylist():
         fields = sent_fields(event["body"])
         kind = str(fields.get("stream_type"))
+        topic = TOPICS.get(kind, "running-live-data")
         for name in fields.keys() - set(REWRITTEN.get(kind, ())):
-            expected[event["event_id"], name] = TOPICS.get(kind, "running-live-data"), TYPES[type(fields[name])], fields[name]
+            expected[event["event_id"], name] = topic, TYPES[type(fields[name])], fields[name]
 
     rows, found = records(routed_other_fields(spark, folder)), {}
     for event_id, topic, name, json_type, text, number, nested in (row.values() for row in rows):
         assert sum(value is not None for value in (text, number, nested)) == (json_type != "null")
-        value = {"string": text, "number": number}[json_type] if json_type in ("string", "number") else json.loads(text or nested or "null")
+        plain = {"string": text, "number": number, "null": None}
+        value = plain[json_type] if json_type in plain else json.loads(text or nested)
         found[event_id, name] = topic, json_type, value
     assert found == expected and len(rows) == len(found)

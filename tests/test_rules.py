@@ -105,7 +105,7 @@ def test_routing_rewrites_known_events_and_passes_others_unchanged(spark):
     bodies = {
         '{"stream_type": "run", "hr": "151.9", "heart_rate": 1, "ingestion_timestamp": "then"}': (
             "running-live-data",
-            '{"heart_rate":151,"stream_type": "run",   "ingestion_timestamp": "then"}',
+            '{"heart_rate":151,"stream_type": "run", "ingestion_timestamp": "then"}',
         ),
         '{"stream_type": "weather", "temp": "n/a", "temperature": 3, "hum": null, "humidity": 70}': (
             "weatherdata",

@@ -96,7 +96,8 @@ def test_small_parts_behind_a_large_one_are_compacted_and_stay_behind_it(spark,
     assert_rows(table.read().where("key IN ('7', '8', 'early')"), expected)
 
     table.compact()
-    assert_rows(spark.read.parquet(*table.read().inputFiles()).where("key IN ('7', '8', 'early')").select(*FIELDS), expected)
+    in_files = spark.read.parquet(*table.read().inputFiles()).select(*FIELDS)
+    assert_rows(in_files.where("key IN ('7', '8', 'early')"), expected)
 
 
 def test_a_compacted_feed_stores_no_more_than_its_length(spark, tmp_path):

@@ -282,7 +282,8 @@ def test_a_scoring_batch_reads_of_the_past_only_one_row_per_session(spark, arriv
     points = [point_message(10_000 + n, 0, session_id=n) for n in range(sessions)]
     with folders_read() as read:
         run(start_scoring(arrive("topic_messages", *points), NO_MODEL, deployment))
-    assert {Path(path).relative_to(deployment.output).parts[0] for path in read if "_0/1-" in path} == {"session_conditions"}
+    of_first_batch = {Path(path).relative_to(deployment.output).parts[0] for path in read if "_0/1-" in path}
+    assert of_first_batch == {"session_conditions"}
     scored = History(spark, deployment.output).read().where("point_id >= 10000")
     assert_rows(scored.groupBy("temperature", "humidity").count(), [(2.0, 9.0, sessions)])
 
@@ -298,7 +299,8 @@ def test_a_reading_that_is_months_late_makes_enrichment_read_only_its_own_date(s
     with folders_read() as read:
         run(job.start(*(stream_table(spark, str(tmp_path), name) for name in job.inputs), deployment))
     assert {Path(path).name for path in read} == {"event_date=2025-03-01", "event_date=2025-05-30"}
-    assert_rows(job.stored(spark, deployment.output).read().select("point_id", "aqi"), [(0, 7), (1, 50), (2, 50), (3, 7)])
+    enriched = job.stored(spark, deployment.output).read()
+    assert_rows(enriched.select("point_id", "aqi"), [(0, 7), (1, 50), (2, 50), (3, 7)])
 
 
 def test_nine_flagged_points_alert_once_across_a_restart_and_eight_do_not(spark, deployment, tmp_path):
