@@ -29,13 +29,16 @@ _THRESHOLD = "threshold.json"
 
 @dataclass(frozen=True)
 class Release:
+    """A saved model. Its `address` finds it from any working directory, and is stored with the points it scores."""
+
     path: str
     model: PipelineModel
     threshold: float
+    address: str
 
     @property
     def scorer(self) -> Scorer:
-        return Scorer(self._expect, self.threshold, name=self.path)
+        return Scorer(self._expect, self.threshold, name=self.address)
 
     def holdout(self, spark: SparkSession) -> DataFrame:
         """The rows that were kept out of training."""
@@ -59,7 +62,7 @@ def publish(folder: str, model: PipelineModel, holdout: DataFrame) -> Release:
         threshold, *_ = concurrently(spark, steps)
         Folder(spark, path).write_text(_THRESHOLD, json.dumps({"fatigue_threshold": threshold}))
     _log.info("The new model flags an excess of more than %.2f beats per minute.", threshold)
-    return Release(Folder(spark, path).absolute(), model, threshold)
+    return Release(path, model, threshold, Folder(spark, path).absolute())
 
 
 def load_release(spark: SparkSession, folder: str) -> Release:
@@ -106,7 +109,8 @@ def _current_path(spark: SparkSession, folder: str) -> str | None:
 
 
 def _release_at(spark: SparkSession, path: str) -> Release:
-    return Release(Folder(spark, path).absolute(), PipelineModel.load(f"{path}/{_MODEL}"), _threshold_at(spark, path))
+    model = PipelineModel.load(f"{path}/{_MODEL}")
+    return Release(path, model, _threshold_at(spark, path), Folder(spark, path).absolute())
 
 
 def _threshold_at(spark: SparkSession, path: str) -> float:
