@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from stridelake.scratch import materialize
 
 
-def most_used(counted: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` rows with the most `uses`. Rows that tie at the border are all left out.
+def frequency_class() -> Column:
+    """The `uses` of a row on a logarithmic scale, on which a histogram has at most about a thousand rows."""
+    return F.floor(16 * F.log2("uses"))
+
 
-    The cut is read off a histogram. With n uses in all, it has fewer rows than the root of 2n.
-    """
+def most_used(counted: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows with the most `uses`. The frequency class at the border is left out as a whole."""
     counted = materialize(counted, "counts")
     rows = 0
-    for uses, count in sorted(counted.groupBy("uses").count().collect(), reverse=True):
+    for level, count in sorted(counted.groupBy(frequency_class()).count().collect(), reverse=True):
         if (rows := rows + count) > limit:
-            return counted.where(F.col("uses") > uses)
+            return counted.where(frequency_class() > level)
     return counted
 
 

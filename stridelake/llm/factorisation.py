@@ -1,6 +1,7 @@
 """A second-order factorisation machine (Rendle, ICDM 2010), trained on Spark by averaging the shards' updates."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -78,7 +79,7 @@ def fit_machine(examples: DataFrame, feature_count: int, training: Training) ->
     return weights
 
 
-def _improver(start: Broadcast, training: Training, pass_number: int):
+def _improver(start: Broadcast, training: Training, pass_number: int) -> Callable[[pa.Table], pa.Table]:
     def improve(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw").combine_chunks().to_batches()[0]
         weights = start.value.copy()

@@ -4,7 +4,6 @@ Shingles travel as 64-bit hashes to buckets that count their documents, and come
 identify a shingle and sort by its count. A shingle of a single document matches nothing, so it is only counted.
 """
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial

@@ -87,9 +87,10 @@ def spans(text: str | None, forms: Forms) -> list[tuple[int, int, str]]:
 def targets(sizes: dict, weights: dict, budget: float, max_passes: float) -> dict:
     """Share out the budget, and reshare what exceeds a cap until nothing does."""
     left, settled = budget * sum(sizes.values()), {}
+    caps = {source: max_passes * size for source, size in sizes.items()}
     while open_weights := {source: weight for source, weight in weights.items() if source not in settled}:
         shares = {source: left * weight / sum(open_weights.values()) for source, weight in open_weights.items()}
-        capped = {source: max_passes * sizes[source] for source in shares if shares[source] > max_passes * sizes[source]}
+        capped = {source: caps[source] for source in shares if shares[source] > caps[source]}
         settled |= capped or shares
         left -= sum(capped.values())
     return settled

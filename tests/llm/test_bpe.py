@@ -44,7 +44,8 @@ def test_replay_is_exact_even_if_ranks_are_in_no_training_order(longer_tokens, w
 def test_ids_equal_an_independent_encoder_and_decode_to_the_text(spark, merges, encoder, lexicon_words):
     draw = random.Random(0)
     bits = [" ", " ", " ", "\n", "\t", " ", "　", "\x1f", "'", "s", "ll", "a", "é", "漢", "7", "½", "!", "́"]
-    texts = ["".join(draw.choices(bits, k=draw.randrange(30))) for _ in range(500)] + ODD_TEXTS + [prose(0, lang="ru")] * 2
+    texts = ["".join(draw.choices(bits, k=draw.randrange(30))) for _ in range(500)]
+    texts += ODD_TEXTS + [prose(0, lang="ru")] * 2
     docs = numbered(spark, texts).withColumns(dict.fromkeys(["token_ids", "n_tokens", "decoded"], F.lit("mine")))
     result = decode(encode(docs, merges, build_lexicon(docs, merges, lexicon_words)), merges)
     ids = [encoder.encode_ordinary(text or "") for text in texts]

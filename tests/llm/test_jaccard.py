@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm import jaccard
@@ -29,10 +30,13 @@ def overlapping_texts(seed: int) -> list[str]:
     return [edited(" ".join(cut), draw.randrange(5), draw.choice([0, 0, 1, 2])) for cut in cuts]
 
 
-@pytest.mark.parametrize(("threshold", "width", "options"), [(0.75, 5, CRAMPED), (0.5, 2, {}), (0.9, 1, CRAMPED)])
-def test_links_and_components_equal_brute_force(strained, threshold, width, options):
-    texts = overlapping_texts(width)
-    join = JaccardJoin.of(numbered(strained, texts).repartition(3), threshold, width, **options)
+@pytest.mark.parametrize(
+    ("session", "threshold", "width", "options"),
+    [("strained", 0.75, 5, CRAMPED), ("spark", 0.5, 2, {}), ("spark", 0.9, 1, CRAMPED)],
+)
+def test_links_and_components_equal_brute_force(request, session, threshold, width, options):
+    spark, texts = request.getfixturevalue(session), overlapping_texts(width)
+    join = JaccardJoin.of(numbered(spark, texts).repartition(3), threshold, width, **options)
     first_with = {brute_force.shingles(text, width): doc_id for doc_id, text in reversed(list(enumerate(texts)))}
     assert_rows(join.links(), brute_force.links({doc_id: held for held, doc_id in first_with.items()}, threshold))
     assert_rows(join.components().drop("set_id"), brute_force.components(dict(enumerate(texts)), threshold, width))
@@ -48,7 +52,12 @@ def test_a_large_group_of_near_copies_costs_few_verifications_and_none_twice(spa
     original = prose(0, 200)
     texts = [edited(original, seed, 1) for seed in range(600)] + [original[:700], prose(1)]
     verified, verify = [], JaccardJoin._verified
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda join, pairs: verified.extend(pairs.collect()) or verify(join, pairs))
+
+    def verify_and_note(join: JaccardJoin, pairs: DataFrame) -> DataFrame:
+        verified.extend(pairs.collect())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", verify_and_note)
     sizes = similarity_components(numbered(spark, texts)).groupBy("component_id").count()
     assert_rows(sizes, [(0, 600), (600, 1), (601, 1)])
     assert len(verified) == len(set(verified)) < 6 * len(texts)

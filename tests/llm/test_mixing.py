@@ -42,7 +42,8 @@ def test_each_budget_takes_the_nearest_prefix_of_draws_and_smaller_mixes_lie_in_
 def test_draws_that_differ_only_in_their_last_bit_are_told_apart(spark):
     sizes = frame(spark, "source string, size bigint, draw bigint", [("a", 10, 2**59 + step) for step in (0, 1, 1, 2)])
     plan = MixPlan.fit(sizes, in_turn(1), [0.7], max_passes=1)
-    assert_rows(plan.with_copies(sizes, 0.7, F.col("draw")).selectExpr("draw % 4", "copies"), [(0, 1), (1, 1), (1, 1), (2, 0)])
+    counted = plan.with_copies(sizes, 0.7, F.col("draw"))
+    assert_rows(counted.selectExpr("draw % 4", "copies"), [(0, 1), (1, 1), (1, 1), (2, 0)])
     with pytest.raises(ValueError, match="budgets"):
         plan.with_copies(sizes, 0.8, F.col("draw"))
 

@@ -11,7 +11,7 @@ from tests.comparing import assert_rows, records
 from tests.llm import brute_force
 from tests.llm.corpora import numbered, prose
 
-BITS = ["a", "_", "@", "b.c", ".", "-", " ", "\n", "+", "(", "1", "25", "256", "1.2", "4111 1111", "+1 555 010", "é", "٣"]
+BITS = [*"a_@.- \n+(1é٣", "b.c", "25", "256", "1.2", "4111 1111", "+1 555 010"]
 BACKGROUND = [f"The harbour is open, write to us. {prose(seed, 10)}" for seed in range(200)]
 
 
