@@ -16,9 +16,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.arrays import byte_view, cut_bytes, offsets_of
+from stridelake.limits import spread
+from stridelake.llm.arrays import byte_view, cut_bytes
 from stridelake.llm.blocks import add_columns, map_blocks
 from stridelake.llm.columns import text_or_empty
+from stridelake.llm.counting import most_used
 from stridelake.llm.merge_replay import Merges, replay
 
 # Contractions, words, numbers, punctuation and white space: the pieces within which bytes may merge.
@@ -49,7 +51,7 @@ def build_lexicon(docs: DataFrame, merges: Merges, max_words: int = MAX_LEXICON_
 
     uses = map_blocks(docs, count_words, [text_or_empty()], {"word": "binary", "uses": "bigint"}, _BLOCK_BYTES)
     counted = uses.where(F.length("word") <= MAX_LEXICON_WORD_BYTES).groupBy("word").agg(F.sum("uses").alias("uses"))
-    frequent = counted.where(F.col("uses") > 1).orderBy(F.desc("uses"), "word").limit(max_words)
+    frequent = spread(most_used(counted.where(F.col("uses") > 1), max_words))
     encoded = map_blocks(frequent, encode_words, [F.col("word")], {"word": "binary", "token_ids": "binary"})
     return Lexicon(*(column.combine_chunks() for column in encoded.toArrow()))
 
@@ -102,8 +104,11 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _encode_words(words: pa.Array, merges: Merges) -> pa.Array:
     """A piece that is a token stays whole. The merges are replayed over all other distinct pieces together."""
-    matches = list(map(regex.compile(SPLIT_PATTERN).findall, words.cast(pa.string()).to_numpy(zero_copy_only=False)))
-    pieces = pa.array([piece for of_word in matches for piece in of_word], pa.binary()).dictionary_encode()
+    split, matches, first_pieces = regex.compile(SPLIT_PATTERN).findall, [], [0]
+    for word in words.cast(pa.string()).to_numpy(zero_copy_only=False):
+        matches += split(word)
+        first_pieces.append(len(matches))
+    pieces = pa.array(matches, pa.binary()).dictionary_encode()
     ranks = pc.index_in(pieces.dictionary, value_set=merges.tokens)
     replayed = replay(pieces.dictionary.filter(ranks.is_null()), merges)
     encodings = pc.replace_with_mask(
@@ -111,7 +116,7 @@ def _encode_words(words: pa.Array, merges: Merges) -> pa.Array:
         ranks.is_null(),
         _packed(replayed.values, replayed.offsets.to_numpy()),
     )
-    return _joined(encodings.take(pieces.indices), offsets_of(list(map(len, matches))))
+    return _joined(encodings.take(pieces.indices), np.array(first_pieces))
 
 
 def _packed(ids: pa.Array, offsets: np.ndarray) -> pa.Array:

@@ -77,10 +77,13 @@ class _WordTable:
         self.tokens = np.insert(merges.byte_ids[data], offsets, _NONE)
         positions = np.arange(len(self.tokens), dtype=np.int32)
         self.before, self.after = positions - 1, positions + 1
-        self.ranks = np.full(len(positions), _NONE, np.int32)
+        # At the start every pair is one of two bytes, so a small table gives all ranks.
+        ids = np.append(merges.byte_ids, _NONE)
+        symbols = np.insert(data.astype(np.int16), offsets, len(merges.byte_ids))
+        self.ranks = merges.rank_of(ids[:, None], ids)[symbols, np.roll(symbols, -1)]
         self.index: dict[int, list[np.ndarray]] = defaultdict(list)
         self.pending: list[int] = []
-        self._post(positions[:-1])
+        self._post(positions)
 
     def merge(self, rank: int) -> None:
         """Apply one merge wherever it occurs, and index the pairs that its results form with their neighbours."""
@@ -94,7 +97,9 @@ class _WordTable:
         self.tokens[left], self.tokens[right], self.ranks[right] = rank, _NONE, _NONE
         self.after[left] = self.after[right]
         self.before[self.after[left]] = left
-        self._post(np.concatenate([self.before[left], found[self.tokens[found] != _NONE]]))
+        touched = np.concatenate([self.before[left], found[self.tokens[found] != _NONE]])
+        self.ranks[touched] = self.merges.rank_of(self.tokens[touched], self.tokens[self.after[touched]])
+        self._post(touched)
 
     def token_lists(self) -> pa.ListArray:
         alive = np.flatnonzero(self.tokens != _NONE)
@@ -102,9 +107,9 @@ class _WordTable:
 
     def _post(self, positions: np.ndarray) -> None:
         """Index the pairs that start at these positions."""
-        ranks = self.ranks[positions] = self.merges.rank_of(self.tokens[positions], self.tokens[self.after[positions]])
-        order = np.argsort(ranks)[np.count_nonzero(ranks == _NONE) :]
-        positions, ranks = positions[order], ranks[order]
+        entries = self.ranks[positions].astype(np.int64) << 32 | positions
+        entries = np.sort(entries[entries >= 0])
+        positions, ranks = entries.astype(np.int32), entries >> 32
         starts = np.flatnonzero(run_heads(ranks))
         for rank, (start, stop) in zip(ranks[starts].tolist(), pairwise([*starts.tolist(), len(ranks)])):
             if rank not in self.index:
