@@ -1,4 +1,4 @@
-"""Running numpy and Arrow code over texts, in blocks whose size does not depend on Spark's batch settings."""
+"""Running numpy and Arrow code over texts, in blocks small enough to bound the memory of a task."""
 
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
@@ -16,6 +16,9 @@ from stridelake.schemas import Fields, ddl
 
 BLOCK_BYTES = 2 << 20
 
+# Spark's default lets a batch of texts take 64 MiB, outside the heap and several times over.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 # Takes one Arrow array per input column, and gives an array or a list for each output field.
 BlockFunction = Callable[..., Mapping[str, object]]
 
@@ -24,12 +27,13 @@ def add_columns(
     rows: DataFrame, function: BlockFunction, inputs: list[Column], fields: Fields, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Add or replace `fields` by a function that gives one value per row. The first input sizes the blocks."""
-    schema = to_arrow_schema(StructType.fromDDL(ddl(fields)))
+    schema = _prepare(rows, fields)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for block in _blocks(batch.flatten(), block_bytes):
                 yield _typed(function(*block), schema).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     apply.__name__ = _name(function)
     # The results are repeatable. The mark only keeps Spark from computing them a second time for a filter.
@@ -41,17 +45,25 @@ def map_blocks(
     rows: DataFrame, function: BlockFunction, inputs: list[Column], fields: Fields, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Turn each block into any number of rows of `fields`, such as its partial counts."""
-    schema = to_arrow_schema(StructType.fromDDL(ddl(fields)))
+    schema = _prepare(rows, fields)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in _blocks(batch.columns, block_bytes):
                 yield _typed(function(*block), schema)
+        pa.default_memory_pool().release_unused()
 
     apply.__name__ = _name(function)
     return rows.select(*_numbered(inputs)).mapInArrow(apply, ddl(fields))
 
 
+def _prepare(rows: DataFrame, fields: Fields) -> pa.Schema:
+    """The output's schema. Also limits the session's Arrow batches, unless it names a limit of its own."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return to_arrow_schema(StructType.fromDDL(ddl(fields)))
+
+
 def _name(function: BlockFunction) -> str:
     """What a query plan calls the function, also if it is a `partial`."""
     return getattr(function, "func", function).__name__

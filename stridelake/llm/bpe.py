@@ -56,21 +56,21 @@ def build_lexicon(docs: DataFrame, merges: Merges, max_words: int = MAX_LEXICON_
     return Lexicon(*(column.combine_chunks() for column in encoded.toArrow()))
 
 
-def encode(docs: DataFrame, merges: Merges, lexicon: Lexicon | None = None) -> DataFrame:
-    """Add `token_ids` and `n_tokens`. The lexicon saves work and never changes a result; by default it is built."""
+def encode(docs: DataFrame, merges: Merges, lexicon: Lexicon | None = None, round_trip: bool = False) -> DataFrame:
+    """Add `token_ids` and `n_tokens`. The lexicon saves work and never changes a result; by default it is built.
+
+    A `round_trip` also adds what `decode` would, without a second Python process for each task.
+    """
     lexicon = lexicon or build_lexicon(docs, merges)
     shared = docs.sparkSession.sparkContext.broadcast((tuple(merges), tuple(lexicon)))
 
     def encode_texts(texts: pa.Array) -> dict:
         table, known = Merges(*shared.value[0]), Lexicon(*shared.value[1])
-        words, first_words = _split_words(texts)
-        distinct = words.dictionary_encode()
-        encodings = known.token_ids.take(pc.index_in(distinct.dictionary, value_set=known.words))
-        is_new = encodings.is_null()
-        encodings = pc.replace_with_mask(encodings, is_new, _encode_words(distinct.dictionary.filter(is_new), table))
-        return {"token_ids": _joined(encodings.take(distinct.indices), first_words)}
-
-    encoded = add_columns(docs, encode_texts, [text_or_empty()], {"token_ids": "binary"}, _BLOCK_BYTES)
+        token_ids = _encode_texts(texts, table, known)
+        return {"token_ids": token_ids, "decoded": _spelled(token_ids, table.tokens) if round_trip else None}
+
+    fields = dict.fromkeys(["token_ids", "decoded"] if round_trip else ["token_ids"], "binary")
+    encoded = add_columns(docs, encode_texts, [text_or_empty()], fields, _BLOCK_BYTES)
     return encoded.withColumn("n_tokens", (F.length("token_ids") / ID_BYTES).cast("long"))
 
 
@@ -79,16 +79,29 @@ def decode(encoded: DataFrame, merges: Merges) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(merges.tokens)
 
     def decode_ids(token_ids: pa.Array) -> dict:
-        data, offsets = byte_view(token_ids)
-        ids = data.view("<u4")
-        tokens = shared.value.take(pa.array(ids, mask=ids >= len(shared.value)))
-        spelled = pa.ListArray.from_arrays(pa.array(offsets // ID_BYTES, pa.int32()), tokens, mask=token_ids.is_null())
-        return {"decoded": pc.binary_join(spelled, b"")}
+        return {"decoded": _spelled(token_ids, shared.value)}
 
     whole = F.when(F.length("token_ids") % ID_BYTES == 0, F.col("token_ids"))
     return add_columns(encoded, decode_ids, [whole], {"decoded": "binary"})
 
 
+def _encode_texts(texts: pa.Array, merges: Merges, lexicon: Lexicon) -> pa.Array:
+    words, first_words = _split_words(texts)
+    distinct = words.dictionary_encode()
+    encodings = lexicon.token_ids.take(pc.index_in(distinct.dictionary, value_set=lexicon.words))
+    is_new = encodings.is_null()
+    encodings = pc.replace_with_mask(encodings, is_new, _encode_words(distinct.dictionary.filter(is_new), merges))
+    return _joined(encodings.take(distinct.indices), first_words)
+
+
+def _spelled(token_ids: pa.Array, vocabulary: pa.Array) -> pa.Array:
+    data, offsets = byte_view(token_ids)
+    ids = data.view("<u4")
+    tokens = vocabulary.take(pa.array(ids, mask=ids >= len(vocabulary)))
+    listed = pa.ListArray.from_arrays(pa.array(offsets // ID_BYTES, pa.int32()), tokens, mask=token_ids.is_null())
+    return pc.binary_join(listed, b"")
+
+
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut before each blank that touches a visible ASCII character, and the first word of each text.
 

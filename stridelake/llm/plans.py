@@ -47,8 +47,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the decoded bytes."""
-    merges = production.read_merges()
-    return bpe.decode(bpe.encode(read_documents(spark, folder), merges), merges).select("doc_id", *token_digests())
+    encoded = bpe.encode(read_documents(spark, folder), production.read_merges(), round_trip=True)
+    return encoded.select("doc_id", *token_digests())
 
 
 def token_digests() -> list[Column]:
@@ -85,9 +85,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score each document's quality with a model that was trained without the held-out fifth."""
     docs = read_documents(spark, folder)
-    predicted = (F.col("score") >= production.MIN_QUALITY_SCORE).cast("int")
+    predicted = (F.col("score") >= production.MIN_QUALITY_SCORE).cast("int").alias("predicted")
     scored = score_quality(docs, production.fit_quality_model(docs, folder))
-    return scored.select("doc_id", production.quality_holdout().alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", production.quality_holdout().alias("held_out"), "score", predicted)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
