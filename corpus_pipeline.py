@@ -4,6 +4,8 @@ Each stage takes the session, its predecessor's documents and the folder of the
 return the columns that they were given. The operators in `stridelake.llm` define what becomes of odd rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from stridelake.llm.plans import token_digests
 from stridelake.llm.quality_classifier import keep_good
 from stridelake.llm.sanitising import with_sanitised_text
 from stridelake.scratch import materialize
+from stridelake.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +43,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, with digests of them and of the bytes that they decode to."""
-    merges = production.read_merges()
-    round_trip = bpe.decode(bpe.encode(docs, merges), merges)
-    return round_trip.select("doc_id", *token_digests(), "lang", "source", "token_ids")
+    encoded = bpe.encode(docs, production.read_merges(), round_trip=True)
+    return encoded.select("doc_id", *token_digests(), "lang", "source", "token_ids")
 
 
 STAGES = [
@@ -60,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    arguments = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        run(spark, arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
