@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ID_BYTES = 4
 MAX_LEXICON_WORDS = 1 << 18
 MAX_LEXICON_WORD_BYTES = 32
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 
 
 class Lexicon(NamedTuple):
