@@ -23,7 +23,7 @@ from stridelake.operators.skew import top_per_key
 from stridelake.scratch import materialize
 
 # The shares of a query's total contribution after which it tries to prove that it may stop.
-_CHECKPOINTS = (0.85, 0.93, 0.97, 0.99)
+_CHECKPOINTS = (0.88, 0.92, 0.95, 0.98)
 # The share of a shard that is cheaper to score exactly than to narrow down further.
 _RESCORED_SHARE = 0.03
 _ROUNDING_MARGIN = 1e-9
@@ -88,13 +88,16 @@ class ShardSearch:
         margin = _ROUNDING_MARGIN * np.abs(gains).sum()
 
         accumulated, unread_gains = np.zeros(size), np.maximum(gains, 0)
+        unseen_dimensions = np.full(size, np.count_nonzero(query))
         for segments in filter(len, np.split(order, progress.searchsorted(np.multiply(_CHECKPOINTS, progress[-1])))):
             postings = np.concatenate([self._segments[segment] for segment in segments.tolist()])
             accumulated += np.bincount(postings, np.repeat(gains[segments], shard.lengths[segments]), size)
+            unseen_dimensions -= np.bincount(postings, minlength=size)
             self.postings_read += len(postings)
             unread_gains[segments] = 0
-            # A vector lies in at most one segment of each dimension.
-            still_possible = np.maximum.reduceat(unread_gains, self._first_segments).sum()
+            # A vector lies in at most one segment of a dimension, so it can gain only where it was not seen yet.
+            best_gains = np.sort(np.maximum.reduceat(unread_gains, self._first_segments))[::-1]
+            still_possible = np.cumsum(np.append(0, best_gains)).take(unseen_dimensions, mode="clip")
             leaders = np.argpartition(accumulated, -count)[-count:]
             rows = np.flatnonzero(accumulated >= (self._vectors[leaders] @ query).min() - still_possible - margin)
             if len(rows) <= count + _RESCORED_SHARE * size:
@@ -119,7 +122,7 @@ class ImpactIndex(NamedTuple):
     shards: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, shard_rows: int = 8_192, levels: int = 12) -> "ImpactIndex":
+    def build(cls, vectors: DataFrame, shard_rows: int = 8_192, levels: int = 32) -> "ImpactIndex":
         """Index all usable rows of `vec_id` and `vector`, about `shard_rows` of them in each shard."""
 
         def index_shard(rows: pa.Table) -> pa.Table:

@@ -26,7 +26,7 @@ def test_one_shard_is_exact_with_ties_zeros_and_huge_components(vectors, query,
 
 def test_the_proof_usually_comes_early():
     vectors = np.random.default_rng(0).normal(0, 32, (4_000, 64)).astype(np.int64)
-    shard = Shard.of(np.arange(len(vectors)), vectors, levels=12)
+    shard = Shard.of(np.arange(len(vectors)), vectors, levels=32)
     search = ShardSearch(shard)
     for query in vectors[:50]:
         assert search.top(query, 5)[1].tolist() == sorted(vectors @ query, reverse=True)[:5]
