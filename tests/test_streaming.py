@@ -217,6 +217,13 @@ def test_late_points_count_only_in_open_windows(spark, arrive, deployment):
     assert_rows(open_ends, [(f"{at(end):%m-%d %X}",) for end in (90, 120, 150)])
 
 
+def test_a_small_batch_of_windows_gives_each_date_one_file(spark, arrive, deployment):
+    points = [point(number, number % 2 * 86_400, session_id=str(number)) for number in range(40)]
+    run(windows.start_windows(arrive("run_points", *points), deployment))
+    files = windows.window_table(spark, deployment.output).read().inputFiles()
+    assert sorted(Path(file).parent.name for file in files) == ["event_date=2025-03-01", "event_date=2025-03-02"]
+
+
 def test_the_first_batch_has_no_cutoff(spark, arrive, deployment):
     run(windows.start_windows(arrive("run_points", point(1, 0, timestamp="1970-01-01T00:00:10+01:00")), deployment))
     starts = windows.window_table(spark, deployment.output).read().selectExpr("string(window_start)")
