@@ -10,13 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.llm.arrays import run_heads, tally
 from stridelake.llm.blocks import add_columns, map_blocks
 from stridelake.llm.columns import text_or_empty
-from stridelake.operators.skew import top_per_key
+from stridelake.llm.counting import frequency_class
+from stridelake.operators.skew import lookup_join, top_per_key
+from stridelake.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -50,8 +52,8 @@ class LanguageProfiles:
         inputs = [text_or_empty(), F.col("lang").cast("string")]
         fields = {"lang": "string", "gram": "bigint", "uses": "bigint"}
         uses = map_blocks(docs.where(F.col("lang").isNotNull()), count_grams, inputs, fields)
-        totals = uses.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
-        ranked = top_per_key(totals, ["lang"], [F.desc("uses"), F.col("gram")], size)
+        totals = materialize(uses.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")), "gram-counts")
+        ranked = top_per_key(_contenders(totals, size), ["lang"], [F.desc("uses"), F.col("gram")], size)
         profiles = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"])
         found = profiles.orderBy("lang").take(MAX_LANGUAGES + 1)
         if len(found) > MAX_LANGUAGES:
@@ -84,6 +86,14 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, document_gram
     return add_columns(docs, predict_language, [text_or_empty()], {"lang_pred": "string", "score": "double"})
 
 
+def _contenders(totals: DataFrame, size: int) -> DataFrame:
+    """Each language's n-grams in the frequency classes that reach its top `size`, so that few need sorting."""
+    classed = totals.withColumn("level", frequency_class())
+    higher = Window.partitionBy("lang").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = classed.groupBy("lang", "level").count().withColumn("ahead", F.zeroifnull(F.sum("count").over(higher)))
+    return lookup_join(classed, levels.where(F.col("ahead") < size), ["lang", "level"], "gram", "left_semi")
+
+
 def _postings(profiles: LanguageProfiles) -> tuple[np.ndarray, ...]:
     """All profiles' n-grams in ascending order, with the language and the rank of each."""
     entries = sorted(
