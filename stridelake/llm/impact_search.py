@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.llm.arrays import as_lists, run_heads
@@ -135,6 +135,15 @@ class ImpactIndex(NamedTuple):
         schema = ", ".join(["shard bigint", *(f"{name} array<bigint>" for name in Shard._fields)])
         return cls(materialize(dealt.groupBy("shard").applyInArrow(index_shard, schema), "impact-index"), shards)
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, so that later queries need not build it again."""
+        self.table.write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ImpactIndex":
+        table = spark.read.parquet(path)
+        return cls(table, table.agg(F.zeroifnull(F.max("shard")) + 1).first()[0])
+
     def search(self, queries: DataFrame, k: int, skip_own: bool = False, block_rows: int = 2_048) -> DataFrame:
         """For each row of `vec_id` and `vector`, its `k` best matches: `query_id`, `rank`, `vec_id` and `score`.
 

@@ -5,12 +5,13 @@ holds the document's own top n-grams least far out of place. N-grams are one to
 or the blanks around it; each is a 64-bit number with 16 bits per character.
 """
 
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridelake.llm.arrays import run_heads, tally
@@ -19,6 +20,7 @@ from stridelake.llm.columns import text_or_empty
 from stridelake.llm.counting import frequency_class
 from stridelake.operators.skew import lookup_join, top_per_key
 from stridelake.scratch import materialize
+from stridelake.sources.files import Folder
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -28,6 +30,7 @@ _BLANK = ord(" ")
 # Letters beyond 16 bits share the codes of the surrogates, which no text holds.
 _SURROGATES = range(0xD800, 0xE000)
 _WINDOW_CHARACTERS = 1 << 19
+_PROFILES_FILE = "profiles.json"
 
 
 @dataclass(frozen=True)
@@ -60,6 +63,16 @@ class LanguageProfiles:
             raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} values.")
         return cls({name: np.array(grams, np.int64) for name, grams in found}, size)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the profiles to a folder, to judge unlabelled corpora later. Saved ones are never replaced."""
+        grams = {name: ranked.tolist() for name, ranked in self.grams.items()}
+        Folder(spark, path).write_text(_PROFILES_FILE, json.dumps({"grams": grams, "size": self.size}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageProfiles":
+        stored = json.loads(Folder(spark, path).read_text(_PROFILES_FILE))
+        return cls({name: np.array(ranked, np.int64) for name, ranked in stored["grams"].items()}, stored["size"])
+
 
 def identify_language(docs: DataFrame, profiles: LanguageProfiles, document_grams: int = 300) -> DataFrame:
     """Add `lang_pred` and `score`, from the text alone.

@@ -5,19 +5,21 @@ ordinary identifiers. A long enough string is a secret if the logarithm of the r
 high. Training and scanning use only built-in Spark functions.
 """
 
+import json
 import math
 import string
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.functions.values import let
 from stridelake.llm.columns import constant, text_or_empty
 from stridelake.llm.counting import about
 from stridelake.llm.spans import located_matches
+from stridelake.sources.files import Folder
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -36,6 +38,7 @@ _CHARACTER = r"[\w+/-]"
 _CLASS_WEIGHT = 0.2
 # Added to every count, so that no step is impossible.
 _PSEUDO_COUNT = 0.5
+_MODEL_FILE = "log_ratios.json"
 
 # Common words of program identifiers. They keep the ordinary model sensible on a corpus with few words of its own.
 _PROGRAM_WORDS = """
@@ -72,6 +75,14 @@ class RandomnessModel:
         pairs = zip(_step_probabilities(counts[True]), _step_probabilities(counts[False]))
         return cls([round(math.log(random / ordinary), 2) for random, ordinary in pairs])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a folder, so that later deliveries are judged alike. A saved one is never replaced."""
+        Folder(spark, path).write_text(_MODEL_FILE, json.dumps(list(self.log_ratios)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "RandomnessModel":
+        return cls(json.loads(Folder(spark, path).read_text(_MODEL_FILE)))
+
     def log_ratio(self, candidate: Column) -> Column:
         """The evidence, in nats, that a string of letters, digits and `+/_-` is random."""
         table = constant(list(self.log_ratios), "array<double>")

@@ -56,3 +56,12 @@ def test_odd_vectors(spark):
 def test_quantising_rounds_down_and_marks_what_has_no_integer(spark):
     vectors = frame(spark, "x array<float>", [([0.5, -0.001, None, float("nan"), float("inf"), 1e30],)])
     assert_rows(vectors.select(quantised(F.col("x"), 256)), [([128, -1, None, None, None, None],)])
+
+
+@pytest.mark.parametrize("count", [0, 12])
+def test_a_saved_index_answers_later_queries(spark, tmp_path, count):
+    vectors = dict(enumerate(np.random.default_rng(2).integers(-9, 9, (count, 3)).tolist()))
+    queries, path = {100: [1, -2, 3], 101: [0, 5, 0]}, str(tmp_path / "index")
+    ImpactIndex.build(frame(spark, VECTOR, vectors.items()), shard_rows=2).save(path)
+    found = ImpactIndex.load(spark, path).search(frame(spark, VECTOR, queries.items()), 12)
+    assert_rows(found, brute_force.top_matches(queries, vectors, 12, skip_own=False))
