@@ -1,7 +1,7 @@
 """Removing personal data, and the terms that would give it away (after Sánchez and Batet, JASIST 2016).
 
 The protected entities are the direct identifiers in the texts, and any names that the caller lists. Masking one is
-not enough if a term beside it occurs almost only with it. A term's *disclosure* of an entity is their pointwise
+not enough if some other term occurs almost only with it. A term's *disclosure* of an entity is their pointwise
 mutual information as a share of the entity's information content, by document counts over the whole corpus: 0 for
 an unrelated term, and 1 for one that implies the entity. A term that discloses too much is replaced by a broader
 one if that is safe, and removed otherwise. A term is a word in lower case, without the punctuation around it.
@@ -36,7 +36,8 @@ TERM_KIND = "term"
 _PUNCTUATION = string.punctuation + "¡«»¿–—‘’“”„…"
 _COUNT_BYTES = 6 << 20
 
-_CONTEXT = {"text_key": "bigint", "entity": "bigint", "terms": "array<bigint>", "broader": "array<bigint>"}
+_HOLDER = {"text_key": "bigint", "text": "string", "entities": "array<bigint>"}
+_USE = {"text_key": "bigint", "ceiling": "bigint", "term": "bigint", "broader": "bigint"}
 _FINDINGS = {"personal_data": "array<struct<start: int, end: int, kind: string>>", "sanitised": "string"}
 
 
@@ -44,14 +45,13 @@ _FINDINGS = {"personal_data": "array<struct<start: int, end: int, kind: string>>
 class Policy:
     """What is protected, and when a term reveals it.
 
-    A term occurs with an entity if it stands within `window` words of it. It reveals the entity if its disclosure
+    A term occurs with an entity if one text holds both, however far apart. It reveals the entity if its disclosure
     exceeds `max_disclosure` and the two meet in `min_texts` different texts, so that copies are no evidence.
     `broader_terms` generalises terms, such as a town to its region; any other term keeps its first `stem` letters.
     """
 
     max_disclosure: float = 0.9
     min_texts: int = 2
-    window: int = 24
     names: Collection[str] = ()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
     stem: int = 3
@@ -79,7 +79,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add the spans of `personal_data`, by start, and the `sanitised` text.
 
     An entity becomes its kind, as in `[EMAIL]`; overlapping ones become one mask. A term that reveals an entity
-    near it is replaced throughout that text. A text without a protected entity is never changed, and a null text
+    of its text is replaced throughout that text. A text without a protected entity is never changed, and a null text
     stays null and has no spans. Every row counts as a document, and equal texts get equal results.
     """
     edits = materialize(_edits(docs, policy), "edits")
@@ -108,34 +108,56 @@ def _text_key() -> Column:
 def _edits(docs: DataFrame, policy: Policy) -> DataFrame:
     """The revealing terms of each text, and whether to `remove` one because its broader form reveals as well."""
     total = docs.count()
-    near = map_blocks(docs, partial(_contexts, policy), [text_or_empty(), _text_key()], _CONTEXT)
-    contexts = materialize(near.groupBy(*_CONTEXT).agg(F.count("*").alias("copies")), "contexts")
-
-    met = contexts.select("entity", "copies", F.explode(F.array_union("terms", "broader")).alias("term"))
-    together = met.groupBy("entity", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-    pairs = materialize(together.where(F.col("texts") >= policy.min_texts), "co-occurrences")
-    fields = {"term": "bigint", "documents": "bigint"}
-    partial_counts = map_blocks(docs, partial(_count_terms, policy), [text_or_empty()], fields, _COUNT_BYTES)
-    of_term = partial_counts.groupBy("term").agg(F.sum("documents").alias("of_term"))
-    of_entity = contexts.groupBy("entity").agg(F.sum("copies").alias("of_entity"))
-    counted = materialize(salted_join(pairs, of_term, ["term"], "entity"), "term-counts")
-    counted = salted_join(counted, of_entity, ["entity"], "term")
-
+    found = map_blocks(docs, partial(_holders, policy), [text_or_empty(), _text_key()], _HOLDER)
+    holders = materialize(found.groupBy(*_HOLDER).agg(F.count("*").alias("copies")), "holders")
+    entities = materialize(_recurring_entities(holders, policy, total), "entities")
+    met = _candidate_terms(docs, holders, entities, policy).join(entities, "text_key")
+    met = materialize(met.where(F.col("of_term") <= F.col("ceiling")).drop("ceiling"), "co-occurrences")
+
+    pairs = met.groupBy("entity", "term", "of_entity", "of_term")
+    counted = pairs.agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
     content = F.log(F.lit(total) / F.col("of_entity"))
-    mutual_information = F.log(F.col("together") / F.col("of_term")) + content
-    revealing = counted.where(F.try_divide(mutual_information, content) > policy.max_disclosure)
+    disclosure = F.try_divide(F.log(F.col("together") / F.col("of_term")) + content, content)
+    revealing = counted.where((F.col("texts") >= policy.min_texts) & (disclosure > policy.max_disclosure))
     revealing = materialize(revealing.select("entity", "term"), "revealing-terms")
 
-    uses = contexts.select("text_key", "entity", F.inline(F.arrays_zip("terms", "broader")).alias("term", "broader"))
+    uses = met.where(F.col("broader").isNotNull()).select("text_key", "entity", "term", "broader")
     risky = lookup_join(uses, revealing, ["entity", "term"], "text_key", "left_semi")
     still_revealing = revealing.select("entity", F.col("term").alias("broader"), F.lit(True).alias("remove"))
     judged = lookup_join(risky, still_revealing, ["entity", "broader"], "text_key", "left")
     return judged.groupBy("text_key", "term").agg((F.count("remove") > 0).alias("remove"))
 
 
-def _term_keys(policy: Policy, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    terms, broader = policy.terms(words)
-    return hashes_of(terms).view(np.int64), hashes_of(broader).view(np.int64)
+def _recurring_entities(holders: DataFrame, policy: Policy, total: int) -> DataFrame:
+    """The entities of each text that a term could reveal, each with the `ceiling` of such a term's document count.
+
+    A more frequent term stays within `max_disclosure` even if it stands in every document of the entity. Entities
+    that stand in exactly the same texts are revealed by the same terms, so they become one: a list of addresses
+    that is quoted twice costs no more than a single address.
+    """
+    held = holders.select("text_key", "copies", F.explode("entities").alias("entity"))
+    counted = held.groupBy("entity").agg(
+        F.sum("copies").alias("of_entity"), F.count("*").alias("texts"), F.bit_xor("text_key").alias("texts_key")
+    )
+    of_entity = F.col("of_entity")
+    recurring = counted.where((F.col("texts") >= policy.min_texts) & (of_entity < total))
+    ceiling = F.ceil(of_entity * F.pow(F.lit(total) / of_entity, 1.0 - policy.max_disclosure)).alias("ceiling")
+    joined = salted_join(held, recurring, ["entity"], "text_key")
+    return joined.select("text_key", "copies", F.col("texts_key").alias("entity"), of_entity, ceiling).distinct()
+
+
+def _candidate_terms(docs: DataFrame, holders: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
+    """The terms and broader forms of each text whose document count, `of_term`, lets them reveal an entity of it."""
+    texts = holders.join(entities.groupBy("text_key").agg(F.max("ceiling").alias("ceiling")), "text_key")
+    inputs = [F.col("text"), F.col("text_key"), F.col("ceiling")]
+    uses = materialize(map_blocks(texts, partial(_distinct_terms, policy), inputs, _USE), "term-uses")
+
+    fields = {"term": "bigint", "documents": "bigint"}
+    partial_counts = map_blocks(docs, partial(_count_terms, policy), [text_or_empty()], fields, _COUNT_BYTES)
+    of_term = partial_counts.groupBy("term").agg(F.sum("documents").alias("of_term"))
+    of_term = materialize(of_term.where(F.col("of_term") >= policy.min_texts), "term-counts")
+    counted = lookup_join(uses, of_term, ["term"], "text_key")
+    return counted.where(F.col("of_term") <= F.col("ceiling")).drop("ceiling")
 
 
 def _count_terms(policy: Policy, texts: pa.Array) -> dict:
@@ -161,24 +183,32 @@ def _free_words(text: str, mentions: list[Mention]) -> tuple[pa.Array, np.ndarra
     return pa.array(parts[1::2], pa.string()).filter(is_free), starts[is_free]
 
 
-def _contexts(policy: Policy, block: pa.Array, keys: pa.Array) -> dict:
-    """For each entity of each text, the distinct terms near its mentions with their broader forms."""
-    texts, rows = block.to_pylist(), []
-    for text, key, mentions in zip(texts, keys.to_pylist(), policy.mentions(texts)):
-        if not mentions:
-            continue
-        words, starts = _free_words(text, mentions)
-        terms, broader = _term_keys(policy, words)
-        near: dict[str, set[int]] = {}
-        for mention in mentions:
-            place = starts.searchsorted(mention.start)
-            window = range(max(place - policy.window, 0), min(place + policy.window, len(starts)))
-            near.setdefault(entity_of(text, mention), set()).update(window)
-        for entity, places in near.items():
-            places = np.fromiter(places, int)
-            distinct, firsts = np.unique(terms[places], return_index=True)
-            rows.append((key, xxh3_64_intdigest(entity.encode()) >> 1, distinct, broader[places[firsts]]))
-    return {name: [row[number] for row in rows] for number, name in enumerate(_CONTEXT)}
+def _holders(policy: Policy, block: pa.Array, keys: pa.Array) -> dict:
+    """The texts that hold an entity, each with its distinct entities."""
+    texts = block.to_pylist()
+    entities = [
+        sorted({xxh3_64_intdigest(entity_of(text, mention).encode()) >> 1 for mention in mentions})
+        for text, mentions in zip(texts, policy.mentions(texts))
+    ]
+    holds = pa.array(map(bool, entities), pa.bool_())
+    return {"text_key": keys.filter(holds), "text": block.filter(holds), "entities": list(filter(None, entities))}
+
+
+def _distinct_terms(policy: Policy, texts: pa.Array, keys: pa.Array, ceilings: pa.Array) -> dict:
+    """A row for each distinct term of each text, and one without `broader` for each distinct broader form."""
+    words = Words.of(texts)
+    forms = pa.concat_arrays([form.cast(pa.string()) for form in policy.terms(words.vocabulary)]).dictionary_encode()
+    terms, broader = np.split(forms.indices.to_numpy(), 2)
+    owners, held, _ = tally_per_text(np.tile(words.owners, 2), np.concatenate([terms[words.ids], broader[words.ids]]))
+    hashes = hashes_of(forms.dictionary).view(np.int64)
+    broader_of = np.full(len(hashes), -1)
+    broader_of[terms] = broader
+    return {
+        "text_key": keys.take(owners),
+        "ceiling": ceilings.take(owners),
+        "term": hashes[held],
+        "broader": pa.array(hashes[broader_of[held]], mask=broader_of[held] < 0),
+    }
 
 
 def _sanitise(policy: Policy, block: pa.Array, edits: pa.Array) -> dict:
@@ -198,7 +228,7 @@ def _term_changes(
     policy: Policy, text: str, mentions: list[Mention], remove: Mapping[int, bool]
 ) -> list[tuple[Mention, str]]:
     words, starts = _free_words(text, mentions)
-    keys, _ = _term_keys(policy, words)
+    keys = hashes_of(policy.terms(words)[0]).view(np.int64)
     chosen = np.flatnonzero(np.isin(keys, list(remove)))
     _, broader = policy.terms(words.take(chosen))
     found = zip(keys[chosen].tolist(), starts[chosen].tolist(), words.take(chosen).to_pylist(), broader.to_pylist())

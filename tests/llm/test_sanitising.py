@@ -1,5 +1,9 @@
 """Identifiers are masked, and terms go only where the corpus ties them to one. All personal data here is made up."""
 
+import math
+import random
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,13 +60,55 @@ def test_listed_names_are_protected_and_listed_broader_terms_are_used(spark):
     assert sanitised(spark, texts, policy) == [f"The [NAME], [place] {letter}" for letter in "xyz"]
 
 
-def test_copies_distant_terms_and_terms_shared_with_others_are_no_evidence(spark):
+def test_copies_and_terms_shared_with_others_are_no_evidence(spark):
     texts = ["Zyxwick ann@example.org"] * 50
-    texts += [f"Quuxley {prose(seed, 30)} bob@example.org" for seed in range(3)]
     texts += [f"Plughaven {n} user{n % 9}@example.org" for n in range(27)]
     assert [text.split()[0] for text in sanitised(spark, texts)] == [text.split()[0] for text in texts]
 
 
+def test_a_term_reveals_an_entity_however_far_from_it_it_stands(spark):
+    def letters(name: str, address: str, gaps: list[int]) -> list[str]:
+        return [f"{name} {'harbour ' * gap}{address}" for gap in gaps]
+
+    far, mixed = [30, 500, 20_000], [1, 2, 100, 101, 102, 103]
+    texts = letters("Quuxley", "bob@example.org", far) + letters("Zyxwick", "ann@example.org", mixed)
+    assert sanitised(spark, texts) == letters("[REMOVED]", "[EMAIL]", far + mixed)
+
+
+@pytest.mark.parametrize(
+    ("session", "policy"), [("spark", Policy()), ("strained", Policy(max_disclosure=0.6, min_texts=3))]
+)
+def test_edits_equal_plain_counting_of_all_pairs(request, session, policy):
+    draw, texts = random.Random(0), []
+    for seed in range(80):
+        words = prose(seed, 60).replace(",", "").replace(".", "").split()
+        for person in draw.choices(range(30), weights=range(30, 0, -1), k=draw.randint(1, 2)):
+            own = [f"{person}@example.org {person}@example.net", f"har{person}", f"{person}q", f"club{person // 2}"]
+            words += [word for word in own if draw.random() < 0.8]
+        texts += [" ".join(draw.sample(words, len(words)))] * draw.choice([1, 1, 1, 3])
+
+    terms = {text: {word.strip(",.").lower() for word in text.split()} for text in texts + BACKGROUND}
+    forms = {text: own | {f"{term[:3]}*" for term in own} for text, own in terms.items()}
+    documents = Counter(form for text in texts + BACKGROUND for form in forms[text])
+
+    def reveals(form: str, entity: str) -> bool:
+        shared = [text for text in texts if {form, entity} <= forms[text]]
+        content = math.log(len(texts + BACKGROUND) / documents[entity])
+        enough = len(set(shared)) >= policy.min_texts
+        return enough and 1 + math.log(len(shared) / documents[form]) / content > policy.max_disclosure
+
+    def replaced(word: str, text: str) -> str:
+        if "@" in word:
+            return "[EMAIL]"
+        if not (revealed := [entity for entity in terms[text] if "@" in entity and reveals(word, entity)]):
+            return word
+        return "[REMOVED]" if any(reveals(f"{word[:3]}*", entity) for entity in revealed) else f"{word[:3]}*"
+
+    expected = [" ".join(replaced(word, text) for word in text.split()) for text in texts]
+    assert {"[REMOVED]", "har*"} <= set(" ".join(expected).split())
+    assert sanitised(request.getfixturevalue(session), texts, policy) == expected
+
+
 def test_spans_and_clashing_columns(spark):
     texts = [f"\U0001f600{n} Zyxwick ann@example.org" for n in range(3)] + BACKGROUND
     names = ["personal_data", "sanitised", "_text_key", "_terms", "_row", "row"]
