@@ -23,9 +23,12 @@ from stridelake.sources.files import Folder
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
+# The shortest string that counts as a secret, whether it is assigned to a name or stands alone.
+MIN_SECRET_LENGTH = 12
+
 # Each known form of secret: its pattern, and what a match must pass to count.
 KNOWN_FORMS: dict[str, tuple[str, Callable[[Column], Column] | None]] = {
-    "assign": (_ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 2)) >= 12),
+    "assign": (_ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 2)) >= MIN_SECRET_LENGTH),
     "access": ("AKIA[A-Z0-9]{14,}", None),
     "hex": ("[0-9a-f]{16,}", None),
 }
@@ -121,7 +124,7 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 500, max_phrases:
 
 
 def find_secrets(
-    docs: DataFrame, model: RandomnessModel, min_length: int = 20, min_log_ratio: float = 12.0
+    docs: DataFrame, model: RandomnessModel, min_length: int = MIN_SECRET_LENGTH, min_log_ratio: float = 12.0
 ) -> DataFrame:
     """Add `secrets`: spans of `start`, `end` and `kind`, ordered by start and then as in `KNOWN_FORMS`.
 
