@@ -4,11 +4,11 @@ import re
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.values import let
-from stridelake.schemas import Fields
+from stridelake.functions.values import evaluated_once, let
+from stridelake.schemas import Fields, ddl
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -31,6 +31,19 @@ def parse_object(body: Column, fields: Fields) -> Column:
     return _parse_whole(body, fields)
 
 
+def with_object(rows: DataFrame, name: str, body: Column, fields: Fields) -> DataFrame:
+    """Add what `parse_object` gives as the column `name`, parsed once however many filters read it.
+
+    This form is for every message of a topic. It has no lambda, which Spark would interpret, and its envelope is a
+    map, which Spark reads faster than a struct. The seal is the second key only if the body stays in its array.
+    """
+    sealed = F.concat(F.lit('{"body":['), body, F.lit(f'],"{_SEAL}":null}}'))
+    read = F.from_json(sealed, f"map<string, array<struct<{ddl(fields)}>>>", _OPTIONS)
+    values = F.try_element_at(name, F.lit("body"))
+    is_whole = (F.get(F.map_keys(name), 1) == _SEAL) & (F.size(values) == 1)
+    return rows.withColumn(name, evaluated_once(read)).withColumn(name, F.explode_outer(F.when(is_whole, values)))
+
+
 def parse_converting(body: Column, fields: Fields) -> Column:
     """Like `parse_object` for strings and doubles, but a number may also be sent as decimal text.
 

@@ -28,6 +28,8 @@ MIN_SLICE_ROWS = Limit("spark.stridelake.minSliceRows", 32_768)
 MAX_BROADCAST_ROWS = Limit("spark.stridelake.maxBroadcastRows", 100_000)
 # A graph is contracted until this few edges are left for one task to finish.
 MAX_TASK_EDGES = Limit("spark.stridelake.maxTaskEdges", 250_000)
+# Running aggregates may have this many state partitions even if fewer cores are up when they first start.
+MIN_STATE_PARTITIONS = Limit("spark.stridelake.minStatePartitions", 8)
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake import rules
-from stridelake.functions.json_text import parse_object, text_only
-from stridelake.functions.values import evaluated_once, finite
+from stridelake.functions.json_text import text_only, with_object
+from stridelake.functions.values import finite
 from stridelake.operators.points import with_event_time
 from stridelake.schemas import CONDITIONS, POINT, READINGS, SEQUENCE, TOPIC_PAYLOADS
 
@@ -45,7 +45,7 @@ def decode_messages(
 
     columns = {name: field(name, kind) for name, kind in (POINT | CONDITIONS).items()}
     columns["timestamp"] = F.coalesce(columns["timestamp"], field("time", "string"))
-    return messages.withColumn("payload", evaluated_once(parse_object(body, declared))).select(
+    return with_object(messages, "payload", body, declared).select(
         "message_id",
         "received_at",
         "topic",

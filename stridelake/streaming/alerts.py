@@ -25,7 +25,7 @@ def start_alerts(scored: DataFrame, deployment: Deployment) -> StreamingQuery:
     There is no cutoff, so that old runs which are sent again still alert.
     """
     table = alert_table(scored.sparkSession, deployment.output)
-    return deployment.start("alerts", critical_alerts(scored), lambda batch: batch.add_to(table))
+    return deployment.start_aggregate("alerts", critical_alerts(scored), lambda batch: batch.add_to(table))
 
 
 def raised_alerts(spark: SparkSession, output: str) -> StoredTable:

@@ -46,7 +46,7 @@ def start_context(messages: DataFrame, topic: str, deployment: Deployment) -> St
         .agg(*(latest_known(name, "received_at", SEQUENCE)[name].alias(name) for name in conditions))
     )
     table = _table(messages.sparkSession, deployment.output, topic)
-    return deployment.start(f"context_{topic}", changes, lambda batch: batch.add_to(table))
+    return deployment.start_aggregate(f"context_{topic}", changes, lambda batch: batch.add_to(table))
 
 
 def start_contexts(spark: SparkSession, topics: Topics, deployment: Deployment) -> Iterator[StreamingQuery]:

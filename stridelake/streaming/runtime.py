@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stridelake.limits import MIN_STATE_PARTITIONS
 from stridelake.scratch import new_folder
 from stridelake.session import configured, is_local
 from stridelake.sources.files import Folder
@@ -17,6 +18,7 @@ from stridelake.sources.stored import StoredTable
 LIVE_INTERVAL = "1 second"
 
 _POLL_SECONDS = 0.05
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Settings that live queries start with, unless the session names its own.
 _SETTINGS = {
@@ -31,6 +33,8 @@ _SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # With a class loader of its own, each query would compile all of Spark's generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A batch is cached only until it is stored, so compressing it would cost more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -39,7 +43,7 @@ def _live_settings(spark: SparkSession) -> dict[str, str]:
     settings = dict(_SETTINGS)
     if is_local(spark):
         # Nothing coalesces the partitions of a stateful query, and 200 of them would swamp one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
@@ -101,6 +105,18 @@ class Deployment:
         writer = stream.writeStream.outputMode("update").foreachBatch(store_batch)
         return self.launch(stream.sparkSession, name, writer)
 
+    def start_aggregate(self, name: str, stream: DataFrame, store: Callable[[Batch], None]) -> StreamingQuery:
+        """`start` for figures per session or window, whose state gets no more partitions than there are cores.
+
+        Every batch opens, commits and writes out each partition, however few rows it has. The session's own
+        number is meant for shuffles of all points, and nothing would coalesce it here.
+        """
+        spark = stream.sparkSession
+        most = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS.of(spark))
+        given = _live_settings(spark).get(_PARTITIONS) or spark.conf.get(_PARTITIONS)
+        with configured(spark, {_PARTITIONS: str(min(int(given), most))}):
+            return self.start(name, stream, store)
+
     def launch(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start any writer, resuming from the progress that is saved under `name`."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

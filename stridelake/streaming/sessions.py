@@ -17,7 +17,7 @@ def summary_table(spark: SparkSession, output: str) -> StoredTable:
 def start_summaries(points: DataFrame, deployment: Deployment) -> StreamingQuery:
     """Upsert the summary of each session that a batch touches. Its running totals never expire."""
     table = summary_table(points.sparkSession, deployment.output)
-    return deployment.start("summaries", as_records(summarize(points)), lambda batch: batch.add_to(table))
+    return deployment.start_aggregate("summaries", as_records(summarize(points)), lambda batch: batch.add_to(table))
 
 
 def run_table(spark: SparkSession, output: str) -> StoredTable:

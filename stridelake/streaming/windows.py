@@ -63,7 +63,7 @@ def start_windows(
             batch.add_to(windows)
             feed.add(_newest_windows(changed), batch.label)
 
-    return deployment.start("windows", _changed_windows(points, lateness_seconds), store)
+    return deployment.start_aggregate("windows", _changed_windows(points, lateness_seconds), store)
 
 
 def start_revision_log(
@@ -76,7 +76,7 @@ def start_revision_log(
         batch.add_to(log, _newest_revisions(batch.rows.withColumn("revision", F.lit(batch.number))))
 
     factors = _changed_windows(points, lateness_seconds).dropna(subset="efficiency_factor")
-    return deployment.start("revision_log", factors, store)
+    return deployment.start_aggregate("revision_log", factors, store)
 
 
 def reported_times(query: StreamingQuery) -> dict[str, datetime]:

@@ -104,6 +104,23 @@ def test_only_one_complete_object_is_read(spark, parse):
     assert_maps(spark, lambda body: parse(body, {"km": "double"}), "string", dict.fromkeys(bodies))
 
 
+def test_an_added_object_is_whole_or_null_and_costs_no_row(spark):
+    # These bodies are made up for the test, and most are broken on purpose.
+    broken = [None, "", "7", "null", '[{"km": 1}]', '{"km": 1', '{"km": 1} x', '{"km": 1}{"km": 2}', '{"km": NaN}']
+    broken += ['{"km": 1},{"km": 2}', '{"km": 1},null', '{"km": 1},', '{"km": 1}]}', '{"km": 1}],"x":null}']
+    broken += ['{"km": 1}],"x":[1', '{"km": 1}],"x":[', '{"km": 1}],"body":[{"km": 2}', "{'km': 1}"]
+    expected = dict.fromkeys(broken) | {
+        ' {"hr": 150, "km": 2} ': (150, 2.0),
+        '{"hr": "150", "km": 2}': (None, 2.0),
+        '{"hr": 150.0, "km": 2}': (None, 2.0),
+        '{"hr": {"km": 9}, "body": [{"hr": 1}]}': (None, None),
+        "{}": (None, None),
+    }
+    bodies = spark.createDataFrame(zip(expected), "body string")
+    added = json_text.with_object(bodies, "read", bodies["body"], {"hr": "int", "km": "double"})
+    assert [tuple(row) for row in added.collect()] == list(expected.items())
+
+
 def test_fields_are_replaced_only_at_the_top_level_and_the_rest_stays_as_written(spark):
     def replaced(pulse: int | None) -> Callable[[Column], Column]:
         return lambda body: json_text.replace_fields(body, ["hr"], F.struct(F.lit(pulse).cast("int").alias("p")))

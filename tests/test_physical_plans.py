@@ -76,3 +76,7 @@ def test_a_time_range_reaches_the_files_although_times_are_text(spark, sample_fo
 )
 def test_text_is_parsed_once(spark, sample_folder, name, parser):
     assert physical_plan(PLANS[name](spark, sample_folder)).count(f"{parser}(") == 1
+
+
+def test_messages_are_decoded_without_an_interpreted_lambda(spark, awkward_folder):
+    assert "lambdafunction" not in physical_plan(PLANS["decode_events"](spark, awkward_folder))

@@ -10,10 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake import rules
+from stridelake import limits, rules
 from stridelake.operators.fatigue import ELEVATION_RULE, NO_MODEL, Scorer
 from stridelake.operators.routing import routed_fields
 from stridelake.plans import dashboards_sql, events_sql, live_sql
+from stridelake.session import configured
 from stridelake.sources.history import History
 from stridelake.sources.parts import Parts
 from stridelake.sources.payloads import stream_event_lines
@@ -334,6 +335,32 @@ def test_each_live_query_subscribes_only_to_its_own_topics(spark, deployment, tm
     assert subscribed == [list(rules.TOPICS), [rules.POINT_TOPIC], [rules.WEATHER_TOPIC], [rules.AIR_TOPIC]]
 
 
+def state_partitions(deployment: Deployment) -> dict[str, int]:
+    states = Path(deployment.progress).glob("*/state/0")
+    return {state.parents[1].name: len(list(state.glob("[0-9]*"))) for state in states}
+
+
+def test_live_state_is_not_cut_as_finely_as_the_shuffles_of_a_large_session(spark, deployment, tmp_path):
+    topics = publish(tmp_path, *(point_message(n, n / 2, heart_rate=150) for n in range(9)))
+    with configured(spark, {"spark.sql.shuffle.partitions": "40"}):
+        run_application(spark, topics, ELEVATION_RULE, deployment)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    stateful = ["windows", "summaries", f"context_{rules.WEATHER_TOPIC}", f"context_{rules.AIR_TOPIC}"]
+    assert state_partitions(deployment) == dict.fromkeys(stateful, 8)
+    assert_rows(views.live_alerts(spark, deployment.output), [("a", at(10), 9, "critical", 8)])
+
+
+def test_state_that_began_with_more_partitions_keeps_them_and_its_totals(spark, arrive, deployment):
+    def one_point_each(first_id: int) -> DataFrame:
+        return arrive("run_points", *(point(first_id + n, 0, session_id=str(n)) for n in range(30)))
+
+    with configured(spark, {"spark.sql.shuffle.partitions": "40", limits.MIN_STATE_PARTITIONS.key: "12"}):
+        run(start_summaries(one_point_each(0), deployment))
+    run(start_summaries(one_point_each(100), deployment))
+    assert state_partitions(deployment) == {"summaries": 12}
+    assert_rows(summary_table(spark, deployment.output).read().select("points_count"), [(2,)] * 30)
+
+
 def test_a_batch_limit_delays_messages_and_drops_none(spark, deployment, tmp_path):
     for message_id in range(3):
         topics = publish(tmp_path, point_message(message_id, 0))
