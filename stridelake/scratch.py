@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +43,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def materialize_large(rows: DataFrame, purpose: str) -> DataFrame:
     """Store rows that several steps read, unless they are so few that computing them again costs less."""
     return rows if is_small(rows) else materialize(rows, purpose)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, computed only once however often the block uses them. Unlike `materialize`, this leaves no files."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -74,6 +74,10 @@ class History:
         """The points that were appended under one label."""
         return self._points.read_load(label)
 
+    def holds_only(self, label: str, dates: Collection[date]) -> bool:
+        """Whether all points of these dates are those of one batch, still as it appended them."""
+        return self._points.holds_only(label, dates)
+
     def read_uncorrected(self, narrow: Step | None = None, dates: Collection[date] | None = None) -> DataFrame:
         """The points as they were appended, with the choices of `StoredTable.read`."""
         return self._points.read(narrow, dates)

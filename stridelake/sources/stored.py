@@ -69,6 +69,10 @@ class StoredTable:
         """Whether no load has been stored yet."""
         return not self._parts.current()
 
+    def holds_only(self, label: str, dates: Collection[date]) -> bool:
+        """Whether all rows of these dates are those of one load, still as it stored them."""
+        return set(self._parts_of(dates)) <= set(self._parts.labelled(label) or [])
+
     def add(self, rows: DataFrame, label: str) -> bool:
         """Store a load whose own rows are already merged. False if this label was stored before."""
         if self.has(label):
@@ -91,11 +95,7 @@ class StoredTable:
 
         `narrow` picks whole keys before loads are merged. In a dated table it may filter on `EVENT_DATE`.
         """
-        parts = self._parts.current()
-        if dates is not None:
-            wanted = {f"{EVENT_DATE}={day}" for day in dates}
-            parts = [part for part in parts if part.partition in wanted]
-        return self._read(parts, narrow)
+        return self._read(self._parts.current() if dates is None else self._parts_of(dates), narrow)
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that were stored under one label, if any."""
@@ -106,6 +106,10 @@ class StoredTable:
         files = self._scan(self._parts.current()).select(EVENT_DATE, F.input_file_name().alias("file"))
         return files.groupBy(EVENT_DATE).agg(F.count_distinct("file").alias("files"))
 
+    def _parts_of(self, dates: Collection[date]) -> list[Part]:
+        wanted = {f"{EVENT_DATE}={day}" for day in dates}
+        return [part for part in self._parts.current() if part.partition in wanted]
+
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
         fields = {**self._fields, VERSION: "bigint"} | ({EVENT_DATE: "date"} if self._dated_by else {})
         if not parts:

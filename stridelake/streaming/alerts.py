@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.operators.alerts import AlertRule, alerts_with_causes, critical_alerts
 from stridelake.operators.statuses import SESSION_STATUS, STATUS_CHANGE, status_changes, statuses_after
+from stridelake.scratch import cached
 from stridelake.sources.history import History
 from stridelake.sources.stored import StoredTable, newest_per
 from stridelake.streaming.ranges import TimeRanges
@@ -40,12 +41,22 @@ def raise_alerts(appended: DataFrame, label: str, output: str, rule: AlertRule =
     The history holds every flag exactly once, so the evaluations that the batch touches are counted anew from the
     seconds around them. That needs no state, and holds across restarts and for points of any lateness.
     """
-    spark, flagged = appended.sparkSession, appended.where("fatigue_alert")
-    near = TimeRanges.around(flagged, rule.lookback_seconds, rule.lookback_seconds)
-    if near.bounds:
-        alerts = alerts_with_causes(History(spark, output).read_uncorrected(near.narrow, near.dates), rule)
-        touched = rule.evaluations(flagged).select(*_KEY).distinct()
-        raised_alerts(spark, output).add(alerts.join(touched, _KEY, "left_semi"), label)
+    history, table = History(appended.sparkSession, output), raised_alerts(appended.sparkSession, output)
+    with cached(_flags(appended)) as flagged:
+        near = TimeRanges.around(flagged, rule.lookback_seconds, rule.lookback_seconds)
+        if not near.bounds:
+            return
+        if history.holds_only(label, near.dates):
+            table.add(alerts_with_causes(flagged, rule), label)
+            return
+        with cached(_flags(history.read_uncorrected(near.narrow, near.dates))) as around:
+            touched = rule.evaluations(flagged).select(*_KEY).distinct()
+            table.add(alerts_with_causes(around, rule).join(touched, _KEY, "left_semi"), label)
+
+
+def _flags(scored: DataFrame) -> DataFrame:
+    """The flagged points, with only the columns that alerts read."""
+    return scored.where("fatigue_alert").select("session_id", "received_at", "point_id", "ts", "fatigue_alert")
 
 
 def status_change_log(spark: SparkSession, output: str) -> StoredTable:
