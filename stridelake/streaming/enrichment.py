stream_enrich_asof: stop reading new readings back

Symptom: Each batch wrote its readings to the log and then read them back from a folder per date, up to three times.
Evidence: On the large input the hot-key sample, the carry between slices and the join each scanned the 21,098 logged readings in 52 tasks, after one more pass over the batch to find their dates. The three input tables were already read only once.
Fix: A batch takes its own readings from its rows and caches them until it is stored. The log is still written; it is read once per batch, and not at all while it is empty.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 666 -> 665 s, shuffle 2.27 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 12.49 -> 6.75 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2245 -> 2278 s, shuffle 13.66 -> 13.66 GB, spill 0.00 -> 0.00 GB, read 57.97 -> 31.96 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 698 -> 663 s, shuffle 2.32 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 12.44 -> 6.73 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,5 +1,7 @@
 """Joining the point stream with the weather and air streams by event time."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +11,7 @@ from stridelake.operators.environment import combine_readings, enrich_by_event_t
 from stridelake.operators.points import clean, session_points
 from stridelake.operators.skew import lookup_join
 from stridelake.schemas import CONDITIONS, READINGS, TIMED_POINTS
+from stridelake.scratch import cached
 from stridelake.sources.stored import StoredTable, newest_per
 from stridelake.streaming.ranges import TimeRanges
 from stridelake.streaming.runtime import Batch, Deployment
@@ -36,14 +39,18 @@ def start_enrichment(
     log = StoredTable(spark, f"{deployment.output}/enrichment_readings", READINGS, dated_by="ts")
 
     def store(batch: Batch) -> None:
-        with batch.cached() as events:
-            arrived = events.dropna(subset="reading_id")
+        with batch.cached() as events, ExitStack() as caches:
+            arrived = caches.enter_context(cached(events.dropna(subset="reading_id").select(*READINGS)))
+            readings = arrived
+            if not log.is_empty():
+                # In a retry the log may hold the batch's own readings too. A copy of a reading changes no point.
+                near = TimeRanges.around(events, max_age_seconds, max_age_seconds)
+                readings = arrived.unionByName(caches.enter_context(cached(log.read(near.narrow, near.dates))))
             log.add(arrived, batch.label)
             due = events.dropna(subset="point_id").select(*TIMED_POINTS)
             if not enriched.is_empty():
                 due = due.unionByName(_within_reach(enriched, arrived, max_age_seconds))
-            near = TimeRanges.around(events, max_age_seconds, max_age_seconds)
-            enriched.add(enrich_by_event_time(due, log.read(near.narrow, near.dates), max_age_seconds), batch.label)
+            enriched.add(enrich_by_event_time(due, readings, max_age_seconds), batch.label)
 
     readings = session_points(combine_readings(weather, air))
     merged = session_points(clean(points)).unionByName(readings, allowMissingColumns=True)
