@@ -27,6 +27,8 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # RocksDB would reserve megabytes of local disk for every state partition, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # No query chains stateful steps. Allowing it would make the lateness cutoff lag a batch behind.
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     # Results are published as they change, so a batch without input has nothing to write.

@@ -25,7 +25,7 @@ from stridelake.streaming import views, windows
 from stridelake.streaming.application import run_application
 from stridelake.streaming.context import start_context
 from stridelake.streaming.routing import start_routing
-from stridelake.streaming.runtime import Deployment, run
+from stridelake.streaming.runtime import Batch, Deployment, run
 from stridelake.streaming.scoring import session_conditions, start_scoring, start_shared_scoring
 from stridelake.streaming.sessions import start_summaries, summary_table
 from stridelake.streaming.table_jobs import TABLE_JOBS
@@ -350,6 +350,17 @@ def test_live_state_is_not_cut_as_finely_as_the_shuffles_of_a_large_session(spar
     assert_rows(views.live_alerts(spark, deployment.output), [("a", at(10), 9, "critical", 8)])
 
 
+def test_state_partitions_reserve_no_disk_in_advance(arrive, deployment):
+    settings = []
+
+    def store(batch: Batch) -> None:
+        settings.append(batch.rows.sparkSession.conf.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", None))
+        batch.rows.collect()
+
+    run(deployment.start_aggregate("counts", arrive("run_points", point(1, 0)).groupBy("session_id").count(), store))
+    assert settings == ["false"]
+
+
 def test_state_that_began_with_more_partitions_keeps_them_and_its_totals(spark, arrive, deployment):
     def one_point_each(first_id: int) -> DataFrame:
         return arrive("run_points", *(point(first_id + n, 0, session_id=str(n)) for n in range(30)))
