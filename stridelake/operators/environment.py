@@ -14,6 +14,7 @@ from stridelake.functions.times import HOUR_SECONDS, MICROS, micros_between, plu
 from stridelake.functions.values import any_of, latest_known
 from stridelake.operators.ordered import OrderedRows, latest
 from stridelake.operators.points import in_session, session_points, with_event_time
+from stridelake.operators.skew import HotKeys, Search
 from stridelake.schemas import CONDITIONS, READINGS, SEQUENCE
 
 ARRIVAL_ORDER = ("received_at", "reading_id")
@@ -111,13 +112,15 @@ def daily_coverage(points: DataFrame, readings: DataFrame, max_age_seconds: int
     )
 
 
-def enrich_on_arrival(points: DataFrame, readings: DataFrame, in_sequence: bool = False) -> DataFrame:
+def enrich_on_arrival(
+    points: DataFrame, readings: DataFrame, in_sequence: bool = False, search: Search = HotKeys.find
+) -> DataFrame:
     """Give points what their session had last reported when they arrived, as live scoring does.
 
     A reading received at the same instant as a point counts as earlier, and one without an arrival as earlier than
     all. If both are messages `in_sequence`, a reading's id is compared with the point's `sequence` instead.
     """
-    return fill_conditions(_as_of_arrival(points, readings, in_sequence))
+    return fill_conditions(_as_of_arrival(points, readings, in_sequence, search))
 
 
 def enrich_from_shared_cache(points: DataFrame, readings: DataFrame) -> DataFrame:
@@ -153,9 +156,12 @@ def corrected_conditions(history: DataFrame, readings: DataFrame) -> DataFrame:
     return with_conditions_by_event_time(session_points(history), readings).where(differs)
 
 
-def _as_of_arrival(points: DataFrame, readings: DataFrame, in_sequence: bool = False) -> DataFrame:
+def _as_of_arrival(
+    points: DataFrame, readings: DataFrame, in_sequence: bool = False, search: Search = HotKeys.find
+) -> DataFrame:
     order = ["received_at", *([SEQUENCE] if in_sequence else []), _IS_POINT, _ROW_ID]
-    return _as_of(points, in_session(readings).withColumn(SEQUENCE, F.col("reading_id")), ["session_id"], order)
+    sequenced = in_session(readings).withColumn(SEQUENCE, F.col("reading_id"))
+    return _as_of(points, sequenced, ["session_id"], order, search=search)
 
 
 def _as_of_event_time(points: DataFrame, readings: DataFrame) -> DataFrame:
@@ -169,6 +175,7 @@ def _as_of(
     keys: Sequence[str],
     order: Sequence[str],
     values: Sequence[str] = tuple(CONDITIONS),
+    search: Search = HotKeys.find,
 ) -> DataFrame:
     """Interleave points and readings in `order` and carry the readings' last non-null `values` forward.
 
@@ -180,6 +187,6 @@ def _as_of(
         .withColumnRenamed("point_id", _ROW_ID)
         .unionByName(readings.select(*sorted({*keys, *order, _IS_POINT}), *values), allowMissingColumns=True)
     )
-    carried = OrderedRows.of(interleaved, keys, order).running(**{name: latest(F.col(name)) for name in values})
+    carried = OrderedRows.of(interleaved, keys, order, search).running(**{name: latest(F.col(name)) for name in values})
     enriched = carried.rows.where(_IS_POINT).withColumnRenamed(_ROW_ID, "point_id")
     return enriched.select(*points.columns, *values)

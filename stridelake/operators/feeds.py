@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from stridelake import rules
 from stridelake.functions.measures import efficiency_band, fatigue_status
 from stridelake.functions.times import may_lie_between, plus_seconds
-from stridelake.operators.skew import top_per_key
+from stridelake.operators.skew import HotKeys, Search, top_per_key
 
 POINT_ORDER = ("ts", "point_id")
 WINDOW_ORDER = ("window_start",)
 
 
-def newest_points(points: DataFrame, length: int = rules.POINT_FEED_LENGTH) -> DataFrame:
+def newest_points(points: DataFrame, length: int = rules.POINT_FEED_LENGTH, search: Search = HotKeys.find) -> DataFrame:
     """Each session's newest points. A late point takes its place by event time."""
     newest_first = [F.desc(name) for name in POINT_ORDER]
-    return top_per_key(points, ["session_id"], newest_first, length, spread_by="point_id").drop("rank")
+    return top_per_key(points, ["session_id"], newest_first, length, spread_by="point_id", search=search).drop("rank")
 
 
 def newest_factors(windows: DataFrame, length: int = rules.EFFICIENCY_FEED_LENGTH) -> DataFrame:

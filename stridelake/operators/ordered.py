@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.values import any_of
-from stridelake.operators.skew import HotKeys
+from stridelake.operators.skew import HotKeys, Search
 from stridelake.scratch import materialize
 
 _SLICE = "_slice"
@@ -84,7 +84,9 @@ class OrderedRows:
     _hot: HotKeys | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], search: Search = HotKeys.find
+    ) -> "OrderedRows":
         """Order `rows`, nulls first. `order` must leave no ties; without `keys` all rows form one series.
 
         The rows are sampled now and those of hot keys are read once more, so store a costly input.
@@ -92,7 +94,7 @@ class OrderedRows:
         if not keys:
             # Always 0, but not a literal, which the optimizer would remove from the join keys below.
             rows, keys = rows.withColumn(_SINGLE_KEY, F.hash(order[-1]) % 1), [_SINGLE_KEY]
-        hot = HotKeys.find(rows, keys, order)
+        hot = search(rows, keys, order)
         return cls(_with_slice(rows, hot) if hot else rows, keys, order, hot)
 
     @property

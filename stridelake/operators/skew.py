@@ -1,7 +1,7 @@
 """Joins and top-N selections in which one key may hold a large share of all rows."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -68,6 +68,24 @@ class HotKeys:
         return F.when(self.holds_row, max(self.cuts_per_key.values()) + 1).otherwise(1)
 
 
+Search = Callable[[DataFrame, Sequence[str], Sequence[str]], HotKeys | None]
+
+
+def shared_search() -> Search:
+    """`HotKeys.find` for successive steps over the same rows, of which only the first draws a sample.
+
+    The cuts follow the order of that first step, so the later ones may salt the hot keys but not slice them.
+    """
+    found: dict[tuple[str, ...], HotKeys | None] = {}
+
+    def search(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:
+        if tuple(keys) not in found:
+            found[tuple(keys)] = HotKeys.find(rows, keys, order)
+        return found[tuple(keys)]
+
+    return search
+
+
 def _sorted_sample(positions: DataFrame, slices: int) -> list[Row]:
     """Enough positions, as JSON `text`, to cut the input into this many slices; fewer if those would be tiny."""
     size = slices * _SAMPLES_PER_SLICE
@@ -113,7 +131,12 @@ def lookup_join(
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, spread_by: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    count: int,
+    spread_by: str | None = None,
+    search: Search = HotKeys.find,
 ) -> DataFrame:
     """The first `count` rows of each key in `order`, numbered from 1 in the column `rank`.
 
@@ -126,7 +149,7 @@ def top_per_key(
         rank = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return candidates.withColumn("rank", rank).where(F.col("rank") <= count)
 
-    if spread_by and (hot := HotKeys.find(rows, keys, [spread_by])):
+    if spread_by and (hot := search(rows, keys, [spread_by])):
         reduced = first_rows(rows.where(hot.holds_row), *keys, F.pmod(F.hash(spread_by), hot.salts))
         rows = rows.where(~hot.holds_row).unionByName(reduced.drop("rank"))
     return first_rows(rows, *keys)

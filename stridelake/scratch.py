@@ -8,10 +8,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.limits import is_small
-from stridelake.session import is_local
+from stridelake.session import configured, is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A cached join would otherwise keep every shuffle partition, however few rows it has.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session falls back to a temporary one."""
@@ -48,7 +51,9 @@ def materialize_large(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows, computed only once however often the block uses them. Unlike `materialize`, this leaves no files."""
+    with configured(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

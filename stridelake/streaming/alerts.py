@@ -78,8 +78,7 @@ def start_status_changes(scored: DataFrame, deployment: Deployment) -> Streaming
 
     def store(batch: Batch) -> None:
         # Statuses are stored last, so until then a retry starts from the same ones as the first try.
-        with batch.cached() as points:
-            known = batch.of_its_sessions(statuses)
+        with batch.cached() as points, batch.of_its_sessions(statuses) as known:
             log.add(status_changes(points, known), batch.label)
             statuses.add(statuses_after(points, known, log.read_load(batch.label)), batch.label)
 

@@ -2,15 +2,15 @@
 
 import json
 import time
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stridelake.limits import MIN_STATE_PARTITIONS
-from stridelake.scratch import new_folder
+from stridelake.scratch import cached, new_folder
 from stridelake.session import configured, is_local
 from stridelake.sources.files import Folder
 from stridelake.sources.stored import StoredTable
@@ -63,20 +63,16 @@ class Batch:
             # A retried batch has to run all the same, or its state would not be saved.
             self.rows.write.format("noop").mode("append").save()
 
-    def of_its_sessions(self, table: StoredTable) -> DataFrame:
-        """Of a table that keeps one row per session, the rows of the sessions that occur in the batch."""
+    def of_its_sessions(self, table: StoredTable) -> AbstractContextManager[DataFrame]:
+        """Of a table that keeps one row per session, the rows of the batch's sessions, looked up once for the block."""
         if table.is_empty():
-            return table.read()
+            return nullcontext(table.read())
         sessions = self.rows.select("session_id").distinct()
-        return table.read(lambda rows: rows.join(sessions, "session_id", "left_semi"))
+        return cached(table.read(lambda rows: rows.join(sessions, "session_id", "left_semi")))
 
-    @contextmanager
-    def cached(self) -> Iterator[DataFrame]:
+    def cached(self) -> AbstractContextManager[DataFrame]:
         """The rows, read and parsed only once however often the block uses them."""
-        try:
-            yield self.rows.persist()
-        finally:
-            self.rows.unpersist()
+        return cached(self.rows)
 
 
 @dataclass(frozen=True)

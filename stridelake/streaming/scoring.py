@@ -13,6 +13,7 @@ from stridelake.operators.environment import conditions_after, enrich_on_arrival
 from stridelake.operators.fatigue import NO_MODEL, Scorer
 from stridelake.operators.feeds import newest_points
 from stridelake.operators.points import clean, in_session, session_points
+from stridelake.operators.skew import HotKeys, Search, shared_search
 from stridelake.schemas import CONDITIONS
 from stridelake.sources.history import History, readings_log
 from stridelake.sources.stored import StoredTable, newest_per
@@ -37,14 +38,14 @@ def start_scoring(messages: DataFrame, scorer: Scorer, deployment: Deployment) -
     context = session_conditions(messages.sparkSession, deployment.output)
 
     def store(batch: Batch) -> None:
-        with batch.cached():
-            known = batch.of_its_sessions(context)
+        with batch.cached(), batch.of_its_sessions(context) as known:
             readings = _log_readings(batch, deployment).unionByName(known, allowMissingColumns=True)
+            search = shared_search()
 
             def score(points: DataFrame) -> DataFrame:
-                return scorer.for_history(enrich_on_arrival(points, readings, in_sequence=True))
+                return scorer.for_history(enrich_on_arrival(points, readings, in_sequence=True, search=search))
 
-            _publish(batch, deployment, score, may_flag=scorer != NO_MODEL)
+            _publish(batch, deployment, score, may_flag=scorer != NO_MODEL, search=search)
             # Stored last, so until then a retry starts from the same conditions as the first try.
             context.add(conditions_after(readings), batch.label)
 
@@ -80,7 +81,13 @@ def _log_readings(batch: Batch, deployment: Deployment) -> DataFrame:
     return log.read_load(batch.label)
 
 
-def _publish(batch: Batch, deployment: Deployment, score: Callable[[DataFrame], DataFrame], may_flag: bool) -> None:
+def _publish(
+    batch: Batch,
+    deployment: Deployment,
+    score: Callable[[DataFrame], DataFrame],
+    may_flag: bool,
+    search: Search = HotKeys.find,
+) -> None:
     """Append the batch's complete points to the history, and pass the stored scores on to alerts and feeds."""
     spark = batch.rows.sparkSession
     history = History(spark, deployment.output)
@@ -89,4 +96,4 @@ def _publish(batch: Batch, deployment: Deployment, score: Callable[[DataFrame],
     stored = session_points(history.read_batch(batch.label))
     if may_flag:
         raise_alerts(stored, batch.label, deployment.output)
-    scored_feed(spark, deployment.output).add(newest_points(stored), batch.label)
+    scored_feed(spark, deployment.output).add(newest_points(stored, search=search), batch.label)
